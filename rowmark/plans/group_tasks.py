@@ -1,0 +1,78 @@
+"""The part of ``group_apply`` that runs inside a task: finding groups in sorted Arrow batches.
+
+This module travels to the executors with the job, so they need not have the library installed. It
+must therefore import nothing else from the library.
+"""
+
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Results of small groups are sent back together, in batches of about this many rows.
+_BATCH_ROWS = 10_000
+
+
+def apply_to_groups(
+    batches: Iterator[pa.RecordBatch],
+    keys: Sequence[str],
+    calculate: Callable[[pa.Table], object],
+    schema: pa.Schema,
+    max_rows: int,
+) -> Iterator[pa.RecordBatch]:
+    """Run ``calculate`` on each run of rows with equal ``keys``."""
+    results, n_rows = [], 0
+    for group in _groups(batches, keys, max_rows):
+        results.append(_as_table(calculate(group), schema))
+        n_rows += results[-1].num_rows + 1
+        if n_rows >= _BATCH_ROWS:
+            yield from _batches_of(results)
+            results, n_rows = [], 0
+    if results:
+        yield from _batches_of(results)
+
+
+def _groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], max_rows: int
+) -> Iterator[pa.Table]:
+    pieces, n_rows = [], 0
+    for batch in filter(len, batches):
+        starts = _group_starts(pieces[-1] if pieces else batch[:1], batch, keys)
+        for i, (start, stop) in enumerate(pairwise([0, *starts, len(batch)])):
+            if i > 0:
+                yield pa.Table.from_batches(pieces)
+                pieces, n_rows = [], 0
+            pieces.append(batch.slice(start, stop - start))
+            n_rows += stop - start
+            if n_rows > max_rows:
+                key = pieces[0].select(keys)[:1].to_pylist()[0]
+                raise ValueError(f"the group {key} has more than max_group_rows={max_rows} rows")
+    if pieces:
+        yield pa.Table.from_batches(pieces)
+
+
+def _group_starts(previous: pa.RecordBatch, batch: pa.RecordBatch, keys: Sequence[str]) -> list[int]:
+    """The rows of ``batch`` whose keys differ from those of the row before. Null equals null."""
+    differs = np.zeros(len(batch), dtype=bool)
+    for key in keys:
+        own = batch[key]
+        before = pa.concat_arrays([previous[key][-1:], own[:-1]])
+        unequal = pc.coalesce(pc.not_equal(own, before), pc.xor(own.is_null(), before.is_null()))
+        differs |= unequal.to_numpy(zero_copy_only=False)
+    return np.flatnonzero(differs).tolist()
+
+
+def _as_table(result, schema: pa.Schema) -> pa.Table:
+    """The schema's columns from anything that gives a column for a name."""
+    columns = [pa.array(result[field.name], type=field.type, from_pandas=True) for field in schema]
+    return pa.Table.from_arrays(columns, schema=schema)
+
+
+def _batches_of(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+    return pa.concat_tables(tables).combine_chunks().to_batches(_BATCH_ROWS)
