@@ -85,9 +85,9 @@ def parse_formatted_instant(text: Column, format: str, exact: bool = True) -> Co
     found = F.regexp_extract(text, rf"\A *({shape}) *\z" if exact else f"({shape})", 1)
     # Spark's parser reports failure by an exception, which is slow; null skips it.
     found = F.nullif(found, F.lit(""))
-    if "%z" not in format:
-        found, pattern = F.concat(found, F.lit(" Z")), pattern + " X"
-    return F.try_to_timestamp(found, F.lit(pattern))
+    # The era rules out a year 0, and the zone keeps the session's own from being assumed.
+    ending, ending_pattern = (" AD", " G") if "%z" in format else (" AD Z", " G X")
+    return F.try_to_timestamp(F.concat(found, F.lit(ending)), F.lit(pattern + ending_pattern))
 
 
 def epoch_micros(number: Column, unit: str, origin: clock.Moment = "1970-01-01") -> Column:

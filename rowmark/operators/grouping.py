@@ -90,9 +90,8 @@ def _aggregate(df: DataFrame, column: str, stat: Stat, order_by: Names) -> Colum
     if stat in ("first", "last"):
         pick = F.min_by if stat == "first" else F.max_by
         return pick(values, F.when(values.isNotNull(), place(order_by)))
-    if stat == "sum":
-        values = F.coalesce(values, F.lit(0).cast(type_of(df, column)))
-    return summary(stat, values, type_of(df, column))
+    result = summary(stat, values, type_of(df, column))
+    return F.when(F.sum(values).isNull(), 0).otherwise(result) if stat == "sum" else result
 
 
 def _from_value_counts(

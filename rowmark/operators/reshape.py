@@ -99,7 +99,7 @@ def pivot(
     ``column_values``. Other values of ``columns`` fill no cell. If none are given, they are looked
     up right away.
     """
-    texts = _column_texts(df, columns, column_values)
+    texts = _column_texts(df, index, columns, column_values)
     labels = all_quoted(index)
     cells = {
         name.format(value=value, column=text): f"first(IF(__slot = {slot}, {quoted(value)}, NULL), true)"
@@ -142,17 +142,19 @@ def pivot_table(
     A cell without rows is null, even for a count. Rows with a missing label are left out, and so
     are those that fall into no cell.
     """
-    texts = _column_texts(df, columns, column_values)
+    texts = _column_texts(df, index, columns, column_values)
     if column_values is not None:
         df = df.where(col(columns).isin(*map(literal, texts)))
     cells = group_aggregate(df, [*as_list(index), columns], aggs, order_by)
     return pivot(cells, index, columns, list(aggs), texts, name)
 
 
-def _column_texts(df: DataFrame, column: str, given: ColumnValues | None) -> dict[object, str]:
+def _column_texts(
+    df: DataFrame, index: Names, column: str, given: ColumnValues | None
+) -> dict[object, str]:
     if isinstance(given, Mapping):
         return dict(given)
-    return _distinct_texts(_found_values(df, column) if given is None else given)
+    return _distinct_texts(_found_values(df, column) if given is None else given, index)
 
 
 def _found_values(df: DataFrame, column: str) -> list:
@@ -164,9 +166,9 @@ def _found_values(df: DataFrame, column: str) -> list:
     return sorted(value for (value,) in found)
 
 
-def _distinct_texts(values: Sequence) -> dict[object, str]:
+def _distinct_texts(values: Sequence, reserved: Names) -> dict[object, str]:
     """A text for each value. Spark ignores case in names, so 'A' and 'a' become 'A' and 'a~2'."""
-    texts, taken = {}, set()
+    texts, taken = {}, set(map(str.lower, as_list(reserved)))
     for value in values:
         text = base = str(value) or "(empty)"
         attempt = 1
