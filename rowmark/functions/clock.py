@@ -4,6 +4,7 @@ Several of Spark's date functions pass a zoneless timestamp through the session'
 the times that a clock change skips. Everything here avoids them.
 """
 
+import math
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -80,10 +81,10 @@ def duration_micros(duration: Column) -> Column:
     return F.call_function("div", duration, F.expr("INTERVAL '0.000001' SECOND"))
 
 
-def scaled_micros(number: Column, unit_micros: Column | float, low: int, high: int) -> Column:
+def scaled_micros(number: Column, unit_micros: float, low: int, high: int) -> Column:
     """``number`` units in whole microseconds, halves away from zero; null outside the bounds."""
     exact = number.cast("double") * unit_micros
-    # Cutting and then looking at the fraction is exact, and far cheaper than Spark's ``round``.
-    whole = F.when(F.abs(exact) < 2.0**62, exact.cast("bigint"))
-    micros = whole + ((exact - whole) * 2).cast("bigint")
+    # Adding the double just below a half and then cutting is exact for every input, and is far
+    # cheaper than Spark's own function, which goes through a decimal.
+    micros = (exact + F.signum(exact) * math.nextafter(0.5, 0)).try_cast("bigint")
     return F.when(micros.between(low, high), micros)

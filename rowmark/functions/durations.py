@@ -1,5 +1,7 @@
 """Durations, in microseconds, from text and from numbers with a unit."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,21 +37,27 @@ def scale_duration(number: Column, unit: str) -> Column:
 
 
 def _clocked(text: Column) -> Column:
-    days, minus, hours, minutes, seconds = (
-        F.regexp_extract(text, _CLOCKED, group) for group in range(1, 6)
-    )
-    clock = (
-        hours.cast("bigint") * HOUR
-        + minutes.cast("bigint") * MINUTE
-        + (seconds.cast("double") * SECOND + 0.5).cast("bigint")
-    )
-    # Twice the limit is out of range whatever the clock adds, and cannot overflow.
-    whole_days = scaled_micros(days, float(DAY), -2 * LONGEST, 2 * LONGEST)
-    micros = F.when(days != "", whole_days + clock).when(minus == "-", -clock).otherwise(clock)
-    return F.when(F.abs(micros) <= LONGEST, micros)
+    def total(groups: Column) -> Column:
+        days, minus, hours, minutes, seconds = (groups[i] for i in range(5))
+        clock = (
+            hours.cast("bigint") * HOUR
+            + minutes.cast("bigint") * MINUTE
+            + (seconds.cast("double") * SECOND + 0.5).cast("bigint")
+        )
+        with_days = F.try_add(F.try_multiply(days.try_cast("bigint"), F.lit(DAY)), clock)
+        return F.when(days != "", with_days).when(minus == "-", -clock).otherwise(clock)
+
+    micros = _let(F.split(F.regexp_replace(text, _CLOCKED, "$1,$2,$3,$4,$5"), ","), total)
+    return _let(micros, lambda value: F.when(value.between(-LONGEST, LONGEST), value))
 
 
 def _counted(text: Column) -> Column:
     units = F.create_map(*(F.lit(part) for entry in _UNIT_WORDS.items() for part in entry))
-    number, word = (F.regexp_extract(text, _COUNTED, group) for group in (1, 2))
-    return scaled_micros(number, units[word], -LONGEST, LONGEST)
+    groups = F.split(F.regexp_replace(text, _COUNTED, "$1,$2"), ",")
+    exact = _let(groups, lambda found: found[0].cast("double") * units[found[1]])
+    return _let(exact, lambda value: scaled_micros(value, 1.0, -LONGEST, LONGEST))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once. In a branch, Spark repeats it for every mention."""
+    return F.transform(F.array(value), use)[0]

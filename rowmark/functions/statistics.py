@@ -1,11 +1,9 @@
 """Statistics that skip missing values, for groups and for moving windows alike.
 
 Callers pass values with NaN already turned into null. Infinities follow floating-point rules, and
-an undefined result is null.
+an undefined result is null. Variance and standard deviation have the divisor n - 1.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,32 +13,60 @@ from rowmark.functions.missing import nan_to_null
 from rowmark.schema import type_family
 
 SUMMARIES = ("count", "sum", "mean", "min", "max", "var", "std")
+MOVING_STATS = (*SUMMARIES, "median")
+
+# The statistics that can be put together from stretches of a window, each with the aggregate that
+# it needs besides the count.
+PARTS = {"count": "count", "sum": "sum", "mean": "sum", "min": "min", "max": "max"}
 
 # A sketch of 2**14 registers errs by under 1% on average and is exact for a few values.
 _SKETCH_BITS = 14
 
 
-def summary(
-    stat: str,
-    values: Column,
-    dtype: T.DataType,
-    over: Callable[[Column], Column] = lambda aggregate: aggregate,
-) -> Column:
-    """One of ``SUMMARIES``. ``over`` turns each aggregate into a window function, if wanted.
+def summary(stat: str, values: Column, dtype: T.DataType) -> Column:
+    """One of ``SUMMARIES`` as an aggregate. The sum of no values is 0.
 
-    All keep a state of fixed size, so Spark reduces them before a shuffle. Variance and standard
-    deviation have the divisor n - 1.
+    All keep a state of fixed size, so Spark reduces them before a shuffle.
     """
     require_choice("stat", stat, SUMMARIES)
     if stat in ("var", "std"):
         # Merging partial variances leaves a trace of error where all values are equal.
-        varies = F.signum(over(F.max(values)).cast("double") - over(F.min(values)))
-        variance = nan_to_null(over(F.var_samp(values)) * varies)
-        return variance if stat == "var" else F.sqrt(variance)
-    aggregate = {"count": F.count, "sum": F.sum, "mean": F.avg, "min": F.min, "max": F.max}[stat]
-    result = over(aggregate(values))
-    may_be_undefined = stat in ("sum", "mean") and type_family(dtype) == "float"
-    return nan_to_null(result) if may_be_undefined else result
+        varies = F.signum(F.max(values).cast("double") - F.min(values))
+        return _spread(stat, F.var_samp(values) * varies)
+    if stat in ("sum", "mean"):
+        result = F.zeroifnull(F.sum(values)) if stat == "sum" else F.avg(values)
+        return nan_to_null(result) if type_family(dtype) == "float" else result
+    return {"count": F.count, "min": F.min, "max": F.max}[stat](values)
+
+
+def from_parts(stat: str, count: Column, part: Column, min_periods: int) -> Column:
+    """A moving statistic of ``PARTS``. Except for 'count', it is null below ``min_periods``."""
+    if stat == "count":
+        return count
+    if PARTS[stat] == "sum":
+        part = nan_to_null(part / count if stat == "mean" else part)
+    return F.when(count >= max(min_periods, 1), part)
+
+
+def from_sorted(stat: str, values: Column, min_periods: int) -> Column:
+    """One of ``MOVING_STATS`` from the ascending array of a window's values."""
+    n = F.size(values)
+    if stat == "count":
+        return n.cast("bigint")
+    if stat in ("min", "max"):
+        result = F.get(values, 0 if stat == "min" else n - 1)
+    elif stat == "median":
+        low, high = (F.get(values, F.shiftright(end, 1)).cast("double") for end in (n - 1, n))
+        result = interpolate(low, high, 0.5)
+    elif stat in ("sum", "mean"):
+        return from_parts(stat, n, _total(values, lambda value: value), min_periods)
+    else:
+        # Measured from a middle value, equal values give exactly 0 and the squares stay small.
+        middle = F.get(values, F.shiftright(n, 1))
+        offset = _total(values, lambda value: value - middle)
+        squares = _total(values, lambda value: F.pow(value - middle, 2))
+        result = _spread(stat, F.try_divide(squares - F.pow(offset, 2) / n, n - 1))
+    return F.when(n >= max(min_periods, 1), result)
 
 
 def interpolate(low: Column, high: Column, weight: Column | float) -> Column:
@@ -48,14 +74,15 @@ def interpolate(low: Column, high: Column, weight: Column | float) -> Column:
     return F.when(low == high, low).otherwise(nan_to_null(low * (1 - weight) + high * weight))
 
 
-def median_of_sorted(numbers: Column) -> Column:
-    """The median of an ascending array of doubles; null if it is empty."""
-    size = F.size(numbers)
-    low, high = F.get(numbers, F.shiftright(size - 1, 1)), F.get(numbers, F.shiftright(size, 1))
-    return interpolate(low, high, 0.5)
-
-
 def approx_distinct(values: Column) -> Column:
     """An aggregate that estimates how many distinct values there are, at most their count."""
     sketch = F.hll_sketch_agg(F.when(values.isNotNull(), F.xxhash64(values)), _SKETCH_BITS)
     return F.least(F.hll_sketch_estimate(sketch), F.count(values))
+
+
+def _total(values: Column, term) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value.cast("double")))
+
+
+def _spread(stat: str, variance: Column) -> Column:
+    return nan_to_null(variance if stat == "var" else F.sqrt(variance))

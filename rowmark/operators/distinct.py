@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from rowmark.errors import LabelError, require_choice
 from rowmark.functions.missing import isna, notna
 from rowmark.operators.missing import nulls_for_missing
-from rowmark.plans.joins import lookup
+from rowmark.plans.joins import broadcast_if_small, lookup
+from rowmark.plans.lineage import checkpoint
 from rowmark.plans.numbering import sort_and_number
 from rowmark.schema import (
     Names,
@@ -81,12 +82,15 @@ def factorize(
     dictionary = sort_and_number(values, [order], name).drop("__first")
     # Missing is often the commonest value, and its rows need not go through the join.
     gaps = df.where(isna(df, column)).withColumn(name, F.lit(na_sentinel).cast("bigint"))
-    return Factorized(lookup(present, dictionary, column).unionByName(gaps), dictionary)
+    codes = lookup(present, broadcast_if_small(dictionary), column)
+    return Factorized(codes.unionByName(gaps), dictionary)
 
 
 def with_occurrences(df: DataFrame, columns: Names, order_by: Names) -> DataFrame:
-    """Add whether a row equal in ``columns`` comes earlier (``after_first``) or later
-    (``before_last``). All missing values are equal.
+    """Add ``after_first`` and ``before_last``: whether a row alike in ``columns`` is earlier or later.
+
+    All missing values are alike. The values that repeat are found right away, and only they are
+    joined back.
     """
     keyed = df.withColumns({f"__alike_{i}": F.expr(c) for i, c in enumerate(all_quoted(columns))})
     keys = other_columns(keyed, df.columns)
@@ -96,7 +100,7 @@ def with_occurrences(df: DataFrame, columns: Names, order_by: Names) -> DataFram
         .agg(F.min("__place").alias("__first"), F.max("__place").alias("__last"))
         .where("__first < __last")
     )
-    return lookup(keyed, repeats, keys).selectExpr(
+    return lookup(keyed, broadcast_if_small(checkpoint(repeats)), keys).selectExpr(
         *all_quoted(df.columns),
         "coalesce(__place > __first, false) AS after_first",
         "coalesce(__place < __last, false) AS before_last",

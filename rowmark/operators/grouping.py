@@ -12,7 +12,8 @@ from rowmark.functions.statistics import SUMMARIES, approx_distinct, interpolate
 from rowmark.operators import missing
 from rowmark.operators.distinct import place
 from rowmark.plans.blocks import Blocks, Running
-from rowmark.plans.joins import lookup
+from rowmark.plans.joins import broadcast_if_small, lookup
+from rowmark.plans.lineage import checkpoint
 from rowmark.schema import Names, all_quoted, as_list, col, require_distinct_names, type_of
 
 
@@ -70,11 +71,11 @@ def group_transform(
 ) -> DataFrame:
     """Put the ``group_aggregate`` of each row's group on that row.
 
-    The statistics are joined back rather than computed in a window, so a large group is never
-    buffered in one task, and with few groups the rows need not be shuffled at all.
+    The statistics are computed right away and joined back. Unlike in a window, a large group is
+    never buffered in one task, and with few groups the rows are not shuffled at all.
     """
     require_distinct_names([*df.columns, *aggs])
-    stats = group_aggregate(df, by, aggs, order_by, dropna)
+    stats = broadcast_if_small(checkpoint(group_aggregate(df, by, aggs, order_by, dropna)))
     return lookup(df if dropna else missing.nulls_for_missing(df, by), stats, by)
 
 
@@ -90,8 +91,7 @@ def _aggregate(df: DataFrame, column: str, stat: Stat, order_by: Names) -> Colum
     if stat in ("first", "last"):
         pick = F.min_by if stat == "first" else F.max_by
         return pick(values, F.when(values.isNotNull(), place(order_by)))
-    result = summary(stat, values, type_of(df, column))
-    return F.when(F.sum(values).isNull(), 0).otherwise(result) if stat == "sum" else result
+    return summary(stat, values, type_of(df, column))
 
 
 def _from_value_counts(

@@ -113,14 +113,18 @@ def reindex(
 
 
 def take_labels(
-    df: DataFrame, index: Names, requests: DataFrame, order_by: Names, position: str = "pos"
+    df: DataFrame, index: Names, requests: DataFrame, order_by: Names = (), position: str = "pos"
 ) -> Taken:
-    """The rows under the requested labels, repeats included, numbered in the requests' order."""
+    """Each request with the row under its label, so a label that is repeated gives several rows.
+
+    With ``order_by``, the rows are put in the requests' order right away, and get a ``position``.
+    """
     require_distinct_names([*requests.columns, *other_columns(df, index)])
     labelled = dropna(df, subset=index)
     rows = lookup(dropna(requests, subset=index), labelled, index, "inner")
-    order = [F.asc_nulls_last(name) for name in all_quoted(order_by)]
-    return Taken(sort_and_number(rows, order, position), lookup(requests, labelled, index, "anti"))
+    if order_by:
+        rows = sort_and_number(rows, list(map(F.asc_nulls_last, all_quoted(order_by))), position)
+    return Taken(rows, lookup(requests, labelled, index, "anti"))
 
 
 def take_positions(df: DataFrame, order_by: Names, requests: DataFrame, position: str) -> Taken:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from rowmark.functions.missing import is_finite
 from rowmark.operators.apply import group_apply
 from rowmark.operators.missing import nulls_for_missing
-from rowmark.plans.joins import lookup
+from rowmark.plans.joins import broadcast_if_small, lookup
 from rowmark.plans.lineage import checkpoint
 from rowmark.plans.sampling import min_block_rows
 from rowmark.schema import Names, all_quoted, as_list, as_type, col, quoted
@@ -65,7 +65,7 @@ def trim_outliers(
 def _groups_above(df: DataFrame, keys: list[str], n_rows: int) -> DataFrame | None:
     sizes = df.groupBy(all_quoted(keys)).agg(F.count("*").alias("__size"))
     groups = checkpoint(sizes.where(col("__size") > n_rows).drop("__size"))
-    return None if groups.isEmpty() else groups
+    return None if groups.isEmpty() else broadcast_if_small(groups)
 
 
 def _trim_in_tasks(counts: DataFrame, keys: list[str], z: float) -> DataFrame:
@@ -105,7 +105,7 @@ def _trim_by_aggregates(counts: DataFrame, groups: DataFrame, keys: list[str], z
     drops_more = "kept_min < kept_max AND NOT isnan(__low) AND (kept_min < __low OR kept_max > __high)"
     settled = []
     while not active.isEmpty():
-        outcome = checkpoint(_one_pass(counts, active, keys, z))
+        outcome = checkpoint(_one_pass(counts, broadcast_if_small(active), keys, z))
         settled.append(outcome.where(f"NOT ({drops_more})").withColumn("n_passes", F.lit(len(settled))))
         active = outcome.where(drops_more).select(*labels, "__low", "__high", "n_values")
     return reduce(DataFrame.unionByName, settled).drop("__low", "__high")
@@ -121,7 +121,7 @@ def _one_pass(counts: DataFrame, active: DataFrame, keys: list[str], z: float) -
     )
     reach = f"{float(z)}D * sqrt(try_divide(__squares, n_kept - 1))"
     return (
-        lookup(remaining, means, keys, "inner")
+        lookup(remaining, broadcast_if_small(checkpoint(means)), keys, "inner")
         .groupBy(*labels, "kept_mean")
         .agg(
             F.expr("coalesce(max(n_values), sum(__weight)) AS n_values"),

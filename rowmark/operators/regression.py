@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowmark.functions.arithmetic import add, multiply
 from rowmark.functions.missing import is_finite
 from rowmark.operators.missing import nulls_for_missing
-from rowmark.plans.joins import lookup
+from rowmark.plans.joins import broadcast_if_small, lookup
 from rowmark.plans.lineage import checkpoint
 from rowmark.schema import Names, all_quoted, col, quoted, require_distinct_names
 
@@ -44,7 +44,7 @@ def estimate_from_lines(
     overall = lines.where("is_overall").selectExpr(f"{line} AS __overall")
     chosen = F.coalesce("__own", "__overall")
     which = "CASE WHEN __own IS NOT NULL THEN 'group' WHEN __overall IS NOT NULL THEN 'overall'"
-    return lookup(lookup(df, own, by), overall, []).select(
+    return lookup(lookup(df, broadcast_if_small(own), by), overall, []).select(
         *all_quoted(df.columns),
         F.expr(f"{which} ELSE 'none' END").alias(scope),
         add(chosen["intercept"], multiply(chosen["slope"], x)).alias(name),

@@ -77,9 +77,19 @@ def filter_rows(df: DataFrame, column: str, op: str, value: object) -> DataFrame
     return df.where(compare(df, column, op, value))
 
 
-def head(df: DataFrame, order_by: Names, n: int = 5) -> DataFrame:
-    """The first ``n`` rows. Each task keeps its own first ``n``, so the table is never sorted."""
-    return df.orderBy(*map(F.asc_nulls_last, all_quoted(order_by))).limit(n)
+def head(df: DataFrame, order_by: Names, n: int = 5, seek: bool = False) -> DataFrame:
+    """The first ``n`` rows. Each task keeps its own first ``n``, so the table is never sorted.
+
+    With ``seek``, the leading order column alone is read first, to find the last value wanted. The
+    other columns are then read only where file statistics allow so low a value. That pays for a
+    wide stored table, and not for the result of a join, which would be computed twice.
+    """
+    names = all_quoted(order_by)
+    if seek:
+        leading = F.expr(names[0])
+        bound = head(df.select(leading), as_list(order_by)[0], n).agg(F.max(leading)).scalar()
+        df = df.where((leading <= bound) | leading.isNull())
+    return df.orderBy(*map(F.asc_nulls_last, names)).limit(n)
 
 
 def _families(names: Names) -> set[str]:

@@ -22,15 +22,12 @@ from pyspark.sql import functions as F
 from rowmark.errors import require_choice
 from rowmark.functions.clock import to_micros
 from rowmark.functions.frequency import Fixed, frequency
-from rowmark.functions.missing import notna, valid, valid_sql
+from rowmark.functions.missing import notna, valid
+from rowmark.functions.statistics import MOVING_STATS, PARTS, from_parts, from_sorted
 from rowmark.operators.missing import nulls_for_missing
-from rowmark.operators.windows import MOVING_STATS, frame_stat
 from rowmark.plans.blocks import Blocks, Running
 from rowmark.plans.joins import lookup
-from rowmark.schema import Names, all_quoted, as_list, col, require_distinct_names, type_of
-
-# What each statistic is put together from, apart from the count that all of them need.
-_PARTS = {"count": (), "sum": ("sum",), "mean": ("sum",), "min": ("min",), "max": ("max",)}
+from rowmark.schema import Names, all_quoted, as_list, col, require_distinct_names
 
 
 def rolling_time(
@@ -64,21 +61,23 @@ def rolling_time(
     )
     rows = placed.distinct() if drop_copies else placed
     keys = [*as_list(by), "__bucket"]
-    if all(stat in _PARTS for _, stat in aggs.values()):
-        result = _from_parts(rows, Blocks.sample(placed, keys, "__place"), aggs, min_periods)
+    if all(stat in PARTS for _, stat in aggs.values()):
+        result = _by_running_totals(rows, Blocks.sample(placed, keys, "__place"), aggs, min_periods)
     else:
-        result = _from_frames(rows, keys, 2 * bucket.micros, aggs, min_periods)
+        result = _by_sliding_frames(rows, keys, 2 * bucket.micros, aggs, min_periods)
     return result.select(all_quoted([*df.columns, *aggs]))
 
 
-def _from_parts(rows: DataFrame, blocks: Blocks, aggs: Mapping, min_periods: int) -> DataFrame:
-    kinds, parts = {}, {}
+def _by_running_totals(rows: DataFrame, blocks: Blocks, aggs: Mapping, min_periods: int) -> DataFrame:
+    # What each row contributes to a part, and the kind of aggregate that adds contributions up.
+    parts, kinds = {}, {}
     for column, stat in aggs.values():
-        kinds[f"__count_{column}"] = "sum"
-        parts[f"__count_{column}"] = F.expr(f"bigint({valid_sql(rows, column)} IS NOT NULL)")
-        for kind in _PARTS[stat]:
-            kinds[f"__{kind}_{column}"] = kind
-            parts[f"__{kind}_{column}"] = valid(rows, column)
+        for part in ("count", PARTS[stat]):
+            name, value = f"__{part}_{column}", valid(rows, column)
+            if part == "count":
+                parts[name], kinds[name] = value.isNotNull().cast("bigint"), "sum"
+            else:
+                parts[name], kinds[name] = value.cast("double") if part == "sum" else value, part
     if blocks.has_heavy_ties:
         # Too many rows share an instant for one task, so each instant is reduced to one row first.
         instant = [*blocks.by, "__place"]
@@ -87,15 +86,12 @@ def _from_parts(rows: DataFrame, blocks: Blocks, aggs: Mapping, min_periods: int
         windows = lookup(rows, _window_totals(instants, blocks, kinds), instant)
     else:
         windows = _window_totals(rows.withColumns(parts), blocks, kinds)
-
-    def statistic(column: str, stat: str) -> Column:
-        count = col(f"__count_{column}")
-        if stat == "count":
-            return count
-        total = valid(windows, f"__{_PARTS[stat][0]}_{column}")
-        return F.when(count >= max(min_periods, 1), total / count if stat == "mean" else total)
-
-    return windows.withColumns({name: statistic(*aggs[name]) for name in aggs})
+    return windows.withColumns(
+        {
+            name: from_parts(stat, col(f"__count_{column}"), col(f"__{PARTS[stat]}_{column}"), min_periods)
+            for name, (column, stat) in aggs.items()
+        }
+    )
 
 
 def _window_totals(rows: DataFrame, blocks: Blocks, kinds: Mapping[str, str]) -> DataFrame:
@@ -114,18 +110,23 @@ def _window_totals(rows: DataFrame, blocks: Blocks, kinds: Mapping[str, str]) ->
     )
 
 
-def _from_frames(
+def _by_sliding_frames(
     rows: DataFrame, keys: list[str], places: int, aggs: Mapping, min_periods: int
 ) -> DataFrame:
     """Any statistic, from a frame that slides over a bucket with its echoes laid before it."""
-    echoed = _with_echoes(rows, [*keys, *(column for column, _ in aggs.values())])
+    columns = list(dict.fromkeys(column for column, _ in aggs.values()))
     laid_out = F.expr(f"IF(__is_echo, __place - {places}, __place)")
     frame = Window.partitionBy(all_quoted(keys)).orderBy(laid_out).rangeBetween(-places, 0)
+    gathered = {
+        f"__sorted_{column}": F.sort_array(F.collect_list(valid(rows, column)).over(frame))
+        for column in columns
+    }
     results = {
-        name: frame_stat(stat, valid(rows, column), type_of(rows, column), frame, min_periods)
+        name: from_sorted(stat, col(f"__sorted_{column}"), min_periods)
         for name, (column, stat) in aggs.items()
     }
-    return echoed.withColumns(results).where("NOT __is_echo")
+    echoed = _with_echoes(rows, keys + columns)
+    return echoed.withColumns(gathered).where("NOT __is_echo").withColumns(results)
 
 
 def _with_echoes(rows: DataFrame, needed: list[str]) -> DataFrame:

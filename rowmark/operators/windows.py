@@ -5,21 +5,33 @@ table without a series key is one series: long ones are cut as ``rowmark.plans.b
 for which the key columns are counted and sampled right away.
 """
 
+import math
+import operator
 from collections.abc import Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rowmark.errors import require_choice
 from rowmark.functions.missing import valid
-from rowmark.functions.statistics import SUMMARIES, median_of_sorted, summary
+from rowmark.functions.statistics import MOVING_STATS, PARTS, from_parts, from_sorted
 from rowmark.operators.missing import nulls_for_missing
 from rowmark.plans.blocks import Blocks, Framed, Running
-from rowmark.schema import Names, as_list, type_of
+from rowmark.schema import Names, as_list, col
 
-MOVING_STATS = (*SUMMARIES, "median")
+# Up to this many rows, a window's values are simply gathered. A longer one has at most this many
+# pieces.
+_SHORT_WINDOW = 32
+
+
+class _Plan(NamedTuple):
+    """A ``result`` from working columns. These are named by what they hold, so outputs share them."""
+
+    result: Column
+    first: Mapping[str, Framed | Running]
+    then: Mapping[str, Framed] = {}
 
 
 class Shift(NamedTuple):
@@ -28,9 +40,10 @@ class Shift(NamedTuple):
     column: str
     periods: int = 1
 
-    def plan(self, df: DataFrame) -> Framed:
-        shifted = F.lag(valid(df, self.column), self.periods)
-        return Framed(shifted.over, before=max(self.periods, 0), after=max(-self.periods, 0))
+    def plan(self, df: DataFrame) -> _Plan:
+        name, n = f"__lag_{self.periods}_{self.column}", self.periods
+        shifted = Framed(F.lag(valid(df, self.column), n).over, before=max(n, 0), after=max(-n, 0))
+        return _Plan(col(name), {name: shifted})
 
 
 class Fill(NamedTuple):
@@ -39,8 +52,9 @@ class Fill(NamedTuple):
     column: str
     backward: bool = False
 
-    def plan(self, df: DataFrame) -> Running:
-        return Running("last", valid(df, self.column), self.backward)
+    def plan(self, df: DataFrame) -> _Plan:
+        name = f"__{'next' if self.backward else 'previous'}_{self.column}"
+        return _Plan(col(name), {name: Running("last", valid(df, self.column), self.backward)})
 
 
 class Moving(NamedTuple):
@@ -54,16 +68,41 @@ class Moving(NamedTuple):
     rows: int
     min_periods: int | None = None
 
-    def plan(self, df: DataFrame) -> Framed:
+    def plan(self, df: DataFrame) -> _Plan:
+        require_choice("stat", self.stat, MOVING_STATS)
         if self.rows < 1:
             raise ValueError("a moving window needs at least one row")
-        values, dtype = valid(df, self.column), type_of(df, self.column)
+        values = valid(df, self.column)
         needed = self.rows if self.min_periods is None else self.min_periods
-
-        def build(window: WindowSpec) -> Column:
-            return frame_stat(self.stat, values, dtype, window.rowsBetween(1 - self.rows, 0), needed)
-
-        return Framed(build, before=self.rows - 1)
+        if self.rows > _SHORT_WINDOW and self.stat in PARTS:
+            return self._from_pieces(values, needed)
+        name, gathered = self._name("sorted", self.rows), _last(self.rows, F.collect_list(values))
+        in_order = Framed(lambda window: F.sort_array(gathered.build(window)), gathered.before)
+        return _Plan(from_sorted(self.stat, col(name), needed), {name: in_order})
+
+    def _from_pieces(self, values: Column, needed: int) -> _Plan:
+        """Spark reads a whole frame again for every row. A window of 100 rows is also ten windows
+        of ten that end ten rows apart, which takes 20 reads instead of 100.
+        """
+        size = max(math.isqrt(self.rows), math.ceil(self.rows / _SHORT_WINDOW))
+        pieces = {back: min(size, self.rows - back) for back in range(0, self.rows, size)}
+        aggregates = {
+            "count": F.count(values),
+            "sum": F.sum(values.cast("double")),
+            "min": F.min(values),
+            "max": F.max(values),
+        }
+        kinds, first, then = ("count", PARTS[self.stat]), {}, {}
+        for kind in kinds:
+            names = {n: self._name(f"piece_{kind}", n) for n in pieces.values()}
+            first |= {name: _last(n, aggregates[kind]) for n, name in names.items()}
+            lags = [F.lag(col(names[n]), back) for back, n in pieces.items()]
+            then[self._name(kind, self.rows)] = _joined(kind, lags, self.rows)
+        count, part = (col(self._name(kind, self.rows)) for kind in kinds)
+        return _Plan(from_parts(self.stat, count, part, needed), first, then)
+
+    def _name(self, what: str, rows: int) -> str:
+        return f"__{what}_{rows}_{self.column}"
 
 
 def along_series(
@@ -85,8 +124,11 @@ def along_series(
         blocks = Blocks(as_list(by), as_list(order_by))
     else:
         blocks = Blocks.sample(df, by, order_by)
-    planned = {name: output.plan(df) for name, output in outputs.items()}
-    return blocks.evaluate(df.distinct() if drop_copies else df, planned)
+    plans = {name: output.plan(df) for name, output in outputs.items()}
+    first = {name: step for plan in plans.values() for name, step in plan.first.items()}
+    then = {name: step for plan in plans.values() for name, step in plan.then.items()}
+    evaluated = blocks.evaluate(df.distinct() if drop_copies else df, first, then)
+    return evaluated.withColumns({name: plan.result for name, plan in plans.items()}).drop(*first, *then)
 
 
 def shift(df: DataFrame, columns: Names, periods: int, order_by: Names, by: Names = ()) -> DataFrame:
@@ -115,16 +157,17 @@ def rolling(
     return along_series(df, outputs, order_by, by, drop_copies)
 
 
-def frame_stat(
-    stat: str, values: Column, dtype: T.DataType, frame: WindowSpec, min_periods: int
-) -> Column:
-    """One of ``MOVING_STATS`` over a sliding frame, at a cost per row that grows with the frame."""
-    require_choice("stat", stat, MOVING_STATS)
-    count = F.count(values).over(frame)
-    if stat == "count":
-        return count
-    if stat == "median":
-        result = median_of_sorted(F.sort_array(F.collect_list(values.cast("double")).over(frame)))
-    else:
-        result = summary(stat, values, dtype, lambda aggregate: aggregate.over(frame))
-    return F.when(count >= min_periods, result)
+def _last(rows: int, aggregate: Column) -> Framed:
+    return Framed(lambda window: aggregate.over(window.rowsBetween(1 - rows, 0)), before=rows - 1)
+
+
+def _joined(kind: str, lags: list[Column], rows: int) -> Framed:
+    """The aggregate of a window, from those of its pieces."""
+
+    def build(window: WindowSpec) -> Column:
+        pieces = [lag.over(window) for lag in lags]
+        if kind in ("min", "max"):
+            return F.least(*pieces) if kind == "min" else F.greatest(*pieces)
+        return reduce(operator.add, map(F.zeroifnull, pieces))
+
+    return Framed(build, before=rows - 1)

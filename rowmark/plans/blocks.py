@@ -17,6 +17,7 @@ row where it was before. Any cuts give the same result; good ones give even task
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -29,6 +30,7 @@ from rowmark.schema import Names, all_quoted, as_list, col, quoted
 
 BLOCK = "__block"
 _KEY = "__key"
+_CARRY = "__carry_"
 _IS_MARGIN = "__is_margin"
 
 # Cuts travel as JSON, which by default keeps only milliseconds.
@@ -133,8 +135,10 @@ class Blocks:
         df = df.selectExpr("*", f"{self._key_sql()} AS {_KEY}", f"0 AS {BLOCK}")
         if not self.cuts:
             return df
-        cuts_type = T.ArrayType(df.schema[_KEY].dataType)
         key, node = col(_KEY), col(BLOCK)
+        # Fields read from JSON are nullable, and unless the key's are too, each level would cast it.
+        cuts_type = T.ArrayType(df.schema[_KEY].dataType.toNullable())
+        df = df.withColumn(_KEY, key.cast(cuts_type.elementType))
         depth = len(self.cuts).bit_length()
         for stride in (2**level for level in range(depth, 0, -1)):
             text = "[" + ",".join(self.cuts[stride // 2 - 1 :: stride]) + "]"
@@ -155,34 +159,50 @@ class Blocks:
         direction = F.desc_nulls_first if backward else F.asc_nulls_last
         return [direction(name) for name in all_quoted(self.order_by)]
 
-    def evaluate(self, df: DataFrame, outputs: Mapping[str, Framed | Running]) -> DataFrame:
-        """``df`` with the ``outputs``, as if each series had been a single window partition."""
-        framed = {name: out for name, out in outputs.items() if isinstance(out, Framed)}
+    def evaluate(
+        self,
+        df: DataFrame,
+        outputs: Mapping[str, Framed | Running],
+        then: Mapping[str, Framed] | None = None,
+    ) -> DataFrame:
+        """``df`` with new columns, as if each series had been a single window partition.
+
+        The expressions in ``then`` may use the ``outputs``, and state their reach including theirs.
+        """
+        then = then or {}
         running = {name: out for name, out in outputs.items() if isinstance(out, Running)}
-        directions = {False} | {out.backward for out in running.values()}
-        windows = {backward: self.window(backward) for backward in directions}
-        columns = {name: out.build(windows[False]) for name, out in framed.items()}
-        for name, out in running.items():
-            columns[name] = out.over(windows[out.backward], out.values)
+        framed = [out for out in (*outputs.values(), *then.values()) if isinstance(out, Framed)]
+        window = cache(self.window)
+
+        def column(name: str, out: Framed | Running) -> Column:
+            if isinstance(out, Framed):
+                return out.build(window(False))
+            own = out.over(window(out.backward), out.values)
+            return out.continued(col(_CARRY + name), own) if self.cuts else own
+
+        rows = self._with_surroundings(df, framed, running) if self.cuts else df
+        for stage in filter(None, (outputs, then)):
+            rows = rows.withColumns({name: column(name, out) for name, out in stage.items()})
         if not self.cuts:
-            return df.withColumns({name: columns[name] for name in outputs})
+            return rows
+        return rows.where(f"NOT {_IS_MARGIN}").select(all_quoted([*df.columns, *outputs, *then]))
 
+    def _with_surroundings(
+        self, df: DataFrame, framed: Sequence[Framed], running: Mapping[str, Running]
+    ) -> DataFrame:
+        """The labelled rows, plus the margins that ``framed`` need and a carry for each ``running``."""
         labelled = self.label(df)
         long_rows = self.long_series(df) if self.by else labelled
         rows = labelled.drop(_KEY).withColumn(_IS_MARGIN, F.lit(False))
-        before = max((out.before for out in framed.values()), default=0)
-        after = max((out.after for out in framed.values()), default=0)
+        before = max((out.before for out in framed), default=0)
+        after = max((out.after for out in framed), default=0)
         for reach, backward in ((before, False), (after, True)):
             if reach:
                 rows = rows.unionByName(self._margins(long_rows.drop(_KEY), reach, backward))
-        if running:
-            carried = {f"__carry_{name}": out for name, out in running.items()}
-            carries = F.broadcast(self._carries(long_rows, carried))
-            rows = lookup(rows, carries, self.keys)
-            for name, out in running.items():
-                columns[name] = out.continued(col(f"__carry_{name}"), columns[name])
-        result_names = dict.fromkeys([*df.columns, *outputs])
-        return rows.withColumns(columns).where(f"NOT {_IS_MARGIN}").select(all_quoted(result_names))
+        if not running:
+            return rows
+        carries = self._carries(long_rows, {_CARRY + name: out for name, out in running.items()})
+        return lookup(rows, F.broadcast(carries), self.keys)
 
     def _margins(self, rows: DataFrame, reach: int, backward: bool) -> DataFrame:
         """For each block, copies of the ``reach`` rows before it, or after it if ``backward``."""
@@ -200,7 +220,10 @@ class Blocks:
         )
 
     def _carries(self, rows: DataFrame, running: Mapping[str, Running]) -> DataFrame:
-        """One row per block of a long series, with the aggregates of the blocks on either side."""
+        """One row per block of a long series, with the aggregates of the blocks on either side.
+
+        That is at most two rows per cut, so the result is safe to broadcast.
+        """
         totals = rows.groupBy(*all_quoted(self.keys)).agg(
             *(out.block_total().alias(name) for name, out in running.items())
         )

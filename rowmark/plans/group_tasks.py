@@ -27,10 +27,13 @@ def apply_to_groups(
     max_rows: int,
 ) -> Iterator[pa.RecordBatch]:
     """Run ``calculate`` on each run of rows with equal ``keys``."""
+    fields = [(field.name, field.type) for field in schema]
     results, n_rows = [], 0
     for group in _groups(batches, keys, max_rows):
-        results.append(_as_table(calculate(group), schema))
-        n_rows += results[-1].num_rows + 1
+        result = calculate(group)
+        columns = [_column(result[name], dtype) for name, dtype in fields]
+        results.append(pa.Table.from_arrays(columns, schema=schema))
+        n_rows += len(columns[0]) + 1
         if n_rows >= _BATCH_ROWS:
             yield from _batches_of(results)
             results, n_rows = [], 0
@@ -68,10 +71,10 @@ def _group_starts(previous: pa.RecordBatch, batch: pa.RecordBatch, keys: Sequenc
     return np.flatnonzero(differs).tolist()
 
 
-def _as_table(result, schema: pa.Schema) -> pa.Table:
-    """The schema's columns from anything that gives a column for a name."""
-    columns = [pa.array(result[field.name], type=field.type, from_pandas=True) for field in schema]
-    return pa.Table.from_arrays(columns, schema=schema)
+def _column(values, dtype: pa.DataType) -> pa.Array | pa.ChunkedArray:
+    if isinstance(values, (pa.Array, pa.ChunkedArray)):
+        return values
+    return pa.array(values, type=dtype, from_pandas=True)
 
 
 def _batches_of(tables: list[pa.Table]) -> list[pa.RecordBatch]:

@@ -28,11 +28,14 @@ def number_rows(df: DataFrame, order_by: Names, name: str) -> DataFrame:
 def number_and_count(df: DataFrame, order_by: Names, name: str) -> tuple[DataFrame, int]:
     """``number_rows`` together with the number of rows, which it learns on the way."""
     require_distinct_names([name, *df.columns])
-    blocks = Blocks.sample(df, [], order_by)
-    labelled = blocks.label(df)
+    blocks = Blocks.sample(df, [], order_by, blocks_per_partition=1)
+    labelled = blocks.label(df).select(*all_quoted(df.columns), BLOCK)
     rows_before, total = _rows_before(labelled, col(BLOCK))
-    position = rows_before + F.row_number().over(blocks.window()) - 1
-    return labelled.select(position.alias(name), *all_quoted(df.columns)), total
+    # Each block is a partition of its own in a total order, so a task that is run again counts the
+    # same rows in the same sequence.
+    ordered = labelled.repartitionById(len(blocks.cuts) + 1, BLOCK).sortWithinPartitions(blocks.order())
+    position = rows_before + F.monotonically_increasing_id() % 2**_PLACE_BITS
+    return ordered.select(position.alias(name), *all_quoted(df.columns)), total
 
 
 def sort_and_number(df: DataFrame, order: list[Column | str], name: str) -> DataFrame:

@@ -11,13 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 MIN_BLOCK_ROWS_SETTING = "spark.rowmark.minBlockRows"
 DEFAULT_MIN_BLOCK_ROWS = 20_000
 
-# These two bound a sample at about two million keys, and everything that is broadcast at
-# MAX_BLOCKS entries or twice that, however large the table is.
+# These bound a sample, and everything that is collected or broadcast from one, at any table size.
 MAX_BLOCKS = 65_536
-_SAMPLES_PER_BLOCK = 32
+_MAX_SAMPLE = 32 * MAX_BLOCKS
 
-# Blocks are hashed to shuffle partitions, and several per partition even out the collisions.
-_BLOCKS_PER_PARTITION = 8
+_SAMPLES_PER_BLOCK = 128
 _SEED = 1
 
 
@@ -34,12 +32,15 @@ def min_block_rows(spark: SparkSession) -> int:
 
 
 def sample_keys(
-    keys: DataFrame, min_blocks: int = 1, max_block_rows: float = math.inf
+    keys: DataFrame,
+    blocks_per_partition: int = 4,
+    min_blocks: int = 1,
+    max_block_rows: float = math.inf,
 ) -> KeySample | None:
     """Count ``keys`` and plan a sample of them; None if the whole table makes one block.
 
-    A block is the most rows of one key that should stay together: a fraction of one shuffle
-    partition's fair share.
+    A block is the most rows of one key that should stay together. Where blocks are hashed to
+    shuffle partitions, several per partition even out the collisions.
     """
     spark = keys.sparkSession
     total = keys.count()
@@ -47,9 +48,9 @@ def sample_keys(
         spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         or spark.conf.get("spark.sql.shuffle.partitions")
     )
-    wanted = max(total / (partitions * _BLOCKS_PER_PARTITION), min_block_rows(spark))
+    wanted = max(total / (partitions * blocks_per_partition), min_block_rows(spark))
     block_rows = max(min(wanted, max_block_rows, total / min_blocks), total / MAX_BLOCKS, 1)
     if total <= block_rows:
         return None
-    per_block = min(_SAMPLES_PER_BLOCK, int(block_rows))
+    per_block = int(min(_SAMPLES_PER_BLOCK, block_rows, _MAX_SAMPLE * block_rows / total))
     return KeySample(keys.sample(fraction=per_block / block_rows, seed=_SEED), per_block)

@@ -2,6 +2,7 @@
 
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,7 +165,7 @@ def smooth_days(readings: DataFrame, weight: float) -> DataFrame:
         n_before, last, _ = before or (0, None, None)
         return {
             **{name: stretch[name] for name in ("reading_id", "meter_id", "read_at")},
-            "step_no": range(int(n_before), int(n_before) + len(stretch)),
+            "step_no": int(n_before) + np.arange(len(stretch)),
             "smoothed": smoothed(stretch, last),
         }
 

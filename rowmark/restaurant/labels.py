@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 import rowmark as rm
 from rowmark.operators.labels import Taken
 from rowmark.restaurant.tables import read
+from rowmark.schema import Names
 
 
 def get_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,15 +57,15 @@ def cross_section(spark: SparkSession, folder: str) -> DataFrame:
 CROSS_SECTION_SQL = "SELECT * EXCLUDE (channel) FROM bank_credits WHERE channel = 'card'"
 
 
-def _requested_bills(spark: SparkSession, folder: str) -> Taken:
+def _requested_bills(spark: SparkSession, folder: str, order_by: Names = ()) -> Taken:
     bills = read(spark, folder, "tips").select("idx", "bill_no", "total_bill", "tip", "time")
     requests = read(spark, folder, "label_requests").select("request_no", "idx")
-    return rm.take_labels(bills, "idx", requests, order_by="request_no")
+    return rm.take_labels(bills, "idx", requests, order_by)
 
 
 def take_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Pick the bills that were asked for by label, as often and in the order they were asked for."""
-    rows = _requested_bills(spark, folder).rows
+    rows = _requested_bills(spark, folder, order_by="request_no").rows
     return rows.select("request_no", "pos", "idx", "bill_no", "total_bill", "tip", "time")
 
 

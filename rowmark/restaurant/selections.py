@@ -17,10 +17,14 @@ def with_tip_rate(bills: DataFrame) -> DataFrame:
     return rm.assign(bills, tip_rate=rm.divide("tip", "total_bill"))
 
 
+def _first_five(bills: DataFrame) -> DataFrame:
+    return rm.head(bills, "idx", 5, seek=True)
+
+
 def tips_select_head(spark: SparkSession, folder: str) -> DataFrame:
     """Preview the amount, tip, smoker and meal of the first five bills."""
     columns = ["idx", "total_bill", "tip", "smoker", "time"]
-    return rm.head(rm.select_columns(read(spark, folder, "tips"), columns), "idx")
+    return _first_five(rm.select_columns(read(spark, folder, "tips"), columns))
 
 
 TIPS_SELECT_HEAD_SQL = "SELECT idx, total_bill, tip, smoker, time FROM tips ORDER BY idx LIMIT 5"
@@ -28,7 +32,7 @@ TIPS_SELECT_HEAD_SQL = "SELECT idx, total_bill, tip, smoker, time FROM tips ORDE
 
 def tips_rate_head(spark: SparkSession, folder: str) -> DataFrame:
     """Preview the first five bills with the tip as a share of the amount."""
-    return rm.head(with_tip_rate(read(spark, folder, "tips")), "idx")
+    return _first_five(with_tip_rate(read(spark, folder, "tips")))
 
 
 TIPS_RATE_HEAD_SQL = f"SELECT *, {TIP_RATE_SQL} AS tip_rate FROM tips ORDER BY idx LIMIT 5"
@@ -36,7 +40,7 @@ TIPS_RATE_HEAD_SQL = f"SELECT *, {TIP_RATE_SQL} AS tip_rate FROM tips ORDER BY i
 
 def tips_dinner_head(spark: SparkSession, folder: str) -> DataFrame:
     """Preview the first five dinners."""
-    return rm.head(rm.filter_rows(read(spark, folder, "tips"), "time", "==", "Dinner"), "idx")
+    return _first_five(rm.filter_rows(read(spark, folder, "tips"), "time", "==", "Dinner"))
 
 
 TIPS_DINNER_HEAD_SQL = "SELECT * FROM tips WHERE time = 'Dinner' ORDER BY idx LIMIT 5"
@@ -46,7 +50,7 @@ def count_and_apply_mask(bills: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One dinner mask put to two uses: the counts of its values, and the first rows it selects."""
     mask = is_dinner(bills)
     counts = rm.value_counts(rm.assign(bills, is_dinner=mask), "is_dinner")
-    return counts, rm.head(bills.where(mask), "idx")
+    return counts, _first_five(bills.where(mask))
 
 
 def tips_dinner_mask_counts(spark: SparkSession, folder: str) -> DataFrame:

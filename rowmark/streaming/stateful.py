@@ -4,6 +4,10 @@ Neither sets a watermark. A watermark bounds the state by dropping late rows and
 keys, and here a row counts however late it comes.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rowmark.errors import require_choice
@@ -14,8 +18,20 @@ from rowmark.schema import Names, as_list
 
 
 def first_occurrences(stream: DataFrame, key: Names) -> DataFrame:
-    """Pass on one row per ``key``. The state holds each key seen so far, and nothing else."""
-    return stream.dropDuplicates(as_list(key))
+    """Pass on one row per ``key``. The state holds each key seen so far, and nothing else.
+
+    On a stream Spark shuffles every copy to its key's task. Copies are therefore thinned out where
+    they are read, so that a sender stuck in a loop does not bury that task.
+    """
+    keys = as_list(key)
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).select(keys).append_column("__row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("__row", "min")])
+            yield batch.take(firsts["__row_min"].combine_chunks())
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(keys)
 
 
 def running_periods(

@@ -91,6 +91,14 @@ def test_database_ranges_lose_and_double_no_row(spark, table, database):
         assert_rows(loaded, rows)
 
 
+def test_hot_database_keys_are_loaded_through_several_connections(spark, table, database):
+    rows = [(n, [None, 7, n][n % 3]) for n in range(120)]
+    table("id int, key int", *rows).write.jdbc(database, "things")
+    loaded = rm.read_database(spark, database, "things", "key", 4, spread_by="id")
+    assert_rows(loaded, rows)
+    assert loaded.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 30
+
+
 def test_a_database_table_without_keys(spark, table, database):
     table("key date, n int", (None, 1)).write.jdbc(database, "things")
     assert_rows(rm.read_database(spark, database, "things", "key", 3), [(None, 1)])
