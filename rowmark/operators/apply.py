@@ -70,9 +70,9 @@ def group_apply(
     def resumed(stretch: pa.Table):
         return calculate(stretch.select(names), stretch["__state"][0].as_py())
 
-    long_rows = blocks.long_series(rows).select(*all_quoted(names), BLOCK)
-    states = F.broadcast(_states_before(long_rows, blocks, resume, max_group_rows))
-    stretches = lookup(blocks.label(rows).select(*all_quoted(names), BLOCK), states, blocks.keys)
+    # There are at most two states per cut, each of bounded length.
+    states = F.broadcast(_states_before(blocks.long_series(rows), blocks, resume, max_group_rows))
+    stretches = lookup(blocks.label(rows), states, blocks.keys)
     return run(stretches, blocks.keys, order_by, resumed, schema)
 
 

@@ -81,7 +81,7 @@ def _by_running_totals(rows: DataFrame, blocks: Blocks, aggs: Mapping, min_perio
     if blocks.has_heavy_ties:
         # Too many rows share an instant for one task, so each instant is reduced to one row first.
         instant = [*blocks.by, "__place"]
-        totals = (Running(kinds[name], part).block_total().alias(name) for name, part in parts.items())
+        totals = (Running(kinds[name], part).total(col("__place")).alias(name) for name, part in parts.items())
         instants = rows.groupBy(all_quoted(instant)).agg(*totals)
         windows = lookup(rows, _window_totals(instants, blocks, kinds), instant)
     else:

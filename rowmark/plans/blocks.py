@@ -29,7 +29,6 @@ from rowmark.plans.sampling import sample_keys
 from rowmark.schema import Names, all_quoted, as_list, col, quoted
 
 BLOCK = "__block"
-_KEY = "__key"
 _CARRY = "__carry_"
 _IS_MARGIN = "__is_margin"
 
@@ -64,11 +63,11 @@ class Running(NamedTuple):
             return {"first": F.first, "last": F.last}[self.kind](values, True).over(window)
         return {"sum": F.sum, "min": F.min, "max": F.max}[self.kind](values).over(window)
 
-    def block_total(self) -> Column:
-        """The aggregate of a whole block, in a form that needs no sorting."""
+    def total(self, place: Column) -> Column:
+        """The same aggregate for a ``groupBy``, whose rows come in any order but know their ``place``."""
         if self.kind in ("first", "last"):
             pick = F.max_by if (self.kind == "last") != self.backward else F.min_by
-            return pick(self.values, F.when(self.values.isNotNull(), col(_KEY)))
+            return pick(self.values, F.when(self.values.isNotNull(), place))
         return {"sum": F.sum, "min": F.min, "max": F.max}[self.kind](self.values)
 
     def continued(self, carry: Column, own: Column) -> Column:
@@ -127,24 +126,27 @@ class Blocks:
         return [*self.by, BLOCK] if self.cuts else list(self.by)
 
     def label(self, df: DataFrame) -> DataFrame:
-        """Add ``BLOCK``, a number that never falls along a series, and the working sort key.
+        """Add ``BLOCK``: how many cuts lie at or before the row.
 
-        This is a binary search among the cuts, with one projection for each level of the search
-        tree, so that it stays in generated code and holds each cut once.
+        This is a binary search with one projection for each level of the search tree, so that it
+        stays in generated code however many cuts there are.
         """
-        df = df.selectExpr("*", f"{self._key_sql()} AS {_KEY}", f"0 AS {BLOCK}")
         if not self.cuts:
-            return df
-        key, node = col(_KEY), col(BLOCK)
-        # Fields read from JSON are nullable, and unless the key's are too, each level would cast it.
-        cuts_type = T.ArrayType(df.schema[_KEY].dataType.toNullable())
-        df = df.withColumn(_KEY, key.cast(cuts_type.elementType))
-        depth = len(self.cuts).bit_length()
-        for stride in (2**level for level in range(depth, 0, -1)):
-            text = "[" + ",".join(self.cuts[stride // 2 - 1 :: stride]) + "]"
-            cut = F.get(F.from_json(F.lit(text), cuts_type, _JSON_OPTIONS), node)
-            df = df.withColumn(BLOCK, node * 2 + F.when(key >= cut, 1).otherwise(0))
-        return df
+            return df.withColumn(BLOCK, F.lit(0))
+        cuts_type = T.ArrayType(df.selectExpr(self._key_sql()).schema[0].dataType)
+        strides = (2**level for level in range(len(self.cuts).bit_length(), 0, -1))
+        levels = {f"__cuts_{stride}": self.cuts[stride // 2 - 1 :: stride] for stride in strides}
+        constants = {
+            name: F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type, _JSON_OPTIONS)
+            for name, cuts in levels.items()
+        }
+        df = df.withColumns({**constants, "__series": F.expr(self._series_sql()), BLOCK: F.lit(0)})
+        for name, cuts in levels.items():
+            passes = f"{BLOCK} < {len(cuts)} AND {self._reaches_sql(name)}"
+            df = df.withColumn(BLOCK, F.expr(f"2 * {BLOCK} + IF({passes}, 1, 0)"))
+        # The optimizer traces join keys and filters back through projections, here at a cost that is
+        # exponential in the number of levels. It does not look behind an ``explode``.
+        return df.drop(*levels, "__series").withColumn(BLOCK, F.expr(f"explode(array({BLOCK}))"))
 
     def long_series(self, df: DataFrame) -> DataFrame:
         """The labelled rows of the series that are cut."""
@@ -193,12 +195,12 @@ class Blocks:
         """The labelled rows, plus the margins that ``framed`` need and a carry for each ``running``."""
         labelled = self.label(df)
         long_rows = self.long_series(df) if self.by else labelled
-        rows = labelled.drop(_KEY).withColumn(_IS_MARGIN, F.lit(False))
+        rows = labelled.withColumn(_IS_MARGIN, F.lit(False))
         before = max((out.before for out in framed), default=0)
         after = max((out.after for out in framed), default=0)
         for reach, backward in ((before, False), (after, True)):
             if reach:
-                rows = rows.unionByName(self._margins(long_rows.drop(_KEY), reach, backward))
+                rows = rows.unionByName(self._margins(long_rows, reach, backward))
         if not running:
             return rows
         carries = self._carries(long_rows, {_CARRY + name: out for name, out in running.items()})
@@ -224,8 +226,9 @@ class Blocks:
 
         That is at most two rows per cut, so the result is safe to broadcast.
         """
+        place = F.expr(self._key_sql())
         totals = rows.groupBy(*all_quoted(self.keys)).agg(
-            *(out.block_total().alias(name) for name, out in running.items())
+            *(out.total(place).alias(name) for name, out in running.items())
         )
         series = Window.partitionBy(*all_quoted(self.by))
         earlier = series.rowsBetween(Window.unboundedPreceding, -1)
@@ -247,3 +250,16 @@ class Blocks:
             for i, name in enumerate(all_quoted(self.order_by))
         )
         return f"struct({self._series_sql()} AS series, {', '.join(fields)})"
+
+    def _reaches_sql(self, cuts: str) -> str:
+        """Whether the row is not before the cut number ``BLOCK`` of the array ``cuts``.
+
+        Comparing field by field is several times faster than building a struct for each row.
+        """
+        fields = [("series", "__series")] if self.by else []
+        fields += [(f"value_{i}", name) for i, name in enumerate(all_quoted(self.order_by))]
+        test = "true"
+        for field, own in reversed(fields):
+            cut = f"get({cuts}.{field}, {BLOCK})"
+            test = f"IF({own} <=> {cut}, {test}, {own} IS NULL OR {own} > {cut})"
+        return test

@@ -12,8 +12,8 @@ MIN_BLOCK_ROWS_SETTING = "spark.rowmark.minBlockRows"
 DEFAULT_MIN_BLOCK_ROWS = 20_000
 
 # These bound a sample, and everything that is collected or broadcast from one, at any table size.
-MAX_BLOCKS = 65_536
-_MAX_SAMPLE = 32 * MAX_BLOCKS
+MAX_BLOCKS = 16_384
+_MAX_SAMPLE = 64 * MAX_BLOCKS
 
 _SAMPLES_PER_BLOCK = 128
 _SEED = 1
