@@ -1,8 +1,8 @@
 """Applying a caller's own calculation to each group."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
-from itertools import accumulate
+from functools import partial, reduce
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,12 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from rowmark.operators.missing import nulls_for_missing
 from rowmark.plans.blocks import BLOCK, Blocks
-from rowmark.plans.group_tasks import apply_to_groups
+from rowmark.plans.group_tasks import Handler, handle_groups
 from rowmark.plans.joins import lookup
 from rowmark.schema import Names, all_quoted, as_list, as_type
 
 MAX_GROUP_ROWS = 50_000_000
 MAX_STATE_LENGTH = 64
+_STATE = "__state"
 
 State = Sequence[float]
 
@@ -57,58 +58,82 @@ def group_apply(
     the group's earlier rows, or None at its start.
     """
     df, schema = nulls_for_missing(df, by), as_type(schema)
-    rows, names = df.distinct() if drop_copies else df, df.columns
-    run = partial(_each_group, max_rows=max_group_rows)
+    rows = df.distinct() if drop_copies else df
+    if not as_list(by):
+        raise ValueError("by must name at least one column")
     if resume is None:
-        return run(rows, by, order_by, calculate, schema)
+        return _each_group(rows, by, order_by, _as_a_whole(calculate, max_group_rows), schema)
+    blocks = Blocks.sample(df, by, order_by)
+    if blocks.cuts:
+        # There are at most two states per cut, each of bounded length.
+        states = F.broadcast(_states_before(blocks.long_series(rows), blocks, resume))
+        rows = lookup(blocks.label(rows), states, blocks.keys)
+    handler = _in_stretches(calculate, resume, is_cut=bool(blocks.cuts))
+    return _each_group(rows, blocks.keys, order_by, handler, schema)
+
+
+# The handlers below are closures over plain values, so that they are sent to executors whole.
+
 
-    # An uncut stretch can come to two blocks, and the sample that measures them is rough.
-    blocks = Blocks.sample(df, by, order_by, max_block_rows=max_group_rows / 8)
-    if not blocks.cuts:
-        return run(rows, by, order_by, lambda group: calculate(group, None), schema)
+def _as_a_whole(calculate: Callable, max_rows: int) -> Handler:
+    def handler(pieces):
+        gathered, n_rows = [], 0
+        for piece in pieces:
+            gathered.append(piece)
+            n_rows += len(piece)
+            if n_rows > max_rows:
+                example = piece[:1].to_pylist()[0]
+                raise ValueError(f"the group of {example} has more than max_group_rows={max_rows}")
+        yield calculate(pa.concat_tables(gathered))
 
-    def resumed(stretch: pa.Table):
-        return calculate(stretch.select(names), stretch["__state"][0].as_py())
+    return handler
 
-    # There are at most two states per cut, each of bounded length.
-    states = F.broadcast(_states_before(blocks.long_series(rows), blocks, resume, max_group_rows))
-    stretches = lookup(blocks.label(rows), states, blocks.keys)
-    return run(stretches, blocks.keys, order_by, resumed, schema)
 
+def _in_stretches(calculate: Callable, resume: Resumable, is_cut: bool) -> Handler:
+    """Go through a block piece by piece, so that not even a block is held in memory."""
+    summarize, combine = resume
 
-def _states_before(rows: DataFrame, blocks: Blocks, resume: Resumable, max_rows: int) -> DataFrame:
-    """One row per block of a large group, with the ``__state`` of the blocks before it."""
+    def handler(pieces):
+        before, previous = None, None
+        for piece in pieces:
+            if previous is not None:
+                state = summarize(previous)
+                before = state if before is None else combine(before, state)
+            elif is_cut:
+                before = piece[_STATE][0].as_py()
+            previous = piece.drop_columns([BLOCK, _STATE]) if is_cut else piece
+            yield calculate(previous, before)
+
+    return handler
+
+
+def _states_before(rows: DataFrame, blocks: Blocks, resume: Resumable) -> DataFrame:
+    """One row per block of a large group, with the state of all blocks before it."""
     keys, (summarize, combine) = blocks.keys, resume
-    fields = [rows.schema[key] for key in keys]
-    schema = T.StructType([*fields, T.StructField("__state", T.ArrayType(T.DoubleType()))])
+    schema = T.StructType([rows.schema[key] for key in keys]).add(_STATE, T.ArrayType(T.DoubleType()))
 
-    def own_state(stretch: pa.Table):
-        state = list(summarize(stretch.drop_columns(BLOCK)))
+    def own_state(pieces):
+        first = next(pieces)
+        states = (summarize(piece.drop_columns(BLOCK)) for piece in chain([first], pieces))
+        state = list(reduce(combine, states))
         if len(state) > MAX_STATE_LENGTH:
             raise ValueError(f"a state may hold {MAX_STATE_LENGTH} numbers, not {len(state)}")
-        return {**{key: stretch[key][:1] for key in keys}, "__state": [state]}
+        yield {**{key: first[key][:1] for key in keys}, _STATE: [state]}
 
-    def earlier_states(states: pa.Table):
-        running = accumulate(states["__state"].to_pylist()[:-1], combine)
-        return {**{key: states[key] for key in keys}, "__state": [None, *map(list, running)]}
+    def earlier_states(pieces):
+        own = pa.concat_tables(pieces)
+        running = accumulate(own[_STATE].to_pylist()[:-1], combine)
+        yield {**{key: own[key] for key in keys}, _STATE: [None, *map(list, running)]}
 
-    own = _each_group(rows, keys, blocks.order_by, own_state, schema, max_rows)
-    return _each_group(own, blocks.by, BLOCK, earlier_states, schema, MAX_GROUP_ROWS)
+    per_block = _each_group(rows, keys, blocks.order_by, own_state, schema)
+    return _each_group(per_block, blocks.by, BLOCK, earlier_states, schema)
 
 
 def _each_group(
-    df: DataFrame, by: Names, order_by: Names, calculate: Callable, schema: T.StructType, max_rows: int
+    df: DataFrame, by: Names, order_by: Names, handler: Handler, schema: T.StructType
 ) -> DataFrame:
     """Like ``applyInArrow``, but ordered, and with many small groups in one transfer to Python."""
     keys = all_quoted(by)
     order = [*keys, *map(F.asc_nulls_last, all_quoted(order_by))]
-    if not keys:
-        raise ValueError("by must name at least one column")
-    task = partial(
-        apply_to_groups,
-        keys=as_list(by),
-        calculate=calculate,
-        schema=to_arrow_schema(schema),
-        max_rows=max_rows,
-    )
+    task = partial(handle_groups, keys=as_list(by), handler=handler, schema=to_arrow_schema(schema))
     return df.repartition(*keys).sortWithinPartitions(*order).mapInArrow(task, schema)

@@ -16,6 +16,7 @@ from rowmark.plans.joins import broadcast_if_small, lookup
 from rowmark.plans.lineage import checkpoint
 from rowmark.plans.numbering import sort_and_number
 from rowmark.schema import (
+    VARYING_LENGTH,
     Names,
     all_quoted,
     col,
@@ -129,9 +130,14 @@ def drop_duplicates(df: DataFrame, columns: Names, order_by: Names, keep: str =
     rows, rest, order = nulls_for_missing(df, columns), other_columns(df, columns), place(order_by)
     if not rest:
         return rows.distinct()
-    # One aggregate per column, rather than one struct, lets Spark prune columns and use hashing.
-    kept = (picks[keep](quoted(name), order).alias(name) for name in rest)
-    return rows.groupBy(all_quoted(columns)).agg(*kept).select(all_quoted(df.columns))
+    groups = rows.groupBy(all_quoted(columns))
+    if any(type_family(type_of(df, name)) in VARYING_LENGTH for name in rest):
+        kept = groups.agg(picks[keep](F.struct(*all_quoted(rest)), order).alias("__row"))
+        kept = kept.select(*all_quoted(columns), "__row.*")
+    else:
+        # Separate values of fixed length can be aggregated by hashing, where a struct needs a sort.
+        kept = groups.agg(*(picks[keep](quoted(name), order).alias(name) for name in rest))
+    return kept.select(all_quoted(df.columns))
 
 
 def repeated_keys(df: DataFrame, columns: Names) -> DataFrame:

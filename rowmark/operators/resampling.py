@@ -11,7 +11,7 @@ from rowmark.functions.frequency import frequency
 from rowmark.functions.missing import notna
 from rowmark.operators.distinct import drop_duplicates
 from rowmark.operators.grouping import ZERO_WHEN_EMPTY, Aggregations, group_aggregate
-from rowmark.operators.missing import nulls_for_missing
+from rowmark.operators.missing import dropna, nulls_for_missing
 from rowmark.plans.blocks import Blocks, Framed, Running
 from rowmark.plans.numbering import explode_range
 from rowmark.schema import Names, all_quoted, as_list, col, require_distinct_names, type_of
@@ -43,8 +43,9 @@ def resample(
     """
     step, keys, name = frequency(freq), as_list(by), name or time
     require_distinct_names([*keys, name, *aggs])
-    rows = df.where(notna(df, time)).withColumn("__period", step.period(to_micros(df, time)))
-    periods = group_aggregate(rows, [*keys, "__period"], aggs, [time, *as_list(tie_break)])
+    rows = dropna(df, subset=[*keys, time]).withColumn("__period", step.period(to_micros(df, time)))
+    order = [time, *as_list(tie_break)]
+    periods = group_aggregate(rows, [*keys, "__period"], aggs, order, dropna=False)
     if empty_periods:
         # By now a series has a row per period at most, which is few unless periods are very short.
         short = step.shortest < MINUTE

@@ -94,7 +94,7 @@ class Blocks:
     has_heavy_ties: bool = False
 
     @classmethod
-    def sample(cls, df: DataFrame, by: Names, order_by: Names, **limits) -> "Blocks":
+    def sample(cls, df: DataFrame, by: Names, order_by: Names, blocks_per_partition: int = 4) -> "Blocks":
         """Choose cuts from two passes over the key columns of ``df``: a count and a sample.
 
         The cuts also suit any table with fewer rows per key, such as ``df`` without its copies,
@@ -104,7 +104,7 @@ class Blocks:
         if not uncut.order_by:
             raise ValueError("order_by must name at least one column")
         keys = df.selectExpr(f"{uncut._key_sql()} AS key")
-        sample = sample_keys(keys, min_blocks=1 if uncut.by else 4, **limits)
+        sample = sample_keys(keys, blocks_per_partition, min_blocks=1 if uncut.by else 4)
         if sample is None:
             return uncut
         n = sample.per_block

@@ -1,4 +1,6 @@
-"""The part of ``group_apply`` that runs inside a task: finding groups in sorted Arrow batches.
+"""The part of ``group_apply`` that runs inside a task, on Arrow batches sorted by group.
+
+A *handler* gets the pieces of one group, none longer than a batch, and yields results for them.
 
 This module travels to the executors with the job, so they need not have the library installed. It
 must therefore import nothing else from the library.
@@ -6,7 +8,8 @@ must therefore import nothing else from the library.
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,49 +18,42 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Handler = Callable[[Iterator[pa.Table]], Iterator[object]]
+
 # Results of small groups are sent back together, in batches of about this many rows.
 _BATCH_ROWS = 10_000
 
 
-def apply_to_groups(
-    batches: Iterator[pa.RecordBatch],
-    keys: Sequence[str],
-    calculate: Callable[[pa.Table], object],
-    schema: pa.Schema,
-    max_rows: int,
+def handle_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], handler: Handler, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Run ``calculate`` on each run of rows with equal ``keys``."""
+    """Run ``handler`` on each run of rows with equal ``keys``."""
     fields = [(field.name, field.type) for field in schema]
-    results, n_rows = [], 0
-    for group in _groups(batches, keys, max_rows):
-        result = calculate(group)
-        columns = [_column(result[name], dtype) for name, dtype in fields]
-        results.append(pa.Table.from_arrays(columns, schema=schema))
-        n_rows += len(columns[0]) + 1
-        if n_rows >= _BATCH_ROWS:
-            yield from _batches_of(results)
-            results, n_rows = [], 0
-    if results:
-        yield from _batches_of(results)
-
-
-def _groups(
-    batches: Iterator[pa.RecordBatch], keys: Sequence[str], max_rows: int
-) -> Iterator[pa.Table]:
-    pieces, n_rows = [], 0
+    tables, n_rows = [], 0
+    for _, pieces in groupby(_numbered_pieces(batches, keys), key=itemgetter(0)):
+        for result in handler(map(itemgetter(1), pieces)):
+            columns = [_column(result[name], dtype) for name, dtype in fields]
+            tables.append(pa.Table.from_arrays(columns, schema=schema))
+            n_rows += len(columns[0]) + 1
+            if n_rows >= _BATCH_ROWS:
+                yield from _batches_of(tables)
+                tables, n_rows = [], 0
+    if tables:
+        yield from _batches_of(tables)
+
+
+def _numbered_pieces(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[int, pa.Table]]:
+    """The batches cut where the group changes, each piece with the number of its group."""
+    group, previous = 0, None
     for batch in filter(len, batches):
-        starts = _group_starts(pieces[-1] if pieces else batch[:1], batch, keys)
+        starts = _group_starts(batch[:1] if previous is None else previous, batch, keys)
+        table, previous = pa.Table.from_batches([batch]), batch
         for i, (start, stop) in enumerate(pairwise([0, *starts, len(batch)])):
-            if i > 0:
-                yield pa.Table.from_batches(pieces)
-                pieces, n_rows = [], 0
-            pieces.append(batch.slice(start, stop - start))
-            n_rows += stop - start
-            if n_rows > max_rows:
-                key = pieces[0].select(keys)[:1].to_pylist()[0]
-                raise ValueError(f"the group {key} has more than max_group_rows={max_rows} rows")
-    if pieces:
-        yield pa.Table.from_batches(pieces)
+            if start < stop:
+                yield group + i, table.slice(start, stop - start)
+        group += len(starts)
 
 
 def _group_starts(previous: pa.RecordBatch, batch: pa.RecordBatch, keys: Sequence[str]) -> list[int]:

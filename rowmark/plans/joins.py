@@ -11,19 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmark.plans.sampling import sample_keys
-from rowmark.schema import Names, all_quoted, as_list, col, quoted, type_family
+from rowmark.schema import VARYING_LENGTH, Names, all_quoted, as_list, col, quoted, type_family
 
 # The sides of each kind of join on which adaptive execution cannot divide a partition.
 _UNDIVIDED_SIDES = {"inner": [], "left": ["right"], "right": ["left"], "outer": ["left", "right"]}
 
 # The size of a row: so much for each field, plus the length of those that have one.
 _FIELD_BYTES = 8
-_LENGTH_SQL = {
-    "string": "coalesce(octet_length({}), 0L)",
-    "binary": "coalesce(octet_length({}), 0L)",
-    "nested": "coalesce(octet_length(string({})), 0L)",
-    "other": "coalesce(octet_length(string({})), 0L)",
-}
 
 
 def lookup(df: DataFrame, table: DataFrame, keys: Names, how: str = "left") -> DataFrame:
@@ -48,10 +42,10 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Spark takes an aggregate of a huge table for huge. It would shuffle the other side of a join in
     full, and only then find that it need not have. The limit is the session's broadcast threshold.
     """
-    families = {field.name: type_family(field.dataType) for field in table.schema}
-    sizes = [str(_FIELD_BYTES * len(families))]
-    sizes += [_LENGTH_SQL[f].format(quoted(name)) for name, f in families.items() if f in _LENGTH_SQL]
-    (n_bytes,) = table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()
+    varying = [field.name for field in table.schema if type_family(field.dataType) in VARYING_LENGTH]
+    lengths = (f"coalesce(octet_length(string({name})), 0L)" for name in all_quoted(varying))
+    row_bytes = " + ".join([str(_FIELD_BYTES * len(table.columns)), *lengths])
+    (n_bytes,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return F.broadcast(table) if n_bytes <= limit else table
 

@@ -3,7 +3,6 @@
 The sample only steers which task gets a row. It never decides what a result holds.
 """
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +30,7 @@ def min_block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
 
 
-def sample_keys(
-    keys: DataFrame,
-    blocks_per_partition: int = 4,
-    min_blocks: int = 1,
-    max_block_rows: float = math.inf,
-) -> KeySample | None:
+def sample_keys(keys: DataFrame, blocks_per_partition: int = 4, min_blocks: int = 1) -> KeySample | None:
     """Count ``keys`` and plan a sample of them; None if the whole table makes one block.
 
     A block is the most rows of one key that should stay together. Where blocks are hashed to
@@ -49,7 +43,7 @@ def sample_keys(
         or spark.conf.get("spark.sql.shuffle.partitions")
     )
     wanted = max(total / (partitions * blocks_per_partition), min_block_rows(spark))
-    block_rows = max(min(wanted, max_block_rows, total / min_blocks), total / MAX_BLOCKS, 1)
+    block_rows = max(min(wanted, total / min_blocks), total / MAX_BLOCKS, 1)
     if total <= block_rows:
         return None
     per_block = int(min(_SAMPLES_PER_BLOCK, block_rows, _MAX_SAMPLE * block_rows / total))

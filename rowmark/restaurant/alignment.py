@@ -108,14 +108,18 @@ CONCAT_KEYS_SQL = """
 """
 
 
-def concat_reindexed(spark: SparkSession, folder: str) -> DataFrame:
-    """Number archived and then current bills afresh, and flag the old labels that both had used."""
+def concat_reindexed(spark: SparkSession, folder: str, keep_labels: bool = False) -> DataFrame:
+    """Number archived and then current bills afresh, and flag the old labels that both had used.
+
+    With ``keep_labels`` the old labels stay instead, and any clash is refused.
+    """
     bills = [
         read(spark, folder, name).selectExpr("idx", "idx AS old_idx", "bill_no", "total_bill")
         for name in ("tips_archive", "tips")
     ]
+    stacked = rm.concat(bills, "idx", ignore_index=not keep_labels, verify_integrity=keep_labels)
     clashes = rm.assign(rm.repeated_keys(rm.concat(bills), "old_idx"), label_clash=True)
-    flagged = rm.lookup(rm.concat(bills, "idx", ignore_index=True), clashes, "old_idx")
+    flagged = rm.lookup(stacked, clashes, "old_idx")
     return rm.fillna(flagged, {"label_clash": False}).select(
         "idx", "old_idx", "label_clash", "bill_no", "total_bill"
     )

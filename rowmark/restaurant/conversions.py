@@ -1,4 +1,7 @@
-"""Turning what was typed into visit forms into numbers, times and durations."""
+"""Turning what was typed into visit forms into numbers, times and durations.
+
+An unreadable value becomes null. Where a query takes ``strict``, it can fail and name it instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,10 @@ from rowmark.restaurant.tables import read
 from rowmark.schema import type_of
 
 
+def _errors(strict: bool) -> str:
+    return "raise" if strict else "coerce"
+
+
 def number_sql(column: str) -> str:
     """SQL for ``rowmark.to_numeric``."""
     shape = r"(?i) *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity) *"
@@ -33,11 +40,11 @@ def timestamp_sql(column: str, slashed: str) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
-def to_numeric_coerce(spark: SparkSession, folder: str) -> DataFrame:
+def to_numeric_coerce(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Read each typed amount as a number, and tell unreadable text from text left blank."""
-    entries = read(spark, folder, "form_entries")
-    amount, is_bad = numeric_conversion(entries, "amount_text")
-    return entries.select("entry_id", amount.alias("amount"), is_bad.alias("is_bad"))
+    entries = read(spark, folder, "form_entries").selectExpr("entry_id", "amount_text AS amount")
+    flagged = rm.assign(entries, is_bad=numeric_conversion(entries, "amount").failed)
+    return rm.to_numeric(flagged, "amount", _errors(strict))
 
 
 TO_NUMERIC_COERCE_SQL = f"""
@@ -46,11 +53,19 @@ TO_NUMERIC_COERCE_SQL = f"""
 """
 
 
+NUMBER_COLUMNS = ["amount_text", "diners_text"]
+
+
+def with_numbers(entries: DataFrame) -> DataFrame:
+    """The form entries, with each number column typed as one if all of it can be read."""
+    return rm.to_numeric(entries, NUMBER_COLUMNS, errors="ignore")
+
+
 def to_numeric_ignore(spark: SparkSession, folder: str) -> DataFrame:
     """Show which typed columns can be read as numbers throughout, with their values either way."""
-    entries, names = read(spark, folder, "form_entries"), ["amount_text", "diners_text"]
-    result = rm.to_numeric(entries, names, errors="ignore")
-    outcomes = {name: _outcome(entries, result, name, "as_number double", "as_text string") for name in names}
+    entries = with_numbers(read(spark, folder, "form_entries"))
+    fields = ("as_number", "double"), ("as_text", "string")
+    outcomes = {name: _outcome(entries, name, *fields) for name in NUMBER_COLUMNS}
     long = rm.concat(outcomes, names="column_name")
     return long.select("entry_id", "column_name", "converted", "as_number", "as_text")
 
@@ -66,8 +81,8 @@ TO_NUMERIC_IGNORE_SQL = f"""
 """
 
 
-def astype(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which of three series can be stored as single bytes, with their values either way."""
+def narrowed_series(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Three series, each typed as single bytes if all of it fits, and else as it was."""
     ratings = read(spark, folder, "ratings").toDF("row_label", "value")
     ages = read(spark, folder, "guests").selectExpr("guest_id AS row_label", "age AS value")
     series = {
@@ -75,10 +90,15 @@ def astype(spark: SparkSession, folder: str) -> DataFrame:
         "valid_ratings": rm.dropna(ratings, subset="value"),
         "known_ages": rm.dropna(ages, subset="value"),
     }
-    outcomes = {}
-    for name, values in series.items():
-        result = rm.astype(values, {"value": "tinyint"}, errors="ignore")
-        outcomes[name] = _outcome(values, result, "value", "as_int8 tinyint", "original double")
+    return {name: rm.astype(series[name], {"value": "tinyint"}, errors="ignore") for name in series}
+
+
+def astype(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which of three series can be stored as single bytes, with their values either way."""
+    outcomes = {
+        name: _outcome(series, "value", ("as_int8", "tinyint"), ("original", "double"))
+        for name, series in narrowed_series(spark, folder).items()
+    }
     return rm.concat(outcomes, names="series_name")
 
 
@@ -94,26 +114,27 @@ ASTYPE_SQL = """
 """
 
 
-def _outcome(before: DataFrame, after: DataFrame, column: str, new: str, old: str) -> DataFrame:
+def _outcome(df: DataFrame, column: str, new: tuple[str, str], old: tuple[str, str]) -> DataFrame:
     """A column whose type depends on the data, under a fixed schema.
 
-    Its values go into the field ``new`` if it was ``converted``, and else into the field ``old``.
+    ``new`` and ``old`` each name a field and its type. The values go into the first if they were
+    ``converted`` to its type, and else into the second.
     """
-    converted = type_of(before, column) != type_of(after, column)
+    converted = type_of(df, column).simpleString() == new[1]
     fields = (
         f"CAST({column if is_used else 'NULL'} AS {dtype}) AS {name}"
-        for is_used, (name, dtype) in ((converted, new.split()), (not converted, old.split()))
+        for is_used, (name, dtype) in ((converted, new), (not converted, old))
     )
-    return after.selectExpr("*", f"{converted} AS converted", *fields).drop(column)
+    return df.selectExpr("*", f"{converted} AS converted", *fields).drop(column)
 
 
-def to_datetime_text(spark: SparkSession, folder: str) -> DataFrame:
+def to_datetime_text(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Read each typed visit time twice: with the day first in slashed dates, and with the month."""
     return (
         read(spark, folder, "form_entries")
         .selectExpr("entry_id", "visit_text AS day_first", "visit_text AS month_first")
-        .transform(rm.to_datetime, "day_first", errors="coerce", dayfirst=True)
-        .transform(rm.to_datetime, "month_first", errors="coerce")
+        .transform(rm.to_datetime, "day_first", _errors(strict), dayfirst=True)
+        .transform(rm.to_datetime, "month_first", _errors(strict))
     )
 
 
@@ -189,15 +210,15 @@ TO_DATETIME_EPOCH_SQL = """
 """
 
 
-def visit_durations(entries: DataFrame, errors: str = "coerce") -> DataFrame:
+def visit_durations(entries: DataFrame, strict: bool = False) -> DataFrame:
     """How long each guest stayed, from text, and waited, from minutes, as day-time intervals."""
     typed = entries.selectExpr("entry_id", "stay_text AS stay", "wait_minutes AS wait")
-    return rm.to_timedelta(typed, ["stay", "wait"], unit="min", errors=errors)
+    return rm.to_timedelta(typed, ["stay", "wait"], unit="min", errors=_errors(strict))
 
 
-def to_timedelta(spark: SparkSession, folder: str) -> DataFrame:
+def to_timedelta(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Give the stay and the wait of each visit in microseconds."""
-    return visit_durations(read(spark, folder, "form_entries")).select(
+    return visit_durations(read(spark, folder, "form_entries"), strict).select(
         "entry_id",
         duration_micros(F.col("stay")).alias("stay_micros"),
         duration_micros(F.col("wait")).alias("wait_micros"),

@@ -1,8 +1,10 @@
 """Distinct values, repeats, dictionary codes and bins."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import rowmark as rm
+from rowmark.operators.binning import Bins
 from rowmark.operators.distinct import Factorized
 from rowmark.restaurant.tables import read
 
@@ -97,15 +99,43 @@ FACTORIZE_SORTED_SQL = f"""
 """
 
 
+def _thirds(ratings: DataFrame) -> Bins:
+    return rm.cut(ratings, "value", 3, include_lowest=True)
+
+
 def cut_equal_width(spark: SparkSession, folder: str) -> DataFrame:
     """Place each rating in the low, middle or high third of the range that the ratings span."""
     ratings = read(spark, folder, "ratings")
-    bins = rm.cut(ratings, "value", 3, include_lowest=True)
+    bins = _thirds(ratings)
     return rm.assign(
         ratings, code=bins.code, left_edge=bins.left, right_edge=bins.right, bin_label=bins.label
     )
 
 
+def cut_equal_width_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """List the edges of each third of the ratings' range, with the number of ratings in it."""
+    ratings = read(spark, folder, "ratings")
+    bins = _thirds(ratings)
+    columns = {"left_edge": bins.edges[:-1], "right_edge": bins.edges[1:]}
+    edges = rm.from_columns(spark, columns, dict.fromkeys(columns, "double"), index="code")
+    counts = ratings.groupBy(bins.code.alias("code")).agg(F.count("*").alias("n_rows"))
+    return rm.fillna(rm.lookup(edges, counts, "code"), {"n_rows": 0})
+
+
+CUT_EQUAL_WIDTH_HISTOGRAM_SQL = """
+    WITH span AS (
+        SELECT min(value) AS least, max(value) AS most,
+               IF(least = most, IF(least = 0, 1, abs(least)) * 0.001, 0) AS widening,
+               least - widening AS lo, most + widening AS hi
+        FROM ratings WHERE isfinite(value) HAVING count(*) > 0),
+    bins AS (
+        SELECT code, IF(code = 0, lo - (most - least) * 0.001, lo + code * w) AS left_edge,
+               IF(code = 2, hi, lo + (code + 1) * w) AS right_edge
+        FROM (SELECT *, (hi - lo) / 3 AS w, unnest(range(3)) AS code FROM span))
+    SELECT bins.*, count(idx) AS n_rows
+    FROM bins LEFT JOIN ratings ON value > left_edge AND value <= right_edge GROUP BY ALL
+"""
+
 BILL_EDGES = [0, 10, 20, 50, 100, 500]
 BILL_BANDS = ["tiny", "small", "medium", "large", "feast"]
 

@@ -11,13 +11,16 @@ from rowmark.restaurant.tables import LATEST_BILLS_SQL, TILL_DAY, divide_sql, la
 _TAKINGS = {"n_bills": ("amount", "size"), "takings": ("amount", "sum")}
 
 
-def _with_finite_amount(bills: DataFrame) -> DataFrame:
-    return rm.assign(bills, amount=rm.finite(F.col("total_bill")))
+def _sales(bills: DataFrame) -> DataFrame:
+    """Each bill once, with its venue, its time, and its ``amount`` if that is finite."""
+    latest = latest_bills(bills, "venue_id", "paid_at", "total_bill")
+    return rm.assign(latest, amount=rm.finite(F.col("total_bill"))).drop("total_bill")
 
 
 def tip_rate_by_bill_band(spark: SparkSession, folder: str) -> DataFrame:
     """Report the mean tip rate by area, meal and size of bill, for smokers and non-smokers."""
-    bills = latest_bills(read(spark, folder, "tips")).where("time IS NOT NULL AND total_bill > 0")
+    bills = latest_bills(read(spark, folder, "tips"), "venue_id", "total_bill", "tip", "smoker", "time")
+    bills = bills.where("time IS NOT NULL AND total_bill > 0")
     bills = bills.where(rm.is_finite(F.col("total_bill")) & rm.is_finite(F.col("tip")))
     band = rm.cut(bills, "total_bill", [0, 10, 20, 50, 100, math.inf], labels=False).code
     rate = rm.divide("tip", "total_bill")
@@ -47,8 +50,7 @@ TIP_RATE_BY_BILL_BAND_SQL = f"""
 
 def venue_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Follow each venue's daily takings, with a seven-day mean and the same day a week before."""
-    bills = _with_finite_amount(latest_bills(read(spark, folder, "tips")))
-    days = rm.resample(bills, "D", _TAKINGS, "paid_at", "venue_id")
+    days = rm.resample(_sales(read(spark, folder, "tips")), "D", _TAKINGS, "paid_at", "venue_id")
     days = days.selectExpr("venue_id", "date(paid_at) AS paid_on", *_TAKINGS)
     trend = {"mean_7_days": rm.Moving("takings", "mean", 7), "week_before": rm.Shift("takings", 7)}
     return rm.along_series(days, trend, order_by="paid_on", by="venue_id", short_series=True)
@@ -77,17 +79,17 @@ HALF_A_CENT = 0.005
 
 def year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     """Compare each venue's months with the same months a year before, across both till systems."""
-    systems = [read(spark, folder, "tips_archive"), read(spark, folder, "tips")]
-    history = rm.concat(systems, join="inner", keys=[0, 1], names="generation")
-    bills = rm.drop_duplicates(history, "bill_no", order_by=["generation", "idx"], keep="last")
-    # With the empty months listed, twelve rows back is twelve months back.
-    months = rm.resample(_with_finite_amount(bills), "M", _TAKINGS, "paid_at", "venue_id").selectExpr(
-        "venue_id", "date(paid_at) AS month_start", *_TAKINGS, "IF(n_bills > 0, takings, NULL) AS year_before"
+    systems = [_sales(read(spark, folder, name)) for name in ("tips_archive", "tips")]
+    history = rm.concat(systems, keys=[0, 1], names="generation")
+    bills = rm.drop_duplicates(history, "bill_no", order_by="generation", keep="last")
+    months = rm.resample(bills, "M", _TAKINGS, "paid_at", "venue_id").selectExpr(
+        "venue_id", "date(paid_at) AS month_start", *_TAKINGS, "IF(n_bills > 0, takings, NULL) AS known"
     )
-    shifted = {"year_before": rm.Shift("year_before", 12)}
+    # With the empty months listed, twelve rows back is twelve months back.
+    shifted = {"year_before": rm.Shift("known", 12)}
     months = rm.along_series(months, shifted, "month_start", "venue_id", short_series=True)
     ratio = F.when(F.abs("year_before") >= HALF_A_CENT, rm.divide("takings", "year_before"))
-    return rm.assign(months.where("n_bills > 0"), ratio=ratio)
+    return rm.assign(months.where("n_bills > 0").drop("known"), ratio=ratio)
 
 
 YEAR_OVER_YEAR_SQL = f"""
@@ -151,11 +153,11 @@ RECONCILE_TILLS_SQL = """
 
 def takings_against_power(spark: SparkSession, folder: str) -> DataFrame:
     """Relate each venue's daily takings to the mean power that its kitchen drew that day."""
-    bills = latest_bills(read(spark, folder, "tips")).where(rm.is_finite(F.col("total_bill")))
+    bills = _sales(read(spark, folder, "tips")).where("amount IS NOT NULL")
     readings = read(spark, folder, "readings").drop("meter_id")
     readings = readings.where(rm.is_finite(F.col("value"))).distinct()
     daily = {"freq": "D", "by": "venue_id", "name": "on_day", "empty_periods": False}
-    takings = rm.resample(bills, aggs={"takings": ("total_bill", "sum")}, time="paid_at", **daily)
+    takings = rm.resample(bills, aggs={"takings": ("amount", "sum")}, time="paid_at", **daily)
     power = rm.resample(readings, aggs={"mean_kw": ("value", "mean")}, time="read_at", **daily)
     return rm.assign(
         rm.align(takings, power, ["venue_id", "on_day"]).both,

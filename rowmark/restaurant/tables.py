@@ -73,9 +73,10 @@ def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def latest_bills(bills: DataFrame) -> DataFrame:
-    """One row per bill: the last that was received."""
-    return rm.drop_duplicates(bills, "bill_no", order_by="idx", keep="last")
+def latest_bills(bills: DataFrame, *columns: str) -> DataFrame:
+    """One row per bill, the last that was received, with its number and the given columns."""
+    needed = bills.select(*dict.fromkeys(["bill_no", "idx", *columns]))
+    return rm.drop_duplicates(needed, "bill_no", "idx", keep="last").select("bill_no", *columns)
 
 
 LATEST_BILLS_SQL = "SELECT * FROM tips QUALIFY idx = max(idx) OVER (PARTITION BY bill_no)"

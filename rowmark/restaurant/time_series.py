@@ -156,15 +156,22 @@ RESAMPLE_SQL = f"""
 
 def resample_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Total each venue's bills by week and by month, including those in which it was closed."""
-    bills = read(spark, folder, "tips")
-    stats = {"n_rows": "size", "takings": "sum", "mean_bill": "mean"}
-    aggs = {name: ("total_bill", stat) for name, stat in stats.items()}
-    totals = {
-        "week": rm.resample(bills, "W", aggs, "paid_at", "venue_id"),
-        "month": rm.resample(bills, "M", aggs, "paid_at", "venue_id"),
+    stats = {"n_rows": "size", "n_valid": "count", "total": "sum"}
+    daily = {name: ("total_bill", stat) for name, stat in stats.items()}
+    # Weeks and months are both added up from days, so that the bills are read once.
+    days = rm.resample(read(spark, folder, "tips"), "D", daily, "paid_at", "venue_id", empty_periods=False)
+    days = days.selectExpr("*", "int(total IS NULL) AS n_undefined")
+    sums = {name: (name, "sum") for name in [*daily, "n_undefined"]}
+    periods = {
+        "week": rm.resample(days, "W", sums, "paid_at", "venue_id"),
+        "month": rm.resample(days, "M", sums, "paid_at", "venue_id"),
     }
-    both = rm.concat(totals, names="freq")
-    return both.selectExpr("venue_id", "freq", "date(paid_at) AS period_start", *aggs)
+    return (
+        rm.concat(periods, names="freq")
+        .selectExpr("*", "date(paid_at) AS period_start", "IF(n_undefined = 0, total, NULL) AS takings")
+        .withColumn("mean_bill", F.try_divide("takings", "n_valid"))
+        .select("venue_id", "freq", "period_start", "n_rows", "takings", "mean_bill")
+    )
 
 
 RESAMPLE_CALENDAR_SQL = """

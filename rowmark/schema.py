@@ -23,6 +23,7 @@ TYPE_FAMILIES = {
     "binary": (T.BinaryType,),
     "nested": (T.ArrayType, T.MapType, T.StructType),
 }
+VARYING_LENGTH = ("string", "binary", "nested", "other")
 
 # Decimal digits that each integer type needs.
 _INTEGER_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 19}

@@ -79,7 +79,7 @@ def test_apply_takes_data_frames_with_any_number_of_rows(table):
     assert_rows(rm.group_apply(df, "key", above_mean, "n bigint, key int"), [(5, 1), (6, 1)])
 
 
-def test_a_large_group_is_refused_unless_its_calculation_can_resume(spark):
+def test_a_large_group_is_refused_unless_its_calculation_can_resume(spark, any_blocks):
     df = spark.range(400).selectExpr("id", "IF(id < 390, 0, id) AS key")
 
     def running_total(stretch, before=None):
@@ -90,8 +90,9 @@ def test_a_large_group_is_refused_unless_its_calculation_can_resume(spark):
     with pytest.raises(PythonException, match="more than max_group_rows=100"):
         rm.group_apply(df, "key", running_total, **options).collect()
     resume = rm.Resumable(lambda stretch: [sum(stretch["id"].to_pylist())], lambda a, b: [a[0] + b[0]])
-    result = rm.group_apply(df, "key", running_total, resume=resume, **options)
-    assert_rows(result, [(n, n * (n + 1) / 2 if n < 390 else float(n)) for n in range(400)])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
+        result = rm.group_apply(df, "key", running_total, resume=resume, **options)
+        assert_rows(result, [(n, n * (n + 1) / 2 if n < 390 else float(n)) for n in range(400)])
 
 
 @pytest.mark.parametrize("max_task_values", [1000, 3])

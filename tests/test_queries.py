@@ -5,7 +5,9 @@ import statistics
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
+from rowmark import LabelError
 from rowmark.restaurant import (
     alignment,
     catalog,
@@ -78,6 +80,7 @@ DEFINED_IN_SQL = [
     (encodings.factorize, encodings.FACTORIZE_SQL),
     (encodings.factorize_sorted_dictionary, encodings.FACTORIZE_SORTED_DICTIONARY_SQL),
     (encodings.factorize_sorted, encodings.FACTORIZE_SORTED_SQL),
+    (encodings.cut_equal_width_histogram, encodings.CUT_EQUAL_WIDTH_HISTOGRAM_SQL),
     (encodings.cut_edges, encodings.CUT_EDGES_SQL),
     (groups.group_aggregate, groups.GROUP_AGGREGATE_SQL),
     (groups.group_transform, groups.GROUP_TRANSFORM_SQL),
@@ -126,6 +129,7 @@ DEFINED_IN_SQL = [
 SPECIAL_WHEN_EMPTY = {
     alignment.concat_reindexed,
     conversions.astype,
+    encodings.cut_equal_width_histogram,
     encodings.factorize,
     groups.group_aggregate,
     groups.group_apply,
@@ -177,6 +181,19 @@ def test_every_query_is_tested():
     assert all(f"test_{name}" in globals() for name in without_sql)
 
 
+@pytest.mark.parametrize(
+    "query", [conversions.to_numeric_coerce, conversions.to_datetime_text, conversions.to_timedelta]
+)
+def test_strict_conversions_fail_on_an_unreadable_value(spark, awkward_folder, query):
+    with pytest.raises(SparkRuntimeException, match="cannot convert column"):
+        query(spark, awkward_folder, strict=True).collect()
+
+
+def test_labels_that_clash_cannot_be_kept(spark, awkward_folder):
+    with pytest.raises(LabelError, match="repeats"):
+        alignment.concat_reindexed(spark, awkward_folder, keep_labels=True)
+
+
 def is_close_count(estimate: int, exact: int) -> bool:
     return abs(estimate - exact) <= max(2, 0.05 * exact)
 

@@ -67,6 +67,15 @@ def test_other_separators_types_and_null_words(spark, tmp_path):
     assert_rows(records.rejected.select("reason"), [("unfit day",)])
 
 
+def test_without_a_schema_each_column_gets_the_type_that_fits_it_throughout(spark, tmp_path):
+    header = 'n,"x, y",day,mixed,empty\n'
+    (tmp_path / "a.csv").write_text(header + "1,2,2024-02-29,3,\nfooter\n")
+    (tmp_path / "b.csv").write_text(header + "NA,2.5,,8d,NA\n")
+    accepted = rm.read_delimited(spark, str(tmp_path)).accepted
+    assert accepted.dtypes[:3] == [("n", "bigint"), ("x, y", "double"), ("day", "date")]
+    assert_rows(accepted, [(1, 2.0, date(2024, 2, 29), "3", None), (None, 2.5, None, "8d", None)])
+
+
 def test_line_breaks_may_both_end_records_and_stand_in_quotes(spark, tmp_path):
     (tmp_path / "a.csv").write_text('n,x,text\n1,2,"two\nlines ""q"" \\"\n1,2\nbad,2, a\n3,,\n')
     records = rm.read_delimited(spark, str(tmp_path), SCHEMA, multiline=True)
