@@ -59,5 +59,5 @@ def _counted(text: Column) -> Column:
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once. In a branch, Spark repeats it for every mention."""
+    """``use(value)`` with ``value`` computed once. In a branch, Spark would repeat it."""
     return F.transform(F.array(value), use)[0]

@@ -64,7 +64,8 @@ def side_by_side(
     aggregates = [f"count_if(__table = {i}) AS {count}" for i, count in enumerate(counts)]
     aggregates += [f"first({name}, true) AS {name}" for name in all_quoted(values)]
     repeats = " OR ".join(f"{count} > 1" for count in counts)
-    complaint = f"'labels must be unique, but ' || to_json(struct({', '.join(labels)})) || ' repeats'"
+    shown = f"to_json(struct({', '.join(labels)}))"
+    complaint = f"'labels must be unique, but ' || {shown} || ' repeats'"
     flags = [f"{everywhere} AS {quoted(in_all)}"] if in_all else []
     return (
         nulls_for_missing(stacked, index)

@@ -110,7 +110,8 @@ def _in_stretches(calculate: Callable, resume: Resumable, is_cut: bool) -> Handl
 def _states_before(rows: DataFrame, blocks: Blocks, resume: Resumable) -> DataFrame:
     """One row per block of a large group, with the state of all blocks before it."""
     keys, (summarize, combine) = blocks.keys, resume
-    schema = T.StructType([rows.schema[key] for key in keys]).add(_STATE, T.ArrayType(T.DoubleType()))
+    state_field = T.StructField(_STATE, T.ArrayType(T.DoubleType()))
+    schema = T.StructType([*(rows.schema[key] for key in keys), state_field])
 
     def own_state(pieces):
         first = next(pieces)

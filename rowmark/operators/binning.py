@@ -1,6 +1,5 @@
 """Sorting numbers into bins."""
 
-import math
 from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -70,7 +69,7 @@ def cut(
 
 
 def _search(value: Column, edges: list[float], first: int, last: int, right: bool) -> Column:
-    """The bin from ``first`` to ``last``, by halving. ``width_bucket`` cannot close on the right."""
+    """The bin from ``first`` to ``last``, by halving. ``width_bucket`` is always left-closed."""
     if first == last:
         return F.lit(first)
     middle = (first + last + 1) // 2

@@ -38,7 +38,9 @@ def to_numeric(df: DataFrame, columns: Names, errors: str = "raise") -> DataFram
     return _apply(df, {name: numeric_conversion(df, name) for name in names}, errors, "a number")
 
 
-def astype(df: DataFrame, types: Mapping[str, T.DataType | str], errors: str = "raise") -> DataFrame:
+def astype(
+    df: DataFrame, types: Mapping[str, T.DataType | str], errors: str = "raise"
+) -> DataFrame:
     """Cast columns to the given types. Fractions are cut toward zero, and nothing wraps around."""
     conversions = {name: cast_conversion(df, name, dtype) for name, dtype in types.items()}
     return _apply(df, conversions, errors, "the requested type")
@@ -81,7 +83,9 @@ def to_datetime(
     return _apply(df, conversions, errors, "a timestamp")
 
 
-def to_timedelta(df: DataFrame, columns: Names, unit: str = "ns", errors: str = "raise") -> DataFrame:
+def to_timedelta(
+    df: DataFrame, columns: Names, unit: str = "ns", errors: str = "raise"
+) -> DataFrame:
     """Read columns as day-time intervals: text by ``parse_duration``, numbers as ``unit``."""
     conversions = {}
     for name in as_list(columns):
@@ -117,7 +121,9 @@ def _conversion(df: DataFrame, name: str, value: Column) -> Conversion:
     return Conversion(value, value.isNull() & present)
 
 
-def _apply(df: DataFrame, conversions: Mapping[str, Conversion], errors: str, goal: str) -> DataFrame:
+def _apply(
+    df: DataFrame, conversions: Mapping[str, Conversion], errors: str, goal: str
+) -> DataFrame:
     require_choice("errors", errors, ["raise", "coerce", "ignore"])
     values = {name: conversion.value for name, conversion in conversions.items()}
     if errors == "raise":

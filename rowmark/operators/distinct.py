@@ -69,7 +69,7 @@ def factorize(
     na_sentinel: int | None = -1,
     name: str = "code",
 ) -> Factorized:
-    """Encode a column as dense codes from 0, in order of first appearance or else in ``sort`` order.
+    """Encode a column as dense codes from 0, by first appearance or else in ``sort`` order.
 
     Missing values get ``na_sentinel``. The dictionary is built right away, and stays a distributed
     table however many values it has.
@@ -88,10 +88,10 @@ def factorize(
 
 
 def with_occurrences(df: DataFrame, columns: Names, order_by: Names) -> DataFrame:
-    """Add ``after_first`` and ``before_last``: whether a row alike in ``columns`` is earlier or later.
+    """Add ``after_first`` and ``before_last``: whether an alike row comes earlier or later.
 
-    All missing values are alike. The values that repeat are found right away, and only they are
-    joined back.
+    Rows are alike if they agree in ``columns``, where all missing values agree. The values that
+    repeat are found right away, and only they are joined back.
     """
     keyed = df.withColumns({f"__alike_{i}": F.expr(c) for i, c in enumerate(all_quoted(columns))})
     keys = other_columns(keyed, df.columns)
@@ -123,7 +123,9 @@ def duplicated(
     return flagged.selectExpr(*all_quoted(df.columns), f"{flags[keep]} AS {quoted(name)}")
 
 
-def drop_duplicates(df: DataFrame, columns: Names, order_by: Names, keep: str = "first") -> DataFrame:
+def drop_duplicates(
+    df: DataFrame, columns: Names, order_by: Names, keep: str = "first"
+) -> DataFrame:
     """Keep the 'first' or the 'last' of the rows that are equal in ``columns``, whole."""
     picks = {"first": F.min_by, "last": F.max_by}
     require_choice("keep", keep, picks)

@@ -43,7 +43,9 @@ def eval_assign(
         try:
             scope = scope.alias("df").withColumn(name, F.expr(expression))
         except AnalysisException as error:
-            raise SchemaError(f"cannot evaluate {name} = {expression}: {error.getMessage()}") from None
+            raise SchemaError(
+                f"cannot evaluate {name} = {expression}: {error.getMessage()}"
+            ) from None
         is_mask = type_family(type_of(scope, name)) == "boolean"
         settled = f"coalesce({quoted(name)}, false)" if is_mask else _operand_sql(scope, name)
         scope = scope.withColumn(name, F.expr(settled))

@@ -72,7 +72,9 @@ def set_columns(df: DataFrame, names: Sequence[str], index: Names = ()) -> DataF
     return df.toDF(*(new.get(name, name) for name in df.columns))
 
 
-def value_at(df: DataFrame, column: str, index: str, label: object, default: object = None) -> Column:
+def value_at(
+    df: DataFrame, column: str, index: str, label: object, default: object = None
+) -> Column:
     """An aggregate: the value under one label, or ``default`` if the label is absent."""
     found = compare(df, index, "==", label)
     value = F.first(F.when(found, valid(df, column)), ignorenulls=True)
@@ -101,7 +103,11 @@ def get_labels(
 
 
 def reindex(
-    df: DataFrame, index: Names, labels: DataFrame, fill_value: object = None, added: str | None = None
+    df: DataFrame,
+    index: Names,
+    labels: DataFrame,
+    fill_value: object = None,
+    added: str | None = None,
 ) -> DataFrame:
     """Conform a table to the labels of another, with ``fill_value`` under those that it lacks.
 
@@ -139,7 +145,9 @@ def take_positions(df: DataFrame, order_by: Names, requests: DataFrame, position
     return Taken(rows, requests.where(~in_range))
 
 
-def slice_labels(df: DataFrame, index: Names, start: object = None, stop: object = None) -> DataFrame:
+def slice_labels(
+    df: DataFrame, index: Names, start: object = None, stop: object = None
+) -> DataFrame:
     """The rows with labels from ``start`` through ``stop``, whether or not those two occur.
 
     A bound is a label, a tuple for the leading levels of a hierarchical one, or None for no bound.

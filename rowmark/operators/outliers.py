@@ -16,9 +16,13 @@ from rowmark.plans.lineage import checkpoint
 from rowmark.plans.sampling import min_block_rows
 from rowmark.schema import Names, all_quoted, as_list, as_type, col, quoted
 
-_SUMMARY = (
-    "n_values bigint, n_passes int, n_kept bigint, kept_mean double, kept_min double, kept_max double"
-)
+_SUMMARY = """
+    n_values bigint, n_passes int, n_kept bigint, kept_mean double, kept_min double, kept_max double
+"""
+# Whether a group has values outside its new bounds. Bounds are NaN only if its sum overflows.
+_DROPS_MORE = """
+    kept_min < kept_max AND NOT isnan(__low) AND (kept_min < __low OR kept_max > __high)
+"""
 
 
 def trim_outliers(
@@ -96,18 +100,20 @@ def _trim_in_tasks(counts: DataFrame, keys: list[str], z: float) -> DataFrame:
     return group_apply(counts, keys, trim, schema, order_by="__value")
 
 
-def _trim_by_aggregates(counts: DataFrame, groups: DataFrame, keys: list[str], z: float) -> DataFrame:
+def _trim_by_aggregates(
+    counts: DataFrame, groups: DataFrame, keys: list[str], z: float
+) -> DataFrame:
     """What remains of a group is always an interval, so a pass only has to write its bounds."""
     labels = all_quoted(keys)
     active = groups.selectExpr(
         *labels, "double('-inf') AS __low", "double('inf') AS __high", "bigint(NULL) AS n_values"
     )
-    drops_more = "kept_min < kept_max AND NOT isnan(__low) AND (kept_min < __low OR kept_max > __high)"
     settled = []
     while not active.isEmpty():
         outcome = checkpoint(_one_pass(counts, broadcast_if_small(active), keys, z))
-        settled.append(outcome.where(f"NOT ({drops_more})").withColumn("n_passes", F.lit(len(settled))))
-        active = outcome.where(drops_more).select(*labels, "__low", "__high", "n_values")
+        done = outcome.where(f"NOT ({_DROPS_MORE})")
+        settled.append(done.withColumn("n_passes", F.lit(len(settled))))
+        active = outcome.where(_DROPS_MORE).select(*labels, "__low", "__high", "n_values")
     return reduce(DataFrame.unionByName, settled).drop("__low", "__high")
 
 

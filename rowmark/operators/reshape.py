@@ -44,7 +44,12 @@ def melt(
 
 
 def stack(
-    df: DataFrame, index: Names, name: str, level: str = "outer", sep: str = "_", dropna: bool = True
+    df: DataFrame,
+    index: Names,
+    name: str,
+    level: str = "outer",
+    sep: str = "_",
+    dropna: bool = True,
 ) -> DataFrame:
     """Move the 'outer' or 'inner' level of the column labels into a new row label ``name``.
 
@@ -101,27 +106,25 @@ def pivot(
     """
     texts = _column_texts(df, index, columns, column_values)
     labels = all_quoted(index)
-    cells = {
-        name.format(value=value, column=text): f"first(IF(__slot = {slot}, {quoted(value)}, NULL), true)"
+    # Each wanted value has a slot, numbered from 1, and each slot a cell for each of ``values``.
+    cells = [
+        (name.format(value=value, column=text), f"IF(__slot = {slot}, {quoted(value)}, NULL)")
         for value in as_list(values)
         for slot, text in enumerate(texts.values(), start=1)
-    }
-    if len(cells) < len(texts) * len(as_list(values)):
-        raise SchemaError(f"the template {name!r} gives several cells the same name")
-    require_distinct_names([*as_list(index), *cells])
+    ]
+    require_distinct_names([*as_list(index), *(cell for cell, _ in cells)])
     rows = missing.nulls_for_missing(df, index)
     if not cells:
         return rows.select(labels).distinct()
 
-    slot = F.array_position(F.array(*map(literal, texts)), col(columns))
-    fullest = ", ".join(f"count_if(__slot = {slot + 1})" for slot in range(len(texts)))
+    sizes = ", ".join(f"count_if(__slot = {slot})" for slot in range(1, len(texts) + 1))
     complaint = f"'two rows fall into one cell of ' || to_json(struct({', '.join(labels)}))"
     return (
-        rows.withColumn("__slot", slot)
+        rows.withColumn("__slot", F.array_position(F.array(*map(literal, texts)), col(columns)))
         .groupBy(labels)
         .agg(
-            F.expr(f"greatest(0, {fullest}) AS __fullest"),
-            *(F.expr(f"{sql} AS {quoted(cell)}") for cell, sql in cells.items()),
+            F.expr(f"greatest(0, {sizes}) AS __fullest"),
+            *(F.expr(f"first({sql}, true) AS {quoted(cell)}") for cell, sql in cells),
         )
         .where(f"IF(__fullest > 1, raise_error({complaint}), true)")
         .drop("__fullest")

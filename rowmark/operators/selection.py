@@ -47,7 +47,9 @@ def select_dtypes(
     return df.select(all_quoted(kept))
 
 
-def assign(df: DataFrame, /, **columns: Column | Callable[[DataFrame], Column] | object) -> DataFrame:
+def assign(
+    df: DataFrame, /, **columns: Column | Callable[[DataFrame], Column] | object
+) -> DataFrame:
     """Add or replace columns in order, so that later ones can use earlier ones.
 
     Each is an expression, a constant, or a function that gets the table so far.

@@ -16,7 +16,7 @@ bucket that is still too large is cut into blocks.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowmark.errors import require_choice
@@ -27,7 +27,7 @@ from rowmark.functions.statistics import MOVING_STATS, PARTS, from_parts, from_s
 from rowmark.operators.missing import nulls_for_missing
 from rowmark.plans.blocks import Blocks, Running
 from rowmark.plans.joins import lookup
-from rowmark.schema import Names, all_quoted, as_list, col, require_distinct_names
+from rowmark.schema import Names, all_quoted, as_list, col, other_columns, require_distinct_names
 
 
 def rolling_time(
@@ -56,9 +56,9 @@ def rolling_time(
     require_distinct_names([*df.columns, *aggs])
     micros = to_micros(df, time)
     # Places are twice the offset in the bucket, plus one, so that an echo fits just before a row.
-    placed = nulls_for_missing(df, by).where(notna(df, time)).withColumns(
-        {"__bucket": bucket.period(micros), "__place": F.pmod(micros, F.lit(bucket.micros)) * 2 + 1}
-    )
+    place = F.pmod(micros, F.lit(bucket.micros)) * 2 + 1
+    timed = nulls_for_missing(df, by).where(notna(df, time))
+    placed = timed.withColumns({"__bucket": bucket.period(micros), "__place": place})
     rows = placed.distinct() if drop_copies else placed
     keys = [*as_list(by), "__bucket"]
     if all(stat in PARTS for _, stat in aggs.values()):
@@ -68,46 +68,43 @@ def rolling_time(
     return result.select(all_quoted([*df.columns, *aggs]))
 
 
-def _by_running_totals(rows: DataFrame, blocks: Blocks, aggs: Mapping, min_periods: int) -> DataFrame:
-    # What each row contributes to a part, and the kind of aggregate that adds contributions up.
-    parts, kinds = {}, {}
-    for column, stat in aggs.values():
-        for part in ("count", PARTS[stat]):
-            name, value = f"__{part}_{column}", valid(rows, column)
-            if part == "count":
-                parts[name], kinds[name] = value.isNotNull().cast("bigint"), "sum"
-            else:
-                parts[name], kinds[name] = value.cast("double") if part == "sum" else value, part
-    if blocks.has_heavy_ties:
-        # Too many rows share an instant for one task, so each instant is reduced to one row first.
-        instant = [*blocks.by, "__place"]
-        totals = (Running(kinds[name], part).total(col("__place")).alias(name) for name, part in parts.items())
-        instants = rows.groupBy(all_quoted(instant)).agg(*totals)
-        windows = lookup(rows, _window_totals(instants, blocks, kinds), instant)
-    else:
-        windows = _window_totals(rows.withColumns(parts), blocks, kinds)
-    return windows.withColumns(
-        {
-            name: from_parts(stat, col(f"__count_{column}"), col(f"__{PARTS[stat]}_{column}"), min_periods)
-            for name, (column, stat) in aggs.items()
-        }
-    )
-
-
-def _window_totals(rows: DataFrame, blocks: Blocks, kinds: Mapping[str, str]) -> DataFrame:
-    """Replace each column of ``kinds`` by its aggregate over the row's window."""
+def _by_running_totals(
+    rows: DataFrame, blocks: Blocks, aggs: Mapping, min_periods: int
+) -> DataFrame:
+    parts, results = {}, {}
+    for name, (column, stat) in aggs.items():
+        count, part = f"__count_{column}", f"__{PARTS[stat]}_{column}"
+        parts[count], parts[part] = _part(rows, column, "count"), _part(rows, column, PARTS[stat])
+        results[name] = from_parts(stat, col(count), col(part), min_periods)
+    if not blocks.has_heavy_ties:
+        contributions = rows.withColumns({name: part.values for name, part in parts.items()})
+        return _window_totals(contributions, blocks, parts).withColumns(results)
+    # Too many rows share an instant for one task, so each instant is reduced to one row first.
+    instant = [*blocks.by, "__place"]
+    totals = (part.aggregate(part.values).alias(name) for name, part in parts.items())
+    instants = rows.groupBy(all_quoted(instant)).agg(*totals)
+    return lookup(rows, _window_totals(instants, blocks, parts), instant).withColumns(results)
+
+
+def _part(rows: DataFrame, column: str, part: str) -> Running:
+    """What a row contributes to the count, sum, min or max of a column, and how that adds up."""
+    value = valid(rows, column)
+    if part == "count":
+        return Running("sum", value.isNotNull().cast("bigint"))
+    return Running(part, value.cast("double") if part == "sum" else value)
+
+
+def _window_totals(rows: DataFrame, blocks: Blocks, parts: Mapping[str, Running]) -> DataFrame:
+    """Replace the contribution to each of the ``parts`` by the total over the row's window."""
     is_echo = col("__is_echo")
-    pieces = {}
-    for name, kind in kinds.items():
-        pieces[f"__head{name}"] = Running(kind, F.when(~is_echo, col(name)))
-        pieces[f"__tail{name}"] = Running(kind, F.when(is_echo, col(name)), backward=True)
-    evaluated = blocks.evaluate(_with_echoes(rows, [*blocks.by, *kinds]), pieces).where(~is_echo)
-    return evaluated.withColumns(
-        {
-            name: pieces[f"__head{name}"].continued(col(f"__tail{name}"), col(f"__head{name}"))
-            for name in kinds
-        }
-    )
+    pieces, totals = {}, {}
+    for name, part in parts.items():
+        own, previous = f"{name}__own", f"{name}__previous"
+        pieces[own] = Running(part.kind, F.when(~is_echo, col(name)))
+        pieces[previous] = Running(part.kind, F.when(is_echo, col(name)), backward=True)
+        totals[name] = part.continued(col(previous), col(own))
+    echoed = _with_echoes(rows, [*blocks.by, *parts])
+    return blocks.evaluate(echoed, pieces).where(~is_echo).withColumns(totals)
 
 
 def _by_sliding_frames(
@@ -131,11 +128,8 @@ def _by_sliding_frames(
 
 def _with_echoes(rows: DataFrame, needed: list[str]) -> DataFrame:
     """Each row, and its echo in the next bucket with nothing but the ``needed`` columns."""
-    changes = {"`__bucket`": "__bucket + int(__is_echo)", "`__place`": "__place - int(__is_echo)"}
-    kept = all_quoted(needed)
-    columns = (
-        f"{changes.get(name, name if name in kept else f'IF(__is_echo, NULL, {name})')} AS {name}"
-        for name in all_quoted(rows.columns)
-    )
-    both = rows.selectExpr("*", "explode(array(false, true)) AS __is_echo")
-    return both.selectExpr(*columns, "__is_echo")
+    is_echo = col("__is_echo")
+    changes = {name: F.when(~is_echo, col(name)) for name in other_columns(rows, needed)}
+    changes["__bucket"] = col("__bucket") + is_echo.cast("int")
+    changes["__place"] = col("__place") - is_echo.cast("int")
+    return rows.selectExpr("*", "explode(array(false, true)) AS __is_echo").withColumns(changes)

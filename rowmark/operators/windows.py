@@ -27,7 +27,7 @@ _SHORT_WINDOW = 32
 
 
 class _Plan(NamedTuple):
-    """A ``result`` from working columns. These are named by what they hold, so outputs share them."""
+    """A ``result`` from working columns, which are named by content so that outputs share them."""
 
     result: Column
     first: Mapping[str, Framed | Running]
@@ -128,10 +128,13 @@ def along_series(
     first = {name: step for plan in plans.values() for name, step in plan.first.items()}
     then = {name: step for plan in plans.values() for name, step in plan.then.items()}
     evaluated = blocks.evaluate(df.distinct() if drop_copies else df, first, then)
-    return evaluated.withColumns({name: plan.result for name, plan in plans.items()}).drop(*first, *then)
+    results = {name: plan.result for name, plan in plans.items()}
+    return evaluated.withColumns(results).drop(*first, *then)
 
 
-def shift(df: DataFrame, columns: Names, periods: int, order_by: Names, by: Names = ()) -> DataFrame:
+def shift(
+    df: DataFrame, columns: Names, periods: int, order_by: Names, by: Names = ()
+) -> DataFrame:
     """Move the values of ``columns`` down by ``periods`` rows, or up if negative."""
     return along_series(df, {name: Shift(name, periods) for name in as_list(columns)}, order_by, by)
 

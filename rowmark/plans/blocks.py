@@ -8,8 +8,8 @@ each block, and restores what the cuts took away:
 * a running aggregate gets the total of all blocks before it (the *carry*).
 
 The rows themselves are shuffled once. Margins and carries are read from the long series only and
-are reduced before their shuffle, to a size that the number of blocks bounds. Short series are not
-cut, and a table that has no long one gets the plain window.
+are reduced before their shuffle, to one frame's length and one row per block. Short series are
+not cut, and a table that has no long one gets the plain window.
 
 A row's block is a function of its key and of constants, so a task that is run again puts every
 row where it was before. Any cuts give the same result; good ones give even tasks.
@@ -51,32 +51,30 @@ class Framed(NamedTuple):
 class Running(NamedTuple):
     """An aggregate from the start of the series, or from its end, through the row and its ties.
 
-    ``kind`` is 'sum', 'min', 'max', 'first' or 'last'. All skip nulls.
+    ``kind`` is 'sum', 'min', 'max' or 'last'. All skip nulls.
     """
 
     kind: str
     values: Column
     backward: bool = False
 
-    def over(self, window: WindowSpec, values: Column) -> Column:
-        if self.kind in ("first", "last"):
-            return {"first": F.first, "last": F.last}[self.kind](values, True).over(window)
-        return {"sum": F.sum, "min": F.min, "max": F.max}[self.kind](values).over(window)
+    def aggregate(self, values: Column) -> Column:
+        if self.kind == "last":
+            return F.last(values, ignorenulls=True)
+        return {"sum": F.sum, "min": F.min, "max": F.max}[self.kind](values)
 
-    def total(self, place: Column) -> Column:
-        """The same aggregate for a ``groupBy``, whose rows come in any order but know their ``place``."""
-        if self.kind in ("first", "last"):
-            pick = F.max_by if (self.kind == "last") != self.backward else F.min_by
+    def unordered_total(self, place: Column) -> Column:
+        """The aggregate for a ``groupBy``, whose rows come in any order but have a ``place``."""
+        if self.kind == "last":
+            pick = F.min_by if self.backward else F.max_by
             return pick(self.values, F.when(self.values.isNotNull(), place))
-        return {"sum": F.sum, "min": F.min, "max": F.max}[self.kind](self.values)
+        return self.aggregate(self.values)
 
     def continued(self, carry: Column, own: Column) -> Column:
         """The aggregate within a block, joined to that of the blocks before it."""
         if self.kind == "sum":
             return F.coalesce(carry + own, carry, own)
-        if self.kind == "last":
-            return F.coalesce(own, carry)
-        return {"first": F.coalesce, "min": F.least, "max": F.greatest}[self.kind](carry, own)
+        return {"last": F.coalesce, "min": F.least, "max": F.greatest}[self.kind](own, carry)
 
 
 @dataclass(frozen=True)
@@ -94,7 +92,9 @@ class Blocks:
     has_heavy_ties: bool = False
 
     @classmethod
-    def sample(cls, df: DataFrame, by: Names, order_by: Names, blocks_per_partition: int = 4) -> "Blocks":
+    def sample(
+        cls, df: DataFrame, by: Names, order_by: Names, blocks_per_partition: int = 4
+    ) -> "Blocks":
         """Choose cuts from two passes over the key columns of ``df``: a count and a sample.
 
         The cuts also suit any table with fewer rows per key, such as ``df`` without its copies,
@@ -144,8 +144,8 @@ class Blocks:
         for name, cuts in levels.items():
             passes = f"{BLOCK} < {len(cuts)} AND {self._reaches_sql(name)}"
             df = df.withColumn(BLOCK, F.expr(f"2 * {BLOCK} + IF({passes}, 1, 0)"))
-        # The optimizer traces join keys and filters back through projections, here at a cost that is
-        # exponential in the number of levels. It does not look behind an ``explode``.
+        # The optimizer traces join keys and filters back through projections, here at a cost that
+        # is exponential in the number of levels. It does not look behind an ``explode``.
         return df.drop(*levels, "__series").withColumn(BLOCK, F.expr(f"explode(array({BLOCK}))"))
 
     def long_series(self, df: DataFrame) -> DataFrame:
@@ -179,8 +179,11 @@ class Blocks:
         def column(name: str, out: Framed | Running) -> Column:
             if isinstance(out, Framed):
                 return out.build(window(False))
-            own = out.over(window(out.backward), out.values)
-            return out.continued(col(_CARRY + name), own) if self.cuts else own
+            if not self.cuts:
+                return out.aggregate(out.values).over(window(out.backward))
+            # Margin rows are part of the carry already.
+            own = out.aggregate(F.when(~col(_IS_MARGIN), out.values)).over(window(out.backward))
+            return out.continued(col(_CARRY + name), own)
 
         rows = self._with_surroundings(df, framed, running) if self.cuts else df
         for stage in filter(None, (outputs, then)):
@@ -192,7 +195,7 @@ class Blocks:
     def _with_surroundings(
         self, df: DataFrame, framed: Sequence[Framed], running: Mapping[str, Running]
     ) -> DataFrame:
-        """The labelled rows, plus the margins that ``framed`` need and a carry for each ``running``."""
+        """The labelled rows, with margins for ``framed`` and a carry for each of ``running``."""
         labelled = self.label(df)
         long_rows = self.long_series(df) if self.by else labelled
         rows = labelled.withColumn(_IS_MARGIN, F.lit(False))
@@ -228,13 +231,14 @@ class Blocks:
         """
         place = F.expr(self._key_sql())
         totals = rows.groupBy(*all_quoted(self.keys)).agg(
-            *(out.total(place).alias(name) for name, out in running.items())
+            *(out.unordered_total(place).alias(name) for name, out in running.items())
         )
         series = Window.partitionBy(*all_quoted(self.by))
-        earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+        others = series.rowsBetween(Window.unboundedPreceding, -1)
+        earlier, later = others.orderBy(BLOCK), others.orderBy(F.desc(BLOCK))
         return totals.withColumns(
             {
-                name: out.over(earlier.orderBy(F.desc(BLOCK) if out.backward else BLOCK), col(name))
+                name: out.aggregate(col(name)).over(later if out.backward else earlier)
                 for name, out in running.items()
             }
         )

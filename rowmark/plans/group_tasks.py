@@ -56,7 +56,9 @@ def _numbered_pieces(
         group += len(starts)
 
 
-def _group_starts(previous: pa.RecordBatch, batch: pa.RecordBatch, keys: Sequence[str]) -> list[int]:
+def _group_starts(
+    previous: pa.RecordBatch, batch: pa.RecordBatch, keys: Sequence[str]
+) -> list[int]:
     """The rows of ``batch`` whose keys differ from those of the row before. Null equals null."""
     differs = np.zeros(len(batch), dtype=bool)
     for key in keys:

@@ -11,7 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmark.plans.sampling import sample_keys
-from rowmark.schema import VARYING_LENGTH, Names, all_quoted, as_list, col, quoted, type_family
+from rowmark.schema import (
+    VARYING_LENGTH,
+    Names,
+    all_quoted,
+    as_list,
+    col,
+    columns_of,
+    other_columns,
+    quoted,
+)
 
 # The sides of each kind of join on which adaptive execution cannot divide a partition.
 _UNDIVIDED_SIDES = {"inner": [], "left": ["right"], "right": ["left"], "outer": ["left", "right"]}
@@ -42,7 +51,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Spark takes an aggregate of a huge table for huge. It would shuffle the other side of a join in
     full, and only then find that it need not have. The limit is the session's broadcast threshold.
     """
-    varying = [field.name for field in table.schema if type_family(field.dataType) in VARYING_LENGTH]
+    varying = columns_of(table, VARYING_LENGTH)
     lengths = (f"coalesce(octet_length(string({name})), 0L)" for name in all_quoted(varying))
     row_bytes = " + ".join([str(_FIELD_BYTES * len(table.columns)), *lengths])
     (n_bytes,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
@@ -111,8 +120,8 @@ def _deal_out(df: DataFrame, keys: Sequence[str], hot: DataFrame, side: str) ->
     """Give each row of a hot key one of that key's salts, and every other row the salt 0."""
     # Unlike a random salt, this one is the same when a task is run again. The partition number
     # separates rows that are copies of each other.
-    plain = [quoted(f.name) for f in df.schema if type_family(f.dataType) not in ("nested", "other")]
-    scatter = F.xxhash64(F.spark_partition_id(), *plain)
+    hashable = other_columns(df, columns_of(df, ["nested", "other"]))
+    scatter = F.xxhash64(F.spark_partition_id(), *all_quoted(hashable))
     salt = F.when(col("__ways").isNull(), 0).otherwise(F.pmod(scatter, col("__ways")).cast("int"))
     marked = df.join(F.broadcast(hot), _equal(keys, hot.columns, match_missing=True), "left")
     return marked.select(*all_quoted(df.columns), salt.alias(f"__{side}_salt"))

@@ -33,7 +33,8 @@ def number_and_count(df: DataFrame, order_by: Names, name: str) -> tuple[DataFra
     rows_before, total = _rows_before(labelled, col(BLOCK))
     # Each block is a partition of its own in a total order, so a task that is run again counts the
     # same rows in the same sequence.
-    ordered = labelled.repartitionById(len(blocks.cuts) + 1, BLOCK).sortWithinPartitions(blocks.order())
+    ordered = labelled.repartitionById(len(blocks.cuts) + 1, BLOCK)
+    ordered = ordered.sortWithinPartitions(blocks.order())
     position = rows_before + F.monotonically_increasing_id() % 2**_PLACE_BITS
     return ordered.select(position.alias(name), *all_quoted(df.columns)), total
 

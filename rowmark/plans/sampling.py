@@ -30,7 +30,9 @@ def min_block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
 
 
-def sample_keys(keys: DataFrame, blocks_per_partition: int = 4, min_blocks: int = 1) -> KeySample | None:
+def sample_keys(
+    keys: DataFrame, blocks_per_partition: int = 4, min_blocks: int = 1
+) -> KeySample | None:
     """Count ``keys`` and plan a sample of them; None if the whole table makes one block.
 
     A block is the most rows of one key that should stay together. Where blocks are hashed to

@@ -44,7 +44,8 @@ def align(spark: SparkSession, folder: str) -> DataFrame:
 
 ALIGN_SQL = """
     SELECT till_id, business_day, lunch_card, dinner_card, amount, fee
-    FROM till_days FULL JOIN (FROM bank_credits WHERE channel = 'card') USING (till_id, business_day)
+    FROM till_days FULL JOIN (FROM bank_credits WHERE channel = 'card')
+    USING (till_id, business_day)
 """
 
 
@@ -54,18 +55,17 @@ def aligned_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
     counted = days.select(*TILL_DAY, rm.add("lunch_cash", "dinner_cash").alias("counted"))
     cash = rm.cross_section(read(spark, folder, "bank_credits"), "channel", "cash")
     credited = cash.select(*TILL_DAY, rm.valid(cash, "amount").alias("credited"))
-    return (
-        rm.align(counted, credited, TILL_DAY)
-        .both.transform(rm.combine_columns, "difference", "credited", "-", "counted")
-        .transform(rm.combine_columns, "difference_filled", "credited", "-", "counted", fill_value=0)
-    )
+    both = rm.align(counted, credited, TILL_DAY).both
+    strict = rm.combine_columns(both, "difference", "credited", "-", "counted")
+    return rm.combine_columns(strict, "difference_filled", "credited", "-", "counted", fill_value=0)
 
 
 ALIGNED_ARITHMETIC_SQL = """
     SELECT till_id, business_day, nullif(lunch_cash + dinner_cash, 'nan') AS counted,
            nullif(amount, 'nan') AS credited, nullif(credited - counted, 'nan') AS difference,
            nullif(coalesce(credited - counted, credited, -counted), 'nan') AS difference_filled
-    FROM till_days FULL JOIN (FROM bank_credits WHERE channel = 'cash') USING (till_id, business_day)
+    FROM till_days FULL JOIN (FROM bank_credits WHERE channel = 'cash')
+    USING (till_id, business_day)
 """
 
 

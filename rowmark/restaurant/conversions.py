@@ -24,11 +24,12 @@ def number_sql(column: str) -> str:
 
 
 def _is_bad_sql(column: str) -> str:
-    return f"{number_sql(column)} IS NULL AND lower(trim(coalesce({column}, ''), ' ')) NOT IN ('', 'nan')"
+    is_blank = f"lower(trim(coalesce({column}, ''), ' ')) IN ('', 'nan')"
+    return f"{number_sql(column)} IS NULL AND NOT {is_blank}"
 
 
 def timestamp_sql(column: str, slashed: str) -> str:
-    """SQL for ``rowmark.to_datetime``: a format counts if it writes the time back as it was read."""
+    """SQL for ``rowmark.to_datetime``: a format counts if it writes the same text back."""
     clocks = ["", " %H:%M", "T%H:%M", " %H:%M:%S", "T%H:%M:%S"]
     formats = ["%Y%m%d", *(date + clock for date in ("%Y-%m-%d", slashed) for clock in clocks)]
     text = f"trim({column}, ' ')"
@@ -185,7 +186,7 @@ TO_DATETIME_EMBEDDED_SQL = r"""
 """
 
 # The day from which spreadsheets count.
-SPREADSHEET_ORIGIN = "1899-12-30"
+SHEET_ORIGIN = "1899-12-30"
 
 
 def to_datetime_epoch(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +195,7 @@ def to_datetime_epoch(spark: SparkSession, folder: str) -> DataFrame:
         read(spark, folder, "form_entries")
         .selectExpr("entry_id", "epoch_seconds AS from_seconds", "serial_day AS from_days")
         .transform(rm.to_datetime, "from_seconds", errors="coerce", unit="s")
-        .transform(rm.to_datetime, "from_days", errors="coerce", unit="D", origin=SPREADSHEET_ORIGIN)
+        .transform(rm.to_datetime, "from_days", errors="coerce", unit="D", origin=SHEET_ORIGIN)
     )
 
 

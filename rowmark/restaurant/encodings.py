@@ -15,7 +15,8 @@ def value_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 VALUE_COUNTS_SQL = """
-    SELECT voucher, count(*) AS n_rows, row_number() OVER (ORDER BY count(*) DESC, voucher) - 1 AS pos
+    SELECT voucher, count(*) AS n_rows,
+           row_number() OVER (ORDER BY count(*) DESC, voucher) - 1 AS pos
     FROM tips WHERE voucher IS NOT NULL GROUP BY voucher
 """
 
@@ -27,7 +28,8 @@ def unique_values(spark: SparkSession, folder: str) -> DataFrame:
 
 UNIQUE_VALUES_SQL = """
     SELECT row_number() OVER (ORDER BY first_idx) - 1 AS pos, *
-    FROM (SELECT nullif(total_bill, 'nan') AS total_bill, min(idx) AS first_idx FROM tips GROUP BY 1)
+    FROM (SELECT nullif(total_bill, 'nan') AS total_bill, min(idx) AS first_idx
+          FROM tips GROUP BY 1)
 """
 
 

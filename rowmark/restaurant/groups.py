@@ -91,7 +91,8 @@ GROUP_TRANSFORM_SQL = """
 
 
 def _charged_bills(spark: SparkSession, folder: str) -> DataFrame:
-    return read(spark, folder, "tips").where(rm.is_finite(F.col("total_bill"))).where("total_bill > 0")
+    amount = F.col("total_bill")
+    return read(spark, folder, "tips").where(rm.is_finite(amount) & (amount > 0))
 
 
 def group_fit_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +114,9 @@ def group_fit_fill_tips(spark: SparkSession, folder: str) -> DataFrame:
     bills = _charged_bills(spark, folder)
     untipped = bills.where(rm.isna(bills, "tip")).select("idx", "venue_id", "total_bill")
     lines = group_fit_lines(spark, folder)
-    filled = rm.estimate_from_lines(untipped, lines, "venue_id", "total_bill", "filled_tip", "fit_scope")
+    filled = rm.estimate_from_lines(
+        untipped, lines, "venue_id", x="total_bill", name="filled_tip", scope="fit_scope"
+    )
     return filled.replace("group", "venue", subset="fit_scope")
 
 
@@ -131,13 +134,15 @@ GROUP_FIT_FILL_TIPS_SQL = f"""
 
 
 def group_trim_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Summarize each meter without its spikes, dropping values beyond three standard deviations
-    until none is left.
-    """
-    summary = rm.trim_outliers(read(spark, folder, "readings"), "meter_id", "value", drop_copies=True)
+    """Summarize each meter once no value is left beyond three standard deviations."""
+    readings = read(spark, folder, "readings")
+    summary = rm.trim_outliers(readings, "meter_id", "value", z=3, drop_copies=True)
     return summary.withColumnRenamed("n_passes", "n_rounds")
 
 
+_SMOOTHED = "reading_id long, meter_id long, read_at timestamp_ntz, step_no long, smoothed double"
+
+
 def smooth_days(readings: DataFrame, weight: float) -> DataFrame:
     """Exponentially smooth each meter's day, giving ``weight`` to each new reading.
 
@@ -173,7 +178,7 @@ def smooth_days(readings: DataFrame, weight: float) -> DataFrame:
         readings.selectExpr("reading_id", "meter_id", "read_at", "value", "date(read_at) AS day"),
         by=["meter_id", "day"],
         calculate=calculate,
-        schema="reading_id long, meter_id long, read_at timestamp_ntz, step_no long, smoothed double",
+        schema=_SMOOTHED,
         order_by=["read_at", "reading_id"],
         resume=rm.Resumable(summarize, combine),
         drop_copies=True,

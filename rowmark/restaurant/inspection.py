@@ -11,9 +11,7 @@ from rowmark.restaurant.tables import read, read_as_stored
 
 
 def series_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Describe the ratings in one row: size, gaps, repeats, the one labelled 2, and whether all of
-    them would fit into a byte.
-    """
+    """Describe the ratings: size, gaps, repeats, the one labelled 2, and if all fit in a byte."""
     ratings = read(spark, folder, "ratings")
     misfits = F.count_if(cast_conversion(ratings, "value", "tinyint").failed)
     return ratings.agg(

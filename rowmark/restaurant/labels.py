@@ -64,7 +64,7 @@ def _requested_bills(spark: SparkSession, folder: str, order_by: Names = ()) ->
 
 
 def take_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Pick the bills that were asked for by label, as often and in the order they were asked for."""
+    """Pick the bills that were asked for by label, with repeats, in the order of the requests."""
     rows = _requested_bills(spark, folder, order_by="request_no").rows
     return rows.select("request_no", "pos", "idx", "bill_no", "total_bill", "tip", "time")
 
@@ -115,7 +115,7 @@ TAKE_POSITIONS_UNANSWERED_SQL = """
 
 
 def reset_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Number the amounts of all bills from 0 without gaps, and keep their old labels beside them."""
+    """Number the amounts of all bills from 0 without gaps, and keep their old labels as data."""
     amounts = read(spark, folder, "tips").selectExpr("idx AS old_idx", "total_bill")
     return rm.reset_index(amounts, order_by="old_idx", name="idx")
 

@@ -50,7 +50,7 @@ MERGE_OUTER_SQL = """
 
 def merge_sorted(spark: SparkSession, folder: str) -> DataFrame:
     """Number the pairs of bill and guest in order of their card, those without one last."""
-    pairs = _bills_and_guests(spark, folder).select("card_no", "idx", "guest_id", "total_bill", "tier")
+    pairs = merge_inner(spark, folder).select("card_no", "idx", "guest_id", "total_bill", "tier")
     return rm.sort_and_number(pairs, [F.asc_nulls_last("card_no"), "idx", "guest_id"], "pos")
 
 
@@ -63,7 +63,8 @@ MERGE_SORTED_SQL = f"""
 
 def merge_left(spark: SparkSession, folder: str) -> DataFrame:
     """Add the venue's details to every bill, also keeping bills whose venue is unknown."""
-    merged = rm.merge(read(spark, folder, "tips"), read(spark, folder, "venues"), "left", "venue_id")
+    bills, venues = read(spark, folder, "tips"), read(spark, folder, "venues")
+    merged = rm.merge(bills, venues, how="left", on="venue_id")
     return merged.select("idx", "venue_id", "paid_at", "total_bill", "name", "area", "seats")
 
 
@@ -76,7 +77,8 @@ MERGE_LEFT_SQL = """
 def merge_keys_suffixes(spark: SparkSession, folder: str) -> DataFrame:
     """Set guests beside their home venues; name and city end in _x for one and _y for the other."""
     guests = read(spark, folder, "guests").select("guest_id", "name", "city", "home_venue", "age")
-    return rm.merge(guests, read(spark, folder, "venues"), left_on="home_venue", right_on="venue_id")
+    venues = read(spark, folder, "venues")
+    return rm.merge(guests, venues, left_on="home_venue", right_on="venue_id")
 
 
 MERGE_KEYS_SUFFIXES_SQL = """
@@ -100,7 +102,8 @@ MERGE_INDEX_SQL = """
 def merge_indicator(spark: SparkSession, folder: str) -> DataFrame:
     """Compare current with archived bills by number, and say on which side each was found."""
     current, archived = (
-        read(spark, folder, name).select("bill_no", "idx", "tip") for name in ("tips", "tips_archive")
+        read(spark, folder, name).select("bill_no", "idx", "tip")
+        for name in ("tips", "tips_archive")
     )
     return rm.merge(current, archived, how="outer", on="bill_no", indicator=True)
 
@@ -127,7 +130,10 @@ def merge_validate(spark: SparkSession, folder: str) -> DataFrame:
     """
     sizes = {
         f"{left}_{right}": rm.merge_cardinality(
-            read(spark, folder, left), read(spark, folder, right), left_on=left_on, right_on=right_on
+            read(spark, folder, left),
+            read(spark, folder, right),
+            left_on=left_on,
+            right_on=right_on,
         )
         for left, left_on, right, right_on in CHECKED_MERGES
     }
@@ -149,8 +155,10 @@ def merge_validate(spark: SparkSession, folder: str) -> DataFrame:
 _MERGE_SIZES_SQL = " UNION ALL ".join(
     f"""
     SELECT '{left}_{right}' AS merge_name,
-           (SELECT count(*) FROM (SELECT 1 FROM {left} GROUP BY {left_on} HAVING count(*) > 1)) AS l,
-           (SELECT count(*) FROM (SELECT 1 FROM {right} GROUP BY {right_on} HAVING count(*) > 1)) AS r,
+           (SELECT count(*)
+            FROM (SELECT 1 FROM {left} GROUP BY {left_on} HAVING count(*) > 1)) AS l,
+           (SELECT count(*)
+            FROM (SELECT 1 FROM {right} GROUP BY {right_on} HAVING count(*) > 1)) AS r,
            (SELECT count(*) FROM {left} a JOIN {right} b
             ON a.{left_on} IS NOT DISTINCT FROM b.{right_on}) AS n_pairs
     """

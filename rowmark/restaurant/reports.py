@@ -19,7 +19,9 @@ def _sales(bills: DataFrame) -> DataFrame:
 
 def tip_rate_by_bill_band(spark: SparkSession, folder: str) -> DataFrame:
     """Report the mean tip rate by area, meal and size of bill, for smokers and non-smokers."""
-    bills = latest_bills(read(spark, folder, "tips"), "venue_id", "total_bill", "tip", "smoker", "time")
+    bills = latest_bills(
+        read(spark, folder, "tips"), "venue_id", "total_bill", "tip", "smoker", "time"
+    )
     bills = bills.where("time IS NOT NULL AND total_bill > 0")
     bills = bills.where(rm.is_finite(F.col("total_bill")) & rm.is_finite(F.col("tip")))
     band = rm.cut(bills, "total_bill", [0, 10, 20, 50, 100, math.inf], labels=False).code
@@ -83,7 +85,10 @@ def year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     history = rm.concat(systems, keys=[0, 1], names="generation")
     bills = rm.drop_duplicates(history, "bill_no", order_by="generation", keep="last")
     months = rm.resample(bills, "M", _TAKINGS, "paid_at", "venue_id").selectExpr(
-        "venue_id", "date(paid_at) AS month_start", *_TAKINGS, "IF(n_bills > 0, takings, NULL) AS known"
+        "venue_id",
+        "date(paid_at) AS month_start",
+        *_TAKINGS,
+        "IF(n_bills > 0, takings, NULL) AS known",
     )
     # With the empty months listed, twelve rows back is twelve months back.
     shifted = {"year_before": rm.Shift("known", 12)}
@@ -110,8 +115,10 @@ YEAR_OVER_YEAR_SQL = f"""
 
 
 def reconcile_tills(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the tills' counts against the bank's credits, and sum up per till, month and channel."""
-    meals = rm.stack(read(spark, folder, "till_days"), TILL_DAY, "channel", level="inner", dropna=False)
+    """Check till counts against bank credits, and sum up per till, month and channel."""
+    meals = rm.stack(
+        read(spark, folder, "till_days"), TILL_DAY, "channel", level="inner", dropna=False
+    )
     meals = meals.withColumns({meal: rm.finite(F.col(meal)) for meal in ("lunch", "dinner")})
     cell = [*TILL_DAY, "channel"]
     counts = rm.combine_columns(meals, "counted", "lunch", "+", "dinner", fill_value=0)
@@ -141,7 +148,8 @@ RECONCILE_TILLS_SQL = """
               FROM till_days)
         WHERE isfinite(x) GROUP BY ALL),
     credits AS (
-        SELECT *, amount AS b FROM bank_credits WHERE channel IN ('cash', 'card') AND isfinite(amount))
+        SELECT *, amount AS b FROM bank_credits
+        WHERE channel IN ('cash', 'card') AND isfinite(amount))
     SELECT till_id, date_trunc('month', business_day)::DATE AS month_start, channel,
            count(*) FILTER (abs(a - b) < 0.005) AS n_agree,
            count(*) FILTER (abs(a - b) >= 0.005) AS n_differ,

@@ -61,7 +61,8 @@ STACK_LEVEL_SQL = """
                nullif(lunch_cash, 'nan') AS cash, nullif(lunch_card, 'nan') AS card
         FROM till_days
         UNION ALL
-        SELECT till_id, business_day, 'dinner', nullif(dinner_cash, 'nan'), nullif(dinner_card, 'nan')
+        SELECT till_id, business_day, 'dinner',
+               nullif(dinner_cash, 'nan'), nullif(dinner_card, 'nan')
         FROM till_days)
     WHERE cash IS NOT NULL OR card IS NOT NULL
 """
@@ -112,7 +113,8 @@ def from_ragged_long(spark: SparkSession, folder: str) -> DataFrame:
     """List every share and extra charge as a row of its own, keeping tickets that have none."""
     tickets = read(spark, folder, "tickets")
     lists = {
-        name: rm.explode_list(tickets, name, "ticket_id", value="amount") for name in ("shares", "extras")
+        name: rm.explode_list(tickets, name, "ticket_id", value="amount")
+        for name in ("shares", "extras")
     }
     long = rm.concat(lists, names="list_name")
     return long.select("ticket_id", "list_name", "pos", "name", "amount")

@@ -67,7 +67,7 @@ TIPS_DINNER_MASK_COUNTS_SQL = """
 
 
 def tips_dinner_mask_head(spark: SparkSession, folder: str) -> DataFrame:
-    """Preview the bills that the stored dinner mask selects, which are those of the plain filter."""
+    """Preview the first five bills that the stored dinner mask selects."""
     _, selected = count_and_apply_mask(read(spark, folder, "tips"))
     return selected
 

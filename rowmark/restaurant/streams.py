@@ -58,7 +58,8 @@ def follow_readings(
     spark: SparkSession, folder: str, output: str, every: str | None = None
 ) -> DataFrame:
     """Append each arriving meter reading to a table once, however late it is resent."""
-    return _append(first_occurrences(_arrivals(spark, folder, "readings"), "reading_id"), output, every)
+    readings = _arrivals(spark, folder, "readings")
+    return _append(first_occurrences(readings, "reading_id"), output, every)
 
 
 def stream_drop_duplicates(spark: SparkSession, folder: str) -> DataFrame:

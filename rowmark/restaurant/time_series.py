@@ -37,9 +37,13 @@ FILLNA_DIRECTIONAL_SQL = f"""
 
 
 def shift_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Set each reading beside earlier and later ones of its meter, with the change since the last."""
+    """Set each reading beside earlier and later ones of its meter, and give its change."""
     readings = rm.nulls_for_missing(_timed_readings(spark, folder), "value")
-    shifts = {"lag_1": rm.Shift("value", 1), "lag_12": rm.Shift("value", 12), "lead_1": rm.Shift("value", -1)}
+    shifts = {
+        "lag_1": rm.Shift("value", 1),
+        "lag_12": rm.Shift("value", 12),
+        "lead_1": rm.Shift("value", -1),
+    }
     shifted = rm.along_series(readings, shifts, **_METER_SERIES)
     return rm.assign(shifted.drop("read_at"), delta=rm.subtract("value", "lag_1"))
 
@@ -79,7 +83,8 @@ ROLLING_ROWS_SQL = f"""
 def rolling_time(spark: SparkSession, folder: str) -> DataFrame:
     """Summarize the last hour of a meter at each of its readings, however many that hour holds."""
     readings, aggs = _timed_readings(spark, folder), _moving("sum", "mean", "max")
-    return rm.rolling_time(readings, "1h", aggs, "read_at", "meter_id", drop_copies=True).drop("value")
+    moving = rm.rolling_time(readings, "1h", aggs, time="read_at", by="meter_id", drop_copies=True)
+    return moving.drop("value")
 
 
 ROLLING_TIME_SQL = f"""
@@ -87,7 +92,8 @@ ROLLING_TIME_SQL = f"""
            nullif(sum(v) OVER last_hour, 'nan') AS moving_sum, moving_sum / n_valid AS moving_mean,
            max(v) OVER last_hour AS moving_max
     FROM {_TIMED_READINGS_SQL}
-    WINDOW last_hour AS (PARTITION BY meter_id ORDER BY epoch_us(read_at) RANGE 3599999999 PRECEDING)
+    WINDOW last_hour AS (
+        PARTITION BY meter_id ORDER BY epoch_us(read_at) RANGE 3599999999 PRECEDING)
 """
 
 
@@ -138,14 +144,17 @@ def resample(spark: SparkSession, folder: str) -> DataFrame:
     aggs = {"n_rows": ("value", "size"), "n_valid": ("value", "count")}
     aggs |= {f"value_{stat}": ("value", stat) for stat in ("sum", "mean", "max", "last")}
     readings = _timed_readings(spark, folder).distinct()
-    return rm.resample(readings, "h", aggs, "read_at", "meter_id", "reading_id", name="hour_start")
+    return rm.resample(
+        readings, "h", aggs, "read_at", by="meter_id", tie_break="reading_id", name="hour_start"
+    )
 
 
 RESAMPLE_SQL = f"""
     WITH timed AS (SELECT *, date_trunc('hour', read_at) AS hour_start FROM {_TIMED_READINGS_SQL}),
     grid AS (
         SELECT meter_id,
-               unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+               unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR))
+                   AS hour_start
         FROM timed GROUP BY meter_id)
     SELECT meter_id, hour_start, count(reading_id) AS n_rows, count(v) AS n_valid,
            nullif(coalesce(sum(v), 0), 'nan') AS value_sum, nullif(avg(v), 'nan') AS value_mean,
@@ -159,7 +168,10 @@ def resample_calendar(spark: SparkSession, folder: str) -> DataFrame:
     stats = {"n_rows": "size", "n_valid": "count", "total": "sum"}
     daily = {name: ("total_bill", stat) for name, stat in stats.items()}
     # Weeks and months are both added up from days, so that the bills are read once.
-    days = rm.resample(read(spark, folder, "tips"), "D", daily, "paid_at", "venue_id", empty_periods=False)
+    days = rm.resample(
+        read(spark, folder, "tips"), "D", daily, "paid_at", "venue_id", empty_periods=False
+    )
+    # A day with opposite infinities has no total, and then neither has its week or month.
     days = days.selectExpr("*", "int(total IS NULL) AS n_undefined")
     sums = {name: (name, "sum") for name in [*daily, "n_undefined"]}
     periods = {
@@ -168,7 +180,9 @@ def resample_calendar(spark: SparkSession, folder: str) -> DataFrame:
     }
     return (
         rm.concat(periods, names="freq")
-        .selectExpr("*", "date(paid_at) AS period_start", "IF(n_undefined = 0, total, NULL) AS takings")
+        .selectExpr(
+            "*", "date(paid_at) AS period_start", "IF(n_undefined = 0, total, NULL) AS takings"
+        )
         .withColumn("mean_bill", F.try_divide("takings", "n_valid"))
         .select("venue_id", "freq", "period_start", "n_rows", "takings", "mean_bill")
     )
@@ -176,7 +190,8 @@ def resample_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 RESAMPLE_CALENDAR_SQL = """
     WITH bills AS (
-        SELECT venue_id, freq, date_trunc(freq, paid_at) AS start, idx, nullif(total_bill, 'nan') AS v
+        SELECT venue_id, freq, date_trunc(freq, paid_at) AS start, idx,
+               nullif(total_bill, 'nan') AS v
         FROM (SELECT *, unnest(['week', 'month']) AS freq FROM tips)
         WHERE venue_id IS NOT NULL AND paid_at IS NOT NULL),
     grid AS (
@@ -190,10 +205,16 @@ RESAMPLE_CALENDAR_SQL = """
 
 
 def asfreq(spark: SparkSession, folder: str) -> DataFrame:
-    """Put each meter on a 15-minute grid from its first reading: unfilled, and filled either way."""
+    """Put each meter on a 15-minute grid from its first reading, unfilled and filled either way."""
     readings = rm.dropna(_timed_readings(spark, folder), subset="value")
-    outputs = {"value": ("value", None), "forward": ("value", "ffill"), "backward": ("value", "bfill")}
-    return rm.asfreq(readings, "15min", outputs, "read_at", "meter_id", "reading_id", name="grid_at")
+    outputs = {
+        "value": ("value", None),
+        "forward": ("value", "ffill"),
+        "backward": ("value", "bfill"),
+    }
+    return rm.asfreq(
+        readings, "15min", outputs, "read_at", by="meter_id", tie_break="reading_id", name="grid_at"
+    )
 
 
 ASFREQ_SQL = f"""

@@ -1,7 +1,7 @@
 """Column names and types. Names that begin with two underscores are kept for working columns."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,6 +93,11 @@ def type_family(dtype: T.DataType) -> str:
     return next(families, "other")
 
 
+def columns_of(df: DataFrame, families: Collection[str]) -> list[str]:
+    """The columns whose type belongs to one of ``families``, in table order."""
+    return [field.name for field in df.schema if type_family(field.dataType) in families]
+
+
 def common_type(dtypes: Iterable[T.DataType]) -> T.DataType:
     """The type in which values of all ``dtypes`` can share a column.
 

@@ -33,7 +33,10 @@ def from_columns(
 
 
 def series(
-    spark: SparkSession, values: Sequence, dtype: T.DataType | str | None = None, name: str = "value"
+    spark: SparkSession,
+    values: Sequence,
+    dtype: T.DataType | str | None = None,
+    name: str = "value",
 ) -> DataFrame:
     """A single labelled column."""
     return from_columns(spark, {name: values}, {name: dtype} if dtype else None)

@@ -1,5 +1,6 @@
 """Regular ranges of timestamps, generated in parallel from their positions."""
 
+from collections.abc import Callable
 from datetime import datetime, time
 from zoneinfo import ZoneInfo
 
@@ -12,6 +13,9 @@ from rowmark.functions.clock import DAY, Moment, as_datetime, from_micros, momen
 from rowmark.functions.frequency import Frequency, frequency
 from rowmark.schema import col
 
+# A number of points, and each point in microseconds as a function of its position.
+_Points = tuple[int, Callable[[Column], Column]]
+
 
 def date_range(
     spark: SparkSession,
@@ -43,7 +47,10 @@ def date_range(
     on_wall_clock = step is not None and step.shortest % DAY == 0
     first, last = (_micros(moment, tz, normalize, on_wall_clock) for moment in (start, end))
 
-    count, point = _even(first, last, periods) if step is None else _stepped(first, last, periods, step)
+    if step is None:
+        count, point = _even(first, last, periods)
+    else:
+        count, point = _stepped(first, last, periods, step)
     points = spark.range(count).select(col("id").alias("pos"), point(col("id")).alias("micros"))
     if last is not None:
         points = points.where(col("micros") < last if closed == "left" else col("micros") <= last)
@@ -73,21 +80,21 @@ def _micros(moment: Moment | None, tz: str | None, normalize: bool, wall_clock:
     return moment_micros(moment.replace(tzinfo=None if wall_clock or not tz else ZoneInfo(tz)))
 
 
-def _even(first: int, last: int, periods: int):
-    """The number of points, and each one as a function of its position, to the microsecond below."""
+def _even(first: int, last: int, periods: int) -> _Points:
+    """Evenly spaced points, cut to the microsecond. Dividing first avoids an overflow."""
     gaps = max(periods - 1, 1)
     whole, remainder = divmod(last - first, gaps)
-    return periods, lambda position: first + position * whole + floor_div(position * remainder, gaps)
+    return periods, lambda k: first + k * whole + floor_div(k * remainder, gaps)
 
 
-def _stepped(first: int | None, last: int | None, periods: int | None, step: Frequency):
-    """At least the number of points, and each one as a function of its position."""
+def _stepped(first: int | None, last: int | None, periods: int | None, step: Frequency) -> _Points:
+    """Points a step apart. Steps vary in length, so the count may run past ``last``."""
     if first is None:
         origin = step.roll_back(_constant(last))
-        return periods, lambda position: step.point(origin, position - (periods - 1))
+        return periods, lambda k: step.point(origin, k - (periods - 1))
     if periods is None:
         periods = max((last - first) // step.shortest + 1, 0)
-    return periods, lambda position: step.point(_constant(first), position)
+    return periods, lambda k: step.point(_constant(first), k)
 
 
 def _constant(micros: int) -> Column:

@@ -32,10 +32,13 @@ def read_arrivals(
     # The file source takes a plain path for a folder, while a pattern may also match one file.
     parent, name = posixpath.split(str(path).rstrip("/"))
     pattern = posixpath.join(parent, "{" + name + "}")
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.parquet(pattern)
 
 
-def append_to(stream: DataFrame, path: str, progress: str, every: str | None = None) -> StreamingQuery:
+def append_to(
+    stream: DataFrame, path: str, progress: str, every: str | None = None
+) -> StreamingQuery:
     """Append a stream to the Parquet table at ``path``, which ``spark.read.parquet`` reads.
 
     The query handles what has arrived and ends, or else looks for more ``every`` so often, such as
@@ -71,7 +74,7 @@ def _start(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open, while a query takes its copy of them."""
+    """Apply the state settings that the session leaves open, while a query copies them."""
     unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, _STATE_SETTINGS[name])

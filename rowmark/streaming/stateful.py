@@ -35,7 +35,12 @@ def first_occurrences(stream: DataFrame, key: Names) -> DataFrame:
 
 
 def running_periods(
-    stream: DataFrame, freq: str, aggs: Aggregations, time: str, by: Names = (), name: str | None = None
+    stream: DataFrame,
+    freq: str,
+    aggs: Aggregations,
+    time: str,
+    by: Names = (),
+    name: str | None = None,
 ) -> DataFrame:
     """``resample`` for a stream. The state is one row of partial totals per series and period."""
     for _, stat in aggs.values():

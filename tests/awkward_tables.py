@@ -52,8 +52,8 @@ STAY_TEXTS = [
     *("1:10:00", "-00:00:01.5", "99:59:59.999999", "0 days 01:10:00", "-1 days +23:47:45", None),
     *("1 day 0:00:00.000001", "70 min", "-1.5h", " 9225 s ", "1 days", "2day", "0.0000005 s", ""),
     *("100000 days", "100000 days 0:00:01", "-100001 days +24:00:00", "9" * 30 + " days 0:00:00"),
-    *("9" * 400 + "s", "1:60:00", "100:00:00", "1:30", "45 MIN", "90", "+1:00:00", "1 days -1:00:00"),
-    *("1  h", "1h\n", "-0 days 1:00:00", "2 months"),
+    *("9" * 400 + "s", "1:60:00", "100:00:00", "1:30", "45 MIN", "90", "+1:00:00"),
+    *("1  h", "1h\n", "-0 days 1:00:00", "1 days -1:00:00", "2 months"),
 ]
 NOTES = [
     *(None, "", "no date", "on 2024-03-10.", "x12024-02-299", "2023-02-29 or 2024-02-29"),
@@ -85,7 +85,8 @@ def build() -> dict[str, list[tuple]]:
         venue, card = pick(VENUES), pick([None, key(40), key(40), key(40)])
         guests = pick(["Yes", "No", "no", None]), pick(MEALS), pick([None, 0, 1, 2, 2**31 - 1])
         extras = pick([True, False, None]), pick(TEXTS), pick(TEXTS)
-        return idx, key(300), venue, card, moment(), amount(venue == 2), amount(venue == 2), *guests, *extras
+        head = idx, key(300), venue, card, moment()
+        return *head, amount(venue == 2), amount(venue == 2), *guests, *extras
 
     def archived_bill(idx: int) -> tuple:
         amounts = amount(), amount(), amount()
@@ -95,7 +96,8 @@ def build() -> dict[str, list[tuple]]:
     def guest(guest_id: int) -> tuple:
         card, age = pick([None, *range(0, 60, 2), *[7] * 15]), pick([None, -1, 64, 65, 2**31 - 1])
         person = guest_id, card, pick(TEXTS + ["Ann"] * 6), pick(TEXTS), pick(VENUES), age
-        return *person, pick(TEXTS), pick([True, False, None]), pick([None, date(2020, 2, 29)]), amount()
+        account = pick(TEXTS), pick([True, False, None]), pick([None, date(2020, 2, 29)])
+        return *person, *account, amount()
 
     def reading(reading_id: int) -> tuple:
         meter, late = key(8), timedelta(minutes=5 * rng.randrange(90), microseconds=pick([0, 0, 1]))
@@ -116,7 +118,13 @@ def build() -> dict[str, list[tuple]]:
         lists += [OFFSETS, OFFSETS, OFFSETS, NOTES]
         return entry_id, pick(VENUES), *(values[turn % len(values)] for values in lists)
 
-    days = [date(2024, 2, 29), date(2024, 3, 1), date(2024, 3, 2), date(2024, 9, 30), date(2024, 10, 1)]
+    days = [
+        date(2024, 2, 29),
+        date(2024, 3, 1),
+        date(2024, 3, 2),
+        date(2024, 9, 30),
+        date(2024, 10, 1),
+    ]
     till_days = list(product(range(12), days))
     cells = list(product(range(14), days, ["cash", "card", "voucher", "Card", "cashier"]))
     readings = list(map(reading, labels(350)))
@@ -127,10 +135,16 @@ def build() -> dict[str, list[tuple]]:
         "tips_archive": list(map(archived_bill, labels(150))),
         "venues": [(i, pick(TEXTS), [None, "North", "South"][i % 3], "Town", 40) for i in range(7)],
         "guests": list(map(guest, labels(60))),
-        "ratings": [(idx, {3: INF, 9: -INF}.get(i, pick(scores))) for i, idx in enumerate(labels(300))],
-        "label_requests": [(n, pick([None, key(900), key(900)]), pick(positions)) for n in labels(90)],
+        "ratings": [
+            (idx, {3: INF, 9: -INF}.get(i, pick(scores))) for i, idx in enumerate(labels(300))
+        ],
+        "label_requests": [
+            (n, pick([None, key(900), key(900)]), pick(positions)) for n in labels(90)
+        ],
         "readings": readings + readings[:20] + readings[:1] * 180,
-        "till_days": [(*label, *(amount() for _ in range(4))) for label in rng.sample(till_days, 50)],
+        "till_days": [
+            (*label, *(amount() for _ in range(4))) for label in rng.sample(till_days, 50)
+        ],
         "bank_credits": [(*label, amount(), amount()) for label in rng.sample(cells, 200)],
         "tickets": list(map(ticket, labels(60))),
         "form_entries": list(map(form_entry, range(150))),
@@ -140,7 +154,9 @@ def build() -> dict[str, list[tuple]]:
 def write_file(path: Path, name: str, rows: list[tuple]) -> None:
     schema = to_arrow_schema(as_type(SCHEMAS[name]))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path
+    )
 
 
 def write(folder: Path, tables: dict[str, list[tuple]]) -> str:

@@ -76,7 +76,9 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
     """The result has the columns, types and rows that the SQL gives on the tables in ``folder``."""
     actual, expected = df.toArrow(), run_sql(sql, folder)
     assert actual.column_names == expected.column_names
-    assert [_kind(field.type) for field in actual.schema] == [_kind(f.type) for f in expected.schema]
+    assert [_kind(field.type) for field in actual.schema] == [
+        _kind(f.type) for f in expected.schema
+    ]
     assert_rows(actual, rows_of(expected))
 
 

@@ -77,7 +77,8 @@ def test_astype_never_wraps_around(series):
     ],
 )
 def test_times_from_text(series, text, options, expected):
-    assert values(rm.to_datetime(series("string", text), "value", "coerce", **options)) == [expected]
+    result = rm.to_datetime(series("string", text), "value", "coerce", **options)
+    assert values(result) == [expected]
 
 
 def test_times_from_numbers_and_dates(series):
@@ -85,7 +86,8 @@ def test_times_from_numbers_and_dates(series):
     assert values(rm.to_datetime(nanoseconds, "value")) == [datetime(2024, 3, 10, 2, 30, 0, 1)]
     hours = rm.to_datetime(series("int", -1), "value", unit="h", origin=date(2000, 1, 1))
     assert values(hours) == [datetime(1999, 12, 31, 23)]
-    assert values(rm.to_datetime(series("date", date(2024, 3, 10)), "value")) == [datetime(2024, 3, 10)]
+    days = rm.to_datetime(series("date", date(2024, 3, 10)), "value")
+    assert values(days) == [datetime(2024, 3, 10)]
 
 
 def test_durations_are_typed_and_take_halves_away_from_zero(series):

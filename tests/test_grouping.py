@@ -13,12 +13,16 @@ from tests.support import INF, NAN, assert_rows, rows_of, settings
 
 def test_exact_quantiles_of_a_hot_group(table, any_blocks):
     rng = random.Random(5)
-    groups = {key: [rng.randrange(60) / 2 for _ in range(n)] for key, n in enumerate([200, 7, 2, 1])}
+    groups = {
+        key: [rng.randrange(60) / 2 for _ in range(n)] for key, n in enumerate([200, 7, 2, 1])
+    }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None, NAN]]
     shares = [0, 0.1, 0.5, 0.99, 1]
     aggs = {f"q{i}": ("value", rm.Quantile(q)) for i, q in enumerate(shares)}
     df = table("key int, value double", *rows)
-    expected = [(key, len(set(vs)), *np.quantile(vs, shares).tolist()) for key, vs in groups.items()]
+    expected = [
+        (key, len(set(vs)), *np.quantile(vs, shares).tolist()) for key, vs in groups.items()
+    ]
     assert_rows(rm.group_aggregate(df, "key", {"n": ("value", "nunique"), **aggs}), expected)
 
 
@@ -34,12 +38,20 @@ def test_groups_without_values_with_equal_ones_and_with_infinities(table):
     aggs = {stat: ("value", stat) for stat in ("size", "count", "sum", "median", "std")}
     result = rm.group_aggregate(df, "key", aggs)
     expected = [("none", 2, 0, 0.0, None, None), ("both", 2, 2, None, None, None)]
-    assert_rows(result, [*expected, ("one", 1, 1, 2.0, 2.0, None), ("equal", 31, 31, 3.1, 0.1, 0.0)])
+    assert_rows(
+        result, [*expected, ("one", 1, 1, 2.0, 2.0, None), ("equal", 31, 31, 3.1, 0.1, 0.0)]
+    )
     assert result.where("key = 'equal' AND std = 0").count() == 1
 
 
 def test_first_and_last_skip_gaps_in_any_type(table):
-    df = table("key int, a int, b int, value string", (1, 1, 2, "y"), (1, 1, 1, None), (1, 2, 0, "z"), (1, 3, 0, None))
+    df = table(
+        "key int, a int, b int, value string",
+        (1, 1, 2, "y"),
+        (1, 1, 1, None),
+        (1, 2, 0, "z"),
+        (1, 3, 0, None),
+    )
     aggs = {stat: ("value", stat) for stat in ("first", "last")}
     assert rows_of(rm.group_aggregate(df, "key", aggs, ["a", "b"])) == [(1, "y", "z")]
 
@@ -89,7 +101,9 @@ def test_a_large_group_is_refused_unless_its_calculation_can_resume(spark, any_b
     options = {"schema": "id bigint, total double", "order_by": "id", "max_group_rows": 100}
     with pytest.raises(PythonException, match="more than max_group_rows=100"):
         rm.group_apply(df, "key", running_total, **options).collect()
-    resume = rm.Resumable(lambda stretch: [sum(stretch["id"].to_pylist())], lambda a, b: [a[0] + b[0]])
+    resume = rm.Resumable(
+        lambda stretch: [sum(stretch["id"].to_pylist())], lambda a, b: [a[0] + b[0]]
+    )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
         result = rm.group_apply(df, "key", running_total, resume=resume, **options)
         assert_rows(result, [(n, n * (n + 1) / 2 if n < 390 else float(n)) for n in range(400)])
@@ -98,7 +112,12 @@ def test_a_large_group_is_refused_unless_its_calculation_can_resume(spark, any_b
 @pytest.mark.parametrize("max_task_values", [1000, 3])
 def test_trimming_takes_as_many_passes_as_each_group_needs(table, max_task_values):
     calm = [1.0, 2.0, 3.0, 4.0] * 5
-    groups = {"layers": [*calm, 1e2, -1e9, 1e18], None: [*calm, 50.0], "calm": calm, "flat": [7.0] * 9}
+    groups = {
+        "layers": [*calm, 1e2, -1e9, 1e18],
+        None: [*calm, 50.0],
+        "calm": calm,
+        "flat": [7.0] * 9,
+    }
     rows = [(key, value) for key, values in groups.items() for value in [*values, NAN, INF]]
     df = table("key string, value double", *rows, ("empty", None))
     rest = (20, statistics.fmean(calm), 1.0, 4.0)
@@ -112,6 +131,10 @@ def test_estimates_fall_back_from_the_group_to_the_overall_line_to_none(table):
     df = table("key string, x double, y double", *rows)
     wanted = table("key string, x double", ("a", 10.0), ("b", 10.0), (None, 0.0))
     estimates = rm.estimate_from_lines(wanted, rm.fit_lines(df, "key", "x", "y"), "key", "x")
-    assert_rows(estimates.drop("x"), [("a", "group", 21.0), ("b", "overall", 23.0), (None, "overall", 3.0)])
+    assert_rows(
+        estimates.drop("x"), [("a", "group", 21.0), ("b", "overall", 23.0), (None, "overall", 3.0)]
+    )
     no_lines = rm.fit_lines(df.where("x = 2"), "key", "x", "y")
-    assert_rows(rm.estimate_from_lines(wanted, no_lines, "key", "x").drop("key", "x"), [("none", None)] * 3)
+    assert_rows(
+        rm.estimate_from_lines(wanted, no_lines, "key", "x").drop("key", "x"), [("none", None)] * 3
+    )

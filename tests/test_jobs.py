@@ -12,17 +12,23 @@ from tests import awkward_tables
 from tests.support import assert_matches_sql, assert_rows, rows_of
 
 
-def test_a_job_run_twice_from_the_command_line_leaves_each_row_once(spark, awkward_folder, tmp_path):
+def test_a_job_run_twice_from_the_command_line_leaves_each_row_once(
+    spark, awkward_folder, tmp_path
+):
     for _ in range(2):
         main(["write_dinner_tip_rates", awkward_folder, str(tmp_path)])
-    assert_matches_sql(rm.load(spark, str(tmp_path)), jobs.DINNER_TIP_RATE_TABLE_SQL, awkward_folder)
+    assert_matches_sql(
+        rm.load(spark, str(tmp_path)), jobs.DINNER_TIP_RATE_TABLE_SQL, awkward_folder
+    )
 
 
 def test_the_command_line_shows_or_stores_a_query(spark, awkward_folder, tmp_path, capsys):
     main(["shape", awkward_folder])
     assert "n_cells" in capsys.readouterr().out
     main(["shape", awkward_folder, str(tmp_path)])
-    for refused in (["shape", awkward_folder, str(tmp_path)], ["unknown", "x"], ["write_visits", "x"]):
+    for refused in (
+        ["shape", awkward_folder, str(tmp_path)], ["unknown", "x"], ["write_visits", "x"]
+    ):
         with pytest.raises(SystemExit) as stop:
             main(refused)
         assert stop.value.code != 0
@@ -31,23 +37,34 @@ def test_the_command_line_shows_or_stores_a_query(spark, awkward_folder, tmp_pat
 
 
 @pytest.mark.parametrize("columns", [["* EXCEPT (tip)"], ["* EXCEPT (tip)", "string(tip) AS tip"]])
-def test_unfit_bills_are_refused_before_anything_is_written(spark, awkward_folder, tmp_path, columns):
-    read(spark, awkward_folder, "tips").selectExpr(*columns).write.parquet(str(tmp_path / "tips.parquet"))
+def test_unfit_bills_are_refused_before_anything_is_written(
+    spark, awkward_folder, tmp_path, columns
+):
+    read(spark, awkward_folder, "tips").selectExpr(*columns).write.parquet(
+        str(tmp_path / "tips.parquet")
+    )
     with pytest.raises(rm.SchemaError, match="'tip'"):
         jobs.write_dinner_tip_rates(spark, str(tmp_path), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
 
 def test_bills_are_stored_in_a_folder_per_month(spark, awkward_folder, tmp_path):
-    times = [row.paid_at for row in jobs.write_bills_by_month(spark, awkward_folder, str(tmp_path)).collect()]
+    times = [
+        row.paid_at
+        for row in jobs.write_bills_by_month(spark, awkward_folder, str(tmp_path)).collect()
+    ]
     months = {f"{time:%Y-%m}-01" if time else "__HIVE_DEFAULT_PARTITION__" for time in times}
-    assert {path.name for path in tmp_path.glob("*/paid_month=*")} == {f"paid_month={m}" for m in months}
+    assert {path.name for path in tmp_path.glob("*/paid_month=*")} == {
+        f"paid_month={m}" for m in months
+    }
     with pytest.raises(FileExistsError):
         jobs.write_bills_by_month(spark, awkward_folder, str(tmp_path))
 
 
 def test_bills_merged_in_batches_or_again_give_the_same_table(spark, awkward_folder, tmp_path):
-    stored, bills = rm.KeyedTable(spark, str(tmp_path), "bill_no"), read(spark, awkward_folder, "tips")
+    stored, bills = rm.KeyedTable(spark, str(tmp_path), "bill_no"), read(
+        spark, awkward_folder, "tips"
+    )
     jobs.upsert_latest(stored, read(spark, awkward_folder, "tips_archive"), "archive")
     for batch in ("idx < 300", "idx >= 300"):
         jobs.upsert_latest(stored, bills.where(batch), "current")
@@ -62,7 +79,9 @@ def test_form_entries_are_kept_typed_or_quarantined_raw(spark, awkward_folder, t
     kept, quarantine = (rm.load(spark, str(tmp_path / name)) for name in ("kept", "quarantine"))
     assert_rows(kept, rows_of(result.where("status = 'kept'").drop("status")))
     others = result.where("status != 'kept'").select("entry_id", "status")
-    assert_rows(quarantine, rows_of(read(spark, awkward_folder, "form_entries").join(others, "entry_id")))
+    assert_rows(
+        quarantine, rows_of(read(spark, awkward_folder, "form_entries").join(others, "entry_id"))
+    )
 
 
 def test_exports_are_loaded_by_extension_and_only_once(spark, tmp_path):
@@ -91,7 +110,9 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, job,
     awkward_tables.write_file(folder / "venues.parquet", "venues", tables["venues"])
     settings_before = spark.conf.getAll
     for part in range(2):
-        awkward_tables.write_file(folder / f"{name}.parquet/{part}.parquet", name, tables[name][part::2])
+        awkward_tables.write_file(
+            folder / f"{name}.parquet/{part}.parquet", name, tables[name][part::2]
+        )
         result = job(spark, str(folder), str(output))
         assert_matches_sql(result, sql, str(folder))
         # As if the job had been stopped after writing its batch but before noting that it had.

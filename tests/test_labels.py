@@ -12,7 +12,10 @@ from tests.support import INF, NAN, assert_rows, column_of, rows_of
 
 def test_rows_are_numbered_densely_under_a_hot_and_missing_leading_key(table, tiny_blocks):
     rng = random.Random(1)
-    rows = [(rng.choice(["hot", "hot", None, "", "\uffee", "🎁"]), n) for n in rng.sample(range(999), 300)]
+    rows = [
+        (rng.choice(["hot", "hot", None, "", "\uffee", "🎁"]), n)
+        for n in rng.sample(range(999), 300)
+    ]
     in_order = sorted(rows, key=lambda row: (row[0] is None, row[0] or "", row[1]))
     numbered = rm.reset_index(table("name string, n int", *rows), ["name", "n"])
     assert_rows(numbered, [(i, *row) for i, row in enumerate(in_order)])
@@ -26,7 +29,9 @@ def test_numbers_survive_a_later_filter_join_and_coalesce(spark, tiny_blocks):
 
 
 def test_sort_and_number_keeps_the_order_and_settles_a_random_input(spark):
-    numbered = rm.sort_and_number(spark.range(200).select(F.uuid().alias("u")), [F.desc("u")], "pos")
+    numbered = rm.sort_and_number(
+        spark.range(200).select(F.uuid().alias("u")), [F.desc("u")], "pos"
+    )
     rows = rows_of(numbered)
     assert rows == list(enumerate(sorted((u for _, u in rows), reverse=True))) == rows_of(numbered)
 
@@ -44,9 +49,16 @@ def test_set_axis_goes_by_position_and_needs_equal_lengths(series, table):
 
 def test_a_default_stands_for_an_absent_label_and_not_for_a_gap(table):
     df = table("idx bigint, value double", (7, 3.0), (8, NAN), (None, 9.0))
-    assert rows_of(df.agg(*(rm.value_at(df, "value", "idx", k, -1) for k in (7, 8, 0)))) == [(3, None, -1)]
+    found = df.agg(*(rm.value_at(df, "value", "idx", label, -1) for label in (7, 8, 0)))
+    assert rows_of(found) == [(3, None, -1)]
     requests = table("idx bigint", (7,), (7,), (8,), (0,), (None,))
-    expected = [(7, True, 3.0), (7, True, 3.0), (8, True, None), (0, False, -1.0), (None, False, -1.0)]
+    expected = [
+        (7, True, 3.0),
+        (7, True, 3.0),
+        (8, True, None),
+        (0, False, -1.0),
+        (None, False, -1.0),
+    ]
     assert_rows(rm.get_labels(df, "idx", requests, -1), expected)
 
 
@@ -81,7 +93,9 @@ def test_all_gaps_are_one_value_and_so_are_both_zeros(series):
     df = series("double", NAN, 0.0, None, INF, -0.0, 0.0)
     assert_rows(rm.unique(df, "value", "idx"), [(0, None, 0), (1, 0.0, 1), (2, INF, 3)])
     assert_rows(rm.value_counts(df, "value"), [(0.0, 3, 0), (INF, 1, 1)])
-    assert_rows(rm.value_counts(df, "value", dropna=False), [(0.0, 3, 0), (None, 2, 1), (INF, 1, 2)])
+    assert_rows(
+        rm.value_counts(df, "value", dropna=False), [(0.0, 3, 0), (None, 2, 1), (INF, 1, 2)]
+    )
     assert column_of(rm.factorize(df, "value", "idx").codes, "code") == [-1, 0, -1, 1, 0, 0]
     assert_rows(rm.uniqueness(df), [("idx", 6, 6, True), ("value", 6, 3, False)])
 
@@ -95,13 +109,22 @@ def test_duplicated_spares_the_chosen_row(series, keep, flagged):
 
 
 def test_drop_duplicates_keeps_a_row_whole_with_its_gaps(table):
-    df = table("key int, idx int, a string, b double", (1, 1, "old", 1.0), (1, 2, None, NAN), (None, 3, "x", 2.0))
-    assert_rows(rm.drop_duplicates(df, "key", "idx", "last"), [(1, 2, None, NAN), (None, 3, "x", 2.0)])
+    df = table(
+        "key int, idx int, a string, b double",
+        (1, 1, "old", 1.0),
+        (1, 2, None, NAN),
+        (None, 3, "x", 2.0),
+    )
+    assert_rows(
+        rm.drop_duplicates(df, "key", "idx", "last"), [(1, 2, None, NAN), (None, 3, "x", 2.0)]
+    )
     assert_rows(rm.drop_duplicates(df, "key", "idx"), [(1, 1, "old", 1.0), (None, 3, "x", 2.0)])
 
 
 def test_one_gap_leaves_a_series_unique_and_two_do_not(series):
-    for given, expected in [([], (False, True)), ([1.0, NAN], (True, True)), ([None, NAN], (True, False))]:
+    for given, expected in [
+        ([], (False, True)), ([1.0, NAN], (True, True)), ([None, NAN], (True, False))
+    ]:
         df = series("double", *given)
         assert rows_of(df.agg(rm.hasnans(df, "value"), rm.is_unique(df, "value"))) == [expected]
 
@@ -110,10 +133,16 @@ def test_shape_and_profile(table):
     df = table("idx int, text string, x float", (0, "NaN", NAN), (1, None, None), (2, "", 1.0))
     assert rows_of(rm.shape(df, "idx")) == [(3, 2, 6, False)]
     described = rm.profile(df).select("column_name", "type_family", "n_valid", "n_missing")
-    assert rows_of(described) == [("idx", "integer", 3, 0), ("text", "string", 2, 1), ("x", "float", 1, 2)]
+    assert rows_of(described) == [
+        ("idx", "integer", 3, 0),
+        ("text", "string", 2, 1),
+        ("x", "float", 1, 2),
+    ]
 
 
 def test_cardinality_estimates_hold_for_many_values(spark):
-    df = spark.range(300_000).selectExpr("id", "string(id % 40000) AS text", "double(NULL) AS empty")
+    df = spark.range(300_000).selectExpr(
+        "id", "string(id % 40000) AS text", "double(NULL) AS empty"
+    )
     estimates = {name: n for name, _, n in rows_of(rm.approx_cardinality(df))}
     assert estimates == pytest.approx({"id": 300_000, "text": 40_000, "empty": 0}, rel=0.03)

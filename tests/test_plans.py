@@ -32,7 +32,7 @@ def planned(spark):
 
 @pytest.fixture
 def skewed(spark):
-    """Rows of which half have the key 0, under settings that keep Spark from evening anything out."""
+    """Rows of which half have the key 0, in a session where Spark evens nothing out."""
     unaided = {
         MIN_BLOCK_ROWS_SETTING: 100,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -40,7 +40,9 @@ def skewed(spark):
     }
     at = "timestampadd(MILLISECOND, id, TIMESTAMP_NTZ '2024-01-01') AS at"
     with settings(spark, unaided):
-        yield spark.range(0, N_ROWS, 1, 8).selectExpr("id", "id % 2 * id AS key", at, "double(id) AS value")
+        yield spark.range(0, N_ROWS, 1, 8).selectExpr(
+            "id", "id % 2 * id AS key", at, "double(id) AS value"
+        )
 
 
 def largest_share(df: DataFrame) -> float:
@@ -64,7 +66,8 @@ def test_filters_reach_the_scan(planned, name, pushed):
 
 
 @pytest.mark.parametrize(
-    "name", ["merge_outer", "duplicated", "group_transform", "year_over_year", "concat_keys", "melt"]
+    "name",
+    ["merge_outer", "duplicated", "group_transform", "year_over_year", "concat_keys", "melt"],
 )
 def test_unused_columns_are_not_read(planned, name):
     assert "remark" not in planned(name)
@@ -105,7 +108,9 @@ EVEN_UNDER_SKEW = {
     "row numbers": lambda df: rm.reset_index(df, ["key", "id"]),
     "lag": lambda df: rm.shift(df, "value", 1, "id", by="key"),
     "fill without a key": lambda df: rm.fill(df, "value", "ffill", "id"),
-    "one crowded hour": lambda df: rm.rolling_time(df, "1h", {"sum": ("value", "sum")}, "at", "key"),
+    "one crowded hour": lambda df: rm.rolling_time(
+        df, "1h", {"sum": ("value", "sum")}, "at", "key"
+    ),
     "grid": lambda df: rm.asfreq(df, "ms", {"value": ("value", "ffill")}, "at", "key"),
 }
 

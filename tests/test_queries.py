@@ -125,7 +125,7 @@ DEFINED_IN_SQL = [
     (streams.stream_resample, streams.STREAM_RESAMPLE_SQL),
 ]
 
-# The queries whose plan or result is shaped by what an earlier pass found, or that always have rows.
+# The queries that are shaped by what an earlier pass found, or that always have rows.
 SPECIAL_WHEN_EMPTY = {
     alignment.concat_reindexed,
     conversions.astype,
@@ -203,7 +203,9 @@ def test_approx_distinct_profile(spark, folder):
     result = rows_of(inspection.approx_distinct_profile(spark, folder))
     assert [name for name, *_ in result] == bills.column_names
     for name, n_valid, n_distinct in result:
-        values = [value for value in bills[name].to_pylist() if value is not None and value == value]
+        values = [
+            value for value in bills[name].to_pylist() if value is not None and value == value
+        ]
         assert n_valid == len(values)
         assert is_close_count(n_distinct, len(set(values))) and 0 < n_distinct <= n_valid
 
@@ -215,7 +217,9 @@ def test_approx_group_aggregate(spark, folder):
         FROM tips WHERE venue_id IS NOT NULL GROUP BY venue_id ORDER BY venue_id
     """
     result = rows_of(groups.approx_group_aggregate(spark, folder).orderBy("venue_id"))
-    for row, (venue, n_rows, n_cards, bills) in zip(result, rows_of(run_sql(exact, folder)), strict=True):
+    for row, (venue, n_rows, n_cards, bills) in zip(
+        result, rows_of(run_sql(exact, folder)), strict=True
+    ):
         assert row[:3] == (venue, n_rows, len(bills))
         assert is_close_count(row[3], n_cards)
         for q, estimate in zip((0.5, 0.95), row[4:]):

@@ -35,13 +35,17 @@ def test_a_strict_pivot_refuses_two_rows_in_a_cell_even_if_they_are_gaps(table):
 
 def test_an_empty_cell_is_null_and_a_cell_of_gaps_sums_to_zero(table):
     df = table("idx int, part string, value double", (1, "a", NAN), (2, "b", 2.0), (3, "c", 1.0))
-    wide = rm.pivot_table(df, "idx", "part", {"n": ("value", "size"), "sum": ("value", "sum")}, ["a", "b"])
+    wide = rm.pivot_table(
+        df, "idx", "part", {"n": ("value", "size"), "sum": ("value", "sum")}, ["a", "b"]
+    )
     assert wide.columns == ["idx", "a_n", "b_n", "a_sum", "b_sum"]
     assert_rows(wide, [(1, 1, None, 0.0, None), (2, None, 1, None, 2.0)])
 
 
 def test_found_values_become_distinct_column_names(table):
-    df = table("idx int, part string, value int", *((1, part, 1) for part in ["a", "A", "", "idx", None]))
+    df = table(
+        "idx int, part string, value int", *((1, part, 1) for part in ["a", "A", "", "idx", None])
+    )
     wide = rm.pivot(df, "idx", "part", "value", name="{column}")
     assert wide.columns == ["idx", "(empty)", "A", "a~2", "idx~2"]
 
@@ -53,7 +57,10 @@ def test_too_many_found_values_are_refused(spark):
 
 def test_ragged_maps_and_lists(series):
     maps = series("map<string, double>", {"a": 1.0, "b": NAN}, {"c": 2.0}, None)
-    assert_rows(rm.spread_entries(maps, "value", ["a", "b"]), [(0, 1.0, None), (1, None, None), (2, None, None)])
+    assert_rows(
+        rm.spread_entries(maps, "value", ["a", "b"]),
+        [(0, 1.0, None), (1, None, None), (2, None, None)],
+    )
     long = rm.explode_list(maps, "value", "idx").drop("pos")
     assert_rows(long, [(0, "a", 1.0), (0, "b", None), (1, "c", 2.0), (2, None, None)])
     lists = series("array<string>", ["x", "y", "z"], [], None)

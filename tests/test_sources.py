@@ -21,12 +21,24 @@ def test_literal_columns_have_gaps_in_every_type(spark):
         "t": [datetime(2024, 3, 10, 2, 30), None],
     }
     df = rm.from_columns(spark, columns, types={"a": "int", "e": "double"})
-    assert [dtype for _, dtype in df.dtypes] == ["bigint", "int", "boolean", "string", "double", "timestamp_ntz"]
+    assert [dtype for _, dtype in df.dtypes] == [
+        "bigint",
+        "int",
+        "boolean",
+        "string",
+        "double",
+        "timestamp_ntz",
+    ]
     assert_rows(df, [(0, 1, True, "h", 10.0, columns["t"][0]), (1, 2, None, None, None, None)])
 
 
 def test_mixed_literals_become_text_and_unequal_lengths_are_refused(spark):
-    assert column_of(rm.series(spark, ["apple", "1.0", -3, NAN]), "value") == ["apple", "1.0", "-3", None]
+    assert column_of(rm.series(spark, ["apple", "1.0", -3, NAN]), "value") == [
+        "apple",
+        "1.0",
+        "-3",
+        None,
+    ]
     with pytest.raises(ValueError, match="equally long"):
         rm.from_columns(spark, {"a": [1], "b": [1, 2]})
 
@@ -45,7 +57,16 @@ def test_every_record_is_accepted_rejected_or_skipped(spark, tmp_path):
         "4,5.,na\r": (4, 5.0, "na\r"),
         f'5,0,"{long_text}"': (5, 0.0, long_text.replace('""', '"')),
     }
-    rejected = ['1,2,"open', '1,2,"open""', "1,2", "1,2,3,4", "1.0,2,a", " 1,2,a", "1,8d,a", "1,inf,a"]
+    rejected = [
+        '1,2,"open',
+        '1,2,"open""',
+        "1,2",
+        "1,2,3,4",
+        "1.0,2,a",
+        " 1,2,a",
+        "1,8d,a",
+        "1,inf,a",
+    ]
     rejected += [f"{2**63},2,a", "-- end --", "N,X,TEXT"]
     skipped = ["n,x,text", "", '"n","x","text"']
     (tmp_path / "a.csv").write_text("\x1e".join([*skipped, *rejected, *accepted]), newline="")

@@ -58,13 +58,20 @@ def test_days_follow_the_zones_clock_and_hours_do_not(spark):
     zone = ZoneInfo("Europe/Berlin")
     days = points(spark, "2024-03-30", periods=3, tz=zone.key)
     assert [b - a for a, b in zip(days, days[1:])] == [DAY, timedelta(hours=23)]
-    hours = points(spark, datetime(2024, 3, 31, tzinfo=timezone.utc), periods=2, freq="h", tz=zone.key)
+    hours = points(
+        spark, datetime(2024, 3, 31, tzinfo=timezone.utc), periods=2, freq="h", tz=zone.key
+    )
     assert [point.astimezone(zone).hour for point in hours] == [1, 3]
 
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"end": "20240102", "periods": 2, "freq": "D"}, {"periods": -1}, {"periods": 1, "freq": "0D"}],
+    [
+        {},
+        {"end": "20240102", "periods": 2, "freq": "D"},
+        {"periods": -1},
+        {"periods": 1, "freq": "0D"},
+    ],
     ids=str,
 )
 def test_unusable_ranges_are_refused(spark, options):
@@ -90,11 +97,16 @@ def test_shifts_keep_a_zone_and_take_dates(series):
         (series("timestamp", instant), instant.replace(year=2023, day=28)),
         (series("date", date(2024, 2, 29)), datetime(2023, 2, 28)),
     ]:
-        assert column_of(df.withColumn("value", rm.shift_dates(df, "value", -1, "Y")), "value") == [expected]
+        moved = df.withColumn("value", rm.shift_dates(df, "value", -1, "Y"))
+        assert column_of(moved, "value") == [expected]
 
 
 def test_resampling_by_quarter_and_by_business_day(table):
-    rows = [(datetime(1969, 11, 1), 1.0), (datetime(1969, 12, 31, 23), 4.0), (datetime(1970, 4, 1), NAN)]
+    rows = [
+        (datetime(1969, 11, 1), 1.0),
+        (datetime(1969, 12, 31, 23), 4.0),
+        (datetime(1970, 4, 1), NAN),
+    ]
     df = table("at timestamp_ntz, value double", *rows)
     aggs = {stat: ("value", stat) for stat in ("size", "sum", "median")}
     quarters = [(datetime(1969, 10, 1), 2, 5.0, 2.5), (datetime(1970, 1, 1), 0, 0.0, None)]

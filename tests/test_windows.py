@@ -5,8 +5,10 @@ import statistics
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 import rowmark as rm
+from rowmark.plans.blocks import Blocks, Framed, Running
 from tests.support import INF, NAN, assert_rows, column_of
 
 STATS = {
@@ -55,13 +57,29 @@ def test_windows_by_rows(table, any_blocks, by):
     outputs = [rm.Shift("value", periods) for periods in (0, 1, 25, -1, -9)]
     outputs += [rm.Fill("value"), rm.Fill("value", backward=True), rm.Moving("value", "sum", 3)]
     outputs += [rm.Moving("value", stat, rows, 1) for stat in STATS for rows in (4, 50)]
-    rows = [(key, 3 * i, value) for key, values in all_series.items() for i, value in enumerate(values)]
+    rows = [
+        (key, 3 * i, value) for key, values in all_series.items() for i, value in enumerate(values)
+    ]
     df = table("key string, idx int, value double", *rng.sample(rows, len(rows)))
-    result = rm.along_series(df, {f"out_{i}": output for i, output in enumerate(outputs)}, "idx", by)
-    expected = [(*row, *(by_loops(out, all_series[row[0]], row[1] // 3) for out in outputs)) for row in rows]
+    result = rm.along_series(
+        df, {f"out_{i}": output for i, output in enumerate(outputs)}, "idx", by
+    )
+    expected = [
+        (*row, *(by_loops(out, all_series[row[0]], row[1] // 3) for out in outputs)) for row in rows
+    ]
     assert_rows(result, expected)
 
 
+def test_a_running_sum_does_not_count_margin_rows_twice(spark, tiny_blocks):
+    df = spark.range(50)
+    outputs = {
+        "total": Running("sum", F.col("id")),
+        "before": Framed(F.lag("id", 3).over, before=3),
+    }
+    expected = [(n, n * (n + 1) // 2, n - 3 if n >= 3 else None) for n in range(50)]
+    assert_rows(Blocks.sample(df, [], "id").evaluate(df, outputs), expected)
+
+
 def test_shift_and_fill_replace_their_columns_in_any_type(series, tiny_blocks):
     df = series("string", None, "a", None, None, None, "b", None)
     assert column_of(rm.fill(df, "value", "ffill", "idx"), "value") == [None, *"aaaabb"]
@@ -76,7 +94,9 @@ def test_rows_without_an_order_come_last(table, tiny_blocks):
 
 
 @pytest.mark.parametrize("tied", [0, 100], ids=["spread", "one hot instant"])
-@pytest.mark.parametrize("stats", [["count", "sum", "mean", "min", "max"], ["sum", "median", "std"]], ids=str)
+@pytest.mark.parametrize(
+    "stats", [["count", "sum", "mean", "min", "max"], ["sum", "median", "std"]], ids=str
+)
 def test_windows_by_time(table, any_blocks, stats, tied):
     rng = random.Random(4)
     seconds = [*rng.sample(range(0, 20_000, 60), 150), 3599.999999, 3600.000001, *[7230] * tied]
@@ -89,7 +109,9 @@ def test_windows_by_time(table, any_blocks, stats, tied):
         return [v for _, k, t, v in rows if k == key and time - timedelta(hours=1) < t <= time]
 
     result = rm.rolling_time(df, "1h", {stat: ("value", stat) for stat in stats}, "at", "key", 2)
-    assert_rows(result, [(*row, *(statistic(s, window(*row[1:3]), 2) for s in stats)) for row in rows])
+    assert_rows(
+        result, [(*row, *(statistic(s, window(*row[1:3]), 2) for s in stats)) for row in rows]
+    )
 
 
 def test_a_huge_value_leaves_no_trace_once_it_is_out_of_the_window(table):
@@ -98,7 +120,8 @@ def test_a_huge_value_leaves_no_trace_once_it_is_out_of_the_window(table):
     df = table("idx int, at timestamp_ntz, value double", *rows)
     sums = [1e300, 1e300, 0.5, INF, None, -INF, 0.5]
     assert column_of(rm.rolling_time(df, "1h", {"sum": ("value", "sum")}, "at"), "sum") == sums
-    assert column_of(rm.rolling(df, 2, {"sum": ("value", "sum")}, "idx", min_periods=1), "sum") == sums
+    by_rows = rm.rolling(df, 2, {"sum": ("value", "sum")}, "idx", min_periods=1)
+    assert column_of(by_rows, "sum") == sums
 
 
 def test_unusable_windows_are_refused(table):
