@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rowmark.operators.missing import nulls_for_missing
+from rowmark.plans.batches import Handler, handle_groups, map_batches
 from rowmark.plans.blocks import BLOCK, Blocks
-from rowmark.plans.group_tasks import Handler, handle_groups
 from rowmark.plans.joins import lookup
 from rowmark.schema import Names, all_quoted, as_list, as_type
 
@@ -63,7 +63,7 @@ def group_apply(
         raise ValueError("by must name at least one column")
     if resume is None:
         return _each_group(rows, by, order_by, _as_a_whole(calculate, max_group_rows), schema)
-    blocks = Blocks.sample(df, by, order_by)
+    blocks = Blocks.sample(df, by, order_by, drop_copies)
     if blocks.cuts:
         # There are at most two states per cut, each of bounded length.
         states = F.broadcast(_states_before(blocks.long_series(rows), blocks, resume))
@@ -137,4 +137,4 @@ def _each_group(
     keys = all_quoted(by)
     order = [*keys, *map(F.asc_nulls_last, all_quoted(order_by))]
     task = partial(handle_groups, keys=as_list(by), handler=handler, schema=to_arrow_schema(schema))
-    return df.repartition(*keys).sortWithinPartitions(*order).mapInArrow(task, schema)
+    return map_batches(df.repartition(*keys).sortWithinPartitions(*order), task, schema)

@@ -62,7 +62,8 @@ def rolling_time(
     rows = placed.distinct() if drop_copies else placed
     keys = [*as_list(by), "__bucket"]
     if all(stat in PARTS for _, stat in aggs.values()):
-        result = _by_running_totals(rows, Blocks.sample(placed, keys, "__place"), aggs, min_periods)
+        blocks = Blocks.sample(placed, keys, "__place", drop_copies)
+        result = _by_running_totals(rows, blocks, aggs, min_periods)
     else:
         result = _by_sliding_frames(rows, keys, 2 * bucket.micros, aggs, min_periods)
     return result.select(all_quoted([*df.columns, *aggs]))

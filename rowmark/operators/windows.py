@@ -123,7 +123,7 @@ def along_series(
     if short_series:
         blocks = Blocks(as_list(by), as_list(order_by))
     else:
-        blocks = Blocks.sample(df, by, order_by)
+        blocks = Blocks.sample(df, by, order_by, drop_copies)
     plans = {name: output.plan(df) for name, output in outputs.items()}
     first = {name: step for plan in plans.values() for name, step in plan.first.items()}
     then = {name: step for plan in plans.values() for name, step in plan.then.items()}

@@ -1,4 +1,4 @@
-"""The part of ``group_apply`` that runs inside a task, on Arrow batches sorted by group.
+"""Python inside a task: mapping Arrow batches, and finding the groups in sorted ones.
 
 A *handler* gets the pieces of one group, none longer than a batch, and yields results for them.
 
@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -24,6 +26,16 @@ Handler = Callable[[Iterator[pa.Table]], Iterator[object]]
 _BATCH_ROWS = 10_000
 
 
+def map_batches(df: DataFrame, function: Callable, schema: StructType) -> DataFrame:
+    """``df.mapInArrow``, which on its own cannot take a column with a dot in its name."""
+    names = df.columns
+
+    def under_own_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(batch.rename_columns(names) for batch in batches)
+
+    return df.toDF(*(f"column_{i}" for i in range(len(names)))).mapInArrow(under_own_names, schema)
+
+
 def handle_groups(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str], handler: Handler, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:

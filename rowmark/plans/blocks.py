@@ -93,25 +93,32 @@ class Blocks:
 
     @classmethod
     def sample(
-        cls, df: DataFrame, by: Names, order_by: Names, blocks_per_partition: int = 4
+        cls,
+        df: DataFrame,
+        by: Names,
+        order_by: Names,
+        drop_copies: bool = False,
+        blocks_per_partition: int = 4,
     ) -> "Blocks":
         """Choose cuts from two passes over the key columns of ``df``: a count and a sample.
 
-        The cuts also suit any table with fewer rows per key, such as ``df`` without its copies,
-        so it pays to sample before an expensive step rather than after it.
+        The cuts also suit any table with fewer rows per key, so it pays to sample before an
+        aggregate rather than after it. With ``drop_copies`` they are meant for ``df.distinct()``.
         """
         uncut = cls(as_list(by), as_list(order_by))
         if not uncut.order_by:
             raise ValueError("order_by must name at least one column")
-        keys = df.selectExpr(f"{uncut._key_sql()} AS key")
+        row_hash = ["xxhash64(*) AS row_hash"] if drop_copies else []
+        keys = df.selectExpr(f"{uncut._key_sql()} AS key", *row_hash)
         sample = sample_keys(keys, blocks_per_partition, min_blocks=1 if uncut.by else 4)
         if sample is None:
             return uncut
         n = sample.per_block
         # Every n-th sampled key is a cut, provided that its series has run for n keys by then.
         is_cut = f"(key, i) -> i % {n} = 0 AND get(keys, i - {n}).series = key.series"
+        gathered = "collect_set(struct(key, row_hash)).key" if drop_copies else "collect_list(key)"
         found = (
-            sample.rows.selectExpr("sort_array(collect_list(key)) AS keys")
+            sample.rows.selectExpr(f"sort_array({gathered}) AS keys")
             .selectExpr(f"explode(filter(keys, {is_cut})) AS cut")
             .select(F.to_json("cut", _JSON_OPTIONS), "cut.series")
             .collect()

@@ -14,6 +14,7 @@ from rowmark.errors import require_choice
 from rowmark.functions.statistics import SUMMARIES
 from rowmark.operators.grouping import Aggregations
 from rowmark.operators.resampling import resample
+from rowmark.plans.batches import map_batches
 from rowmark.schema import Names, as_list
 
 
@@ -31,7 +32,7 @@ def first_occurrences(stream: DataFrame, key: Names) -> DataFrame:
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("__row", "min")])
             yield batch.take(firsts["__row_min"].combine_chunks())
 
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(keys)
+    return map_batches(stream, thinned, stream.schema).dropDuplicates(keys)
 
 
 def running_periods(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import rowmark as rm
+from rowmark.plans.blocks import Blocks
 from rowmark.plans.joins import broadcast_if_small
 from rowmark.plans.lineage import checkpoint, scratch_path, shared_folder
 from rowmark.plans.sampling import MIN_BLOCK_ROWS_SETTING
@@ -148,6 +149,12 @@ def test_a_hot_key_is_divided_when_an_aggregate_is_joined_back(spark, skewed):
         assert largest_share(rm.lookup(skewed, skewed.groupBy("key").count(), "key")) < 0.3
 
 
+def test_copies_that_will_be_dropped_cause_no_cuts(skewed):
+    copies = skewed.selectExpr("key", "key AS at")
+    assert Blocks.sample(copies, "key", "at").has_heavy_ties
+    assert not Blocks.sample(copies, "key", "at", drop_copies=True).cuts
+
+
 def test_planning_stays_quick_with_thousands_of_blocks(spark):
     with settings(spark, {MIN_BLOCK_ROWS_SETTING: 1, "spark.sql.shuffle.partitions": 1000}):
         df = spark.range(20_000).selectExpr("id", "double(id) AS value")
