@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowmark.functions.missing import isna, valid, valid_sql
 from rowmark.functions.statistics import approx_distinct
-from rowmark.schema import Names, as_list, other_columns, type_family
+from rowmark.schema import Names, as_list, other_columns, type_family, type_of
 
 
 def shape(df: DataFrame, index: Names = ()) -> DataFrame:
@@ -28,7 +28,8 @@ def hasnans(df: DataFrame, column: str) -> Column:
 
 def is_unique(df: DataFrame, column: str) -> Column:
     """An aggregate: whether no value occurs twice. Two missing values are a repeat."""
-    return F.expr(f"{_distinct_sql(df, column)} = count(*)")
+    values = valid_sql(df, column)
+    return F.expr(f"count(DISTINCT {values}) + int(count({values}) < count(*)) = count(*)")
 
 
 def profile(df: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def profile(df: DataFrame) -> DataFrame:
     counts = [F.expr(f"count({valid_sql(df, name)})") for name in df.columns]
     families = F.lit([type_family(field.dataType) for field in df.schema])
     return (
-        _row_per_column(df, df.columns, n_valid=counts)
+        _row_per_column(df, df.columns, F.count("*"), n_valid=counts)
         .withColumn("type_family", F.get(families, "pos"))
         .selectExpr(
             "column_name",
@@ -58,8 +59,11 @@ def uniqueness(df: DataFrame, columns: Names | None = None) -> DataFrame:
     over tasks by their hash, so a column that is mostly one value costs next to nothing.
     """
     names = df.columns if columns is None else as_list(columns)
-    counts = [F.expr(_distinct_sql(df, name)) for name in names]
-    return _row_per_column(df, names, n_distinct=counts).selectExpr(
+    cells = _cells(df, names)
+    counts = cells.groupBy(cells.columns).count()
+    distinct = [F.expr(f"count_if(column_no = {i})") for i in range(len(names))]
+    n_rows = F.expr("coalesce(sum(IF(column_no = 0, count, 0)), 0)")
+    return _row_per_column(counts, names, n_rows, n_distinct=distinct).selectExpr(
         "column_name", "n_rows", "n_distinct", "n_distinct = n_rows AS is_unique"
     )
 
@@ -72,21 +76,33 @@ def approx_cardinality(df: DataFrame, columns: Names | None = None) -> DataFrame
     names = df.columns if columns is None else as_list(columns)
     values = [valid(df, name) for name in names]
     counts, estimates = list(map(F.count, values)), list(map(approx_distinct, values))
-    return _row_per_column(df, names, n_valid=counts, n_distinct=estimates).select(
+    return _row_per_column(df, names, F.count("*"), n_valid=counts, n_distinct=estimates).select(
         "column_name", "n_valid", "n_distinct"
     )
 
 
-def _distinct_sql(df: DataFrame, name: str) -> str:
-    values = valid_sql(df, name)
-    return f"count(DISTINCT {values}) + int(count({values}) < count(*))"
+def _cells(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A row per cell, with its ``column_no`` and its value in the field for its type.
+
+    Several ``count(DISTINCT)`` would instead give each of these rows a field for every column.
+    """
+    types = [type_of(df, name).simpleString() for name in names]
+
+    def cell(i: int) -> str:
+        fields = (valid_sql(df, names[i]) if t == types[i] else "NULL" for t in sorted(set(types)))
+        named = ", ".join(f"{field} AS value_{j}" for j, field in enumerate(fields))
+        return f"struct({i} AS column_no, {named})"
+
+    return df.selectExpr(f"inline(array({', '.join(map(cell, range(len(names))))}))")
 
 
-def _row_per_column(df: DataFrame, names: Sequence[str], **aggregates: list[Column]) -> DataFrame:
+def _row_per_column(
+    df: DataFrame, names: Sequence[str], n_rows: Column, **aggregates: list[Column]
+) -> DataFrame:
     """Evaluate lists of aggregates, each with an entry per name, and unfold them into rows."""
     arrays = (F.array(*entries).alias(name) for name, entries in aggregates.items())
     return (
-        df.agg(F.count("*").alias("n_rows"), *arrays)
+        df.agg(n_rows.alias("n_rows"), *arrays)
         .select(F.posexplode(F.lit(list(names))).alias("pos", "column_name"), "*")
         .selectExpr("column_name", "pos", "n_rows", *(f"{a}[pos] AS {a}" for a in aggregates))
     )

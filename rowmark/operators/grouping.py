@@ -52,7 +52,9 @@ def group_aggregate(
     direct, by_value = [], {}
     for name, (column, stat) in aggs.items():
         stat = Quantile(0.5) if stat == "median" else stat
-        if stat == "nunique" or (isinstance(stat, Quantile) and not stat.error):
+        if _is_estimate(stat):
+            direct.append(_estimated_quantile(rows, column, stat, aggs).alias(name))
+        elif stat == "nunique" or isinstance(stat, Quantile):
             by_value.setdefault(column, {})[name] = stat
         else:
             direct.append(_aggregate(rows, column, stat, order_by).alias(name))
@@ -79,10 +81,19 @@ def group_transform(
     return lookup(df if dropna else missing.nulls_for_missing(df, by), stats, by)
 
 
-def _aggregate(df: DataFrame, column: str, stat: Stat, order_by: Names) -> Column:
+def _is_estimate(stat: Stat) -> bool:
+    return isinstance(stat, Quantile) and stat.error > 0
+
+
+def _estimated_quantile(df: DataFrame, column: str, wanted: Quantile, aggs: Aggregations) -> Column:
+    """All estimates for a column use the same expression, so that Spark keeps one sketch for it."""
+    stats = [stat for name, stat in aggs.values() if name == column and _is_estimate(stat)]
+    shares, accuracy = [float(stat.q) for stat in stats], 1 / min(stat.error for stat in stats)
+    return F.percentile_approx(valid(df, column), shares, int(accuracy) + 1)[stats.index(wanted)]
+
+
+def _aggregate(df: DataFrame, column: str, stat: str, order_by: Names) -> Column:
     values = valid(df, column)
-    if isinstance(stat, Quantile):
-        return F.percentile_approx(values, stat.q, int(1 / stat.error) + 1)
     require_choice("stat", stat, STATS)
     if stat == "size":
         return F.count("*")
