@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from rowmark.errors import RowmarkError
@@ -44,6 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name in options.keys() - inspect.signature(job or save).parameters.keys():
         parser.error(f"{args.name} does not take --{name}")
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("rowmark").setLevel(logging.INFO)
     spark = get_session(args.name)
     try:
         if job:

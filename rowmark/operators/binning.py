@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from itertools import pairwise
+from numbers import Integral
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +48,7 @@ def cut(
     """
     require_choice("duplicates", duplicates, ["raise", "drop"])
     value = col(column).cast("double")
-    if isinstance(bins, int):
+    if isinstance(bins, Integral):
         edges = _equal_width_edges(df, value, bins, right)
         inside = is_finite(value)
         if not edges:

@@ -2,6 +2,8 @@
 
 Each starts from an aggregate by the value, which every task reduces before the shuffle. A value
 that fills much of the table therefore arrives as one row per task, not as a window partition.
+
+The columns that give the order here, such as a row label, must not be missing.
 """
 
 from typing import NamedTuple
@@ -45,6 +47,7 @@ def place(order_by: Names) -> Column:
 
 def value_counts(df: DataFrame, column: str, dropna: bool = True) -> DataFrame:
     """Each value with its ``n_rows`` and its rank ``pos``: most frequent first, ties by value."""
+    require_distinct_names([column, "n_rows", "pos"])
     rows = df.where(notna(df, column)) if dropna else nulls_for_missing(df, column)
     counts = rows.groupBy(quoted(column)).agg(F.count("*").alias("n_rows"))
     order = [F.desc("n_rows"), F.asc_nulls_last(quoted(column))]
@@ -93,6 +96,7 @@ def with_occurrences(df: DataFrame, columns: Names, order_by: Names) -> DataFram
     Rows are alike if they agree in ``columns``, where all missing values agree. The values that
     repeat are found right away, and only they are joined back.
     """
+    require_distinct_names([*df.columns, "after_first", "before_last"])
     keyed = df.withColumns({f"__alike_{i}": F.expr(c) for i, c in enumerate(all_quoted(columns))})
     keys = other_columns(keyed, df.columns)
     keyed = nulls_for_missing(keyed, keys).withColumn("__place", place(order_by))

@@ -1,5 +1,6 @@
 """Summaries of groups without their spikes, by a z-score filter repeated until it drops nothing."""
 
+import logging
 from functools import reduce
 
 import numpy as np
@@ -16,6 +17,8 @@ from rowmark.plans.lineage import checkpoint
 from rowmark.plans.sampling import min_block_rows
 from rowmark.schema import Names, all_quoted, as_list, as_type, col, quoted
 
+_log = logging.getLogger(__name__)
+
 _SUMMARY = """
     n_values bigint, n_passes int, n_kept bigint, kept_mean double, kept_min double, kept_max double
 """
@@ -110,6 +113,7 @@ def _trim_by_aggregates(
     )
     settled = []
     while not active.isEmpty():
+        _log.info("distributed trimming pass %d", len(settled) + 1)
         outcome = checkpoint(_one_pass(counts, broadcast_if_small(active), keys, z))
         done = outcome.where(f"NOT ({_DROPS_MORE})")
         settled.append(done.withColumn("n_passes", F.lit(len(settled))))

@@ -15,6 +15,7 @@ A row's block is a function of its key and of constants, so a task that is run a
 row where it was before. Any cuts give the same result; good ones give even tasks.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -28,6 +29,8 @@ from rowmark.plans.joins import lookup
 from rowmark.plans.sampling import sample_keys
 from rowmark.schema import Names, all_quoted, as_list, col, quoted
 
+_log = logging.getLogger(__name__)
+
 BLOCK = "__block"
 _CARRY = "__carry_"
 _IS_MARGIN = "__is_margin"
@@ -125,6 +128,7 @@ class Blocks:
         )
         cuts = dict(found)
         series = sorted(set(cuts.values()))
+        _log.info("%d cuts along %s in %d long series", len(cuts), uncut.order_by, len(series))
         return cls(uncut.by, uncut.order_by, list(cuts), series, len(cuts) < len(found))
 
     @property

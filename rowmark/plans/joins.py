@@ -5,11 +5,13 @@ side of an outer one. It cannot do so on a side that is padded with nulls, so ho
 there: their rows are dealt out to several tasks, and each task gets a copy of their partners.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowmark.errors import require_choice
 from rowmark.plans.sampling import sample_keys
 from rowmark.schema import (
     VARYING_LENGTH,
@@ -20,8 +22,11 @@ from rowmark.schema import (
     columns_of,
     other_columns,
     quoted,
+    require_distinct_names,
 )
 
+_log = logging.getLogger(__name__)
+
 # The sides of each kind of join on which adaptive execution cannot divide a partition.
 _UNDIVIDED_SIDES = {"inner": [], "left": ["right"], "right": ["left"], "outer": ["left", "right"]}
 
@@ -32,11 +37,17 @@ _FIELD_BYTES = 8
 def lookup(df: DataFrame, table: DataFrame, keys: Names, how: str = "left") -> DataFrame:
     """Join ``df`` to a ``table`` that has one row per key. Null is a key like any other.
 
+    ``how`` is 'left', 'inner', 'semi' or 'anti'. Without keys, ``table`` has at most one row, which
+    is put on every row of ``df``.
+
     The null-safe comparison matters for skew as well. If ``table`` is an aggregate by ``keys``, a
     plain ``=`` would reuse its shuffle, and adaptive execution would leave a hot key of ``df``
     in one task.
     """
+    require_choice("how", how, ["left", "inner", "semi", "anti"])
     keys = as_list(keys)
+    if how in ("left", "inner"):
+        require_distinct_names([*df.columns, *other_columns(table, keys)])
     if not keys:
         only_row = table.select(F.struct(*all_quoted(table.columns))).scalar()
         return df.withColumn("__row", only_row).select(*all_quoted(df.columns), "__row.*")
@@ -56,6 +67,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     row_bytes = " + ".join([str(_FIELD_BYTES * len(table.columns)), *lengths])
     (n_bytes,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    _log.info("a table of %d bytes is joined under a broadcast limit of %d", n_bytes, limit)
     return F.broadcast(table) if n_bytes <= limit else table
 
 
@@ -113,6 +125,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], with_nulls: bool = True) -> Dat
     )
     # Both sides of the join must see the same list, so it is fixed here.
     found = hot.toArrow()
+    _log.info("%d hot join keys will be salted", found.num_rows)
     return df.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
 

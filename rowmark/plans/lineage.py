@@ -1,7 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
 import posixpath
 import re
+import shutil
 import tempfile
 import uuid
 
@@ -18,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder and not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="rowmark-"))
+        context.setCheckpointDir(folder or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -31,3 +33,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, now, and read it from the shared folder from then on."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def _temporary_folder() -> str:
+    """A new folder on this machine, which lasts until the process ends."""
+    folder = tempfile.mkdtemp(prefix="rowmark-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

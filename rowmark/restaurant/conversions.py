@@ -53,7 +53,6 @@ TO_NUMERIC_COERCE_SQL = f"""
     FROM form_entries
 """
 
-
 NUMBER_COLUMNS = ["amount_text", "diners_text"]
 
 

@@ -45,6 +45,22 @@ GROUP_AGGREGATE_SQL = """
     WHERE venue_id IS NOT NULL AND time IS NOT NULL GROUP BY venue_id, time
 """
 
+_BILL_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+
+
+def group_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the exact spread of finite bills for each meal, though one meal holds most of them."""
+    bills = read(spark, folder, "tips").where(rm.is_finite(F.col("total_bill")))
+    aggs = {name: ("total_bill", rm.Quantile(q)) for name, q in _BILL_QUANTILES.items()}
+    return rm.group_aggregate(bills, "time", aggs)
+
+
+GROUP_QUANTILES_SQL = f"""
+    SELECT time,
+           {", ".join(f"quantile_cont(total_bill, {q}) AS {p}" for p, q in _BILL_QUANTILES.items())}
+    FROM tips WHERE time IS NOT NULL AND isfinite(total_bill) GROUP BY time
+"""
+
 
 def approx_group_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate each venue's number of cards and its median and 95% bill from small sketches."""

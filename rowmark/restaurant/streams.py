@@ -28,7 +28,8 @@ def _paths(output: str) -> tuple[str, str]:
 
 def _append(stream: DataFrame, output: str, every: str | None) -> DataFrame:
     table, progress = _paths(output)
-    append_to(stream, table, progress, every).awaitTermination()
+    with append_to(stream, table, progress, every) as query:
+        query.awaitTermination()
     return stream.sparkSession.read.schema(stream.schema).parquet(table)
 
 
@@ -84,7 +85,8 @@ def follow_daily_totals(
     totals = running_periods(bills, "D", aggs, "paid_at", "venue_id", name="paid_on")
     totals = totals.withColumn("paid_on", F.col("paid_on").cast("date"))
     table, progress = _paths(output)
-    upsert_into(totals, table, key, progress, every).awaitTermination()
+    with upsert_into(totals, table, key, progress, every) as query:
+        query.awaitTermination()
     return rm.KeyedTable(spark, table, key).read()
 
 

@@ -233,6 +233,32 @@ ASFREQ_SQL = f"""
 """
 
 
+def asfreq_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Say for each till and business day when it was last counted, so that missed counts show."""
+    counts = read(spark, folder, "till_days").selectExpr("till_id", "business_day AS counted_on")
+    outputs = {"last_counted": ("counted_on", "ffill")}
+    days = rm.asfreq(counts, "B", outputs, "counted_on", by="till_id", name="day")
+    return days.selectExpr(
+        "till_id",
+        "date(day) AS on_day",
+        "last_counted",
+        "datediff(day, last_counted) AS days_since",
+    )
+
+
+ASFREQ_CALENDAR_SQL = """
+    WITH grid AS (
+        SELECT till_id,
+               unnest(generate_series(min(business_day), max(business_day), INTERVAL 1 DAY))::DATE
+                   AS on_day
+        FROM till_days GROUP BY till_id)
+    SELECT g.till_id, on_day, business_day AS last_counted,
+           (on_day - business_day)::INT AS days_since
+    FROM grid g ASOF JOIN till_days t ON g.till_id = t.till_id AND on_day >= business_day
+    WHERE isodow(on_day) <= 5
+"""
+
+
 def date_range(spark: SparkSession, folder: str) -> DataFrame:
     """Lay five calendars over the time that the bills span, for reports to be conformed to."""
     bills = read(spark, folder, "tips")

@@ -1,14 +1,21 @@
-"""Reading arriving files as a stream, and writing a stream into tables exactly once."""
+"""Reading arriving files as a stream, and writing a stream into tables exactly once.
+
+A sink runs for the length of a ``with`` block::
+
+    with append_to(stream, path, progress) as query:
+        query.awaitTermination()
+"""
 
 import posixpath
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowmark.schema import Names
+from rowmark.sources.folders import Folder
 from rowmark.sources.tables import KeyedTable
 
 # State that is never forgotten must not live on the heap, nor be copied whole at every batch.
@@ -38,19 +45,19 @@ def read_arrivals(
 
 def append_to(
     stream: DataFrame, path: str, progress: str, every: str | None = None
-) -> StreamingQuery:
+) -> AbstractContextManager[StreamingQuery]:
     """Append a stream to the Parquet table at ``path``, which ``spark.read.parquet`` reads.
 
     The query handles what has arrived and ends, or else looks for more ``every`` so often, such as
     '1 minute'. Started again with the same ``progress`` folder, it loses and doubles no row.
     """
     writer = stream.writeStream.format("parquet").outputMode("append").option("path", path)
-    return _start(stream.sparkSession, writer, progress, every)
+    return _running(stream.sparkSession, writer, progress, every)
 
 
 def upsert_into(
     totals: DataFrame, path: str, key: Names, progress: str, every: str | None = None
-) -> StreamingQuery:
+) -> AbstractContextManager[StreamingQuery]:
     """Keep the ``KeyedTable`` at ``path`` equal to a streaming aggregate by ``key``.
 
     Each batch writes the new totals of just the keys that it touches. These replace the stored
@@ -61,23 +68,34 @@ def upsert_into(
         KeyedTable(changed.sparkSession, path, key).upsert(changed)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(store)
-    return _start(totals.sparkSession, writer, progress, every)
+    return _running(totals.sparkSession, writer, progress, every)
 
 
-def _start(
+@contextmanager
+def _running(
     spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None
-) -> StreamingQuery:
+) -> Iterator[StreamingQuery]:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(spark):
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    settings = dict(_STATE_SETTINGS)
+    folder = Folder(spark, progress)
+    if not folder.names("state") and not folder.names("commits"):
+        # Spark guards against stale state by refusing a first batch if it finds any file here, even
+        # the draft that a stop during that very batch leaves behind. There is no state to be stale.
+        settings["spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart"] = "false"
+    with _defaults(spark, settings):
+        query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        try:
+            yield query
+        finally:
+            query.stop()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open, while a query copies them."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the ``settings`` that the session leaves open, and take them back afterwards."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

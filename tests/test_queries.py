@@ -83,6 +83,7 @@ DEFINED_IN_SQL = [
     (encodings.cut_equal_width_histogram, encodings.CUT_EQUAL_WIDTH_HISTOGRAM_SQL),
     (encodings.cut_edges, encodings.CUT_EDGES_SQL),
     (groups.group_aggregate, groups.GROUP_AGGREGATE_SQL),
+    (groups.group_quantiles, groups.GROUP_QUANTILES_SQL),
     (groups.group_transform, groups.GROUP_TRANSFORM_SQL),
     (groups.group_fit_lines, groups.GROUP_FIT_LINES_SQL),
     (groups.group_fit_fill_tips, groups.GROUP_FIT_FILL_TIPS_SQL),
@@ -96,6 +97,7 @@ DEFINED_IN_SQL = [
     (time_series.resample, time_series.RESAMPLE_SQL),
     (time_series.resample_calendar, time_series.RESAMPLE_CALENDAR_SQL),
     (time_series.asfreq, time_series.ASFREQ_SQL),
+    (time_series.asfreq_calendar, time_series.ASFREQ_CALENDAR_SQL),
     (time_series.date_range, time_series.DATE_RANGE_SQL),
     (reshaping.pivot_totals, reshaping.PIVOT_TOTALS_SQL),
     (reshaping.melt, reshaping.MELT_SQL),
