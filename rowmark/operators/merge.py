@@ -1,14 +1,17 @@
 """Merging two tables on key columns or row labels."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmark.errors import MergeError, require_choice
 from rowmark.functions.missing import valid_sql
 from rowmark.operators.distinct import require_unique
-from rowmark.plans.joins import balanced_join
+from rowmark.plans.joins import balanced_join, scatter
 from rowmark.schema import (
     Names,
+    all_quoted,
     as_list,
     common_type,
     quoted,
@@ -26,6 +29,34 @@ _LONG_FORMS = {
     "many_to_many": "m:m",
 }
 
+_ORIGIN_SQL = """
+    CASE WHEN __in_right IS NULL THEN 'left_only' WHEN __in_left IS NULL THEN 'right_only'
+         ELSE 'both' END
+"""
+
+
+class _Side(NamedTuple):
+    """The 'left' or 'right' table, with SQL for its keys in a form that the other side shares."""
+
+    name: str
+    table: DataFrame
+    keys: list[str]
+    key_sql: list[str]
+
+    def own(self, column: str) -> str:
+        """What a column is called during the join, so that the two sides share no name."""
+        return f"{self.name}.{column}"
+
+    def prepared(self) -> tuple[DataFrame, list[str]]:
+        """The table to join, with a mark that shows an outer join's partner, and its keys."""
+        columns = {self.own(column): quoted(column) for column in self.table.columns}
+        keys = [
+            self.own(key) if sql == quoted(key) else f"__{self.name}_key_{i}"
+            for i, (key, sql) in enumerate(zip(self.keys, self.key_sql))
+        ]
+        columns |= {**dict(zip(keys, self.key_sql)), f"__in_{self.name}": "true"}
+        return self.table.selectExpr(*columns.values()).toDF(*columns), keys
+
 
 def merge(
     left: DataFrame,
@@ -57,39 +88,23 @@ def merge(
     require_choice("how", how, ["inner", "left", "right", "outer"])
     if (left_on and left_index) or (right_on and right_index):
         raise MergeError("a side is merged on columns or on labels, not on both")
-    left_keys, right_keys = _keys(left, right, on, left_on or left_index, right_on or right_index)
+    sides = _sides(left, right, on, left_on or left_index, right_on or right_index)
     if validate is not None:
-        relation = _LONG_FORMS.get(validate, validate)
-        require_choice("validate", relation, RELATIONS)
-        for side in RELATIONS[relation]:
-            table, keys = (left, left_keys) if side == "left" else (right, right_keys)
-            require_unique(table, keys, f"the {side} keys of a {relation} merge", MergeError)
-
-    # Pairs of keys that appear once, under the name of the side that is given here.
-    owner = "right" if left_index and not right_index else "left"
-    fused = [
-        (a, b) for a, b in zip(left_keys, right_keys) if a == b or left_index or right_index
-    ]
-    columns = _result_columns(left, right, fused, owner, suffixes, how)
+        _check_relation(sides, _LONG_FORMS.get(validate, validate))
+
+    on_labels = [name for name, index in (("left", left_index), ("right", right_index)) if index]
+    columns = _result_columns(sides, on_labels, suffixes, how)
     if indicator:
-        origin = "CASE WHEN __in_right IS NULL THEN 'left_only'"
-        origin += " WHEN __in_left IS NULL THEN 'right_only' ELSE 'both' END"
-        columns.append(("_merge" if indicator is True else indicator, origin))
+        columns.append(("_merge" if indicator is True else indicator, _ORIGIN_SQL))
     require_distinct_names(name for name, _ in columns)
 
-    left_sql, right_sql = _comparable_keys(left, right, left_keys, right_keys)
-    numbers = range(len(left_keys))
-    joined = balanced_join(
-        _prepared(left, "left", left_sql),
-        _prepared(right, "right", right_sql),
-        [f"__key_left_{i}" for i in numbers],
-        [f"__key_right_{i}" for i in numbers],
-        how,
-        match_missing,
-    )
+    (left, left_keys), (right, right_keys) = (side.prepared() for side in sides)
+    joined = balanced_join(left, right, left_keys, right_keys, how, match_missing)
     if sort:
-        keys = (F.coalesce(f"__key_left_{i}", f"__key_right_{i}") for i in numbers)
-        joined = joined.orderBy(*map(F.asc_nulls_last, keys))
+        keys = map(F.coalesce, all_quoted(left_keys), all_quoted(right_keys))
+        # A sort keeps rows that tie in one task, so a hot key needs its ties broken.
+        tie_break = scatter(joined, left_keys + right_keys)
+        joined = joined.orderBy(*map(F.asc_nulls_last, keys), tie_break)
     return joined.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in columns))
 
 
@@ -105,9 +120,8 @@ def merge_cardinality(
     ``left_repeats`` and ``right_repeats`` count the keys that occur more than once on that side,
     and ``n_pairs`` the rows that the merge would have. Missing keys match each other.
     """
-    left_keys, right_keys = _keys(left, right, on, left_on, right_on)
-    left_sql, right_sql = _comparable_keys(left, right, left_keys, right_keys)
-    keys = [f"key_{i}" for i in range(len(left_keys))]
+    left_sql, right_sql = (side.key_sql for side in _sides(left, right, on, left_on, right_on))
+    keys = [f"key_{i}" for i in range(len(left_sql))]
     return (
         left.selectExpr(*left_sql, "1", "0")
         .union(right.selectExpr(*right_sql, "0", "1"))
@@ -122,62 +136,66 @@ def merge_cardinality(
     )
 
 
-def _keys(left, right, on, left_on, right_on) -> tuple[list[str], list[str]]:
+def _sides(
+    left: DataFrame,
+    right: DataFrame,
+    on: Names | None,
+    left_on: Names | None,
+    right_on: Names | None,
+) -> tuple[_Side, _Side]:
     if left_on or right_on:
+        left_keys, right_keys = as_list(left_on), as_list(right_on)
         if on:
             raise MergeError("give either on or a key for each side, not both")
-        if len(as_list(left_on)) != len(as_list(right_on)):
+        if len(left_keys) != len(right_keys):
             raise MergeError("both sides need the same number of key columns")
-        return as_list(left_on), as_list(right_on)
-    keys = as_list(on) or [name for name in left.columns if name in right.columns]
-    if not keys:
-        raise MergeError("the tables share no column to merge on")
-    return keys, keys
-
-
-def _comparable_keys(left, right, left_keys, right_keys) -> tuple[list[str], list[str]]:
-    """SQL for the keys of each side in their common type, with missing values as null."""
-    left_sql, right_sql = [], []
-    for a, b in zip(left_keys, right_keys):
-        types = [type_of(left, a), type_of(right, b)]
-        common = common_type(types)
-        if type_family(common) == "string" and set(map(type_family, types)) != {"string"}:
-            shown = " and ".join(dtype.simpleString() for dtype in types)
-            raise MergeError(f"the keys {a!r} and {b!r} cannot be compared: they hold {shown}")
-        template = "{}" if types[0] == types[1] else f"CAST({{}} AS {common.simpleString()})"
-        left_sql.append(template.format(valid_sql(left, a)))
-        right_sql.append(template.format(valid_sql(right, b)))
-    return left_sql, right_sql
-
-
-def _prepared(df: DataFrame, side: str, key_sql: list[str]) -> DataFrame:
-    """One side under names of its own, with its keys and a mark that survives an outer join."""
-    return df.selectExpr(
-        *(f"{quoted(name)} AS {_own(side, name)}" for name in df.columns),
-        *(f"{sql} AS __key_{side}_{i}" for i, sql in enumerate(key_sql)),
-        f"true AS __in_{side}",
-    )
-
-
-def _result_columns(left, right, fused, owner, suffixes, how) -> list[tuple[str, str]]:
+    else:
+        left_keys = right_keys = as_list(on) or [c for c in left.columns if c in right.columns]
+        if not left_keys:
+            raise MergeError("the tables share no column to merge on")
+    pairs = [_comparable(left, a, right, b) for a, b in zip(left_keys, right_keys)]
+    left_sql, right_sql = map(list, zip(*pairs))
+    return _Side("left", left, left_keys, left_sql), _Side("right", right, right_keys, right_sql)
+
+
+def _comparable(left: DataFrame, a: str, right: DataFrame, b: str) -> list[str]:
+    """SQL for two keys in their common type, with missing values as null."""
+    types, values = [type_of(left, a), type_of(right, b)], [valid_sql(left, a), valid_sql(right, b)]
+    if types[0] == types[1]:
+        return values
+    common = common_type(types)
+    if type_family(common) == "string" and set(map(type_family, types)) != {"string"}:
+        shown = " and ".join(dtype.simpleString() for dtype in types)
+        raise MergeError(f"the keys {a!r} and {b!r} cannot be compared: they hold {shown}")
+    return [f"CAST({value} AS {common.simpleString()})" for value in values]
+
+
+def _check_relation(sides: tuple[_Side, _Side], relation: str) -> None:
+    require_choice("validate", relation, RELATIONS)
+    for side in sides:
+        if side.name in RELATIONS[relation]:
+            what = f"the {side.name} keys of a {relation} merge"
+            require_unique(side.table, side.keys, what, MergeError)
+
+
+def _result_columns(
+    sides: tuple[_Side, _Side], on_labels: list[str], suffixes: tuple[str, str], how: str
+) -> list[tuple[str, str]]:
     """The name and SQL of each column of the result."""
-    sides = {
-        "left": {name: _own("left", name) for name in left.columns},
-        "right": {name: _own("right", name) for name in right.columns},
-    }
-    for a, b in fused:
-        from_left, from_right = _own("left", a), _own("right", b)
-        choices = {"right": from_right, "outer": f"coalesce({from_left}, {from_right})"}
-        kept, other, dropped = (a, "right", b) if owner == "left" else (b, "left", a)
-        sides[owner][kept] = choices.get(how, from_left)
-        sides[other].pop(dropped, None)
-    shared = sides["left"].keys() & sides["right"].keys()
+    left, right = ({name: quoted(side.own(name)) for name in side.table.columns} for side in sides)
+    for a, b in zip(sides[0].keys, sides[1].keys):
+        if a == b or on_labels:
+            from_left, from_right = quoted(sides[0].own(a)), quoted(sides[1].own(b))
+            choices = {"right": from_right, "outer": f"coalesce({from_left}, {from_right})"}
+            if on_labels == ["left"]:
+                right[b] = choices.get(how, from_left)
+                left.pop(a, None)
+            else:
+                left[a] = choices.get(how, from_left)
+                right.pop(b, None)
+    shared = left.keys() & right.keys()
     return [
-        (name + (suffix or "") if name in shared else name, sql)
-        for columns, suffix in zip(sides.values(), suffixes)
+        (name + suffix if name in shared else name, sql)
+        for columns, suffix in zip((left, right), suffixes)
         for name, sql in columns.items()
     ]
-
-
-def _own(side: str, name: str) -> str:
-    return quoted(f"{side}.{name}")

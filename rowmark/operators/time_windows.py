@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowmark.errors import require_choice
+from rowmark.errors import RowmarkError, require_choice
 from rowmark.functions.clock import to_micros
 from rowmark.functions.frequency import Fixed, frequency
 from rowmark.functions.missing import notna, valid
@@ -29,6 +29,8 @@ from rowmark.plans.blocks import Blocks, Running
 from rowmark.plans.joins import lookup
 from rowmark.schema import Names, all_quoted, as_list, col, other_columns, require_distinct_names
 
+MAX_GATHERED_ROWS = 20_000
+
 
 def rolling_time(
     df: DataFrame,
@@ -46,7 +48,7 @@ def rolling_time(
     that are equal in every column count once. The key columns are sampled right away.
 
     'count', 'sum', 'mean', 'min' and 'max' take constant time per row. 'var', 'std' and 'median'
-    need a sliding frame, and are meant for windows of modest size.
+    gather each window, and are refused if a bucket holds more than ``MAX_GATHERED_ROWS``.
     """
     bucket = frequency(length)
     if not isinstance(bucket, Fixed):
@@ -112,6 +114,9 @@ def _by_sliding_frames(
     rows: DataFrame, keys: list[str], places: int, aggs: Mapping, min_periods: int
 ) -> DataFrame:
     """Any statistic, from a frame that slides over a bucket with its echoes laid before it."""
+    sizes = rows.groupBy(all_quoted(keys)).agg(F.count("*").alias("__size"))
+    if not sizes.where(col("__size") > MAX_GATHERED_ROWS).isEmpty():
+        raise RowmarkError(f"windows of over {MAX_GATHERED_ROWS} rows allow only {list(PARTS)}")
     columns = list(dict.fromkeys(column for column, _ in aggs.values()))
     laid_out = F.expr(f"IF(__is_echo, __place - {places}, __place)")
     frame = Window.partitionBy(all_quoted(keys)).orderBy(laid_out).rangeBetween(-places, 0)

@@ -129,13 +129,20 @@ def hot_keys(df: DataFrame, keys: Sequence[str], with_nulls: bool = True) -> Dat
     return df.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
+def scatter(df: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that varies among the rows of one key, and is the same when a task is run again.
+
+    It hashes the row's partition, which separates even copies, and its first other column, which
+    is usually its label. A hash of the whole row would make the scan read every column.
+    """
+    plain = other_columns(df, [*keys, *columns_of(df, ["nested", "other"])])
+    return F.xxhash64(F.spark_partition_id(), *all_quoted(plain[:1]))
+
+
 def _deal_out(df: DataFrame, keys: Sequence[str], hot: DataFrame, side: str) -> DataFrame:
     """Give each row of a hot key one of that key's salts, and every other row the salt 0."""
-    # Unlike a random salt, this one is the same when a task is run again. The partition number
-    # separates rows that are copies of each other.
-    hashable = other_columns(df, columns_of(df, ["nested", "other"]))
-    scatter = F.xxhash64(F.spark_partition_id(), *all_quoted(hashable))
-    salt = F.when(col("__ways").isNull(), 0).otherwise(F.pmod(scatter, col("__ways")).cast("int"))
+    ways = col("__ways")
+    salt = F.when(ways.isNull(), 0).otherwise(F.pmod(scatter(df, keys), ways).cast("int"))
     marked = df.join(F.broadcast(hot), _equal(keys, hot.columns, match_missing=True), "left")
     return marked.select(*all_quoted(df.columns), salt.alias(f"__{side}_salt"))
 

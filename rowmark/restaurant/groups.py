@@ -151,7 +151,7 @@ GROUP_FIT_FILL_TIPS_SQL = f"""
 
 def group_trim_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Summarize each meter once no value is left beyond three standard deviations."""
-    readings = read(spark, folder, "readings")
+    readings = read(spark, folder, "readings").select("reading_id", "meter_id", "value")
     summary = rm.trim_outliers(readings, "meter_id", "value", z=3, drop_copies=True)
     return summary.withColumnRenamed("n_passes", "n_rounds")
 

@@ -70,7 +70,7 @@ def test_filters_reach_the_scan(planned, name, pushed):
     "name",
     ["merge_outer", "duplicated", "group_transform", "year_over_year", "concat_keys", "melt"],
 )
-def test_unused_columns_are_not_read(planned, name):
+def test_unused_columns_are_not_read(planned, any_blocks, name):
     assert "remark" not in planned(name)
 
 
@@ -98,6 +98,12 @@ def test_shuffles_are_few_and_no_python_runs(planned, name, shuffles):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_weeks_and_months_share_one_reading_of_the_bills(spark):
+    totals = queries()["resample_calendar"](spark, sample_folder("sf0.001"))
+    totals.collect()
+    assert plan_of(totals).split("Initial Plan")[0].count("FileScan") == 1
+
+
 def keys(df: DataFrame) -> DataFrame:
     return df.sparkSession.range(N_ROWS).toDF("key")
 
@@ -106,6 +112,7 @@ EVEN_UNDER_SKEW = {
     "outer merge": lambda df: rm.merge(df, keys(df), "outer"),
     "padded side of a merge": lambda df: rm.merge(keys(df), df, "left"),
     "merge of copies": lambda df: rm.merge(df.select("key"), keys(df), "outer"),
+    "sorted merge": lambda df: rm.merge(df, keys(df), sort=True),
     "row numbers": lambda df: rm.reset_index(df, ["key", "id"]),
     "lag": lambda df: rm.shift(df, "value", 1, "id", by="key"),
     "fill without a key": lambda df: rm.fill(df, "value", "ffill", "id"),

@@ -124,6 +124,15 @@ def test_a_huge_value_leaves_no_trace_once_it_is_out_of_the_window(table):
     assert column_of(by_rows, "sum") == sums
 
 
+def test_a_crowded_window_is_summed_but_not_gathered(spark):
+    at = "timestampadd(MILLISECOND, id, TIMESTAMP_NTZ '2024-01-01') AS at"
+    df = spark.range(30_000).selectExpr("id AS idx", at, "1D AS value")
+    summed = rm.rolling_time(df, "1h", {"sum": ("value", "sum")}, "at")
+    assert column_of(summed, "sum") == list(range(1, 30_001))
+    with pytest.raises(rm.RowmarkError, match="allow only"):
+        rm.rolling_time(df, "1h", {"median": ("value", "median")}, "at")
+
+
 def test_unusable_windows_are_refused(table):
     df = table("at timestamp_ntz, value double")
     with pytest.raises(ValueError, match="fixed length"):
