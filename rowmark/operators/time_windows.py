@@ -1,16 +1,18 @@
 """Moving statistics over a length of time.
 
-A sliding frame reads its whole window again for every row, which is quadratic where a series is
-dense. Instead, time is cut into buckets as long as the window. A row's window is then the start of
-its own bucket plus the end of the bucket before, and both are running aggregates::
+Time is cut into buckets as long as the window, and the rows per bucket decide the method.
+
+Sparse series get Spark's sliding frame, over stretches of a few buckets. A frame reads its whole
+window again for every row, which is quadratic where a series is dense. There, a row's window is
+taken as the start of its own bucket plus the end of the one before, both running aggregates::
 
     bucket k - 1                    bucket k
     |.........(=====================|=========t]..................|
               t - length
 
 Each row sends an *echo* of its values to the same offset in the next bucket, where the echoes at
-later offsets make up the first part. Nothing is ever subtracted, so a huge or infinite value leaves
-no trace once it is out of the window. The buckets also divide a long series among tasks, and a
+later offsets make up the earlier part. Nothing is ever subtracted, so a huge or infinite value
+leaves no trace once it is out of the window. Either way a long series is divided among tasks, and a
 bucket that is still too large is cut into blocks.
 """
 
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowmark.errors import RowmarkError, require_choice
+from rowmark.functions.arithmetic import floor_div
 from rowmark.functions.clock import to_micros
 from rowmark.functions.frequency import Fixed, frequency
 from rowmark.functions.missing import notna, valid
@@ -27,9 +30,14 @@ from rowmark.functions.statistics import MOVING_STATS, PARTS, from_parts, from_s
 from rowmark.operators.missing import nulls_for_missing
 from rowmark.plans.blocks import Blocks, Running
 from rowmark.plans.joins import lookup
+from rowmark.plans.sampling import min_block_rows
 from rowmark.schema import Names, all_quoted, as_list, col, other_columns, require_distinct_names
 
 MAX_GATHERED_ROWS = 20_000
+# Up to these numbers of rows in the typical and in the fullest window, gathering them is cheaper.
+_SPARSE_TYPICAL = 32
+_SPARSE_LARGEST = 1000
+_BUCKETS_PER_STRETCH = 32
 
 
 def rolling_time(
@@ -45,9 +53,9 @@ def rolling_time(
 
     Rows of a series at the same time share one window, and rows without a time are left out.
     Except for 'count', a statistic is null below ``min_periods`` values. With ``drop_copies``, rows
-    that are equal in every column count once. The key columns are sampled right away.
+    that are equal in every column count once. The rows per bucket are counted right away.
 
-    'count', 'sum', 'mean', 'min' and 'max' take constant time per row. 'var', 'std' and 'median'
+    'count', 'sum', 'mean', 'min' and 'max' take bounded time per row. 'var', 'std' and 'median'
     gather each window, and are refused if a bucket holds more than ``MAX_GATHERED_ROWS``.
     """
     bucket = frequency(length)
@@ -63,14 +71,29 @@ def rolling_time(
     placed = timed.withColumns({"__bucket": bucket.period(micros), "__place": place})
     rows = placed.distinct() if drop_copies else placed
     keys = [*as_list(by), "__bucket"]
-    if all(stat in PARTS for _, stat in aggs.values()):
+    largest, typical = _bucket_sizes(placed, keys)
+    must_gather = any(stat not in PARTS for _, stat in aggs.values())
+    if must_gather and largest > MAX_GATHERED_ROWS:
+        raise RowmarkError(f"windows of over {MAX_GATHERED_ROWS} rows allow only {list(PARTS)}")
+    is_crowded = largest > min_block_rows(df.sparkSession)
+    is_sparse = typical <= _SPARSE_TYPICAL and largest <= _SPARSE_LARGEST
+    if must_gather or (is_sparse and not is_crowded):
+        result = _by_sliding_frames(rows, as_list(by), 2 * bucket.micros, aggs, min_periods)
+    elif is_crowded:
         blocks = Blocks.sample(placed, keys, "__place", drop_copies)
         result = _by_running_totals(rows, blocks, aggs, min_periods)
     else:
-        result = _by_sliding_frames(rows, keys, 2 * bucket.micros, aggs, min_periods)
+        result = _by_running_totals(rows, Blocks(keys, ["__place"]), aggs, min_periods)
     return result.select(all_quoted([*df.columns, *aggs]))
 
 
+def _bucket_sizes(placed: DataFrame, keys: list[str]) -> tuple[int, float]:
+    """The rows in the fullest bucket, and in the bucket of the average row."""
+    sizes = placed.groupBy(all_quoted(keys)).agg(F.count("*").alias("__n"))
+    largest, typical = sizes.selectExpr("max(__n)", "sum(pow(__n, 2)) / sum(__n)").first()
+    return largest or 0, typical or 0
+
+
 def _by_running_totals(
     rows: DataFrame, blocks: Blocks, aggs: Mapping, min_periods: int
 ) -> DataFrame:
@@ -111,15 +134,14 @@ def _window_totals(rows: DataFrame, blocks: Blocks, parts: Mapping[str, Running]
 
 
 def _by_sliding_frames(
-    rows: DataFrame, keys: list[str], places: int, aggs: Mapping, min_periods: int
+    rows: DataFrame, by: list[str], places: int, aggs: Mapping, min_periods: int
 ) -> DataFrame:
-    """Any statistic, from a frame that slides over a bucket with its echoes laid before it."""
-    sizes = rows.groupBy(all_quoted(keys)).agg(F.count("*").alias("__size"))
-    if not sizes.where(col("__size") > MAX_GATHERED_ROWS).isEmpty():
-        raise RowmarkError(f"windows of over {MAX_GATHERED_ROWS} rows allow only {list(PARTS)}")
-    columns = list(dict.fromkeys(column for column, _ in aggs.values()))
-    laid_out = F.expr(f"IF(__is_echo, __place - {places}, __place)")
-    frame = Window.partitionBy(all_quoted(keys)).orderBy(laid_out).rangeBetween(-places, 0)
+    """Any statistic, from a frame that slides over a stretch of buckets and the one before it."""
+    columns = dict.fromkeys(column for column, _ in aggs.values())
+    own, following = (floor_div(col("__bucket") + n, _BUCKETS_PER_STRETCH) for n in (0, 1))
+    spread = rows.select("*", F.posexplode(F.sequence(own, following)).alias("__copy", "__stretch"))
+    stretch = Window.partitionBy(*all_quoted(by), "__stretch")
+    frame = stretch.orderBy(col("__bucket") * places + col("__place")).rangeBetween(1 - places, 0)
     gathered = {
         f"__sorted_{column}": F.sort_array(F.collect_list(valid(rows, column)).over(frame))
         for column in columns
@@ -128,8 +150,7 @@ def _by_sliding_frames(
         name: from_sorted(stat, col(f"__sorted_{column}"), min_periods)
         for name, (column, stat) in aggs.items()
     }
-    echoed = _with_echoes(rows, keys + columns)
-    return echoed.withColumns(gathered).where("NOT __is_echo").withColumns(results)
+    return spread.withColumns(gathered).where("__copy = 0").withColumns(results)
 
 
 def _with_echoes(rows: DataFrame, needed: list[str]) -> DataFrame:

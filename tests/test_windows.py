@@ -114,7 +114,14 @@ def test_windows_by_time(table, any_blocks, stats, tied):
     )
 
 
-def test_a_huge_value_leaves_no_trace_once_it_is_out_of_the_window(table):
+def test_a_sparse_series_is_whole_across_its_stretches(spark):
+    at = "timestampadd(MINUTE, 20 * id, TIMESTAMP_NTZ '1969-12-25') AS at"
+    df = spark.range(1000).selectExpr("id AS idx", at)
+    result = rm.rolling_time(df, "1h", {"oldest": ("idx", "min")}, "at")
+    assert column_of(result, "oldest") == [max(n - 2, 0) for n in range(1000)]
+
+
+def test_a_huge_value_leaves_no_trace_once_it_is_out_of_the_window(table, any_blocks):
     values = [1e300, 0.25, 0.25, INF, -INF, 0.25, 0.25]
     rows = [(i, START + timedelta(minutes=40 * i), value) for i, value in enumerate(values)]
     df = table("idx int, at timestamp_ntz, value double", *rows)
