@@ -20,14 +20,17 @@ def _double(operand: Operand) -> Column:
 
 
 def add(left: Operand, right: Operand) -> Column:
+    """``left + right``, where each is a column, a column's name or a number."""
     return nan_to_null(_double(left) + _double(right))
 
 
 def subtract(left: Operand, right: Operand) -> Column:
+    """``left - right``, where each is a column, a column's name or a number."""
     return nan_to_null(_double(left) - _double(right))
 
 
 def multiply(left: Operand, right: Operand) -> Column:
+    """``left * right``, where each is a column, a column's name or a number."""
     return nan_to_null(_double(left) * _double(right))
 
 

@@ -79,6 +79,8 @@ class Frequency(ABC):
 
 @dataclass(frozen=True)
 class Fixed(Frequency):
+    """Steps of one exact length. Periods are counted from the start of 1970."""
+
     micros: int
 
     @property
@@ -177,6 +179,8 @@ class BusinessDays(_Calendar):
 
 @dataclass(frozen=True)
 class Weeks(_Calendar):
+    """Weeks that end on ``last_weekday``, counted from Monday as 0."""
+
     last_weekday: int
 
     @property

@@ -23,10 +23,12 @@ _COMPARISONS = {
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every condition holds; true if there are none."""
     return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether some condition holds; false if there are none."""
     return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 

@@ -37,6 +37,7 @@ def isna(df: DataFrame, name: str) -> Column:
 
 
 def nan_to_null(number: Column) -> Column:
+    """A floating expression with an undefined result as null."""
     return F.nanvl(number, F.lit(None))
 
 

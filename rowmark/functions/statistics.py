@@ -24,7 +24,7 @@ _SKETCH_BITS = 14
 
 
 def summary(stat: str, values: Column, dtype: T.DataType) -> Column:
-    """One of ``SUMMARIES`` as an aggregate. The sum of no values is 0.
+    """One of ``SUMMARIES`` as an aggregate. The sum of no values is 0, and true counts as 1.
 
     All keep a state of fixed size, so Spark reduces them before a shuffle.
     """
@@ -34,7 +34,9 @@ def summary(stat: str, values: Column, dtype: T.DataType) -> Column:
         varies = F.signum(F.max(values).cast("double") - F.min(values))
         return _spread(stat, F.var_samp(values) * varies)
     if stat in ("sum", "mean"):
-        result = F.zeroifnull(F.sum(values)) if stat == "sum" else F.avg(values)
+        if type_family(dtype) == "boolean":
+            values, dtype = values.cast("int"), T.IntegerType()
+        result = F.coalesce(F.sum(values), F.lit(0).cast(dtype)) if stat == "sum" else F.avg(values)
         return nan_to_null(result) if type_family(dtype) == "float" else result
     return {"count": F.count, "min": F.min, "max": F.max}[stat](values)
 

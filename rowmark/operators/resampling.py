@@ -96,7 +96,8 @@ def asfreq(
     def value(column: str, method: str | None) -> Column:
         if method == "ffill":
             return col(column)
-        return F.when(point == now, col(column)).otherwise(method and col(f"__next_{column}"))
+        exact = F.when(point == now, col(column))
+        return exact.otherwise(col(f"__next_{column}")) if method == "bfill" else exact
 
     return explode_range(rows, *steps, "__step").select(
         *all_quoted(keys),
@@ -111,8 +112,8 @@ def _with_empty_periods(periods: DataFrame, blocks: Blocks, aggs: Aggregations)
     stop = F.expr("coalesce(__next, __period + 1)")
     spread = explode_range(following, col("__period"), stop, "__slot")
     is_own = F.expr("__slot = __period")
-    values = {
-        name: F.when(is_own, col(name)).otherwise(0 if stat in ZERO_WHEN_EMPTY else None)
-        for name, (_, stat) in aggs.items()
-    }
-    return spread.withColumns({**values, "__period": col("__slot")})
+    values = {"__period": col("__slot")}
+    for name, (_, stat) in aggs.items():
+        if_empty = F.lit(0 if stat in ZERO_WHEN_EMPTY else None).cast(type_of(periods, name))
+        values[name] = F.when(is_own, col(name)).otherwise(if_empty)
+    return spread.withColumns(values)

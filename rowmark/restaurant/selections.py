@@ -14,6 +14,7 @@ def is_dinner(bills: DataFrame) -> Column:
 
 
 def with_tip_rate(bills: DataFrame) -> DataFrame:
+    """Add the tip as a share of the amount, which is infinite for a tip on a bill of zero."""
     return rm.assign(bills, tip_rate=rm.divide("tip", "total_bill"))
 
 

@@ -58,6 +58,7 @@ def other_columns(df: DataFrame, names: Names) -> list[str]:
 
 
 def require_columns(df: DataFrame, names: Names) -> None:
+    """Refuse a table that lacks one of the columns. Unlike in Spark, case matters."""
     absent = [name for name in as_list(names) if name not in df.columns]
     if absent:
         raise SchemaError(f"no column {absent} among {df.columns}")
@@ -89,6 +90,7 @@ def as_type(dtype: T.DataType | str) -> T.DataType:
 
 
 def type_family(dtype: T.DataType) -> str:
+    """The key of ``TYPE_FAMILIES`` that a type belongs to, or 'other'."""
     families = (name for name, types in TYPE_FAMILIES.items() if isinstance(dtype, types))
     return next(families, "other")
 

@@ -115,6 +115,19 @@ def test_resampling_by_quarter_and_by_business_day(table):
     assert column_of(business_days, "at", "at")[0] == datetime(1969, 10, 31)
 
 
+def test_durations_and_masks_can_be_added_up(table):
+    hour, rows = timedelta(hours=1), [(1, True), (1, False), (3, None)]
+    df = table(
+        "day date, stay interval day to second, paid boolean",
+        *((date(2024, 1, day), None if paid is None else hour, paid) for day, paid in rows),
+    )
+    aggs = {"stay": ("stay", "sum"), "n_paid": ("paid", "sum"), "share": ("paid", "mean")}
+    nothing = (timedelta(0), 0, None)
+    assert_rows(
+        rm.resample(df, "D", aggs, "day").drop("day"), [(2 * hour, 1, 0.5), nothing, nothing]
+    )
+
+
 def test_a_gap_of_many_short_periods_is_listed_whole(table, tiny_blocks):
     start = datetime(2024, 3, 10)
     seconds = [*range(10), 25_000, *range(25_002, 25_010)]
