@@ -60,15 +60,40 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a checkpointed table right away, and mark it for broadcast if it is small.
 
     Spark takes an aggregate of a huge table for huge. It would shuffle the other side of a join in
-    full, and only then find that it need not have. The limit is the session's broadcast threshold.
+    full, and only then find that it need not have.
     """
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table, measured right away, is within the session's broadcast threshold."""
     varying = columns_of(table, VARYING_LENGTH)
     lengths = (f"coalesce(octet_length(string({name})), 0L)" for name in all_quoted(varying))
     row_bytes = " + ".join([str(_FIELD_BYTES * len(table.columns)), *lengths])
     (n_bytes,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     _log.info("a table of %d bytes is joined under a broadcast limit of %d", n_bytes, limit)
-    return F.broadcast(table) if n_bytes <= limit else table
+    return n_bytes <= limit
+
+
+def balanced_lookup(
+    df: DataFrame, table: DataFrame, keys: Names, measure: bool = True
+) -> DataFrame:
+    """A left ``lookup`` that stays even without the help of adaptive execution.
+
+    ``table`` is measured right away, unless it is known to be large, and broadcast if it is small.
+    Otherwise the keys of ``df`` are sampled, and the hot ones are salted.
+    """
+    keys = as_list(keys)
+    if measure and fits_broadcast(table):
+        return lookup(df, F.broadcast(table), keys)
+    hot = hot_keys(df, keys)
+    if hot is None:
+        return lookup(df, table, keys)
+    copies = _copy_out(table, keys, hot, "left", match_missing=True).drop("__left_ways")
+    copies = copies.withColumnRenamed("__left_copy", "__left_salt")
+    dealt = _deal_out(df, keys, hot, "left")
+    return lookup(dealt, copies, [*keys, "__left_salt"]).drop("__left_salt")
 
 
 def balanced_join(

@@ -35,6 +35,24 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_and_release(df: DataFrame) -> DataFrame:
+    """``checkpoint``, and hand back the shuffle space behind it without waiting for a collection."""
+    saved = checkpoint(df)
+    df._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return saved
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder as Parquet, now, and read it from there.
+
+    Unlike a checkpoint it is read by column, and Spark knows its true size. That matters in a loop,
+    where the estimate of each step would be the product of those before it.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _temporary_folder() -> str:
     """A new folder on this machine, which lasts until the process ends."""
     folder = tempfile.mkdtemp(prefix="rowmark-")
