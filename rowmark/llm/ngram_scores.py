@@ -79,7 +79,8 @@ def score_texts(
     n_ranges = math.ceil((n_tokens or 1) * 6 / block_bytes)
     totals = [_corpus_counts(blocks, n, n_ranges) for n in range(1, order + 1)]
     (n_distinct,) = totals[0].agg(F.sum("n_distinct")).first()
-    smoothing = Smoothing(train_tokens or 0, n_distinct or 0, added, prior)
+    # The start mark is counted, as a history, but it is no token.
+    smoothing = Smoothing(train_tokens or 0, n_distinct - 1 if train_tokens else 0, added, prior)
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _score_block(block, counts, order, smoothing)
