@@ -1,10 +1,12 @@
 """Small steps over DataFrames that several corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowmark.schema import col
+
 # The most copies of one row that a single task unfolds in one go.
 _COPIES_PER_RUN = 1_000
 
@@ -25,6 +27,19 @@ def with_fields(df: DataFrame, result: Column) -> DataFrame:
     return extended.drop(*fields).select("*", f"{name}.*").drop(name)
 
 
+def set_aside(df: DataFrame, *working: Column | str) -> DataFrame:
+    """The ``working`` columns, and all those of ``df`` under numbers, with which no name clashes."""
+    numbered = (col(name).alias(f"column_{i}") for i, name in enumerate(df.columns))
+    return df.select(*working, *numbered)
+
+
+def restored(df: DataFrame, names: list[str], changes: Mapping[str, Column]) -> DataFrame:
+    """The columns that were ``set_aside`` under their ``names`` again, some replaced or added."""
+    columns = {name.lower(): F.col(f"column_{i}").alias(name) for i, name in enumerate(names)}
+    columns |= {name.lower(): value.alias(name) for name, value in changes.items()}
+    return df.select(*columns.values())
+
+
 def uniform(hashed: Column) -> Column:
     """A 64-bit hash as a number that is at least 0 and below 1."""
     return F.shiftrightunsigned(hashed, 11) / float(2**53)

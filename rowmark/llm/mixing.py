@@ -11,6 +11,8 @@ from rowmark.llm.frames import (
     collapse_repeats,
     let,
     replicate,
+    restored,
+    set_aside,
     shuffle_partitions,
     uniform,
 )
@@ -80,18 +82,14 @@ def mix_sources(
     rates = source_rates(docs, weights, default_weight, epochs=epochs, unit=unit, **columns)
     (highest_rate,) = rates.agg(F.max("rate")).first()
 
-    row = F.col("row")
-    distinct, most_repeats = collapse_repeats(docs.select(F.struct("*").alias("row")), row[id_column])
-    draw = F.xxhash64(F.lit(seed), row[id_column], row[source_column], row[text_column])
-    drawn = distinct.select(draw.alias("draw"), row[source_column].alias("source"), "row", "times")
-    rated = balanced_lookup(drawn, rates.select("source", "rate"), "source")
+    draw = F.xxhash64(F.lit(seed), *map(col, (id_column, source_column, text_column)))
+    working = draw.alias("draw"), col(id_column).alias("id"), col(source_column).alias("source")
+    distinct, most_repeats = collapse_repeats(set_aside(docs, *working), F.col("id"))
+    rated = balanced_lookup(distinct, rates.select("source", "rate"), "source")
     times = poisson_quantile(F.col("rate") * F.col("times"), uniform(F.col("draw")))
-    counted = rated.select("draw", "row", times.alias("times"))
-    copies = replicate(counted, (highest_rate or 0) * most_repeats)
-
+    copies = replicate(rated.withColumn("times", times), (highest_rate or 0) * most_repeats)
     shuffled = _in_hash_order(copies, F.xxhash64("draw", "copy"))
-    numbered = row.withField(quoted(copy_column), F.col("copy")) if copy_column else row
-    return shuffled.select(numbered.alias("row")).select("row.*")
+    return restored(shuffled, docs.columns, {copy_column: F.col("copy")} if copy_column else {})
 
 
 def poisson_quantile(mean: Column, probability: Column) -> Column:
