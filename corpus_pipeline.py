@@ -7,11 +7,12 @@ passes through them all.
 
 import argparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmark import get_session, llm, save
 from rowmark.llm import queries
+from rowmark.llm.frames import restored, set_aside
 from rowmark.llm.language import UNDETERMINED
 from rowmark.plans.lineage import store
 
@@ -24,9 +25,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The languages are learned from the documents that have one. Texts that are null or have no letter
     go; a document with a null or wrong ``lang`` stays, under the predicted one.
     """
-    predicted = queries.with_languages(_boxed(docs, "doc_id", "text", "lang"))
+    predicted = queries.with_languages(set_aside(docs, "doc_id", "text", "lang"))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return _unboxed(predicted.where(known), lang=F.col("lang_pred"))
+    return restored(predicted.where(known), docs.columns, {"lang": F.col("lang_pred")})
 
 
 def keep_clean_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +35,9 @@ def keep_clean_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Null and empty texts go, as too short. ``n_chars`` is that of the cleaned text.
     """
-    kept = llm.apply_quality_rules(_boxed(docs, "text")).where("kept")
-    return _unboxed(kept, text=F.col("clean_text"), n_chars=F.length("clean_text").cast("bigint"))
+    kept = llm.apply_quality_rules(set_aside(docs, "text")).where("kept")
+    cleaned = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("bigint")}
+    return restored(kept, docs.columns, cleaned)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,18 +76,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _boxed(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator needs, and the whole ``row``, out of reach of those it adds."""
-    return docs.select(*needed, F.struct("*").alias("row"))
-
-
-def _unboxed(boxed: DataFrame, **changes: Column) -> DataFrame:
-    row = F.col("row")
-    for name, value in changes.items():
-        row = row.withField(name, value)
-    return boxed.select(row.alias("row")).select("row.*")
-
-
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
     parser.add_argument("tables", help="the folder that holds documents.parquet")
