@@ -4,10 +4,11 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowmark.errors import LabelError, require_choice
 from rowmark.functions.clock import literal
-from rowmark.functions.missing import valid
+from rowmark.functions.missing import valid_sql
 from rowmark.operators.alignment import side_by_side
 from rowmark.operators.distinct import require_unique
 from rowmark.plans.numbering import number_rows
@@ -15,9 +16,10 @@ from rowmark.schema import (
     Names,
     all_quoted,
     as_list,
-    col,
+    cast_sql,
     common_type,
     other_columns,
+    quoted,
     require_columns,
     require_distinct_names,
     type_family,
@@ -132,7 +134,8 @@ def _stack(tables, columns: list[str], level_names: list[str], labels: list[tupl
             if type_of(table, name).simpleString() != types[name].simpleString():
                 # As text, NaN would no longer be missing.
                 to_text = type_family(types[name]) == "string"
-                changes[name] = (valid(table, name) if to_text else col(name)).cast(types[name])
+                value = valid_sql(table, name) if to_text else quoted(name)
+                changes[name] = F.expr(cast_sql(value, type_of(table, name), types[name]))
         return table.drop(*other_columns(table, columns)).withColumns(changes)
 
     parts = map(conformed, tables, labels)

@@ -9,10 +9,12 @@ from rowmark.errors import MergeError, require_choice
 from rowmark.functions.missing import valid_sql
 from rowmark.operators.distinct import require_unique
 from rowmark.plans.joins import balanced_join, scatter
+from rowmark.plans.lineage import checkpoint
 from rowmark.schema import (
     Names,
     all_quoted,
     as_list,
+    cast_sql,
     common_type,
     quoted,
     require_distinct_names,
@@ -80,8 +82,7 @@ def merge(
     the key columns they are matched with. Keys of the same name also appear once, and other shared
     names get the ``suffixes``.
 
-    Missing keys match each other unless ``match_missing`` is off. ``sort`` orders the result by
-    key, missing last. ``indicator`` adds ``_merge``, or a column of the given name, that says
+    Missing keys match each other unless ``match_missing`` is off. ``sort`` joins right away, and orders the result by key, missing last. ``indicator`` adds ``_merge``, or a column of the given name, that says
     'both', 'left_only' or 'right_only'. ``validate`` is one of ``RELATIONS``, and is checked right
     away. Hot keys are divided among tasks, as ``rowmark.plans.joins`` describes.
     """
@@ -104,7 +105,8 @@ def merge(
         keys = map(F.coalesce, all_quoted(left_keys), all_quoted(right_keys))
         # A sort keeps rows that tie in one task, so a hot key needs its ties broken.
         tie_break = scatter(joined, left_keys + right_keys)
-        joined = joined.orderBy(*map(F.asc_nulls_last, keys), tie_break)
+        # Without the checkpoint, the join would run once more for the sort to sample it.
+        joined = checkpoint(joined).orderBy(*map(F.asc_nulls_last, keys), tie_break)
     return joined.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in columns))
 
 
@@ -167,7 +169,7 @@ def _comparable(left: DataFrame, a: str, right: DataFrame, b: str) -> list[str]:
     if type_family(common) == "string" and set(map(type_family, types)) != {"string"}:
         shown = " and ".join(dtype.simpleString() for dtype in types)
         raise MergeError(f"the keys {a!r} and {b!r} cannot be compared: they hold {shown}")
-    return [f"CAST({value} AS {common.simpleString()})" for value in values]
+    return [cast_sql(value, dtype, common) for value, dtype in zip(values, types)]
 
 
 def _check_relation(sides: tuple[_Side, _Side], relation: str) -> None:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmark.errors import require_choice
-from rowmark.functions.clock import MINUTE, from_micros, to_micros
-from rowmark.functions.frequency import frequency
+from rowmark.functions.clock import HOUR, MINUTE, from_micros, to_micros
+from rowmark.functions.frequency import Fixed, Frequency, frequency
 from rowmark.functions.missing import notna
 from rowmark.operators.distinct import drop_duplicates
 from rowmark.operators.grouping import ZERO_WHEN_EMPTY, Aggregations, group_aggregate
@@ -47,10 +47,7 @@ def resample(
     order = [time, *as_list(tie_break)]
     periods = group_aggregate(rows, [*keys, "__period"], aggs, order, dropna=False)
     if empty_periods:
-        # By now a series has a row per period at most, which is few unless periods are very short.
-        short = step.shortest < MINUTE
-        blocks = Blocks.sample(rows, keys, "__period") if short else Blocks(keys, ["__period"])
-        periods = _with_empty_periods(periods, blocks, aggs)
+        periods = _with_empty_periods(periods, _period_blocks(rows, keys, step), aggs)
     start = from_micros(step.period_start(col("__period")), type_of(df, time))
     return periods.select(*all_quoted(keys), start.alias(name), *all_quoted(list(aggs)))
 
@@ -71,7 +68,8 @@ def asfreq(
     Of several rows at one time, the last by ``tie_break`` counts, or else that with the greatest
     values. The key columns are sampled right away.
 
-    Every row makes the grid points up to the next row, so the grid itself is never shuffled.
+    Every row makes the grid points up to the next row, so the grid itself is never shuffled. The
+    points of a long gap are made by many tasks.
     """
     step, keys, name = frequency(freq), as_list(by), name or time
     require_distinct_names([*keys, name, *outputs])
@@ -99,18 +97,62 @@ def asfreq(
         exact = F.when(point == now, col(column))
         return exact.otherwise(col(f"__next_{column}")) if method == "bfill" else exact
 
-    return explode_range(rows, *steps, "__step").select(
+    return explode_range(rows, *steps, "__step", keys).select(
         *all_quoted(keys),
         from_micros(point, type_of(df, time)).alias(name),
         *(value(*outputs[output]).alias(output) for output in outputs),
     )
 
 
+def integrate(
+    df: DataFrame, freq: str, column: str, time: str, hold: str, by: Names = (), tie_break: Names = ()
+) -> DataFrame:
+    """Weight each value by how long it held, in every period from a series' first to its last.
+
+    A value holds until the next one, but for the fixed length ``hold`` at most, and the last for no
+    time. Missing values are passed over, and of several at one time the last by ``tie_break`` counts.
+    Each period, labelled by its start as ``time``, gets the ``covered_micros`` during which a value
+    held, the ``integral`` in value-hours, and their ``mean``, which is null if nothing is covered. The
+    key columns are sampled right away.
+    """
+    step, longest, keys = frequency(freq), frequency(hold), as_list(by)
+    if not isinstance(longest, Fixed):
+        raise ValueError(f"a value holds for a fixed length, unlike {hold!r}")
+    aggs = {"covered_micros": ("__held", "sum"), "integral": ("__amount", "sum")}
+    require_distinct_names([*keys, time, *aggs, "mean"])
+    rows = dropna(df, subset=[*keys, time, column])
+    latest = drop_duplicates(rows, [*keys, time], tie_break or column, keep="last")
+    now, period = col("__now"), col("__period")
+    spells = Blocks.sample(rows, keys, time).evaluate(
+        latest.withColumn("__now", to_micros(df, time)), {"__next": Framed(F.lead(now).over, after=1)}
+    )
+    until = F.least(F.coalesce("__next", now), now + longest.micros)
+    touched = F.sequence(step.period(now), step.period(F.greatest(now, until - 1)))
+    held = F.least(until, step.period_start(period + 1)) - F.greatest(now, step.period_start(period))
+    pieces = spells.withColumn("__period", F.explode(touched)).withColumns(
+        {"__held": held, "__amount": F.when(held > 0, col(column) * (held / HOUR))}
+    )
+    periods = group_aggregate(pieces, [*keys, "__period"], aggs, dropna=False)
+    blocks = _period_blocks(rows.withColumn("__period", step.period(to_micros(df, time))), keys, step)
+    return _with_empty_periods(periods, blocks, aggs).select(
+        *all_quoted(keys),
+        from_micros(step.period_start(period), type_of(df, time)).alias(time),
+        *aggs,
+        F.try_divide("integral", col("covered_micros") / HOUR).alias("mean"),
+    )
+
+
+def _period_blocks(rows: DataFrame, keys: list[str], step: Frequency) -> Blocks:
+    """Once aggregated, a series has a row per period at most, which is few unless they are short."""
+    is_short = step.shortest < MINUTE
+    return Blocks.sample(rows, keys, "__period") if is_short else Blocks(keys, ["__period"])
+
+
 def _with_empty_periods(periods: DataFrame, blocks: Blocks, aggs: Aggregations) -> DataFrame:
     """Let each period also make the empty ones up to the next, so that no grid must be joined."""
     following = blocks.evaluate(periods, {"__next": Framed(F.lead("__period").over, after=1)})
     stop = F.expr("coalesce(__next, __period + 1)")
-    spread = explode_range(following, col("__period"), stop, "__slot")
+    spread = explode_range(following, col("__period"), stop, "__slot", blocks.by)
     is_own = F.expr("__slot = __period")
     values = {"__period": col("__slot")}
     for name, (_, stat) in aggs.items():

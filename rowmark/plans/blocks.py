@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowmark.plans.joins import lookup
+from rowmark.plans.joins import broadcast_if_bounded, lookup
 from rowmark.plans.sampling import sample_keys
 from rowmark.schema import Names, all_quoted, as_list, col, quoted
 
@@ -93,6 +93,7 @@ class Blocks:
     cut_series: Sequence[int] = ()
     # Whether rows that tie in the order fill a block on their own. Ties are never separated.
     has_heavy_ties: bool = False
+    block_rows: float = 0
 
     @classmethod
     def sample(
@@ -129,7 +130,12 @@ class Blocks:
         cuts = dict(found)
         series = sorted(set(cuts.values()))
         _log.info("%d cuts along %s in %d long series", len(cuts), uncut.order_by, len(series))
-        return cls(uncut.by, uncut.order_by, list(cuts), series, len(cuts) < len(found))
+        has_heavy_ties = len(cuts) < len(found)
+        return cls(uncut.by, uncut.order_by, list(cuts), series, has_heavy_ties, sample.block_rows)
+
+    def is_far(self, reach: int) -> bool:
+        """Whether the margins for this reach, which meet in one task, would outgrow a block."""
+        return abs(reach) * len(self.cuts) > self.block_rows
 
     @property
     def keys(self) -> list[str]:
@@ -218,7 +224,7 @@ class Blocks:
         if not running:
             return rows
         carries = self._carries(long_rows, {_CARRY + name: out for name, out in running.items()})
-        return lookup(rows, F.broadcast(carries), self.keys)
+        return lookup(rows, broadcast_if_bounded(carries), self.keys)
 
     def _margins(self, rows: DataFrame, reach: int, backward: bool) -> DataFrame:
         """For each block, copies of the ``reach`` rows before it, or after it if ``backward``."""
@@ -238,7 +244,7 @@ class Blocks:
     def _carries(self, rows: DataFrame, running: Mapping[str, Running]) -> DataFrame:
         """One row per block of a long series, with the aggregates of the blocks on either side.
 
-        That is at most two rows per cut, so the result is safe to broadcast.
+        That is at most two rows per cut.
         """
         place = F.expr(self._key_sql())
         totals = rows.groupBy(*all_quoted(self.keys)).agg(

@@ -1,18 +1,20 @@
 """Equi-joins that stay even when one key holds much of a table.
 
-Adaptive execution divides an oversized partition on either side of an inner join and on the kept
-side of an outer one. It cannot do so on a side that is padded with nulls, so hot keys are salted
-there: their rows are dealt out to several tasks, and each task gets a copy of their partners.
+Adaptive execution divides a partition by the bytes that go into it, and not at all on a side that
+is padded with nulls. It cannot see the pairs that a key will make. Hot keys are therefore salted:
+their rows are dealt out to several tasks, and each task gets a copy of their partners.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmark.errors import require_choice
-from rowmark.plans.sampling import sample_keys
+from rowmark.plans.lineage import checkpoint
+from rowmark.plans.sampling import MAX_BLOCKS, min_block_rows, sample_keys, shuffle_partitions
 from rowmark.schema import (
     VARYING_LENGTH,
     Names,
@@ -23,17 +25,31 @@ from rowmark.schema import (
     other_columns,
     quoted,
     require_distinct_names,
+    type_family,
+    type_of,
 )
 
 _log = logging.getLogger(__name__)
 
-# The sides of each kind of join on which adaptive execution cannot divide a partition.
-_UNDIVIDED_SIDES = {"inner": [], "left": ["right"], "right": ["left"], "outer": ["left", "right"]}
+# The sides that each kind of join can broadcast.
+_BROADCAST_SIDES = {"inner": ["left", "right"], "left": ["right"], "right": ["left"], "outer": []}
+_BLOCKS_PER_PARTITION = 8
 
 # The size of a row: so much for each field, plus the length of those that have one.
 _FIELD_BYTES = 8
 
 
+class HotKeys(NamedTuple):
+    """A table of key stand-ins ``__hot_0`` and so on, with the number of ``__ways`` to divide each.
+
+    It is safe to broadcast: there are no more hot keys than blocks, and stand-ins have a fixed size.
+    ``has_labels`` says that the rows of each key are known to differ in their ``label_hash``.
+    """
+
+    table: DataFrame
+    has_labels: bool = False
+
+
 def lookup(df: DataFrame, table: DataFrame, keys: Names, how: str = "left") -> DataFrame:
     """Join ``df`` to a ``table`` that has one row per key. Null is a key like any other.
 
@@ -65,6 +81,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def broadcast_if_bounded(table: DataFrame) -> DataFrame:
+    """Broadcast a table known to have few rows. If they vary in length, it is measured first."""
+    if columns_of(table, VARYING_LENGTH):
+        return broadcast_if_small(checkpoint(table))
+    return F.broadcast(table)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table, measured right away, is within the session's broadcast threshold."""
     varying = columns_of(table, VARYING_LENGTH)
@@ -87,7 +110,7 @@ def balanced_lookup(
     keys = as_list(keys)
     if measure and fits_broadcast(table):
         return lookup(df, F.broadcast(table), keys)
-    hot = hot_keys(df, keys)
+    hot = _sampled_hot_keys(df, keys)
     if hot is None:
         return lookup(df, table, keys)
     copies = _copy_out(table, keys, hot, "left", match_missing=True).drop("__left_ways")
@@ -106,78 +129,141 @@ def balanced_join(
 ) -> DataFrame:
     """Join two tables that share no column name, on keys of equal types.
 
-    The keys of each side that may need salt are counted and sampled right away. A side without
-    hot keys is joined as it is.
+    Unless Spark will broadcast a side, the rows of each key on both sides are counted right away.
+    A key whose rows and pairs fill more than a block is divided on one side or, as a grid, on both.
     """
     tables = {"left": left, "right": right}
     keys = {"left": left_keys, "right": right_keys}
-    sides = _UNDIVIDED_SIDES[how] if _divides_skewed_joins(left) else ["left", "right"]
-    # A null key that matches nothing still takes up a task, unless its rows are dropped anyway.
-    hot = {
-        side: hot_keys(tables[side], keys[side], match_missing or how in (side, "outer"))
-        for side in sides
-    }
-    salted = [side for side in sides if hot[side] is not None]
     condition = _equal(left_keys, right_keys, match_missing)
-    for side in salted:
+    if any(_is_planned_as_small(tables[side]) for side in _BROADCAST_SIDES[how]):
+        return left.join(right, condition, how)
+    hot = _counted_hot_keys(tables, keys, how, match_missing)
+    for side in hot:
         other = "right" if side == "left" else "left"
         tables[side] = _deal_out(tables[side], keys[side], hot[side], side)
         tables[other] = _copy_out(tables[other], keys[other], hot[side], side, match_missing)
         condition &= F.expr(f"__{side}_salt = __{side}_copy")
     joined = tables["left"].join(tables["right"], condition, how)
-    for side in salted:
+    for side in hot:
         # A hot key is known to have rows, so a copy that met none is not an unmatched row.
         joined = joined.where(f"__{side}_ways IS NULL OR __{side}_salt IS NOT NULL")
-    return joined.select(all_quoted(left.columns + right.columns)) if salted else joined
+    return joined.select(all_quoted(left.columns + right.columns)) if hot else joined
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], with_nulls: bool = True) -> DataFrame | None:
-    """The keys that fill more than a block, and the number of ``__ways`` to divide each.
+def label_hash(df: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the row's first column besides the keys, which is usually its label.
 
-    The key columns are named ``__hot_0`` and so on. The result is None if there are no such keys,
-    and is safe to broadcast, as there cannot be more of them than blocks.
+    It depends on nothing else, so filters and column pruning still reach the scan.
     """
-    names = [f"__hot_{i}" for i in range(len(keys))]
-    sample = sample_keys(df.select(all_quoted(keys)).toDF(*names))
+    plain = other_columns(df, [*keys, *columns_of(df, ["nested", "other"])])
+    return F.xxhash64(*all_quoted(plain[:1]), F.lit(0))
+
+
+def scatter(df: DataFrame, keys: Sequence[str]) -> Column:
+    """``label_hash`` with the row's partition, which separates even copies, but hinders pushdown."""
+    return F.xxhash64(F.spark_partition_id(), label_hash(df, keys))
+
+
+def _sampled_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys whose rows fill more than a block, if there are any."""
+    sample = sample_keys(df.select(_stand_ins(df, keys)))
     if sample is None:
         return None
-    rows = sample.rows if with_nulls else sample.rows.dropna()
+    names = sample.rows.columns
     hot = (
-        rows.groupBy(names)
+        sample.rows.groupBy(names)
         .count()
         .where(f"count > {sample.per_block}")
         .selectExpr(*names, f"int(ceil(count / {sample.per_block})) AS __ways")
     )
     # Both sides of the join must see the same list, so it is fixed here.
     found = hot.toArrow()
+    _log.info("%d hot keys will be salted", found.num_rows)
+    return HotKeys(df.sparkSession.createDataFrame(found, hot.schema)) if found.num_rows else None
+
+
+def _counted_hot_keys(
+    tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]], how: str, match_missing: bool
+) -> dict[str, HotKeys]:
+    """For each side that has any, the keys to divide there. A grid's cells are made about square."""
+    spark = tables["left"].sparkSession
+    names = [f"__hot_{i}" for i in range(len(keys["left"]))]
+    left, right = (
+        df.select(*_stand_ins(df, keys[side]), F.lit(side == "left"), label_hash(df, keys[side]))
+        for side, df in tables.items()
+    )
+    tallies = []
+    for side, is_own in (("left", "is_left"), ("right", "NOT is_left")):
+        # Each label sets one of 64 bits, which is enough to tell whether labels vary.
+        bit = f"IF({is_own}, shiftleft(1L, int(label & 63)), 0L)"
+        tallies.append(f"double(count_if({is_own})) AS n_{side}")
+        tallies.append(f"bit_count(bit_or({bit})) AS {side}_bits")
+    rows = left.union(right).toDF(*names, "is_left", "label")
+    matches = "true" if match_missing else " AND ".join(f"{name} IS NOT NULL" for name in names)
+    # A null key that matches nothing still takes up a task, unless its rows are dropped anyway.
+    kept = " + ".join(["0", *(f"n_{side}" for side in tables if how in (side, "outer"))])
+    work = F.expr(f"IF({matches}, n_left * n_right + n_left + n_right, {kept})")
+    sizes = rows.groupBy(names).agg(*map(F.expr, tallies)).withColumn("work", work)
+
+    n_blocks = min(shuffle_partitions(spark) * _BLOCKS_PER_PARTITION, MAX_BLOCKS)
+    # The keys that cannot fill even the smallest block only count toward the total.
+    heavy = F.when(col("work") > min_block_rows(spark), F.struct(*sizes.columns)).alias("heavy")
+    sizes = checkpoint(sizes.groupBy(heavy).agg(F.sum("work").alias("total")))
+    total, n_heavy = sizes.agg(F.sum("total"), F.count("heavy")).first()
+    if not n_heavy:
+        return {}
+    block = max(total / n_blocks, min_block_rows(spark))
+    even = f"IF({matches} AND n_right > 0, ceil(sqrt(cells * n_left / n_right)), cells)"
+    rest = f"IF({matches}, ceil(cells / left_ways), cells)"
+    grids = (
+        sizes.selectExpr("heavy.*", f"ceil(heavy.work / {block}D) AS cells")
+        .where("cells > 1")
+        .selectExpr("*", f"int(greatest(1, least({even}, cells, n_left))) AS left_ways")
+        .selectExpr("*", f"int(greatest(1, least({rest}, n_right))) AS right_ways")
+    )
+    # Both sides of the join must see the same list, so it is fixed here.
+    found, hot = grids.toArrow(), {}
     _log.info("%d hot join keys will be salted", found.num_rows)
-    return df.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
+    for side in tables:
+        own = [key for key in found.drop_columns(names).to_pylist() if key[f"{side}_ways"] > 1]
+        if own:
+            table = spark.createDataFrame(found, grids.schema).where(f"{side}_ways > 1")
+            varied = (2 * key[f"{side}_bits"] >= min(key[f"n_{side}"], 64) for key in own)
+            hot[side] = HotKeys(table.selectExpr(*names, f"{side}_ways AS __ways"), all(varied))
+    return hot
 
 
-def scatter(df: DataFrame, keys: Sequence[str]) -> Column:
-    """A number that varies among the rows of one key, and is the same when a task is run again.
+def _stand_ins(df: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys as ``__hot_0`` and so on, with a SHA-256 in place of any that may be long."""
 
-    It hashes the row's partition, which separates even copies, and its first other column, which
-    is usually its label. A hash of the whole row would make the scan read every column.
-    """
-    plain = other_columns(df, [*keys, *columns_of(df, ["nested", "other"])])
-    return F.xxhash64(F.spark_partition_id(), *all_quoted(plain[:1]))
+    def stand_in(key: str) -> Column:
+        family = type_family(type_of(df, key))
+        if family == "nested":
+            return F.sha2(F.concat(F.to_json(col(key)), col(key).cast("string")), 256)
+        return F.sha2(col(key), 256) if family in ("string", "binary") else col(key)
+
+    return [stand_in(key).alias(f"__hot_{i}") for i, key in enumerate(keys)]
+
+
+def _with_ways(df: DataFrame, keys: Sequence[str], hot: HotKeys, match_missing: bool) -> DataFrame:
+    own = {f"__own_{i}": stand_in for i, stand_in in enumerate(_stand_ins(df, keys))}
+    is_hot = _equal(list(own), hot.table.columns, match_missing)
+    return df.withColumns(own).join(F.broadcast(hot.table), is_hot, "left")
 
 
-def _deal_out(df: DataFrame, keys: Sequence[str], hot: DataFrame, side: str) -> DataFrame:
+def _deal_out(df: DataFrame, keys: Sequence[str], hot: HotKeys, side: str) -> DataFrame:
     """Give each row of a hot key one of that key's salts, and every other row the salt 0."""
-    ways = col("__ways")
-    salt = F.when(ways.isNull(), 0).otherwise(F.pmod(scatter(df, keys), ways).cast("int"))
-    marked = df.join(F.broadcast(hot), _equal(keys, hot.columns, match_missing=True), "left")
+    varying, ways = (label_hash if hot.has_labels else scatter)(df, keys), col("__ways")
+    salt = F.when(ways.isNull(), 0).otherwise(F.pmod(varying, ways).cast("int"))
+    marked = _with_ways(df, keys, hot, match_missing=True)
     return marked.select(*all_quoted(df.columns), salt.alias(f"__{side}_salt"))
 
 
 def _copy_out(
-    df: DataFrame, keys: Sequence[str], hot: DataFrame, side: str, match_missing: bool
+    df: DataFrame, keys: Sequence[str], hot: HotKeys, side: str, match_missing: bool
 ) -> DataFrame:
     """Repeat each partner of a hot key for all of that key's salts."""
-    marked = df.join(F.broadcast(hot), _equal(keys, hot.columns, match_missing), "left")
-    return marked.selectExpr(
+    return _with_ways(df, keys, hot, match_missing).selectExpr(
         *all_quoted(df.columns),
         f"__ways AS __{side}_ways",
         f"explode(sequence(0, coalesce(__ways, 1) - 1)) AS __{side}_copy",
@@ -189,6 +275,7 @@ def _equal(left: Sequence[str], right: Sequence[str], match_missing: bool) -> Co
     return F.expr(" AND ".join(f"{quoted(a)} {sign} {quoted(b)}" for a, b in zip(left, right)))
 
 
-def _divides_skewed_joins(df: DataFrame) -> bool:
-    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
-    return all(df.sparkSession.conf.get(name).lower() == "true" for name in settings)
+def _is_planned_as_small(df: DataFrame) -> bool:
+    """Whether Spark's own estimate, from the sizes of files, is within the broadcast threshold."""
+    n_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return n_bytes <= df.sparkSession._jconf.autoBroadcastJoinThreshold()

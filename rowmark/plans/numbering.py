@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from rowmark.plans.blocks import BLOCK, Blocks
 from rowmark.plans.lineage import checkpoint
+from rowmark.plans.sampling import shuffle_partitions
 from rowmark.schema import Names, all_quoted, col, quoted, require_distinct_names
 
 # ``monotonically_increasing_id`` holds the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
-_RANGE_PIECE = 10_000
+_RANGE_PIECE = 1_000
 
 
 def number_rows(df: DataFrame, order_by: Names, name: str) -> DataFrame:
@@ -42,8 +43,9 @@ def number_and_count(df: DataFrame, order_by: Names, name: str) -> tuple[DataFra
 def sort_and_number(df: DataFrame, order: list[Column | str], name: str) -> DataFrame:
     """Sort by any sort expressions, and put the position, from 0, in front of the other columns.
 
-    The sorted rows are checkpointed right away, so the joins and aggregates behind ``df`` are not
-    repeated, and a lost executor cannot change a number. The result keeps the order.
+    The sorted rows are checkpointed right away, so a lost executor cannot change a number. The result
+    keeps the order. The last stage of ``df`` runs twice, once for a sample; if that stage is costly,
+    use ``number_rows`` on a checkpoint.
     """
     require_distinct_names([name, *df.columns])
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -53,16 +55,19 @@ def sort_and_number(df: DataFrame, order: list[Column | str], name: str) -> Data
     return ordered.select(position.alias(name), *all_quoted(df.columns))
 
 
-def explode_range(df: DataFrame, start: Column, stop: Column, name: str) -> DataFrame:
+def explode_range(df: DataFrame, start: Column, stop: Column, name: str, by: Names) -> DataFrame:
     """Repeat each row for every integer ``name`` with ``start <= name < stop``.
 
-    The range is unfolded in pieces, so that a long one is never held in memory as one array.
+    The ranges are cut into pieces, which are dealt out by series ``by`` and place before they unfold.
+    So a long range is neither held as one array nor made by one task. The number of tasks is fixed,
+    as adaptive execution would judge the pieces by their few bytes.
     """
     piece = f"sequence(__piece, least(__piece + {_RANGE_PIECE}, __stop) - 1)"
     pieces = f"IF(__start < __stop, sequence(__start, __stop - 1, {_RANGE_PIECE}L), NULL)"
     return (
         df.withColumns({"__start": start.cast("bigint"), "__stop": stop.cast("bigint")})
         .selectExpr("*", f"explode({pieces}) AS __piece")
+        .repartition(shuffle_partitions(df.sparkSession), *all_quoted(by), "__piece")
         .selectExpr(*all_quoted(df.columns), f"explode({piece}) AS {quoted(name)}")
     )
 

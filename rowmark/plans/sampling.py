@@ -19,10 +19,11 @@ _SEED = 1
 
 
 class KeySample(NamedTuple):
-    """Sampled ``rows``, of which every ``per_block`` stand for one block of the table."""
+    """Sampled ``rows``, of which every ``per_block`` stand for a block of ``block_rows``."""
 
     rows: DataFrame
     per_block: int
+    block_rows: float
 
 
 def min_block_rows(spark: SparkSession) -> int:
@@ -30,6 +31,14 @@ def min_block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution joins any."""
+    return int(
+        spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        or spark.conf.get("spark.sql.shuffle.partitions")
+    )
+
+
 def sample_keys(
     keys: DataFrame, blocks_per_partition: int = 4, min_blocks: int = 1
 ) -> KeySample | None:
@@ -40,13 +49,10 @@ def sample_keys(
     """
     spark = keys.sparkSession
     total = keys.count()
-    partitions = int(
-        spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-        or spark.conf.get("spark.sql.shuffle.partitions")
-    )
-    wanted = max(total / (partitions * blocks_per_partition), min_block_rows(spark))
+    wanted = max(total / (shuffle_partitions(spark) * blocks_per_partition), min_block_rows(spark))
     block_rows = max(min(wanted, total / min_blocks), total / MAX_BLOCKS, 1)
     if total <= block_rows:
         return None
     per_block = int(min(_SAMPLES_PER_BLOCK, block_rows, _MAX_SAMPLE * block_rows / total))
-    return KeySample(keys.sample(fraction=per_block / block_rows, seed=_SEED), per_block)
+    rows = keys.sample(fraction=per_block / block_rows, seed=_SEED)
+    return KeySample(rows, per_block, block_rows)

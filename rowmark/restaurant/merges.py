@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import rowmark as rm
 from rowmark.functions.masks import all_of
 from rowmark.operators.merge import RELATIONS
+from rowmark.plans.lineage import checkpoint
 from rowmark.restaurant.tables import read
 
 
@@ -51,7 +52,7 @@ MERGE_OUTER_SQL = """
 def merge_sorted(spark: SparkSession, folder: str) -> DataFrame:
     """Number the pairs of bill and guest in order of their card, those without one last."""
     pairs = merge_inner(spark, folder).select("card_no", "idx", "guest_id", "total_bill", "tier")
-    return rm.sort_and_number(pairs, [F.asc_nulls_last("card_no"), "idx", "guest_id"], "pos")
+    return rm.reset_index(checkpoint(pairs), ["card_no", "idx", "guest_id"], "pos")
 
 
 MERGE_SORTED_SQL = f"""

@@ -25,6 +25,19 @@ TYPE_FAMILIES = {
 }
 VARYING_LENGTH = ("string", "binary", "nested", "other")
 
+# NumPy's and pandas' names for types that Spark calls otherwise.
+_TYPE_NAMES = {
+    "int8": "tinyint",
+    "int16": "smallint",
+    "int32": "int",
+    "int64": "bigint",
+    "float32": "float",
+    "float64": "double",
+    "bool": "boolean",
+    "str": "string",
+    "object": "string",
+}
+
 # Decimal digits that each integer type needs.
 _INTEGER_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 19}
 _MAX_DECIMAL_DIGITS = 38
@@ -85,8 +98,10 @@ def type_of(df: DataFrame, name: str) -> T.DataType:
 
 
 def as_type(dtype: T.DataType | str) -> T.DataType:
-    """A type, or a whole schema, that may be given as DDL text."""
-    return T.DataType.fromDDL(dtype) if isinstance(dtype, str) else dtype
+    """A type, or a whole schema, that may be given as DDL text or by a name such as 'int8'."""
+    if isinstance(dtype, str):
+        return T.DataType.fromDDL(_TYPE_NAMES.get(dtype.lower(), dtype))
+    return dtype
 
 
 def type_family(dtype: T.DataType) -> str:
@@ -103,7 +118,7 @@ def columns_of(df: DataFrame, families: Collection[str]) -> list[str]:
 def common_type(dtypes: Iterable[T.DataType]) -> T.DataType:
     """The type in which values of all ``dtypes`` can share a column.
 
-    Numbers widen, dates widen to timestamps, and any other mixture becomes text.
+    Numbers widen, dates to timestamps and those to zoned ones; any other mixture becomes text.
     """
     distinct = {t.simpleString(): t for t in dtypes if not isinstance(t, T.NullType)}
     types = list(distinct.values())
@@ -119,6 +134,14 @@ def common_type(dtypes: Iterable[T.DataType]) -> T.DataType:
             return T.DecimalType(digits, scale)
     if families <= {"integer", "decimal", "float"}:
         return T.DoubleType()
-    if set(distinct) == {"date", "timestamp_ntz"}:
-        return T.TimestampNTZType()
+    if families <= {"date", "timestamp"}:
+        return T.TimestampType() if "timestamp" in distinct else T.TimestampNTZType()
     return T.StringType()
+
+
+def cast_sql(sql: str, source: T.DataType, target: T.DataType) -> str:
+    """SQL that casts to a ``common_type``. A time without a zone is read on the UTC clock."""
+    if target == T.TimestampType() and source in (T.DateType(), T.TimestampNTZType()):
+        return f"timestamp(string(CAST({sql} AS TIMESTAMP_NTZ)) || 'Z')"
+    is_same = source.simpleString() == target.simpleString()
+    return sql if is_same else f"CAST({sql} AS {target.simpleString()})"
