@@ -4,13 +4,13 @@ Callers pass values with NaN already turned into null. Infinities follow floatin
 an undefined result is null. Variance and standard deviation have the divisor n - 1.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowmark.errors import require_choice
-from rowmark.functions.missing import nan_to_null
-from rowmark.schema import type_family
+from rowmark.functions.missing import nan_to_null, valid
+from rowmark.schema import type_family, type_of
 
 SUMMARIES = ("count", "sum", "mean", "min", "max", "var", "std")
 MOVING_STATS = (*SUMMARIES, "median")
@@ -32,7 +32,7 @@ def summary(stat: str, values: Column, dtype: T.DataType) -> Column:
     if stat in ("var", "std"):
         # Merging partial variances leaves a trace of error where all values are equal.
         varies = F.signum(F.max(values).cast("double") - F.min(values))
-        return _spread(stat, F.var_samp(values) * varies)
+        return spread(stat, F.var_samp(values) * varies)
     if stat in ("sum", "mean"):
         if type_family(dtype) == "boolean":
             values, dtype = values.cast("int"), T.IntegerType()
@@ -41,34 +41,39 @@ def summary(stat: str, values: Column, dtype: T.DataType) -> Column:
     return {"count": F.count, "min": F.min, "max": F.max}[stat](values)
 
 
-def from_parts(stat: str, count: Column, part: Column, min_periods: int) -> Column:
-    """A moving statistic of ``PARTS``. Except for 'count', it is null below ``min_periods``."""
+def summands(df: DataFrame, name: str) -> Column:
+    """A column's values in a type in which a moving sum neither loses digits nor overflows."""
+    wide = {"integer": "decimal(19,0)", "decimal": type_of(df, name)}
+    return valid(df, name).cast(wide.get(type_family(type_of(df, name)), "double"))
+
+
+def moving_result(
+    stat: str, count: Column, part: Column, min_periods: int, dtype: T.DataType
+) -> Column:
+    """One of ``MOVING_STATS``, which except for 'count' is null below ``min_periods`` values.
+
+    ``part`` is the window's sum for a mean, its variance for 'std', and otherwise the statistic. A sum
+    of whole or decimal numbers is exact, or null if even the widest type of their kind is too small.
+    """
     if stat == "count":
         return count
-    if PARTS[stat] == "sum":
-        part = nan_to_null(part / count if stat == "mean" else part)
+    if stat in ("var", "std"):
+        part = spread(stat, part)
+    elif stat == "mean":
+        part = nan_to_null(part.cast("double") / count)
+    elif stat == "sum" and type_family(dtype) == "integer":
+        part = part.try_cast("bigint")
+    elif stat == "sum" and type_family(dtype) == "decimal":
+        part = part.try_cast(T.DecimalType(min(dtype.precision + 10, 38), dtype.scale))
+    elif stat == "sum":
+        part = nan_to_null(part)
     return F.when(count >= max(min_periods, 1), part)
 
 
-def from_sorted(stat: str, values: Column, min_periods: int) -> Column:
-    """One of ``MOVING_STATS`` from the ascending array of a window's values."""
+def median_of_sorted(values: Column) -> Column:
     n = F.size(values)
-    if stat == "count":
-        return n.cast("bigint")
-    if stat in ("min", "max"):
-        result = F.get(values, 0 if stat == "min" else n - 1)
-    elif stat == "median":
-        low, high = (F.get(values, F.shiftright(end, 1)).cast("double") for end in (n - 1, n))
-        result = interpolate(low, high, 0.5)
-    elif stat in ("sum", "mean"):
-        return from_parts(stat, n, _total(values, lambda value: value), min_periods)
-    else:
-        # Measured from a middle value, equal values give exactly 0 and the squares stay small.
-        middle = F.get(values, F.shiftright(n, 1))
-        offset = _total(values, lambda value: value - middle)
-        squares = _total(values, lambda value: F.pow(value - middle, 2))
-        result = _spread(stat, F.try_divide(squares - F.pow(offset, 2) / n, n - 1))
-    return F.when(n >= max(min_periods, 1), result)
+    low, high = (F.get(values, F.shiftright(end, 1)).cast("double") for end in (n - 1, n))
+    return interpolate(low, high, 0.5)
 
 
 def interpolate(low: Column, high: Column, weight: Column | float) -> Column:
@@ -82,9 +87,6 @@ def approx_distinct(values: Column) -> Column:
     return F.least(F.hll_sketch_estimate(sketch), F.count(values))
 
 
-def _total(values: Column, term) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value.cast("double")))
-
-
-def _spread(stat: str, variance: Column) -> Column:
+def spread(stat: str, variance: Column) -> Column:
+    """'var' or 'std' from the variance."""
     return nan_to_null(variance if stat == "var" else F.sqrt(variance))

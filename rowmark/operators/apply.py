@@ -14,11 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from rowmark.operators.missing import nulls_for_missing
 from rowmark.plans.batches import Handler, handle_groups, map_batches
 from rowmark.plans.blocks import BLOCK, Blocks
-from rowmark.plans.joins import lookup
+from rowmark.plans.joins import broadcast_if_small, lookup
+from rowmark.plans.lineage import checkpoint
 from rowmark.schema import Names, all_quoted, as_list, as_type
 
-MAX_GROUP_ROWS = 50_000_000
-MAX_STATE_LENGTH = 64
 _STATE = "__state"
 
 State = Sequence[float]
@@ -27,8 +26,8 @@ State = Sequence[float]
 class Resumable(NamedTuple):
     """What lets a calculation take up a group in the middle.
 
-    ``summarize`` reduces a stretch of consecutive rows to a state of at most ``MAX_STATE_LENGTH``
-    numbers. ``combine`` gives the state of two neighbouring stretches from theirs, earlier first.
+    ``summarize`` reduces a stretch of consecutive rows to a state, a sequence of numbers.
+    ``combine`` gives the state of two neighbouring stretches from theirs, earlier first.
     """
 
     summarize: Callable[[pa.Table], State]
@@ -43,7 +42,7 @@ def group_apply(
     order_by: Names = (),
     resume: Resumable | None = None,
     drop_copies: bool = False,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    in_batches: bool = False,
 ) -> DataFrame:
     """Run ``calculate(group)`` on each group, and stack the results under ``schema``.
 
@@ -51,23 +50,23 @@ def group_apply(
     an Arrow table, a data frame, or a dict of arrays or lists. With ``drop_copies``, rows that are
     equal in every column count once.
 
-    A calculation about which nothing is known needs its whole group in one task, and the job fails
-    rather than run out of memory above ``max_group_rows``. With ``resume`` a group may have any
-    size: large ones are found by a sample right away and are cut into stretches that run in
-    parallel. The call is then ``calculate(stretch, before)``, where ``before`` is the state of all
-    the group's earlier rows, or None at its start.
+    A group that may not fit in memory can be taken in two other ways. With ``in_batches``, the
+    calculation is a generator that gets an iterator of the group's consecutive tables, and yields
+    results as it goes. With ``resume``, large groups are moreover found by a sample right away, and
+    are cut into stretches that run in parallel. The call is then ``calculate(stretch, before)``, where
+    ``before`` is the state of all the group's earlier rows, or None at its start.
     """
     df, schema = nulls_for_missing(df, by), as_type(schema)
     rows = df.distinct() if drop_copies else df
     if not as_list(by):
         raise ValueError("by must name at least one column")
     if resume is None:
-        return _each_group(rows, by, order_by, _as_a_whole(calculate, max_group_rows), schema)
+        handler = calculate if in_batches else _as_a_whole(calculate)
+        return _each_group(rows, by, order_by, handler, schema)
     blocks = Blocks.sample(df, by, order_by, drop_copies)
     if blocks.cuts:
-        # There are at most two states per cut, each of bounded length.
-        states = F.broadcast(_states_before(blocks.long_series(rows), blocks, resume))
-        rows = lookup(blocks.label(rows), states, blocks.keys)
+        states = checkpoint(_states_before(blocks.long_series(rows), blocks, resume))
+        rows = lookup(blocks.label(rows), broadcast_if_small(states), blocks.keys)
     handler = _in_stretches(calculate, resume, is_cut=bool(blocks.cuts))
     return _each_group(rows, blocks.keys, order_by, handler, schema)
 
@@ -75,16 +74,9 @@ def group_apply(
 # The handlers below are closures over plain values, so that they are sent to executors whole.
 
 
-def _as_a_whole(calculate: Callable, max_rows: int) -> Handler:
+def _as_a_whole(calculate: Callable) -> Handler:
     def handler(pieces):
-        gathered, n_rows = [], 0
-        for piece in pieces:
-            gathered.append(piece)
-            n_rows += len(piece)
-            if n_rows > max_rows:
-                example = piece[:1].to_pylist()[0]
-                raise ValueError(f"the group of {example} has more than max_group_rows={max_rows}")
-        yield calculate(pa.concat_tables(gathered))
+        yield calculate(pa.concat_tables(pieces))
 
     return handler
 
@@ -117,8 +109,6 @@ def _states_before(rows: DataFrame, blocks: Blocks, resume: Resumable) -> DataFr
         first = next(pieces)
         states = (summarize(piece.drop_columns(BLOCK)) for piece in chain([first], pieces))
         state = list(reduce(combine, states))
-        if len(state) > MAX_STATE_LENGTH:
-            raise ValueError(f"a state may hold {MAX_STATE_LENGTH} numbers, not {len(state)}")
         yield {**{key: first[key][:1] for key in keys}, _STATE: [state]}
 
     def earlier_states(pieces):

@@ -5,16 +5,26 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from rowmark.errors import require_choice
 from rowmark.functions.missing import valid
-from rowmark.functions.statistics import SUMMARIES, approx_distinct, interpolate, summary
+from rowmark.functions.statistics import SUMMARIES, approx_distinct, interpolate, spread, summary
 from rowmark.operators import missing
 from rowmark.operators.distinct import place
 from rowmark.plans.blocks import Blocks, Running
 from rowmark.plans.joins import broadcast_if_small, lookup
 from rowmark.plans.lineage import checkpoint
-from rowmark.schema import Names, all_quoted, as_list, col, require_distinct_names, type_of
+from rowmark.schema import (
+    Names,
+    all_quoted,
+    as_list,
+    col,
+    columns_of,
+    require_distinct_names,
+    type_family,
+    type_of,
+)
 
 
 class Quantile(NamedTuple):
@@ -34,6 +44,20 @@ STATS = (*SUMMARIES, "size", "first", "last", "median", "nunique", "approx_nuniq
 # These are 0 for a group without values. All others are null.
 ZERO_WHEN_EMPTY = ("size", "count", "sum", "nunique", "approx_nunique")
 
+# Stats from a table of value counts.
+_OF_COUNTS = {
+    "size": "coalesce(sum(__rows), 0)",
+    "count": "coalesce(sum(__n), 0)",
+    "nunique": "count(__value)",
+    "approx_nunique": "count(__value)",
+    "sum": "coalesce(sum(__value * __n), 0)",
+    "mean": "nanvl(try_divide(sum(double(__value) * __n), sum(__n)), NULL)",
+    "min": "min(__value)",
+    "max": "max(__value)",
+    "first": "min_by(__value, IF(__n > 0, __first, NULL))",
+    "last": "max_by(__value, IF(__n > 0, __last, NULL))",
+}
+
 
 def group_aggregate(
     df: DataFrame, by: Names, aggs: Aggregations, order_by: Names = (), dropna: bool = True
@@ -44,22 +68,25 @@ def group_aggregate(
     and 'last' go by ``order_by``. With ``dropna``, rows with a missing key belong to no group.
 
     No stat gathers a group's values in one task. Exact quantiles and distinct counts come from a
-    table of value counts; for quantiles the keys and values are sampled right away.
+    table of value counts. For quantiles that table is made right away, and a numeric column's other
+    stats come from it too, so that the rows are read once.
     """
     keys = as_list(by)
     require_distinct_names([*keys, *aggs])
     rows = missing.dropna(df, subset=keys) if dropna else missing.nulls_for_missing(df, keys)
+    aggs = {name: (c, Quantile(0.5) if stat == "median" else stat) for name, (c, stat) in aggs.items()}
+    ranked = {column for column, stat in aggs.values() if _is_exact_quantile(stat)}
+    ranked &= set(columns_of(rows, ["integer", "float"]))
     direct, by_value = [], {}
     for name, (column, stat) in aggs.items():
-        stat = Quantile(0.5) if stat == "median" else stat
         if _is_estimate(stat):
             direct.append(_estimated_quantile(rows, column, stat, aggs).alias(name))
-        elif stat == "nunique" or isinstance(stat, Quantile):
+        elif stat == "nunique" or isinstance(stat, Quantile) or column in ranked:
             by_value.setdefault(column, {})[name] = stat
         else:
             direct.append(_aggregate(rows, column, stat, order_by).alias(name))
     parts = [rows.groupBy(*all_quoted(keys)).agg(*direct)] if direct else []
-    parts += [_from_value_counts(rows, keys, column, stats) for column, stats in by_value.items()]
+    parts += [_from_value_counts(rows, keys, c, stats, order_by) for c, stats in by_value.items()]
     if not parts:
         raise ValueError("aggs must name at least one aggregate")
     result = parts[0]
@@ -85,6 +112,10 @@ def _is_estimate(stat: Stat) -> bool:
     return isinstance(stat, Quantile) and stat.error > 0
 
 
+def _is_exact_quantile(stat: Stat) -> bool:
+    return isinstance(stat, Quantile) and not _is_estimate(stat)
+
+
 def _estimated_quantile(df: DataFrame, column: str, wanted: Quantile, aggs: Aggregations) -> Column:
     """All estimates for a column use the same expression, so that Spark keeps one sketch for it."""
     stats = [stat for name, stat in aggs.values() if name == column and _is_estimate(stat)]
@@ -106,23 +137,38 @@ def _aggregate(df: DataFrame, column: str, stat: str, order_by: Names) -> Column
 
 
 def _from_value_counts(
-    df: DataFrame, keys: list[str], column: str, stats: Mapping[str, Stat]
+    df: DataFrame, keys: list[str], column: str, stats: Mapping[str, Stat], order_by: Names
 ) -> DataFrame:
-    """Distinct counts and exact quantiles of one column, from how often each value occurs."""
-    values = df.select(*all_quoted(keys), valid(df, column).alias("__value"))
-    counts = values.groupBy(all_quoted(values.columns)).agg(F.count("__value").alias("__n"))
+    """The stats of one column, from how often, how early and how late each value occurs."""
+    values = valid(df, column)
+    tallies = [F.count("*").alias("__rows"), F.count(values).alias("__n")]
+    if {"first", "last"} & set(stats.values()):
+        tallies += [F.min(place(order_by)).alias("__first"), F.max(place(order_by)).alias("__last")]
+    counts = df.groupBy(*all_quoted(keys), values.alias("__value")).agg(*tallies)
     if any(isinstance(stat, Quantile) for stat in stats.values()):
         ranks = {
             "__through": Running("sum", col("__n")),
             "__onward": Running("sum", col("__n"), backward=True),
+            "__sum_through": Running("sum", F.expr("double(__value) * __n")),
         }
-        counts = Blocks.sample(values, keys, "__value").evaluate(counts, ranks)
-    return counts.groupBy(*all_quoted(keys)).agg(
-        *(
-            (F.count("__value") if stat == "nunique" else _quantile(stat.q)).alias(name)
-            for name, stat in stats.items()
-        )
-    )
+        counts = checkpoint(counts)
+        counts = Blocks.sample(counts, keys, "__value").evaluate(counts, ranks)
+    results = (_of_counts(stat, type_of(df, column)).alias(name) for name, stat in stats.items())
+    return counts.groupBy(*all_quoted(keys)).agg(*results)
+
+
+def _of_counts(stat: Stat, dtype: DataType) -> Column:
+    if isinstance(stat, Quantile):
+        return _quantile(stat.q)
+    require_choice("stat", stat, STATS)
+    if stat in ("var", "std"):
+        # Welford's terms, from the mean through each value. The lowest adds 0, or NaN if infinite.
+        term = "__n * pow(__value - __sum_through / __through, 2) * __through / (__through - __n)"
+        terms = f"IF(__through > __n, {term}, 0D * __value)"
+        return spread(stat, F.expr(f"try_divide(sum({terms}), sum(__n) - 1)"))
+    if stat == "sum" and type_family(dtype) == "float":
+        return F.expr("nanvl(coalesce(sum(double(__value) * __n), 0D), NULL)")
+    return F.expr(_OF_COUNTS[stat])
 
 
 def _quantile(q: float) -> Column:

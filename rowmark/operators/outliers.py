@@ -1,7 +1,9 @@
 """Summaries of groups without their spikes, by a z-score filter repeated until it drops nothing."""
 
 import logging
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,22 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowmark.functions.missing import is_finite
+from rowmark.functions.trimming import Digest, trim
 from rowmark.operators.apply import group_apply
 from rowmark.operators.missing import nulls_for_missing
-from rowmark.plans.joins import broadcast_if_small, lookup
+from rowmark.plans.blocks import BLOCK, Blocks
+from rowmark.plans.joins import balanced_lookup, lookup
 from rowmark.plans.lineage import checkpoint
-from rowmark.plans.sampling import min_block_rows
-from rowmark.schema import Names, all_quoted, as_list, as_type, col, quoted
+from rowmark.schema import Names, all_quoted, as_list, as_type, col
 
 _log = logging.getLogger(__name__)
 
-_SUMMARY = """
-    n_values bigint, n_passes int, n_kept bigint, kept_mean double, kept_min double, kept_max double
-"""
-# Whether a group has values outside its new bounds. Bounds are NaN only if its sum overflows.
-_DROPS_MORE = """
-    kept_min < kept_max AND NOT isnan(__low) AND (kept_min < __low OR kept_max > __high)
-"""
+# The two sums have too many digits for any numeric type, and travel as hexadecimal text.
+_DIGEST = """__digest struct<
+    n: bigint, total: string, squares: string, values: array<double>, counts: array<bigint>>"""
+_OUTCOME = """n_values bigint, __is_settled boolean, n_passes int, n_kept bigint,
+    kept_mean double, kept_min double, kept_max double"""
 
 
 def trim_outliers(
@@ -34,7 +35,7 @@ def trim_outliers(
     column: str,
     z: float = 3.0,
     drop_copies: bool = False,
-    max_task_values: int = 2_000_000,
+    tail_values: int = 4096,
 ) -> DataFrame:
     """One row per group that has finite values, describing those that remain after trimming.
 
@@ -43,106 +44,63 @@ def trim_outliers(
     ``n_values`` is the count before trimming, and ``n_kept``, ``kept_mean``, ``kept_min`` and
     ``kept_max`` describe the rest. With ``drop_copies``, rows equal in every column count once.
 
-    Groups are counted right away. A small group goes through all its passes within one task. A
-    larger one is first reduced to a count per value, and if it still has over ``max_task_values``
-    of these, each of its passes is a distributed aggregate.
+    The work is done right away. Each group, in as many tasks as it needs, is reduced to its exact
+    moments and the ``tail_values`` at either end, from which the passes are worked out. Only a group
+    whose trimming reaches further in is read again. The arithmetic is exact, so neither the size of
+    a group nor ``tail_values`` can change an answer.
     """
-    if z < 1:
-        raise ValueError("z must be at least 1, or a pass could drop a whole group")
+    if z < 1 or tail_values < 1:
+        raise ValueError("z and tail_values must be at least 1, or a pass could drop a whole group")
     keys = as_list(by)
     rows = nulls_for_missing(df, keys).where(is_finite(col(column)))
-    large = _groups_above(rows, keys, min(min_block_rows(df.sparkSession), max_task_values))
-
-    def weighted(part: DataFrame) -> DataFrame:
-        values = [f"double({quoted(column)}) AS __value", "1L AS __weight"]
-        return (part.distinct() if drop_copies else part).selectExpr(*all_quoted(keys), *values)
-
-    if large is None:
-        return _trim_in_tasks(weighted(rows), keys, z)
-    small = weighted(lookup(rows, large, keys, "anti"))
-    counts = weighted(lookup(rows, large, keys, "semi")).groupBy(*all_quoted(keys), "__value")
-    counts = checkpoint(counts.agg(F.count("*").alias("__weight")))
-    huge = _groups_above(counts, keys, max_task_values)
-    if huge is None:
-        return _trim_in_tasks(small.union(counts), keys, z)
-    in_tasks = _trim_in_tasks(small.union(lookup(counts, huge, keys, "anti")), keys, z)
-    return in_tasks.unionByName(_trim_by_aggregates(counts, huge, keys, z))
-
-
-def _groups_above(df: DataFrame, keys: list[str], n_rows: int) -> DataFrame | None:
-    sizes = df.groupBy(all_quoted(keys)).agg(F.count("*").alias("__size"))
-    groups = checkpoint(sizes.where(col("__size") > n_rows).drop("__size"))
-    return None if groups.isEmpty() else broadcast_if_small(groups)
-
-
-def _trim_in_tasks(counts: DataFrame, keys: list[str], z: float) -> DataFrame:
-    def trim(group: pa.Table) -> dict:
-        values, weights = group["__value"].to_numpy(), group["__weight"].to_numpy()
-        n_values, n_passes = weights.sum(), 0
-        while True:
-            n = weights.sum()
-            mean = (values * weights).sum() / n
-            if values[0] == values[-1]:
-                break
-            reach = z * np.sqrt(((values - mean) ** 2 * weights).sum() / (n - 1))
-            dropped = np.abs(values - mean) > reach
-            if not dropped.any():
-                break
-            values, weights, n_passes = values[~dropped], weights[~dropped], n_passes + 1
-        return {
-            **{key: group[key][:1] for key in keys},
-            "n_values": [n_values],
-            "n_passes": [n_passes],
-            "n_kept": [n],
-            "kept_mean": [mean],
-            "kept_min": values[:1],
-            "kept_max": values[-1:],
-        }
-
-    schema = T.StructType([*(counts.schema[key] for key in keys), *as_type(_SUMMARY)])
-    return group_apply(counts, keys, trim, schema, order_by="__value")
-
-
-def _trim_by_aggregates(
-    counts: DataFrame, groups: DataFrame, keys: list[str], z: float
-) -> DataFrame:
-    """What remains of a group is always an interval, so a pass only has to write its bounds."""
-    labels = all_quoted(keys)
-    active = groups.selectExpr(
-        *labels, "double('-inf') AS __low", "double('inf') AS __high", "bigint(NULL) AS n_values"
-    )
-    settled = []
-    while not active.isEmpty():
-        _log.info("distributed trimming pass %d", len(settled) + 1)
-        outcome = checkpoint(_one_pass(counts, broadcast_if_small(active), keys, z))
-        done = outcome.where(f"NOT ({_DROPS_MORE})")
-        settled.append(done.withColumn("n_passes", F.lit(len(settled))))
-        active = outcome.where(_DROPS_MORE).select(*labels, "__low", "__high", "n_values")
-    return reduce(DataFrame.unionByName, settled).drop("__low", "__high")
-
-
-def _one_pass(counts: DataFrame, active: DataFrame, keys: list[str], z: float) -> DataFrame:
-    """The summary of the values within each group's bounds, and the bounds for the next pass."""
-    labels = all_quoted(keys)
-    remaining = lookup(counts, active, keys, "inner").where("__value BETWEEN __low AND __high")
-    # The mean is taken first, because a sum of squares alone would lose a small variance.
-    means = remaining.groupBy(labels).agg(
-        F.expr("sum(__value * __weight) / sum(__weight) AS kept_mean")
-    )
-    reach = f"{float(z)}D * sqrt(try_divide(__squares, n_kept - 1))"
-    return (
-        lookup(remaining, broadcast_if_small(checkpoint(means)), keys, "inner")
-        .groupBy(*labels, "kept_mean")
-        .agg(
-            F.expr("coalesce(max(n_values), sum(__weight)) AS n_values"),
-            F.expr("sum(__weight) AS n_kept"),
-            F.expr("min(__value) AS kept_min"),
-            F.expr("max(__value) AS kept_max"),
-            F.expr("sum(__weight * (__value - kept_mean) * (__value - kept_mean)) AS __squares"),
-        )
-        .selectExpr(
-            "* EXCEPT (__squares)",
-            f"greatest(kept_min, kept_mean - {reach}) AS __low",
-            f"least(kept_max, kept_mean + {reach}) AS __high",
-        )
+    values = (rows.distinct() if drop_copies else rows).groupBy(
+        *all_quoted(keys), col(column).cast("double").alias("__value")
     )
+    counts = checkpoint(values.agg(F.count("*").alias("__n")))
+    blocks = Blocks.sample(counts, keys, "__value")
+    outcomes = [checkpoint(_trim_tails(counts, blocks, z, tail_values))]
+    while not (unsettled := outcomes[-1].where("NOT __is_settled")).isEmpty():
+        _log.info("some groups need reading %d", len(outcomes) + 1)
+        bounds = unsettled.select(*all_quoted(keys), "kept_min", "kept_max")
+        within = balanced_lookup(counts, bounds, keys).where("__value BETWEEN kept_min AND kept_max")
+        counts = checkpoint(within.drop("kept_min", "kept_max"))
+        earlier = unsettled.selectExpr(*all_quoted(keys), "n_values AS __all", "n_passes AS __done")
+        carried = {"n_values": col("__all"), "n_passes": F.expr("n_passes + __done")}
+        later = lookup(_trim_tails(counts, blocks, z, tail_values), earlier, keys)
+        outcomes.append(checkpoint(later.withColumns(carried).drop("__all", "__done")))
+    return reduce(DataFrame.union, outcomes).where("__is_settled").drop("__is_settled")
+
+
+def _trim_tails(counts: DataFrame, blocks: Blocks, z: float, tail_values: int) -> DataFrame:
+    """Digest each group, block by block if it is cut, and trim as far as the digest allows."""
+    keys, block_keys, outcome_names = list(blocks.by), blocks.keys, as_type(_OUTCOME).names
+
+    def digests_in(piece: pa.Table) -> Iterable[Digest]:
+        if "__digest" not in piece.column_names:
+            return [Digest.of(piece["__value"].to_numpy(), piece["__n"].to_numpy())]
+        rows = (row.as_py().values() for row in piece["__digest"])
+        return (Digest(n, int(total, 16), int(squares, 16), *ends) for n, total, squares, *ends in rows)
+
+    def digested(pieces: Iterator[pa.Table], labels: list[str]) -> tuple[dict, Digest]:
+        first, whole = next(pieces), Digest(0, 0, 0, np.empty(0), np.empty(0, np.int64))
+        for digest in chain.from_iterable(map(digests_in, chain([first], pieces))):
+            whole = whole.followed_by(digest, tail_values)
+        return {name: first[name][:1] for name in labels}, whole
+
+    def digest_block(pieces: Iterator[pa.Table]) -> Iterator[dict]:
+        labels, (n, total, squares, *ends) = digested(pieces, block_keys)
+        yield {**labels, "__digest": [(n, hex(total), hex(squares), *ends)]}
+
+    def trim_group(pieces: Iterator[pa.Table]) -> Iterator[dict]:
+        labels, digest = digested(pieces, keys)
+        outcome = zip(outcome_names, (digest.n, *trim(digest, z)))
+        yield {**labels, **{name: [value] for name, value in outcome}}
+
+    def apply(rows: DataFrame, labels: list[str], calculate, results: str, order_by: str):
+        schema = T.StructType([*(rows.schema[name] for name in labels), *as_type(results)])
+        return group_apply(rows, labels, calculate, schema, order_by, in_batches=True)
+
+    if not blocks.cuts:
+        return apply(counts, keys, trim_group, _OUTCOME, "__value")
+    digests = apply(blocks.label(counts), block_keys, digest_block, _DIGEST, "__value")
+    return apply(digests, keys, trim_group, _OUTCOME, BLOCK)

@@ -2,18 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from rowmark.errors import SchemaError, require_choice
 from rowmark.functions.clock import literal
-from rowmark.functions.missing import notna, valid, valid_sql
+from rowmark.functions.missing import valid_sql
 from rowmark.operators import missing
 from rowmark.operators.grouping import Aggregations, group_aggregate
+from rowmark.plans.lineage import checkpoint
 from rowmark.schema import (
     Names,
     all_quoted,
     as_list,
+    cast_sql,
     col,
     common_type,
     other_columns,
@@ -22,8 +25,6 @@ from rowmark.schema import (
     type_of,
 )
 
-MAX_PIVOT_VALUES = 1000
-
 # The values that become columns: a list, or a mapping to the text that stands in column names.
 ColumnValues = Sequence | Mapping[object, str]
 
@@ -39,7 +40,7 @@ def melt(
     names = other_columns(df, id_vars) if value_vars is None else as_list(value_vars)
     require_distinct_names([*as_list(id_vars), var_name, value_name])
     dtype = common_type(type_of(df, name) for name in names)
-    values = [valid(df, name).cast(dtype).alias(name) for name in names]
+    values = [_valid_as(df, name, dtype).alias(name) for name in names]
     return df.unpivot(all_quoted(id_vars), values, var_name, value_name)
 
 
@@ -50,16 +51,20 @@ def stack(
     level: str = "outer",
     sep: str = "_",
     dropna: bool = True,
+    levels: Mapping[str, tuple[str, str]] | None = None,
 ) -> DataFrame:
     """Move the 'outer' or 'inner' level of the column labels into a new row label ``name``.
 
-    With ``dropna``, a new row in which every value is missing is left out.
+    ``levels`` gives the outer and inner label of any column. Other names are split at the ``sep`` next
+    to the level that moves: the first for 'outer', the last for 'inner'. With ``dropna``, a new row in which every value is missing is left out.
     """
     require_choice("level", level, ["outer", "inner"])
     cells = {}
     for column in other_columns(df, index):
-        outer, found, inner = column.partition(sep)
-        if not found:
+        outer, found, inner = column.partition(sep) if level == "outer" else column.rpartition(sep)
+        if levels and column in levels:
+            outer, inner = levels[column]
+        elif not found:
             raise SchemaError(f"the column {column!r} has no two levels separated by {sep!r}")
         cells[(outer, inner) if level == "outer" else (inner, outer)] = column
     moved = list(dict.fromkeys(label for label, _ in cells))
@@ -71,7 +76,7 @@ def stack(
 
     def row(label: str):
         values = (
-            F.expr(valid_sql(df, cells[label, kept]) if (label, kept) in cells else "NULL")
+            (_valid_as(df, cells[label, kept], dtype) if (label, kept) in cells else F.lit(None))
             .cast(dtype)
             .alias(kept)
             for kept, dtype in types.items()
@@ -101,10 +106,12 @@ def pivot(
     """Long to wide without aggregating; the job fails if two rows fall into one cell.
 
     Each of ``values`` gets a column, called after the template ``name``, for each of the
-    ``column_values``. Other values of ``columns`` fill no cell. If none are given, they are looked
-    up right away.
+    ``column_values``. Other values of ``columns`` fill no cell. If none are given, ``pivot_map`` is
+    computed right away, and all values that it finds are used, in ascending order.
     """
-    texts = _column_texts(df, index, columns, column_values)
+    if column_values is None:
+        return _spread(checkpoint(pivot_map(df, index, columns, values)), index, name)
+    texts = _column_texts(index, column_values)
     labels = all_quoted(index)
     # Each wanted value has a slot, numbered from 1, and each slot a cell for each of ``values``.
     cells = [
@@ -118,7 +125,6 @@ def pivot(
         return rows.select(labels).distinct()
 
     sizes = ", ".join(f"count_if(__slot = {slot})" for slot in range(1, len(texts) + 1))
-    complaint = f"'two rows fall into one cell of ' || to_json(struct({', '.join(labels)}))"
     return (
         rows.withColumn("__slot", F.array_position(F.array(*map(literal, texts)), col(columns)))
         .groupBy(labels)
@@ -126,11 +132,27 @@ def pivot(
             F.expr(f"greatest(0, {sizes}) AS __fullest"),
             *(F.expr(f"first({sql}, true) AS {quoted(cell)}") for cell, sql in cells),
         )
-        .where(f"IF(__fullest > 1, raise_error({complaint}), true)")
+        .where(_one_row_per_cell("__fullest", index))
         .drop("__fullest")
     )
 
 
+def pivot_map(df: DataFrame, index: Names, columns: str, values: Names) -> DataFrame:
+    """``pivot`` for more values than make a usable table: each of ``values`` becomes one map column.
+
+    Its keys are the values of ``columns`` that the row has cells for. No job runs right away.
+    """
+    labels, key = all_quoted(index), quoted(columns)
+    cells = missing.nulls_for_missing(df, [*as_list(index), columns]).groupBy(*labels, key)
+    cells = cells.agg(F.count("*").alias("__n"), *(F.first(col(v)).alias(v) for v in as_list(values)))
+    single = cells.where(_one_row_per_cell(f"IF({key} IS NULL, 0, __n)", index))
+    maps = (
+        f"map_from_entries(collect_list(struct({key}, {v})) FILTER (WHERE {key} IS NOT NULL)) AS {v}"
+        for v in all_quoted(values)
+    )
+    return single.groupBy(labels).agg(*map(F.expr, maps))
+
+
 def pivot_table(
     df: DataFrame,
     index: Names,
@@ -145,28 +167,38 @@ def pivot_table(
     A cell without rows is null, even for a count. Rows with a missing label are left out, and so
     are those that fall into no cell.
     """
-    texts = _column_texts(df, index, columns, column_values)
-    if column_values is not None:
-        df = df.where(col(columns).isin(*map(literal, texts)))
-    cells = group_aggregate(df, [*as_list(index), columns], aggs, order_by)
+    keys = [*as_list(index), columns]
+    if column_values is None:
+        # Rows without a label give no row, but a value that only they have still gives a column.
+        cells = group_aggregate(missing.dropna(df, subset=columns), keys, aggs, order_by, dropna=False)
+        return missing.dropna(pivot(cells, index, columns, list(aggs), name=name), subset=index)
+    texts = _column_texts(index, column_values)
+    cells = group_aggregate(df.where(col(columns).isin(*map(literal, texts))), keys, aggs, order_by)
     return pivot(cells, index, columns, list(aggs), texts, name)
 
 
-def _column_texts(
-    df: DataFrame, index: Names, column: str, given: ColumnValues | None
-) -> dict[object, str]:
-    if isinstance(given, Mapping):
-        return dict(given)
-    return _distinct_texts(_found_values(df, column) if given is None else given, index)
+def _valid_as(df: DataFrame, name: str, dtype: DataType) -> Column:
+    return F.expr(cast_sql(valid_sql(df, name), type_of(df, name), dtype))
+
+
+def _one_row_per_cell(size_sql: str, index: Names) -> str:
+    label = f"to_json(struct({', '.join(all_quoted(index))}))"
+    return f"IF({size_sql} > 1, raise_error('two rows fall into one cell of ' || {label}), true)"
+
+
+def _spread(maps: DataFrame, index: Names, name: str) -> DataFrame:
+    """A column for each key that the maps of ``pivot_map`` have."""
+    values = other_columns(maps, index)
+    found = maps.select(F.explode(F.map_keys(col(values[0])))).distinct().toArrow()
+    texts = _distinct_texts(sorted(found[0].to_pylist()), index)
+    cells = [(value, key, name.format(value=value, column=texts[key])) for value in values for key in texts]
+    require_distinct_names([*as_list(index), *(cell for *_, cell in cells)])
+    picks = (F.try_element_at(col(value), literal(key)).alias(cell) for value, key, cell in cells)
+    return maps.select(*all_quoted(index), *picks)
 
 
-def _found_values(df: DataFrame, column: str) -> list:
-    """The column's present values in ascending order, provided that they can all be columns."""
-    distinct = df.where(notna(df, column)).select(quoted(column)).distinct()
-    found = distinct.limit(MAX_PIVOT_VALUES + 1).collect()
-    if len(found) > MAX_PIVOT_VALUES:
-        raise SchemaError(f"{column!r} has over {MAX_PIVOT_VALUES} values; list the ones you want")
-    return sorted(value for (value,) in found)
+def _column_texts(index: Names, given: ColumnValues) -> dict[object, str]:
+    return dict(given) if isinstance(given, Mapping) else _distinct_texts(given, index)
 
 
 def _distinct_texts(values: Sequence, reserved: Names) -> dict[object, str]:

@@ -1,10 +1,8 @@
 """Moving statistics over a length of time.
 
-Time is cut into buckets as long as the window, and the rows per bucket decide the method.
-
-Sparse series get Spark's sliding frame, over stretches of a few buckets. A frame reads its whole
-window again for every row, which is quadratic where a series is dense. There, a row's window is
-taken as the start of its own bucket plus the end of the one before, both running aggregates::
+A sliding frame reads its whole window again for every row, which is quadratic where a series is
+dense. Instead, time is cut into buckets as long as the window, and a row's window is taken as the
+start of its own bucket plus the end of the one before, both running aggregates::
 
     bucket k - 1                    bucket k
     |.........(=====================|=========t]..................|
@@ -12,32 +10,33 @@ taken as the start of its own bucket plus the end of the one before, both runnin
 
 Each row sends an *echo* of its values to the same offset in the next bucket, where the echoes at
 later offsets make up the earlier part. Nothing is ever subtracted, so a huge or infinite value
-leaves no trace once it is out of the window. Either way a long series is divided among tasks, and a
-bucket that is still too large is cut into blocks.
+leaves no trace once it is out of the window. A long series is divided among tasks by its buckets,
+and a bucket that is still too large is cut into blocks.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmark.errors import RowmarkError, require_choice
-from rowmark.functions.arithmetic import floor_div
+from rowmark.errors import require_choice
 from rowmark.functions.clock import to_micros
 from rowmark.functions.frequency import Fixed, frequency
 from rowmark.functions.missing import notna, valid
-from rowmark.functions.statistics import MOVING_STATS, PARTS, from_parts, from_sorted
+from rowmark.functions.statistics import MOVING_STATS, PARTS, moving_result, summands
 from rowmark.operators.missing import nulls_for_missing
+from rowmark.operators.time_medians import medians_by_instant
 from rowmark.plans.blocks import Blocks, Running
 from rowmark.plans.joins import lookup
-from rowmark.plans.sampling import min_block_rows
-from rowmark.schema import Names, all_quoted, as_list, col, other_columns, require_distinct_names
-
-MAX_GATHERED_ROWS = 20_000
-# Up to these numbers of rows in the typical and in the fullest window, gathering them is cheaper.
-_SPARSE_TYPICAL = 32
-_SPARSE_LARGEST = 1000
-_BUCKETS_PER_STRETCH = 32
+from rowmark.schema import (
+    Names,
+    all_quoted,
+    as_list,
+    col,
+    other_columns,
+    require_distinct_names,
+    type_of,
+)
 
 
 def rolling_time(
@@ -53,10 +52,10 @@ def rolling_time(
 
     Rows of a series at the same time share one window, and rows without a time are left out.
     Except for 'count', a statistic is null below ``min_periods`` values. With ``drop_copies``, rows
-    that are equal in every column count once. The rows per bucket are counted right away.
+    that are equal in every column count once. The times are counted and sampled right away.
 
-    'count', 'sum', 'mean', 'min' and 'max' take bounded time per row. 'var', 'std' and 'median'
-    gather each window, and are refused if a bucket holds more than ``MAX_GATHERED_ROWS``.
+    'median' is worked out as ``rowmark.operators.time_medians`` describes. All other statistics take
+    constant time per row, and no window has to fit anywhere.
     """
     bucket = frequency(length)
     if not isinstance(bucket, Fixed):
@@ -68,60 +67,100 @@ def rolling_time(
     # Places are twice the offset in the bucket, plus one, so that an echo fits just before a row.
     place = F.pmod(micros, F.lit(bucket.micros)) * 2 + 1
     timed = nulls_for_missing(df, by).where(notna(df, time))
-    placed = timed.withColumns({"__bucket": bucket.period(micros), "__place": place})
-    rows = placed.distinct() if drop_copies else placed
-    keys = [*as_list(by), "__bucket"]
-    largest, typical = _bucket_sizes(placed, keys)
-    must_gather = any(stat not in PARTS for _, stat in aggs.values())
-    if must_gather and largest > MAX_GATHERED_ROWS:
-        raise RowmarkError(f"windows of over {MAX_GATHERED_ROWS} rows allow only {list(PARTS)}")
-    is_crowded = largest > min_block_rows(df.sparkSession)
-    is_sparse = typical <= _SPARSE_TYPICAL and largest <= _SPARSE_LARGEST
-    if must_gather or (is_sparse and not is_crowded):
-        result = _by_sliding_frames(rows, as_list(by), 2 * bucket.micros, aggs, min_periods)
-    elif is_crowded:
-        blocks = Blocks.sample(placed, keys, "__place", drop_copies)
-        result = _by_running_totals(rows, blocks, aggs, min_periods)
-    else:
-        result = _by_running_totals(rows, Blocks(keys, ["__place"]), aggs, min_periods)
-    return result.select(all_quoted([*df.columns, *aggs]))
-
-
-def _bucket_sizes(placed: DataFrame, keys: list[str]) -> tuple[int, float]:
-    """The rows in the fullest bucket, and in the bucket of the average row."""
-    sizes = placed.groupBy(all_quoted(keys)).agg(F.count("*").alias("__n"))
-    largest, typical = sizes.selectExpr("max(__n)", "sum(pow(__n, 2)) / sum(__n)").first()
-    return largest or 0, typical or 0
-
-
-def _by_running_totals(
-    rows: DataFrame, blocks: Blocks, aggs: Mapping, min_periods: int
-) -> DataFrame:
-    parts, results = {}, {}
-    for name, (column, stat) in aggs.items():
-        count, part = f"__count_{column}", f"__{PARTS[stat]}_{column}"
-        parts[count], parts[part] = _part(rows, column, "count"), _part(rows, column, PARTS[stat])
-        results[name] = from_parts(stat, col(count), col(part), min_periods)
+    placed = timed.withColumns(
+        {"__micros": micros, "__bucket": bucket.period(micros), "__place": place}
+    )
+    blocks = Blocks.sample(placed, [*as_list(by), "__bucket"], "__place", drop_copies)
+    distinct = rows = placed.distinct() if drop_copies else placed
+
+    def columns_with(*stats: str) -> list[str]:
+        return list(dict.fromkeys(column for column, stat in aggs.values() if stat in stats))
+
+    parts = {
+        f"__{kind}_{column}": _part(rows, column, kind)
+        for column, stat in aggs.values()
+        for kind in ("count", PARTS.get(stat, "count"))
+    }
+    for column in columns_with("var", "std"):
+        rows = lookup(rows, _anchors(placed, blocks.by, column), blocks.by)
+        parts |= _moment_parts(rows, column)
+    totals = _totals(rows, blocks, parts)
+    for column in columns_with("median"):
+        values, name = valid(df, column), f"__median_{column}"
+        medians = medians_by_instant(distinct, as_list(by), values, bucket.micros, name)
+        totals = lookup(totals, medians, [*as_list(by), "__micros"])
+
+    def result(column: str, stat: str) -> Column:
+        is_spread = stat in ("var", "std")
+        part = _variance(column) if is_spread else col(f"__{PARTS.get(stat, stat)}_{column}")
+        return moving_result(stat, col(f"__count_{column}"), part, min_periods, type_of(df, column))
+
+    return totals.select(*all_quoted(df.columns), *(result(*aggs[n]).alias(n) for n in aggs))
+
+
+def _part(rows: DataFrame, column: str, part: str) -> Running:
+    """What a row contributes to the count, sum, min or max of a column, and how that adds up."""
+    if part == "count":
+        return Running("sum", notna(rows, column).cast("bigint"))
+    return Running(part, summands(rows, column) if part == "sum" else valid(rows, column))
+
+
+def _anchors(rows: DataFrame, bucket_keys: list[str], column: str) -> DataFrame:
+    """Each bucket's first and last value, one of which is in every part of a window that has any."""
+    value = valid(rows, column).cast("double")
+    place = F.when(value.isNotNull(), col("__place"))
+    return rows.groupBy(all_quoted(bucket_keys)).agg(
+        F.min_by(value, place).alias(f"__own_anchor_{column}"),
+        F.max_by(value, place).alias(f"__previous_anchor_{column}"),
+    )
+
+
+def _moment_parts(rows: DataFrame, column: str) -> dict[str, Running]:
+    """Measured from one of their own, equal values give exactly 0 and the squares stay small."""
+    parts = {}
+    for side in ("own", "previous"):
+        anchor = col(f"__{side}_anchor_{column}")
+        offset = valid(rows, column).cast("double") - anchor
+        parts[f"__{side}_anchor_{column}"] = Running("max", anchor)
+        parts[f"__{side}_offsets_{column}"] = Running("sum", offset)
+        parts[f"__{side}_squares_{column}"] = Running("sum", offset * offset)
+    return parts
+
+
+def _variance(column: str) -> Column:
+    """Merge the moments of a window's two parts, by the formula of Chan, Golub and LeVeque."""
+
+    def moments(side: str) -> tuple[Column, ...]:
+        n = col(f"__count_{column}__{side}")
+        anchor, offsets, squares = (
+            col(f"__{side}_{what}_{column}__{side}") for what in ("anchor", "offsets", "squares")
+        )
+        shift = F.try_divide(offsets, n)
+        return n, anchor, shift, F.zeroifnull(squares - shift * offsets)
+
+    (n, anchor, shift, scatter), (m, other_anchor, other_shift, other_scatter) = map(
+        moments, ("own", "previous")
+    )
+    between = F.try_divide(F.pow(anchor - other_anchor + shift - other_shift, 2) * n * m, n + m)
+    return F.try_divide(scatter + other_scatter + F.zeroifnull(between), n + F.zeroifnull(m) - 1)
+
+
+def _totals(rows: DataFrame, blocks: Blocks, parts: Mapping[str, Running]) -> DataFrame:
     if not blocks.has_heavy_ties:
         contributions = rows.withColumns({name: part.values for name, part in parts.items()})
-        return _window_totals(contributions, blocks, parts).withColumns(results)
+        return _window_totals(contributions, blocks, parts)
     # Too many rows share an instant for one task, so each instant is reduced to one row first.
     instant = [*blocks.by, "__place"]
     totals = (part.aggregate(part.values).alias(name) for name, part in parts.items())
     instants = rows.groupBy(all_quoted(instant)).agg(*totals)
-    return lookup(rows, _window_totals(instants, blocks, parts), instant).withColumns(results)
-
-
-def _part(rows: DataFrame, column: str, part: str) -> Running:
-    """What a row contributes to the count, sum, min or max of a column, and how that adds up."""
-    value = valid(rows, column)
-    if part == "count":
-        return Running("sum", value.isNotNull().cast("bigint"))
-    return Running(part, value.cast("double") if part == "sum" else value)
+    return lookup(rows.drop(*parts), _window_totals(instants, blocks, parts), instant)
 
 
 def _window_totals(rows: DataFrame, blocks: Blocks, parts: Mapping[str, Running]) -> DataFrame:
-    """Replace the contribution to each of the ``parts`` by the total over the row's window."""
+    """Replace the contribution to each of the ``parts`` by the total over the row's window.
+
+    The totals of the window's two parts are added too, with the endings ``__own`` and ``__previous``.
+    """
     is_echo = col("__is_echo")
     pieces, totals = {}, {}
     for name, part in parts.items():
@@ -133,26 +172,6 @@ def _window_totals(rows: DataFrame, blocks: Blocks, parts: Mapping[str, Running]
     return blocks.evaluate(echoed, pieces).where(~is_echo).withColumns(totals)
 
 
-def _by_sliding_frames(
-    rows: DataFrame, by: list[str], places: int, aggs: Mapping, min_periods: int
-) -> DataFrame:
-    """Any statistic, from a frame that slides over a stretch of buckets and the one before it."""
-    columns = dict.fromkeys(column for column, _ in aggs.values())
-    own, following = (floor_div(col("__bucket") + n, _BUCKETS_PER_STRETCH) for n in (0, 1))
-    spread = rows.select("*", F.posexplode(F.sequence(own, following)).alias("__copy", "__stretch"))
-    stretch = Window.partitionBy(*all_quoted(by), "__stretch")
-    frame = stretch.orderBy(col("__bucket") * places + col("__place")).rangeBetween(1 - places, 0)
-    gathered = {
-        f"__sorted_{column}": F.sort_array(F.collect_list(valid(rows, column)).over(frame))
-        for column in columns
-    }
-    results = {
-        name: from_sorted(stat, col(f"__sorted_{column}"), min_periods)
-        for name, (column, stat) in aggs.items()
-    }
-    return spread.withColumns(gathered).where("__copy = 0").withColumns(results)
-
-
 def _with_echoes(rows: DataFrame, needed: list[str]) -> DataFrame:
     """Each row, and its echo in the next bucket with nothing but the ``needed`` columns."""
     is_echo = col("__is_echo")

@@ -16,14 +16,22 @@ from pyspark.sql import functions as F
 
 from rowmark.errors import require_choice
 from rowmark.functions.missing import valid
-from rowmark.functions.statistics import MOVING_STATS, PARTS, from_parts, from_sorted
+from rowmark.functions.statistics import (
+    MOVING_STATS,
+    PARTS,
+    median_of_sorted,
+    moving_result,
+    summands,
+)
 from rowmark.operators.missing import nulls_for_missing
 from rowmark.plans.blocks import Blocks, Framed, Running
-from rowmark.schema import Names, as_list, col
+from rowmark.plans.joins import lookup
+from rowmark.plans.lineage import checkpoint
+from rowmark.schema import Names, all_quoted, as_list, col, type_of
 
-# Up to this many rows, a window's values are simply gathered. A longer one has at most this many
-# pieces.
-_SHORT_WINDOW = 32
+# A window is added up from at most so many pieces, which are not made shorter than so many rows.
+_MAX_PIECES = 32
+_MIN_PIECE_ROWS = 16
 
 
 class _Plan(NamedTuple):
@@ -72,34 +80,34 @@ class Moving(NamedTuple):
         require_choice("stat", self.stat, MOVING_STATS)
         if self.rows < 1:
             raise ValueError("a moving window needs at least one row")
-        values = valid(df, self.column)
+        values, kind = valid(df, self.column), PARTS.get(self.stat)
+        count = self._from_pieces("count", F.count(values))
+        if kind == "sum":
+            part = self._from_pieces(kind, F.try_sum(summands(df, self.column)))
+        elif kind:
+            part = self._from_pieces(kind, F.call_function(kind, values))
+        elif self.stat == "median":
+            name, gathered = self._name("sorted", self.rows), _last(self.rows, F.collect_list(values))
+            in_order = Framed(lambda window: F.sort_array(gathered.build(window)), gathered.before)
+            part = _Plan(median_of_sorted(col(name)), {name: in_order})
+        else:
+            name = self._name("var", self.rows)
+            part = _Plan(col(name), {name: _last(self.rows, F.var_samp(values.cast("double")))})
         needed = self.rows if self.min_periods is None else self.min_periods
-        if self.rows > _SHORT_WINDOW and self.stat in PARTS:
-            return self._from_pieces(values, needed)
-        name, gathered = self._name("sorted", self.rows), _last(self.rows, F.collect_list(values))
-        in_order = Framed(lambda window: F.sort_array(gathered.build(window)), gathered.before)
-        return _Plan(from_sorted(self.stat, col(name), needed), {name: in_order})
-
-    def _from_pieces(self, values: Column, needed: int) -> _Plan:
-        """Spark reads a whole frame again for every row. A window of 100 rows is also ten windows
-        of ten that end ten rows apart, which takes 20 reads instead of 100.
+        dtype = type_of(df, self.column)
+        result = moving_result(self.stat, count.result, part.result, needed, dtype)
+        return _Plan(result, {**count.first, **part.first}, {**count.then, **part.then})
+
+    def _from_pieces(self, kind: str, aggregate: Column) -> _Plan:
+        """Spark reads a whole frame again for every row. A window of 400 rows is also 20 windows of
+        20 that end 20 rows apart, which takes 40 reads instead of 400.
         """
-        size = max(math.isqrt(self.rows), math.ceil(self.rows / _SHORT_WINDOW))
-        pieces = {back: min(size, self.rows - back) for back in range(0, self.rows, size)}
-        aggregates = {
-            "count": F.count(values),
-            "sum": F.sum(values.cast("double")),
-            "min": F.min(values),
-            "max": F.max(values),
-        }
-        kinds, first, then = ("count", PARTS[self.stat]), {}, {}
-        for kind in kinds:
-            names = {n: self._name(f"piece_{kind}", n) for n in pieces.values()}
-            first |= {name: _last(n, aggregates[kind]) for n, name in names.items()}
-            lags = [F.lag(col(names[n]), back) for back, n in pieces.items()]
-            then[self._name(kind, self.rows)] = _joined(kind, lags, self.rows)
-        count, part = (col(self._name(kind, self.rows)) for kind in kinds)
-        return _Plan(from_parts(self.stat, count, part, needed), first, then)
+        size = max(math.isqrt(self.rows), math.ceil(self.rows / _MAX_PIECES), _MIN_PIECE_ROWS)
+        pieces = {back: min(size, self.rows - back) for back in reversed(range(0, self.rows, size))}
+        first = {self._name(kind, n): _last(n, aggregate) for n in pieces.values()}
+        lags = [F.lag(col(self._name(kind, n)), back) for back, n in pieces.items()]
+        name = self._name(kind, self.rows)
+        return _Plan(col(name), first, {name: _joined(kind, lags, self.rows)} if lags[1:] else {})
 
     def _name(self, what: str, rows: int) -> str:
         return f"__{what}_{rows}_{self.column}"
@@ -124,10 +132,16 @@ def along_series(
         blocks = Blocks(as_list(by), as_list(order_by))
     else:
         blocks = Blocks.sample(df, by, order_by, drop_copies)
+    far = [out for out in outputs.values() if isinstance(out, Shift) and blocks.is_far(out.periods)]
     plans = {name: output.plan(df) for name, output in outputs.items()}
     first = {name: step for plan in plans.values() for name, step in plan.first.items()}
     then = {name: step for plan in plans.values() for name, step in plan.then.items()}
-    evaluated = blocks.evaluate(df.distinct() if drop_copies else df, first, then)
+    joined = {name: output for output in far for name in output.plan(df).first}
+    framed = {name: step for name, step in first.items() if name not in joined}
+    rows = df.distinct() if drop_copies else df
+    evaluated = blocks.evaluate(rows, framed | (_places() if far else {}), then)
+    if far:
+        evaluated = _with_far_shifts(evaluated, as_list(by), joined)
     results = {name: plan.result for name, plan in plans.items()}
     return evaluated.withColumns(results).drop(*first, *then)
 
@@ -160,6 +174,22 @@ def rolling(
     return along_series(df, outputs, order_by, by, drop_copies)
 
 
+def _places() -> dict[str, Framed | Running]:
+    """A row's place in its series is the rows through its ties, less the ties after it."""
+    ties_after = Framed(lambda window: F.count("*").over(window) - F.row_number().over(window))
+    return {"__through": Running("sum", F.lit(1)), "__ties_after": ties_after}
+
+
+def _with_far_shifts(rows: DataFrame, by: list[str], shifts: Mapping[str, Shift]) -> DataFrame:
+    """Fetch values from beyond a block's margins, by joining the series to itself on place."""
+    placed = rows.withColumn("__place", F.expr("__through - __ties_after")).drop(*_places())
+    result = placed = checkpoint(placed)
+    for name, (column, periods) in shifts.items():
+        moved = (col("__place") + periods).alias("__place"), valid(placed, column).alias(name)
+        result = lookup(result, placed.select(*all_quoted(by), *moved), [*by, "__place"])
+    return result.drop("__place")
+
+
 def _last(rows: int, aggregate: Column) -> Framed:
     return Framed(lambda window: aggregate.over(window.rowsBetween(1 - rows, 0)), before=rows - 1)
 

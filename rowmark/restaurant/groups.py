@@ -1,7 +1,5 @@
 """Split, apply and combine over venues and power meters."""
 
-from itertools import accumulate
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -168,10 +166,14 @@ def smooth_days(readings: DataFrame, weight: float) -> DataFrame:
     """
     keep = 1 - weight
 
-    def smoothed(stretch: pa.Table, start: float | None) -> list[float]:
-        values = stretch["value"].to_numpy().tolist()
-        steps = accumulate(values, lambda last, value: weight * value + keep * last, initial=start)
-        return list(steps)[-len(values) :]
+    def smoothed(stretch: pa.Table, start: float | None) -> np.ndarray:
+        values = stretch["value"].to_numpy()
+        sums = weight * values
+        sums[0] = values[0] if start is None else sums[0] + keep * start
+        # Each step doubles the number of earlier readings that a sum has taken in.
+        for reach in 1 << np.arange((len(sums) - 1).bit_length()):
+            sums[reach:] += keep**reach * sums[:-reach]
+        return sums
 
     # A state is the number of readings, and the last smoothed value from no start and from 0.
     def summarize(stretch: pa.Table):

@@ -4,35 +4,26 @@ Neither sets a watermark. A watermark bounds the state by dropping late rows and
 keys, and here a row counts however late it comes.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowmark.errors import require_choice
 from rowmark.functions.statistics import SUMMARIES
 from rowmark.operators.grouping import Aggregations
 from rowmark.operators.resampling import resample
-from rowmark.plans.batches import map_batches
 from rowmark.schema import Names, as_list
 
 
 def first_occurrences(stream: DataFrame, key: Names) -> DataFrame:
-    """Pass on one row per ``key``. The state holds each key seen so far, and nothing else.
+    """Pass on one row per ``key``. The state holds the keys seen so far, and nothing else.
 
-    On a stream Spark shuffles every copy to its key's task. Copies are therefore thinned out where
-    they are read, so that a sender stuck in a loop does not bury that task.
+    On a stream Spark shuffles every copy to its key's task, which a sender stuck in a loop would
+    bury. So copies are first dropped within lanes, one for each input partition, and a key's task
+    gets one row per lane at most. The price is that a key is remembered in both steps.
     """
     keys = as_list(key)
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch).select(keys).append_column("__row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("__row", "min")])
-            yield batch.take(firsts["__row_min"].combine_chunks())
-
-    return map_batches(stream, thinned, stream.schema).dropDuplicates(keys)
+    in_lanes = stream.withColumn("__lane", F.spark_partition_id())
+    return in_lanes.dropDuplicates([*keys, "__lane"]).drop("__lane").dropDuplicates(keys)
 
 
 def running_periods(

@@ -2,10 +2,10 @@
 
 import random
 import statistics
+from fractions import Fraction
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
 
 import rowmark as rm
 from tests.support import INF, NAN, assert_rows, rows_of, settings
@@ -91,26 +91,52 @@ def test_apply_takes_data_frames_with_any_number_of_rows(table):
     assert_rows(rm.group_apply(df, "key", above_mean, "n bigint, key int"), [(5, 1), (6, 1)])
 
 
-def test_a_large_group_is_refused_unless_its_calculation_can_resume(spark, any_blocks):
+def test_a_large_group_is_taken_whole_in_batches_or_in_stretches(spark, any_blocks):
     df = spark.range(400).selectExpr("id", "IF(id < 390, 0, id) AS key")
 
     def running_total(stretch, before=None):
         ids = stretch["id"].to_numpy()
         return {"id": ids, "total": ids.cumsum() + (before[0] if before else 0.0)}
 
-    options = {"schema": "id bigint, total double", "order_by": "id", "max_group_rows": 100}
-    with pytest.raises(PythonException, match="more than max_group_rows=100"):
-        rm.group_apply(df, "key", running_total, **options).collect()
+    def batch_by_batch(batches):
+        before = None
+        for batch in batches:
+            assert len(batch) <= 5
+            yield (result := running_total(batch, before))
+            before = [result["total"][-1]]
+
+    # A state may be of any length.
     resume = rm.Resumable(
-        lambda stretch: [sum(stretch["id"].to_pylist())], lambda a, b: [a[0] + b[0]]
+        lambda stretch: [sum(stretch["id"].to_pylist())] * 100, lambda a, b: [a[0] + b[0]] * 100
     )
+    ways = [(running_total, {}), (batch_by_batch, {"in_batches": True}), (running_total, {"resume": resume})]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
-        result = rm.group_apply(df, "key", running_total, resume=resume, **options)
-        assert_rows(result, [(n, n * (n + 1) / 2 if n < 390 else float(n)) for n in range(400)])
-
-
-@pytest.mark.parametrize("max_task_values", [1000, 3])
-def test_trimming_takes_as_many_passes_as_each_group_needs(table, max_task_values):
+        for calculate, way in ways:
+            result = rm.group_apply(df, "key", calculate, "id bigint, total double", "id", **way)
+            assert_rows(result, [(n, n * (n + 1) / 2 if n < 390 else float(n)) for n in range(400)])
+
+
+@pytest.mark.parametrize("tail_values", [4096, 1])
+def test_values_on_the_very_edge_are_trimmed_as_exact_fractions_say(table, any_blocks, tail_values):
+    def trimmed(values: list[float]) -> tuple[int, int]:
+        kept, n_passes = list(map(Fraction, values)), 0
+        while True:
+            mean, variance = statistics.mean(kept), statistics.variance(kept)
+            inside = [value for value in kept if (value - mean) ** 2 <= 9 * variance]
+            if inside == kept:
+                return n_passes, len(kept)
+            kept, n_passes = inside, n_passes + 1
+
+    # But for rounding, the two outer values of each group lie three standard deviations out.
+    groups = [[c - d, *[c] * 17, c + d] for c in (0.0, 0.1, 7.3, 1e6) for d in (0.1, 0.7, 3.0, 1e300)]
+    df = table("key int, value double", *((key, v) for key, group in enumerate(groups) for v in group))
+    result = rm.trim_outliers(df, "key", "value", tail_values=tail_values)
+    expected = [(key, *trimmed(group)) for key, group in enumerate(groups)]
+    assert_rows(result.select("key", "n_passes", "n_kept"), expected)
+
+
+@pytest.mark.parametrize("tail_values", [1000, 1])
+def test_trimming_takes_as_many_passes_as_each_group_needs(table, tail_values):
     calm = [1.0, 2.0, 3.0, 4.0] * 5
     groups = {
         "layers": [*calm, 1e2, -1e9, 1e18],
@@ -122,7 +148,7 @@ def test_trimming_takes_as_many_passes_as_each_group_needs(table, max_task_value
     df = table("key string, value double", *rows, ("empty", None))
     rest = (20, statistics.fmean(calm), 1.0, 4.0)
     expected = [("layers", 23, 3, *rest), (None, 21, 1, *rest), ("calm", 20, 0, *rest)]
-    result = rm.trim_outliers(df, "key", "value", max_task_values=max_task_values)
+    result = rm.trim_outliers(df, "key", "value", tail_values=tail_values)
     assert_rows(result, [*expected, ("flat", 9, 0, 9, 7.0, 7.0, 7.0)])
 
 

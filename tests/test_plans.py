@@ -86,10 +86,10 @@ def test_unused_columns_are_not_read(planned, any_blocks, name):
         ("concat_columns", 1),
         ("reset_index", 1),
         ("unstack_level", 1),
-        ("asfreq", 2),
+        ("asfreq", 3),
         ("rolling_rows", 2),
         ("rolling_time", 2),
-        ("venue_daily_trend", 3),
+        ("venue_daily_trend", 5),
     ],
 )
 def test_shuffles_are_few_and_no_python_runs(planned, name, shuffles):
@@ -98,6 +98,46 @@ def test_shuffles_are_few_and_no_python_runs(planned, name, shuffles):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_only_a_median_gathers_its_window(planned):
+    assert "collect_list" not in planned("rolling_time")
+    by_rows = planned("rolling_rows")
+    assert by_rows.count("collect_list") == 1 and "lambda" not in by_rows
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda df: rm.group_aggregate(df, "key", {s: ("value", s) for s in ("median", "std", "last")}, "id"),
+        lambda df: rm.pivot_table(df, "id", "part", {"sum": ("value", "sum")}),
+        lambda df: rm.trim_outliers(df, "part", "value"),
+    ],
+    ids=["group_aggregate", "pivot_table", "trim_outliers"],
+)
+def test_the_input_is_read_once(spark, skewed, operator):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = skewed.selectExpr("id", "key", "value", "id % 3 AS part")
+    operator(rows.mapInArrow(counted, rows.schema)).toArrow()
+    assert n_read.value == N_ROWS
+
+
+def test_sorted_pairs_are_not_joined_again(planned):
+    assert "Join" not in planned("merge_sorted")
+
+
+@pytest.mark.parametrize("how", ["inner", "outer"])
+def test_a_filter_after_a_salted_merge_reaches_the_scan(spark, planned, skewed, tmp_path, how):
+    skewed.write.parquet(str(tmp_path / "rows"))
+    merged = rm.merge(spark.read.parquet(str(tmp_path / "rows")), keys(skewed), how)
+    plan = plan_of(merged.where("value > 400"))
+    assert "__left_salt" in plan and "GreaterThan(value,400.0)" in plan
+
+
 def test_weeks_and_months_share_one_reading_of_the_bills(spark):
     totals = queries()["resample_calendar"](spark, sample_folder("sf0.001"))
     totals.collect()
@@ -108,7 +148,32 @@ def keys(df: DataFrame) -> DataFrame:
     return df.sparkSession.range(N_ROWS).toDF("key")
 
 
+def partners(df: DataFrame) -> DataFrame:
+    """Twenty rows for the hot key, and one for a few others."""
+    return df.sparkSession.range(100).selectExpr("id AS partner", "IF(id < 20, 0, id) AS key")
+
+
+def few_on_both_sides(df: DataFrame) -> DataFrame:
+    """A key with 1% of the rows, which in a merge with itself makes most of the pairs."""
+    return df.selectExpr("id", "IF(id % 100 = 0, 0, id) AS key")
+
+
+def two_rows_decades_apart(df: DataFrame) -> DataFrame:
+    at = "timestampadd(YEAR, 54 * id, TIMESTAMP_NTZ '1970-01-01') AS at"
+    return df.where("id < 2").selectExpr("0 AS key", at, "value")
+
+
 EVEN_UNDER_SKEW = {
+    "inner merge": lambda df: rm.merge(df, partners(df)),
+    "kept side of a merge": lambda df: rm.merge(partners(df), df, "right"),
+    "few rows with many pairs": lambda df: rm.merge(*[few_on_both_sides(df)] * 2, on="key"),
+    "lag beyond a block": lambda df: rm.shift(df, "value", N_ROWS // 2, "id"),
+    "grid over a gap": lambda df: rm.asfreq(
+        two_rows_decades_apart(df), "h", {"value": ("value", "ffill")}, "at", "key"
+    ),
+    "periods in a gap": lambda df: rm.resample(
+        two_rows_decades_apart(df), "h", {"sum": ("value", "sum")}, "at", "key"
+    ),
     "outer merge": lambda df: rm.merge(df, keys(df), "outer"),
     "padded side of a merge": lambda df: rm.merge(keys(df), df, "left"),
     "merge of copies": lambda df: rm.merge(df.select("key"), keys(df), "outer"),

@@ -50,9 +50,30 @@ def test_found_values_become_distinct_column_names(table):
     assert wide.columns == ["idx", "(empty)", "A", "a~2", "idx~2"]
 
 
-def test_too_many_found_values_are_refused(spark):
-    with pytest.raises(rm.SchemaError, match="over 1000 values"):
-        rm.pivot(spark.range(1001).selectExpr("0 AS idx", "id", "1 AS value"), "idx", "id", "value")
+def test_any_number_of_found_values_become_columns_or_a_map(spark):
+    df = spark.range(1500).selectExpr("id % 2 AS idx", "id", "-id AS value")
+    wide = rm.pivot(df, "idx", "id", "value", name="{column}")
+    assert wide.columns == ["idx", *map(str, range(1500))]
+    assert_rows(wide, [(i, *(-n if n % 2 == i else None for n in range(1500))) for i in (0, 1)])
+    maps = dict(rm.pivot_map(df, "idx", "id", "value").collect())
+    assert maps == {i: {n: -n for n in range(i, 1500, 2)} for i in (0, 1)}
+    with pytest.raises(SparkRuntimeException, match="two rows fall into one cell"):
+        rm.pivot(df.union(df), "idx", "id", "value")
+
+
+def test_a_level_may_hold_the_separator(table):
+    df = table("idx int, total_bill_cash int, total_bill_gift_card int", (1, 2, 3))
+    levels = {"total_bill_gift_card": ("total_bill", "gift_card")}
+    long = rm.stack(df, "idx", "channel", level="inner", levels=levels)
+    assert long.columns == ["idx", "channel", "total_bill"]
+    assert_rows(long, [(1, "cash", 2), (1, "gift_card", 3)])
+
+
+def test_a_date_beside_a_zoned_timestamp_becomes_midnight_in_utc(spark):
+    df = spark.sql("SELECT 1 AS idx, DATE '2024-03-10' AS a_at, TIMESTAMP '2024-03-10 00:00:00Z' AS b_at")
+    stacked = rm.concat([df.selectExpr(f"{name} AS at") for name in ("a_at", "b_at")])
+    for long in (rm.stack(df, "idx", "side"), rm.melt(df, "idx", value_name="at"), stacked):
+        assert_rows(long.selectExpr("unix_seconds(at)"), [(1710028800,)] * 2)
 
 
 def test_ragged_maps_and_lists(series):

@@ -1,5 +1,7 @@
 """The stream source, sinks and state. The jobs built on them are in ``test_jobs``."""
 
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -37,6 +39,7 @@ def test_a_running_stream_drops_copies_of_rows_from_earlier_batches(spark, tmp_p
     # The state is on disk, and the thousand copies were gone before they reached it.
     assert "rocksdbPutCount" in state.customMetrics
     assert state.customMetrics["numDroppedDuplicateRows"] == 0
+    assert not re.search("Python|Arrow|Pandas", stream._jdf.queryExecution().analyzed().toString())
 
 
 def test_a_backlog_is_worked_off_in_batches_and_a_total_stays_undefined(spark, tmp_path, arrive):

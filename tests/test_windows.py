@@ -114,7 +114,7 @@ def test_windows_by_time(table, any_blocks, stats, tied):
     )
 
 
-def test_a_sparse_series_is_whole_across_its_stretches(spark):
+def test_a_sparse_series_is_whole_across_its_buckets(spark):
     at = "timestampadd(MINUTE, 20 * id, TIMESTAMP_NTZ '1969-12-25') AS at"
     df = spark.range(1000).selectExpr("id AS idx", at)
     result = rm.rolling_time(df, "1h", {"oldest": ("idx", "min")}, "at")
@@ -131,13 +131,38 @@ def test_a_huge_value_leaves_no_trace_once_it_is_out_of_the_window(table, any_bl
     assert column_of(by_rows, "sum") == sums
 
 
-def test_a_crowded_window_is_summed_but_not_gathered(spark):
+def test_a_crowded_window_has_every_statistic(spark):
     at = "timestampadd(MILLISECOND, id, TIMESTAMP_NTZ '2024-01-01') AS at"
-    df = spark.range(30_000).selectExpr("id AS idx", at, "1D AS value")
-    summed = rm.rolling_time(df, "1h", {"sum": ("value", "sum")}, "at")
-    assert column_of(summed, "sum") == list(range(1, 30_001))
-    with pytest.raises(rm.RowmarkError, match="allow only"):
-        rm.rolling_time(df, "1h", {"median": ("value", "median")}, "at")
+    df = spark.range(30_000).selectExpr("id AS idx", at, "1e9 + id AS value")
+    aggs = {stat: ("value", stat) for stat in ("count", "median", "std")}
+    result = rm.rolling_time(df, "1h", aggs, "at").selectExpr("count", "median - 1e9", "std")
+    spreads = [None, *((n * (n + 1) / 12) ** 0.5 for n in range(2, 30_001))]
+    assert_rows(result, [(i + 1, i / 2, spread) for i, spread in enumerate(spreads)])
+
+
+@pytest.mark.parametrize(("drop_copies", "std"), [(True, None), (False, 0.0)])
+def test_many_copies_of_one_reading(spark, drop_copies, std):
+    df = spark.range(20_001).selectExpr("TIMESTAMP_NTZ '2024-01-01' AS at", "0.1D AS value")
+    aggs = {stat: ("value", stat) for stat in ("median", "std")}
+    result = rm.rolling_time(df, "1h", aggs, "at", drop_copies=drop_copies)
+    assert result.select(*aggs).distinct().collect() == [(0.1, std)]
+
+
+def test_a_series_is_summed_in_time_order_whatever_else_the_table_holds(table):
+    own = [(0, i, START + timedelta(minutes=i), value) for i, value in enumerate([1e17, -1e17, 5.0])]
+    dense = [(1, i, START + timedelta(seconds=i), 1.0) for i in range(2000)]
+    for rows in (own, own + dense):
+        df, total = table("key int, idx int, at timestamp_ntz, value double", *rows), ("value", "sum")
+        results = [rm.rolling_time(df, "1h", {"sum": total}, "at", "key")]
+        results += [rm.rolling(df, n, {"sum": total}, "idx", "key", 1) for n in (12, 40)]
+        assert [column_of(result.where("key = 0"), "sum")[-1] for result in results] == [5.0] * 3
+
+
+def test_moving_sums_of_whole_numbers_keep_every_digit(table):
+    df = table("idx int, at timestamp_ntz, value bigint", (0, START, 2**53), (1, START, 1))
+    total = {"sum": ("value", "sum")}
+    for result in (rm.rolling(df, 40, total, "idx", min_periods=1), rm.rolling_time(df, "h", total, "at")):
+        assert column_of(result, "sum")[-1] == 2**53 + 1
 
 
 def test_unusable_windows_are_refused(table):
