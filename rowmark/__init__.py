@@ -2,7 +2,7 @@
 
 from rowmark.errors import LabelError, MergeError, RowmarkError, SchemaError
 from rowmark.functions.arithmetic import add, divide, multiply, subtract
-from rowmark.functions.masks import compare
+from rowmark.functions.masks import compare, compare_columns, isin
 from rowmark.functions.missing import finite, is_finite, isna, notna, valid
 from rowmark.operators.alignment import align, combine, combine_columns
 from rowmark.operators.apply import Resumable, group_apply
@@ -40,13 +40,14 @@ from rowmark.operators.labels import (
     take_positions,
     value_at,
 )
+from rowmark.operators.membership import isin_column
 from rowmark.operators.merge import merge, merge_cardinality
 from rowmark.operators.missing import count_present, dropna, fillna, nulls_for_missing
 from rowmark.operators.outliers import trim_outliers
 from rowmark.operators.ragged import explode_list, spread_entries, spread_list
 from rowmark.operators.regression import estimate_from_lines, fit_lines
-from rowmark.operators.resampling import asfreq, resample, shift_dates
-from rowmark.operators.reshape import melt, pivot, pivot_table, stack, unstack
+from rowmark.operators.resampling import asfreq, integrate, resample, shift_dates
+from rowmark.operators.reshape import melt, pivot, pivot_map, pivot_table, stack, unstack
 from rowmark.operators.selection import (
     assign,
     drop,
@@ -88,6 +89,7 @@ __all__ = [
     "combine",
     "combine_columns",
     "compare",
+    "compare_columns",
     "concat",
     "concat_columns",
     "count_present",
@@ -117,8 +119,11 @@ __all__ = [
     "hasnans",
     "head",
     "insert",
+    "integrate",
     "is_finite",
     "is_unique",
+    "isin",
+    "isin_column",
     "isna",
     "load",
     "lookup",
@@ -129,6 +134,7 @@ __all__ = [
     "notna",
     "nulls_for_missing",
     "pivot",
+    "pivot_map",
     "pivot_table",
     "profile",
     "read_database",

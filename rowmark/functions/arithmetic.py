@@ -1,37 +1,57 @@
-"""Element-wise arithmetic in double precision that no value can make fail.
+"""Element-wise arithmetic that no value can make fail.
 
 A missing operand or an undefined result, such as ``0 / 0``, gives null. No result is NaN.
+
+Results are doubles, unless an integer or decimal ``dtype`` is asked for. Whole and decimal operands
+then give the exact result, or null if that type cannot hold it. (Only where the operands' types call for
+over 38 digits does Spark round, to six decimals at the least.)
 """
 
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from rowmark.errors import require_choice
 from rowmark.functions.missing import nan_to_null
-from rowmark.schema import col
+from rowmark.schema import as_type, col, type_family
 
 Operand = Column | str | float
 
 
+def _column(operand: Operand) -> Column:
+    return col(operand) if isinstance(operand, str) else F.lit(operand)
+
+
 def _double(operand: Operand) -> Column:
-    """A column, a column's name or a number, as a double."""
-    return (col(operand) if isinstance(operand, str) else F.lit(operand)).cast("double")
+    return _column(operand).cast("double")
+
+
+def _calculate(operation, left: Operand, right: Operand, dtype: DataType | str | None) -> Column:
+    if dtype is None:
+        return nan_to_null(operation(_double(left), _double(right)))
+    require_choice("the family of dtype", type_family(as_type(dtype)), ["integer", "decimal"])
+    # Beside a decimal, an integer becomes a decimal too, and has room for the digits of a product.
+    wide = (F.coalesce(_column(x), F.lit(None).cast("decimal(1,0)")) for x in (left, right))
+    exact = operation(*wide)
+    narrowed = exact.try_cast(as_type(dtype))
+    return F.when(narrowed == exact, narrowed)
 
 
-def add(left: Operand, right: Operand) -> Column:
+def add(left: Operand, right: Operand, dtype: DataType | str | None = None) -> Column:
     """``left + right``, where each is a column, a column's name or a number."""
-    return nan_to_null(_double(left) + _double(right))
+    return _calculate(F.try_add, left, right, dtype)
 
 
-def subtract(left: Operand, right: Operand) -> Column:
+def subtract(left: Operand, right: Operand, dtype: DataType | str | None = None) -> Column:
     """``left - right``, where each is a column, a column's name or a number."""
-    return nan_to_null(_double(left) - _double(right))
+    return _calculate(F.try_subtract, left, right, dtype)
 
 
-def multiply(left: Operand, right: Operand) -> Column:
+def multiply(left: Operand, right: Operand, dtype: DataType | str | None = None) -> Column:
     """``left * right``, where each is a column, a column's name or a number."""
-    return nan_to_null(_double(left) * _double(right))
+    return _calculate(F.try_multiply, left, right, dtype)
 
 
 def divide(left: Operand, right: Operand) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rowmark.errors import require_choice
 from rowmark.functions.clock import literal
 from rowmark.functions.missing import notna
-from rowmark.schema import col
+from rowmark.schema import col, type_family, type_of
 
 _COMPARISONS = {
     "==": operator.eq,
@@ -40,11 +40,29 @@ def compare(df: DataFrame, name: str, op: str, value: object) -> Column:
     require_choice("op", op, [*_COMPARISONS, "!="])
     if op == "!=":
         return ~compare(df, name, "==", value)
-    if value is None or (isinstance(value, float) and math.isnan(value)):
+    if _is_missing(value):
         return F.lit(False)
     return notna(df, name) & _COMPARISONS[op](col(name), literal(value))
 
 
+def compare_columns(df: DataFrame, left: str, op: str, right: str) -> Column:
+    """``compare`` for two columns. If either side is missing, only ``!=`` is true."""
+    require_choice("op", op, [*_COMPARISONS, "!="])
+    if op == "!=":
+        return ~compare_columns(df, left, "==", right)
+    return notna(df, left) & notna(df, right) & _COMPARISONS[op](col(left), col(right))
+
+
+def isin(df: DataFrame, name: str, values: Sequence) -> Column:
+    """Whether the value is in a list. A missing one is exactly if the list has a missing one."""
+    present = [value for value in values if not _is_missing(value)]
+    if type_family(type_of(df, name)) == "float" and 0 in present:
+        # Spark looks a long list up by hash, which tells the two zeros apart.
+        present += [0.0, -0.0]
+    found = notna(df, name) & col(name).isin(*map(literal, present))
+    return found | ~notna(df, name) if any(map(_is_missing, values)) else found
+
+
 def compare_levels(df: DataFrame, levels: Sequence[str], op: str, key: Sequence) -> Column:
     """Whether the leading ``levels`` are ``<=`` or ``>=`` the tuple ``key``, level by level.
 
@@ -56,3 +74,7 @@ def compare_levels(df: DataFrame, levels: Sequence[str], op: str, key: Sequence)
         return reaches
     passes = compare(df, levels[0], op[0], key[0])
     return reaches & (passes | compare_levels(df, levels[1:], op, key[1:]))
+
+
+def _is_missing(value: object) -> bool:
+    return value is None or (isinstance(value, float) and math.isnan(value))

@@ -69,6 +69,25 @@ def parse_iso_instant(text: Column) -> Column:
     return zoned.try_cast("timestamp")
 
 
+def parse_mixed_iso(text: Column) -> Column:
+    """The instant that any everyday ISO form gives: a date, with or without time, fraction and zone.
+
+    The date is ``YYYYMMDD`` alone, or ``YYYY-MM-DD``, perhaps followed by 'T' or a space and ``hh:mm`` or
+    ``hh:mm:ss`` with up to nine decimals, which are cut to six. A time may end in 'Z' or an offset
+    ``hh``, ``hhmm`` or ``hh:mm`` of at most 18 hours. A date alone is midnight, and no zone is UTC.
+    """
+    text = F.regexp_replace(F.trim(text), rf"\A({_YEAR})({_TWO})({_TWO})\z", "$1-$2-$3")
+    seconds = r"(:[0-5][0-9])(?:(\.[0-9]{1,6}+)[0-9]{0,3})?"
+    zone = "Z|[+-](?:(?:0[0-9]|1[0-7])(?::?[0-5][0-9])?|18(?::?00)?)"
+    shape = rf"\A({_YEAR}-{_TWO}-{_TWO})(?:([ T]{_HOUR_MINUTE})(?:{seconds})?({zone})?)?\z"
+    parts = (
+        F.coalesce(F.nullif(F.regexp_extract(text, shape, group), F.lit("")), F.lit(default))
+        for group, default in enumerate([None, "T00:00", ":00", "", "Z"], start=1)
+    )
+    instant = F.concat(*parts).try_cast("timestamp")
+    return F.when(F.unix_micros(instant).between(clock.FIRST_MICROS, clock.LAST_MICROS), instant)
+
+
 def parse_formatted_instant(text: Column, format: str, exact: bool = True) -> Column:
     """The instant written in a zero-padded strftime ``format``; UTC unless it has ``%z``.
 

@@ -1,6 +1,6 @@
 """Matching tables by their row labels."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowmark.errors import require_choice
 from rowmark.functions.arithmetic import OPERATIONS
 from rowmark.functions.missing import valid
+from rowmark.operators.merge import merge
 from rowmark.operators.missing import nulls_for_missing
 from rowmark.schema import (
     Names,
@@ -82,17 +83,24 @@ def align(
     index: Names,
     join: str = "outer",
     suffixes: tuple[str, str] = ("_x", "_y"),
+    unique: bool = False,
 ) -> Aligned:
     """Put two tables on the same labels, with null where one lacks a label.
 
-    The ``suffixes`` tell shared column names apart in the combined table only.
+    A label with m rows on one side and n on the other gives m times n rows, as in a ``merge``. If the
+    labels are declared ``unique``, no keys are counted beforehand, and a repeat fails the job. The
+    ``suffixes`` tell shared column names apart in the combined table only.
     """
     shared = [name for name in other_columns(left, index) if name in right.columns]
     renamed = [
         table.withColumnsRenamed({name: name + suffix for name in shared})
         for table, suffix in zip((left, right), suffixes)
     ]
-    both = side_by_side(renamed, index, join)
+    if unique:
+        both = side_by_side(renamed, index, join)
+    else:
+        merged = merge(*(nulls_for_missing(table, index) for table in renamed), join, on=index)
+        both = merged.select(all_quoted([*as_list(index), *other_columns(merged, index)]))
     return Aligned(
         both.select(all_quoted(renamed[0].columns)).toDF(*left.columns),
         both.select(all_quoted(renamed[1].columns)).toDF(*right.columns),
@@ -101,11 +109,17 @@ def align(
 
 
 def combine(
-    left: DataFrame, op: str, right: DataFrame, index: Names, fill_value: float | None = None
+    left: DataFrame,
+    op: str,
+    right: DataFrame,
+    index: Names,
+    fill_value: float | Mapping[str, float | None] | None = None,
 ) -> DataFrame:
     """``left op right`` for '+', '-', '*' or '/', matched by row label and by column name.
 
-    A label or column that one table lacks counts as missing there.
+    A label or column that one table lacks counts as missing there. ``fill_value`` is that of
+    ``combine_columns``. A mapping from endings for the column names to fill values gives a set of
+    result columns for each, from one shuffle.
     """
     names = list(dict.fromkeys(other_columns(left, index) + other_columns(right, index)))
 
@@ -115,9 +129,13 @@ def combine(
         return table.selectExpr(*all_quoted(index), *doubles)
 
     both = side_by_side([operands(left, "left"), operands(right, "right")], index)
-    for i, name in enumerate(names):
-        both = combine_columns(both, name, f"__left_{i}", op, f"__right_{i}", fill_value)
-    return both.select(all_quoted([*as_list(index), *names]))
+    fills, results = fill_value if isinstance(fill_value, Mapping) else {"": fill_value}, []
+    for ending, fill in fills.items():
+        for i, name in enumerate(names):
+            both = combine_columns(both, name + ending, f"__left_{i}", op, f"__right_{i}", fill)
+            results.append(name + ending)
+    require_distinct_names([*as_list(index), *results])
+    return both.select(all_quoted([*as_list(index), *results]))
 
 
 def combine_columns(

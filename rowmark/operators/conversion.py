@@ -18,10 +18,11 @@ from pyspark.sql import types as T
 from rowmark.errors import SchemaError, require_choice
 from rowmark.functions import clock, durations, timestamps
 from rowmark.functions.missing import notna, valid
-from rowmark.functions.numbers import is_blank, parse_number
+from rowmark.functions.numbers import DECIMAL, INTEGER, is_blank, matches, parse_exact, parse_number
 from rowmark.schema import Names, as_list, as_type, col, type_family, type_of
 
 ISO_FORMAT = "ISO8601"
+MIXED_FORMAT = "mixed"
 _NUMBERS = ("integer", "float", "decimal")
 
 
@@ -32,16 +33,26 @@ class Conversion(NamedTuple):
     failed: Column
 
 
-def to_numeric(df: DataFrame, columns: Names, errors: str = "raise") -> DataFrame:
-    """Read text columns as doubles. Columns that hold numbers already stay as they are."""
+def to_numeric(
+    df: DataFrame, columns: Names, errors: str = "raise", dtype: T.DataType | str = "double"
+) -> DataFrame:
+    """Read text columns as numbers. Columns that hold numbers already stay as they are.
+
+    An integer or decimal ``dtype`` keeps every digit, and a number that it cannot hold exactly fails.
+    """
     names = [name for name in as_list(columns) if _family(df, name) not in _NUMBERS]
-    return _apply(df, {name: numeric_conversion(df, name) for name in names}, errors, "a number")
+    conversions = {name: numeric_conversion(df, name, dtype) for name in names}
+    return _apply(df, conversions, errors, "a number")
 
 
 def astype(
     df: DataFrame, types: Mapping[str, T.DataType | str], errors: str = "raise"
 ) -> DataFrame:
-    """Cast columns to the given types. Fractions are cut toward zero, and nothing wraps around."""
+    """Cast columns to the given types. Fractions are cut toward zero, and nothing wraps around.
+
+    A missing value has no integer. Text must be written as ``to_numeric`` reads it, and for an integer
+    in digits alone.
+    """
     conversions = {name: cast_conversion(df, name, dtype) for name, dtype in types.items()}
     return _apply(df, conversions, errors, "the requested type")
 
@@ -60,7 +71,7 @@ def to_datetime(
 ) -> DataFrame:
     """Read columns as timestamps: zoneless ones, or instants with ``utc``.
 
-    Text is read by a strftime ``format``, by 'ISO8601' with its zone offsets, or else by the
+    Text is read by a strftime ``format``, by 'ISO8601' with its zone offsets, by 'mixed' for all the forms of ``parse_mixed_iso``, or else by the
     everyday forms of ``parse_timestamp``. Numbers count ``unit`` from ``origin``.
     """
     dtype = T.TimestampType() if utc else T.TimestampNTZType()
@@ -75,12 +86,20 @@ def to_datetime(
             return F.concat(local.cast("string"), F.lit("Z")).cast(dtype) if utc else local
         if format == ISO_FORMAT:
             instant = timestamps.parse_iso_instant(col(name))
+        elif format == MIXED_FORMAT:
+            instant = timestamps.parse_mixed_iso(col(name))
         else:
             instant = timestamps.parse_formatted_instant(col(name), format, exact)
         return instant if utc else clock.from_micros(F.unix_micros(instant))
 
-    conversions = {name: _conversion(df, name, converted(name)) for name in as_list(columns)}
-    return _apply(df, conversions, errors, "a timestamp")
+    def conversion(name: str) -> Conversion:
+        value = converted(name)
+        if format == MIXED_FORMAT and _family(df, name) == "string":
+            # ISO has no word for a missing time, so here 'nan' is as unreadable as any other.
+            return Conversion(value, value.isNull() & notna(df, name) & (F.trim(col(name)) != ""))
+        return _conversion(df, name, value)
+
+    return _apply(df, {name: conversion(name) for name in as_list(columns)}, errors, "a timestamp")
 
 
 def to_timedelta(
@@ -99,21 +118,30 @@ def to_timedelta(
     return _apply(df, conversions, errors, "a duration")
 
 
-def numeric_conversion(df: DataFrame, name: str) -> Conversion:
+def numeric_conversion(df: DataFrame, name: str, dtype: T.DataType | str = "double") -> Conversion:
     """The expressions behind ``to_numeric``, for callers who want to see which values fail."""
     if _family(df, name) not in ("string", "boolean"):
         raise SchemaError(f"column {name!r} holds neither text nor booleans")
-    is_text = _family(df, name) == "string"
-    return _conversion(df, name, parse_number(col(name)) if is_text else col(name).cast("double"))
+    dtype = as_type(dtype)
+    require_choice("the family of dtype", type_family(dtype), _NUMBERS)
+    if _family(df, name) == "boolean":
+        value = col(name)
+    else:
+        is_exact = type_family(dtype) != "float"
+        value = parse_exact(col(name), dtype) if is_exact else parse_number(col(name))
+    return _conversion(df, name, value.cast(dtype))
 
 
 def cast_conversion(df: DataFrame, name: str, dtype: T.DataType | str) -> Conversion:
-    """The expressions behind ``astype``. A missing floating value has no integer, and fails."""
+    """The expressions behind ``astype``."""
     dtype = as_type(dtype)
-    value = valid(df, name).try_cast(dtype)
-    if _family(df, name) == "float" and type_family(dtype) == "integer":
-        return Conversion(value, value.isNull())
-    return Conversion(value, value.isNull() & notna(df, name))
+    family, value = type_family(dtype), valid(df, name).try_cast(dtype)
+    if _family(df, name) == "string" and family == "float":
+        value = parse_number(col(name)).cast(dtype)
+    elif _family(df, name) == "string" and family in _NUMBERS:
+        shape = INTEGER if family == "integer" else DECIMAL
+        value = F.when(matches(F.trim(col(name)), shape), value)
+    return Conversion(value, value.isNull()) if family == "integer" else _conversion(df, name, value)
 
 
 def _conversion(df: DataFrame, name: str, value: Column) -> Conversion:

@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 
 from rowmark.errors import SchemaError
 from rowmark.functions.clock import literal
+from rowmark.functions.formulas import formula
 from rowmark.functions.missing import valid_sql
-from rowmark.schema import all_quoted, quoted, require_distinct_names, type_family, type_of
+from rowmark.schema import (
+    all_quoted,
+    other_columns,
+    quoted,
+    require_distinct_names,
+    type_family,
+    type_of,
+)
 
 _ASSIGNMENT = re.compile(r"\s*(\w+)\s*=(?!=)(.+)", re.DOTALL)
 
@@ -23,9 +31,9 @@ def eval_assign(
 
     Expressions are Spark SQL, and are code that the caller must trust. They see the columns, also
     as ``df.name``, the earlier results and the ``variables``. Variables are bound as values and are
-    never spliced into the text, so they may come from anywhere.
+    never spliced into the text, so they may come from anywhere. Any other name is refused.
 
-    Within an expression integers have 64 bits and NaN is null. A NaN result becomes null, and a
+    Within an expression integers have 64 bits and NaN is null. A comparison with a missing value is false wherever it stands, so its negation, ``!=`` included, is true. ``/`` is ``divide``. A NaN result becomes null, and a
     boolean result that is null becomes false. Columns that are not assigned come back untouched.
     """
     lines = assignments.splitlines() if isinstance(assignments, str) else assignments
@@ -40,8 +48,10 @@ def eval_assign(
         *(f"{_operand_sql(df, name)} AS {quoted(name)}" for name in df.columns),
     ).withColumns({name: _bound(name, value) for name, value in variables.items()})
     for name, expression in parsed:
+        known = other_columns(scope, "__row")
         try:
-            scope = scope.alias("df").withColumn(name, F.expr(expression))
+            value = formula(df.sparkSession, expression, known, table="df")
+            scope = scope.alias("df").withColumn(name, value)
         except AnalysisException as error:
             raise SchemaError(
                 f"cannot evaluate {name} = {expression}: {error.getMessage()}"

@@ -15,7 +15,7 @@ from rowmark.functions.clock import literal
 from rowmark.functions.masks import compare, compare_levels
 from rowmark.functions.missing import valid
 from rowmark.operators.distinct import require_unique
-from rowmark.operators.missing import dropna
+from rowmark.operators.missing import dropna, nulls_for_missing, with_filler
 from rowmark.operators.selection import drop, filter_rows
 from rowmark.plans.joins import lookup
 from rowmark.plans.numbering import number_and_count, number_rows, sort_and_number
@@ -26,7 +26,6 @@ from rowmark.schema import (
     col,
     other_columns,
     require_distinct_names,
-    type_of,
 )
 
 
@@ -86,18 +85,22 @@ def get_labels(
 ) -> DataFrame:
     """Each request with the values under its label, or with ``default`` if it was not ``found``.
 
-    The labels of ``df`` must be unique. A missing label is never found, and a missing value under
+    The labels of ``df`` are checked for repeats right away. A missing label is never found, and a missing value under
     a label that exists stays missing.
     """
-    values = other_columns(df, index)
+    labelled = dropna(df, subset=index)
+    require_unique(labelled, index, "the labels of a table that is looked up")
+    return _answers(labelled, index, requests, default, found)
+
+
+def _answers(
+    df: DataFrame, index: Names, requests: DataFrame, default: object, found: str
+) -> DataFrame:
+    values = {name: with_filler(df, name, default) for name in other_columns(df, index)}
     require_distinct_names([*requests.columns, found, *values])
-    answers = lookup(requests, dropna(df, subset=index).withColumn(found, F.lit(True)), index)
-    is_found = col(found).isNotNull()
-    filled = (
-        F.when(is_found, valid(df, name)).otherwise(literal(default).cast(type_of(df, name)))
-        for name in values
-    )
-    return answers.select(*all_quoted(requests.columns), is_found, *filled).toDF(
+    answers, is_found = lookup(requests, df.withColumn(found, F.lit(True)), index), col(found)
+    filled = (F.when(is_found, own).otherwise(filler) for own, filler in values.values())
+    return answers.select(*all_quoted(requests.columns), is_found.isNotNull(), *filled).toDF(
         *requests.columns, found, *values
     )
 
@@ -111,10 +114,11 @@ def reindex(
 ) -> DataFrame:
     """Conform a table to the labels of another, with ``fill_value`` under those that it lacks.
 
-    The labels of ``df`` are checked for repeats right away. ``added`` names a flag for new rows.
+    The labels of ``df`` are checked for repeats right away, and a missing one is a label like any other. ``added`` names a flag for new rows.
     """
     require_unique(df, index, "the labels of a table that is reindexed")
-    rows = get_labels(df, index, labels.select(all_quoted(index)), fill_value, found="__found")
+    wanted = nulls_for_missing(labels.select(all_quoted(index)), index)
+    rows = _answers(nulls_for_missing(df, index), index, wanted, fill_value, found="__found")
     return (rows.withColumn(added, ~col("__found")) if added else rows).drop("__found")
 
 

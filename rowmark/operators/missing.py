@@ -1,15 +1,21 @@
 """Counting, dropping and filling missing values. ``windows.fill`` fills from neighbouring rows."""
 
+import math
 from collections.abc import Mapping
+from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowmark.errors import require_choice
 from rowmark.functions.clock import literal
 from rowmark.functions.masks import all_of, any_of
 from rowmark.functions.missing import notna, valid, valid_sql
-from rowmark.schema import Names, as_list, type_family, type_of
+from rowmark.schema import Names, as_list, common_type, type_family, type_of
+
+_INTEGER_BITS = {T.ByteType(): 8, T.ShortType(): 16, T.IntegerType(): 32, T.LongType(): 64}
 
 
 def count_present(df: DataFrame, columns: Names) -> Column:
@@ -34,15 +40,35 @@ def dropna(
 
 
 def fillna(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Replace the missing values of each named column by its constant or expression."""
-    filled = {
-        name: F.coalesce(valid(df, name), literal(value).cast(type_of(df, name)))
-        for name, value in values.items()
-    }
+    """Replace the missing values of each named column by its constant or expression.
+
+    A numeric column is widened if it could not hold its filler, as integers cannot hold 1.5.
+    """
+    filled = {name: F.coalesce(*with_filler(df, name, value)) for name, value in values.items()}
     return df.withColumns(filled)
 
 
+def with_filler(df: DataFrame, name: str, filler: object) -> tuple[Column, Column]:
+    """A column's valid values and a filler for them, in one type that changes neither."""
+    dtype, value = type_of(df, name), literal(filler)
+    if type_family(dtype) in ("integer", "decimal") and not _fits(filler, dtype):
+        own_type = df.select(value).schema[0].dataType
+        dtype = common_type([dtype, own_type]) if isinstance(own_type, T.NumericType) else dtype
+    return valid(df, name).cast(dtype), value.cast(dtype)
+
+
 def nulls_for_missing(df: DataFrame, columns: Names) -> DataFrame:
     """Turn NaN into null in ``columns``, so that all missing values form one key."""
     floating = [name for name in as_list(columns) if type_family(type_of(df, name)) == "float"]
     return df.withColumns({name: valid(df, name) for name in floating}) if floating else df
+
+
+def _fits(value: object, dtype: T.IntegralType | T.DecimalType) -> bool:
+    """Whether ``value`` is a plain number that the type holds as it is written."""
+    if type(value) not in (int, float, Decimal) or not math.isfinite(value):
+        return False
+    if isinstance(dtype, T.DecimalType):
+        units, limit = Fraction(str(value)) * 10**dtype.scale, 10**dtype.precision
+    else:
+        units, limit = Fraction(value), 2 ** (_INTEGER_BITS[dtype] - 1)
+    return units.denominator == 1 and abs(units) < limit

@@ -1,6 +1,9 @@
 """Conversions and bins. The unreadable texts are made up for these tests."""
 
+import re
 from datetime import date, datetime, timedelta, timezone
+from fractions import Fraction
+from itertools import product
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -54,7 +57,41 @@ def test_astype_never_wraps_around(series):
     df = series("int", 300, None, 5)
     assert values(rm.astype(df, {"value": "tinyint"}, errors="coerce")) == [None, None, 5]
     with pytest.raises(SparkRuntimeException, match="300"):
-        rm.astype(df, {"value": "tinyint"}).collect()
+        rm.astype(df.where("idx != 1"), {"value": "tinyint"}).collect()
+    with pytest.raises(SparkRuntimeException, match="a missing value"):
+        rm.astype(df.where("idx != 0"), {"value": "tinyint"}).collect()
+
+
+def test_astype_knows_the_usual_type_names_and_no_integer_for_a_gap(series):
+    df = series("int", 1, None)
+    types = [rm.astype(df, {"value": name}, "ignore").dtypes[1][1] for name in ("int8", "float64")]
+    assert types == ["int", "double"]
+    assert rm.astype(df, {"idx": "int32"}, "ignore").dtypes[0] == ("idx", "int")
+
+
+def test_astype_reads_text_strictly(series):
+    df = series("string", "8d", "NaN", " 7 ", "\t7", "2.5")
+    assert values(rm.astype(df, {"value": "float64"}, "coerce")) == [None, None, 7.0, None, 2.5]
+    assert values(rm.astype(df, {"value": "int8"}, "coerce")) == [None, None, 7, None, None]
+    with pytest.raises(SparkRuntimeException, match="8d"):
+        rm.astype(df.where("idx < 3"), {"value": "float64"}).collect()
+
+
+@pytest.mark.parametrize(("dtype", "scale", "limit"), [("int8", 0, 128), ("decimal(5,2)", 2, 1000)])
+def test_exact_numbers_are_those_that_fractions_give(series, dtype, scale, limit):
+    mantissas = ["0", "00", "1", "127", "1280", "1000", "0" * 50 + "5", "1" + "0" * 50, ""]
+    endings = ["", ".", ".0", ".5", ".25", ".125", ".50" + "0" * 50, "." + "0" * 50 + "1"]
+    exponents = ["", "e0", "E2", "e-1", "e+51", "e-50"]
+    texts = ["".join(parts) for parts in product(["", "+"], mantissas, endings, exponents)]
+
+    def exact(text: str) -> Fraction | None:
+        number = Fraction(text) if re.match(r"\+?\.?[0-9]", text) else None
+        fits = number is not None and (number * 10**scale).denominator == 1 and number < limit
+        return number if fits else None
+
+    odd = {" -1e1 ": -10, "0e99999999999": 0, "1e99999999999": None, "1e-2147483648": None, "8d": None}
+    result = rm.to_numeric(series("string", *texts, *odd), "value", "coerce", dtype)
+    assert values(result) == [*map(exact, texts), *odd.values()]
 
 
 @pytest.mark.parametrize(

@@ -66,6 +66,13 @@ def test_reindex_refuses_repeated_labels(table):
     df = table("idx int, value int", (1, 1), (1, 2))
     with pytest.raises(rm.LabelError, match="'idx': 1"):
         rm.reindex(df, "idx", df)
+    with pytest.raises(rm.LabelError, match="'idx': 1"):
+        rm.get_labels(df, "idx", df.select("idx"))
+
+
+def test_reindex_keeps_the_value_under_a_missing_label(table):
+    df, wanted = table("idx double, value int", (NAN, 5)), table("idx double", (None,), (1.0,))
+    assert_rows(rm.reindex(df, "idx", wanted, 0.5, "added"), [(None, 5.0, False), (1.0, 0.5, True)])
 
 
 def test_slices_may_be_open_or_name_fewer_levels(table):

@@ -25,13 +25,17 @@ OPERATORS = {
     "align": lambda df, i, k, t, v: rm.align(df, df, i).right,
     "concat": lambda df, i, k, t, v: rm.concat([df, rm.drop(df, k)], i, ignore_index=True),
     "group_transform": lambda df, i, k, t, v: rm.group_transform(df, k, {"m": (v, "median")}),
-    "trim_outliers": lambda df, i, k, t, v: rm.trim_outliers(df, k, v, max_task_values=2),
+    "trim_outliers": lambda df, i, k, t, v: rm.trim_outliers(df, k, v, tail_values=1),
     "fit_lines": lambda df, i, k, t, v: rm.estimate_from_lines(df, rm.fit_lines(df, k, i, v), k, i),
     "melt": lambda df, i, k, t, v: rm.melt(df, k, [i, v], "what", "amount").drop("what"),
     "pivot": lambda df, i, k, t, v: rm.pivot(df, i, k, v),
     "fill": lambda df, i, k, t, v: rm.fill(df, v, "ffill", [t, i], k),
     "rolling": lambda df, i, k, t, v: rm.rolling(df, 40, {"m": (v, "mean")}, i, k, 1),
     "rolling_time": lambda df, i, k, t, v: rm.rolling_time(df, "h", {"m": (v, "mean")}, t, k),
+    "time_spread": lambda df, i, k, t, v: rm.rolling_time(
+        df, "h", {"m": (v, "median"), "s": (v, "std")}, t, k
+    ),
+    "integrate": lambda df, i, k, t, v: rm.integrate(df, "5min", v, t, "2min", k),
     "resample": lambda df, i, k, t, v: rm.resample(df, "min", {v: (v, "last")}, t, k, i),
     "asfreq": lambda df, i, k, t, v: rm.asfreq(df, "min", {v: (v, "bfill")}, t, k, i),
 }
