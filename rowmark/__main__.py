@@ -28,7 +28,6 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("output", nargs="?", help="where to store the result; else it is shown")
     parser.add_argument("--overwrite", action="store_true", help="replace a stored result")
     parser.add_argument("--every", help="keep a stream running at this interval, e.g. '1 minute'")
-    parser.add_argument("--multiline", action="store_true", help="exports have quoted line breaks")
     return parser
 
 
@@ -40,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"there is no query or job {args.name!r}; --help lists them")
     if job and not args.output:
         parser.error(f"{args.name} needs an output")
-    options = {name: getattr(args, name) for name in ("overwrite", "every", "multiline")}
+    options = {name: getattr(args, name) for name in ("overwrite", "every")}
     options = {name: value for name, value in options.items() if value}
     for name in options.keys() - inspect.signature(job or save).parameters.keys():
         parser.error(f"{args.name} does not take --{name}")

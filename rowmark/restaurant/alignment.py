@@ -1,6 +1,7 @@
 """Matching tables by label, and stacking them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import rowmark as rm
 from rowmark.operators.alignment import Aligned
@@ -20,7 +21,8 @@ def series_filter_align(spark: SparkSession, folder: str) -> DataFrame:
     ratings = rm.nulls_for_missing(read(spark, folder, "ratings"), "value")
     flagged = rm.duplicated(ratings, "value", order_by="idx", name="is_repeat")
     good = filter_compare(spark, folder).withColumnRenamed("value", "above_3")
-    return rm.align(flagged, good, "idx").both.select("idx", "value", "above_3", "is_repeat")
+    both = rm.align(flagged, good, "idx", unique=True).both
+    return both.select("idx", "value", "above_3", "is_repeat")
 
 
 SERIES_FILTER_ALIGN_SQL = """
@@ -34,7 +36,7 @@ def aligned_card_takings(spark: SparkSession, folder: str) -> Aligned:
     """The card takings as counted and as credited, each on the days that either one has."""
     counted = read(spark, folder, "till_days").select(*TILL_DAY, "lunch_card", "dinner_card")
     credited = rm.cross_section(read(spark, folder, "bank_credits"), "channel", "card")
-    return rm.align(counted, credited, TILL_DAY)
+    return rm.align(counted, credited, TILL_DAY, unique=True)
 
 
 def align(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +57,7 @@ def aligned_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
     counted = days.select(*TILL_DAY, rm.add("lunch_cash", "dinner_cash").alias("counted"))
     cash = rm.cross_section(read(spark, folder, "bank_credits"), "channel", "cash")
     credited = cash.select(*TILL_DAY, rm.valid(cash, "amount").alias("credited"))
-    both = rm.align(counted, credited, TILL_DAY).both
+    both = rm.align(counted, credited, TILL_DAY, unique=True).both
     strict = rm.combine_columns(both, "difference", "credited", "-", "counted")
     return rm.combine_columns(strict, "difference_filled", "credited", "-", "counted", fill_value=0)
 
@@ -69,6 +71,64 @@ ALIGNED_ARITHMETIC_SQL = """
 """
 
 
+def aligned_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Subtract all counted takings from all credited ones, by till, day and channel's name.
+
+    Each difference is given strictly, and as ``_filled`` with 0 for a lone gap.
+    """
+    credits, channels = read(spark, folder, "bank_credits"), ["voucher", "card", "cash"]
+    credited = rm.pivot(credits, TILL_DAY, "channel", "amount", channels, name="{column}")
+    totals = (rm.add(f"lunch_{name}", f"dinner_{name}").alias(name) for name in ("cash", "card"))
+    counted = read(spark, folder, "till_days").select(*TILL_DAY, *totals)
+    both = rm.combine(credited, "-", counted, TILL_DAY, fill_value={"": None, "_filled": 0})
+    found = sorted(both.drop(*TILL_DAY).columns, key=lambda name: (name.endswith("_filled"), name))
+    return both.select(*TILL_DAY, *found)
+
+
+ALIGNED_TABLES_SQL = """
+    WITH credited AS (
+        SELECT till_id, business_day, nullif(max(amount) FILTER (channel = 'card'), 'nan') AS a,
+               nullif(max(amount) FILTER (channel = 'cash'), 'nan') AS b,
+               nullif(max(amount) FILTER (channel = 'voucher'), 'nan') AS c
+        FROM bank_credits GROUP BY till_id, business_day),
+    counted AS (
+        SELECT till_id, business_day, nullif(lunch_card + dinner_card, 'nan') AS x,
+               nullif(lunch_cash + dinner_cash, 'nan') AS y
+        FROM till_days)
+    SELECT till_id, business_day, nullif(a - x, 'nan') AS card, nullif(b - y, 'nan') AS cash,
+           NULL::DOUBLE AS voucher, nullif(coalesce(a - x, a, -x), 'nan') AS card_filled,
+           nullif(coalesce(b - y, b, -y), 'nan') AS cash_filled, c AS voucher_filled
+    FROM credited FULL JOIN counted USING (till_id, business_day)
+"""
+
+
+def aligned_payments(spark: SparkSession, folder: str) -> Aligned:
+    """The billed amounts of both till systems and the paid ones, each on the common bill numbers."""
+    systems = _bills_by_origin(spark, folder).items()
+    amounts = {origin: bills.select("bill_no", "idx", "total_bill") for origin, bills in systems}
+    paid = F.aggregate(
+        F.filter("shares", rm.is_finite),
+        F.lit(None).cast("double"),
+        lambda total, share: F.coalesce(total + share, share),
+    )
+    tickets = read(spark, folder, "tickets").select("bill_no", "ticket_id", paid.alias("paid"))
+    return rm.align(rm.concat(amounts, names="origin"), tickets, "bill_no")
+
+
+def align_repeated_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Set every version of each bill beside every payment for it, keeping those that lack either."""
+    return aligned_payments(spark, folder).both
+
+
+ALIGN_REPEATED_LABELS_SQL = """
+    SELECT bill_no, origin, idx, total_bill, ticket_id,
+           list_sum([share FOR share IN shares IF isfinite(share)]) AS paid
+    FROM (SELECT bill_no, 'archive' AS origin, idx, total_bill FROM tips_archive
+          UNION ALL SELECT bill_no, 'current', idx, total_bill FROM tips)
+    FULL JOIN tickets USING (bill_no)
+"""
+
+
 def _bills_by_origin(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {"current": read(spark, folder, "tips"), "archive": read(spark, folder, "tips_archive")}
 

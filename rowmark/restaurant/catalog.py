@@ -9,11 +9,13 @@ from rowmark.restaurant import (
     alignment,
     conversions,
     encodings,
+    feeds,
     gaps,
     groups,
     inspection,
     jobs,
     labels,
+    loyalty,
     merges,
     reports,
     reshaping,
@@ -35,7 +37,9 @@ _MODULES = [
     time_series,
     reshaping,
     reports,
+    loyalty,
     jobs,
+    feeds,
     streams,
 ]
 

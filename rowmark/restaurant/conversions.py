@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import rowmark as rm
 from rowmark.functions.clock import duration_micros
-from rowmark.operators.conversion import ISO_FORMAT, numeric_conversion
+from rowmark.operators.conversion import ISO_FORMAT, MIXED_FORMAT, numeric_conversion
 from rowmark.restaurant.tables import read
 from rowmark.schema import type_of
 
@@ -81,6 +81,27 @@ TO_NUMERIC_IGNORE_SQL = f"""
 """
 
 
+def exact_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Read diners and money without losing a digit, and sum them over a venue's last 12 entries.
+
+    Whatever its type cannot hold exactly is null.
+    """
+    entries = (
+        read(spark, folder, "form_entries")
+        .selectExpr("entry_id", "venue_id", "diners_text AS diners", "amount_text AS amount")
+        .transform(rm.to_numeric, "diners", "coerce", "bigint")
+        .transform(rm.to_numeric, "amount", "coerce", "decimal(18,2)")
+    )
+    sums = {f"moving_{name}": (name, "sum") for name in ("diners", "amount")}
+    moving = rm.rolling(entries, 12, sums, order_by="entry_id", by="venue_id", min_periods=1)
+    visit_key = rm.add(rm.multiply("entry_id", 1_000_000, "decimal(30,0)"), "venue_id", "bigint")
+    return moving.select(
+        *("entry_id", "diners", "amount", visit_key.alias("visit_key")),
+        rm.multiply("amount", 2, "decimal(28,2)").alias("double_amount"),
+        *(F.when(F.isnotnull("venue_id"), F.col(name)).alias(name) for name in sums),
+    )
+
+
 def narrowed_series(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Three series, each typed as single bytes if all of it fits, and else as it was."""
     ratings = read(spark, folder, "ratings").toDF("row_label", "value")
@@ -145,6 +166,15 @@ TO_DATETIME_TEXT_SQL = f"""
 """
 
 
+def to_datetime_iso(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Read visit and sending times as one column of mixed ISO forms, all on the UTC clock."""
+    entries = read(spark, folder, "form_entries")
+    texts = rm.melt(entries, "entry_id", ["visit_text", "sent_text"], "column_name", "parsed_at")
+    filled = texts.selectExpr("*", "coalesce(trim(parsed_at) != '', false) AS is_filled")
+    parsed = rm.to_datetime(filled, "parsed_at", _errors(strict), format=MIXED_FORMAT)
+    return parsed.selectExpr("* EXCEPT (is_filled)", "is_filled AND parsed_at IS NULL AS is_bad")
+
+
 def to_datetime_utc(spark: SparkSession, folder: str) -> DataFrame:
     """Read the times at which forms were sent, from any zone, as instants that can be compared."""
     return (

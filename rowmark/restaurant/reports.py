@@ -124,7 +124,7 @@ def reconcile_tills(spark: SparkSession, folder: str) -> DataFrame:
     counts = rm.combine_columns(meals, "counted", "lunch", "+", "dinner", fill_value=0)
     credits = read(spark, folder, "bank_credits").where("channel IN ('cash', 'card')")
     credits = credits.select(*cell, rm.finite(F.col("amount")).alias("credited"))
-    cells = rm.align(counts.select(*cell, "counted"), credits, cell).both
+    cells = rm.align(counts.select(*cell, "counted"), credits, cell, unique=True).both
     return (
         cells.where("counted IS NOT NULL OR credited IS NOT NULL")
         .withColumn("agrees", F.abs(F.expr("counted - credited")) < HALF_A_CENT)
@@ -168,7 +168,7 @@ def takings_against_power(spark: SparkSession, folder: str) -> DataFrame:
     takings = rm.resample(bills, aggs={"takings": ("amount", "sum")}, time="paid_at", **daily)
     power = rm.resample(readings, aggs={"mean_kw": ("value", "mean")}, time="read_at", **daily)
     return rm.assign(
-        rm.align(takings, power, ["venue_id", "on_day"]).both,
+        rm.align(takings, power, ["venue_id", "on_day"], unique=True).both,
         on_day=F.col("on_day").cast("date"),
         takings_per_kw=rm.divide("takings", "mean_kw"),
     )

@@ -73,6 +73,40 @@ def tips_dinner_mask_head(spark: SparkSession, folder: str) -> DataFrame:
     return selected
 
 
+def with_review_masks(bills: DataFrame, guests: DataFrame) -> DataFrame:
+    """Add masks on tip, meal and card, and ``selected``: main meals with an odd tip or unknown card."""
+    tests = {"tip_above": ">", "tip_at_most": "<=", "tip_equal": "==", "tip_differs": "!="}
+    masks = {name: rm.compare_columns(bills, "tip", op, "total_bill") for name, op in tests.items()}
+    masked = rm.assign(bills, **masks, main_meal=rm.isin(bills, "time", ["Lunch", "Dinner"]))
+    carded = rm.isin_column(masked, "card_no", guests, "card_no", name="known_card")
+    return carded.selectExpr("*", "main_meal AND (tip_above OR NOT known_card) AS selected")
+
+
+def write_bills_for_review(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Store the lunches and dinners whose tip exceeds the bill or whose card is unknown, whole."""
+    bills = read(spark, folder, "tips")
+    masked = with_review_masks(bills, read(spark, folder, "guests"))
+    rm.save(masked.where("selected").select(bills.columns), output, overwrite=True)
+    return rm.load(spark, output)
+
+
+def compare_isin_masks(spark: SparkSession, folder: str) -> DataFrame:
+    """Show for every bill the masks that decide whether it is selected for review."""
+    bills = read(spark, folder, "tips")
+    return with_review_masks(bills, read(spark, folder, "guests")).drop(*bills.columns[1:])
+
+
+COMPARE_ISIN_MASKS_SQL = """
+    SELECT idx, coalesce(a > b, false) AS tip_above, coalesce(a <= b, false) AS tip_at_most,
+           coalesce(a = b, false) AS tip_equal, NOT tip_equal AS tip_differs,
+           coalesce(time IN ('Lunch', 'Dinner'), false) AS main_meal, known_card,
+           main_meal AND (tip_above OR NOT known_card) AS selected
+    FROM (SELECT idx, time, nullif(tip, 'nan') AS a, nullif(total_bill, 'nan') AS b,
+                 EXISTS (FROM guests g WHERE g.card_no IS NOT DISTINCT FROM t.card_no) AS known_card
+          FROM tips t)
+"""
+
+
 def insert_drop(spark: SparkSession, folder: str) -> DataFrame:
     """List the bills without personal columns, and with the sum paid after the bill's number."""
     bills = rm.drop(read(spark, folder, "tips"), ["card_no", "voucher", "remark"])

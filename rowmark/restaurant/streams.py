@@ -85,7 +85,7 @@ def follow_daily_totals(
     totals = running_periods(bills, "D", aggs, "paid_at", "venue_id", name="paid_on")
     totals = totals.withColumn("paid_on", F.col("paid_on").cast("date"))
     table, progress = _paths(output)
-    with upsert_into(totals, table, key, progress, every) as query:
+    with upsert_into(totals, table, key, progress, every, "trunc(paid_on, 'month')") as query:
         query.awaitTermination()
     return rm.KeyedTable(spark, table, key).read()
 

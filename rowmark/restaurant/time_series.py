@@ -204,6 +204,40 @@ RESAMPLE_CALENDAR_SQL = """
 """
 
 
+def meter_daily_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn each meter's power readings into daily energy, and show how much of a day was measured.
+
+    A reading holds until the next, but for two hours at most.
+    """
+    readings = read(spark, folder, "readings").drop("venue_id").where(rm.is_finite(F.col("value")))
+    days = rm.integrate(readings, "D", "value", "read_at", "2h", "meter_id", tie_break="reading_id")
+    return days.selectExpr(
+        "meter_id", "date(read_at) AS on_day", "covered_micros", "integral AS kwh", "mean AS mean_kw"
+    )
+
+
+METER_DAILY_ENERGY_SQL = """
+    WITH spells AS (
+        SELECT meter_id, read_at, arg_max(value, reading_id) AS kw, least(
+            coalesce(lead(read_at) OVER (PARTITION BY meter_id ORDER BY read_at), read_at),
+            read_at + INTERVAL 2 HOUR) AS ends_at
+        FROM readings WHERE read_at IS NOT NULL AND isfinite(value) GROUP BY meter_id, read_at),
+    grid AS (
+        SELECT meter_id,
+               unnest(generate_series(min(read_at)::DATE, max(read_at)::DATE, INTERVAL 1 DAY)) AS d
+        FROM spells GROUP BY meter_id),
+    shares AS (
+        SELECT g.meter_id, d, kw, IF(kw IS NULL, 0,
+            epoch_us(least(ends_at, d + INTERVAL 1 DAY)) - epoch_us(greatest(read_at, d))) AS held
+        FROM grid g LEFT JOIN spells s
+        ON g.meter_id = s.meter_id AND read_at < d + INTERVAL 1 DAY AND ends_at > d)
+    SELECT meter_id, d::DATE AS on_day, sum(held)::BIGINT AS covered_micros,
+           coalesce(sum(kw * held / 3.6e9), 0) AS kwh,
+           kwh * 3.6e9 / nullif(covered_micros, 0) AS mean_kw
+    FROM shares GROUP BY meter_id, d
+"""
+
+
 def asfreq(spark: SparkSession, folder: str) -> DataFrame:
     """Put each meter on a 15-minute grid from its first reading, unfilled and filled either way."""
     readings = rm.dropna(_timed_readings(spark, folder), subset="value")

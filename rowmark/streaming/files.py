@@ -56,7 +56,12 @@ def append_to(
 
 
 def upsert_into(
-    totals: DataFrame, path: str, key: Names, progress: str, every: str | None = None
+    totals: DataFrame,
+    path: str,
+    key: Names,
+    progress: str,
+    every: str | None = None,
+    bucket: str | None = None,
 ) -> AbstractContextManager[StreamingQuery]:
     """Keep the ``KeyedTable`` at ``path`` equal to a streaming aggregate by ``key``.
 
@@ -65,7 +70,7 @@ def upsert_into(
     """
 
     def store(changed: DataFrame, _batch: int) -> None:
-        KeyedTable(changed.sparkSession, path, key).upsert(changed)
+        KeyedTable(changed.sparkSession, path, key, bucket=bucket).upsert(changed)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(store)
     return _running(totals.sparkSession, writer, progress, every)

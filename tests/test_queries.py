@@ -18,6 +18,7 @@ from rowmark.restaurant import (
     inspection,
     jobs,
     labels,
+    loyalty,
     merges,
     reports,
     reshaping,
@@ -25,6 +26,7 @@ from rowmark.restaurant import (
     streams,
     time_series,
 )
+from tests import test_reports
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, sample_folder
 
 DEFINED_IN_SQL = [
@@ -33,6 +35,7 @@ DEFINED_IN_SQL = [
     (selections.tips_dinner_head, selections.TIPS_DINNER_HEAD_SQL),
     (selections.tips_dinner_mask_counts, selections.TIPS_DINNER_MASK_COUNTS_SQL),
     (selections.tips_dinner_mask_head, selections.TIPS_DINNER_HEAD_SQL),
+    (selections.compare_isin_masks, selections.COMPARE_ISIN_MASKS_SQL),
     (selections.insert_drop, selections.INSERT_DROP_SQL),
     (selections.select_dtypes, selections.SELECT_DTYPES_SQL),
     (selections.arithmetic, selections.ARITHMETIC_SQL),
@@ -59,6 +62,8 @@ DEFINED_IN_SQL = [
     (alignment.series_filter_align, alignment.SERIES_FILTER_ALIGN_SQL),
     (alignment.align, alignment.ALIGN_SQL),
     (alignment.aligned_arithmetic, alignment.ALIGNED_ARITHMETIC_SQL),
+    (alignment.aligned_tables, alignment.ALIGNED_TABLES_SQL),
+    (alignment.align_repeated_labels, alignment.ALIGN_REPEATED_LABELS_SQL),
     (alignment.concat_outer, alignment.CONCAT_OUTER_SQL),
     (alignment.concat_inner, alignment.CONCAT_INNER_SQL),
     (alignment.concat_keys, alignment.CONCAT_KEYS_SQL),
@@ -96,6 +101,7 @@ DEFINED_IN_SQL = [
     (time_series.shift_dates, time_series.SHIFT_DATES_SQL),
     (time_series.resample, time_series.RESAMPLE_SQL),
     (time_series.resample_calendar, time_series.RESAMPLE_CALENDAR_SQL),
+    (time_series.meter_daily_energy, time_series.METER_DAILY_ENERGY_SQL),
     (time_series.asfreq, time_series.ASFREQ_SQL),
     (time_series.asfreq_calendar, time_series.ASFREQ_CALENDAR_SQL),
     (time_series.date_range, time_series.DATE_RANGE_SQL),
@@ -118,6 +124,8 @@ DEFINED_IN_SQL = [
     (reports.year_over_year, reports.YEAR_OVER_YEAR_SQL),
     (reports.reconcile_tills, reports.RECONCILE_TILLS_SQL),
     (reports.takings_against_power, reports.TAKINGS_AGAINST_POWER_SQL),
+    (loyalty.guest_summary_table, loyalty.GUEST_SUMMARY_TABLE_SQL),
+    (loyalty.cohort_retention, loyalty.COHORT_RETENTION_SQL),
     (jobs.dinner_tip_rate_table, jobs.DINNER_TIP_RATE_TABLE_SQL),
     (jobs.save_load, jobs.SAVE_LOAD_SQL),
     (jobs.upsert_bills, jobs.UPSERT_BILLS_SQL),
@@ -144,6 +152,8 @@ SPECIAL_WHEN_EMPTY = {
     jobs.upsert_bills,
     labels.set_axis,
     labels.take_positions,
+    loyalty.cohort_retention,
+    loyalty.guest_summary_table,
     merges.merge_outer,
     merges.merge_validate,
     streams.stream_drop_duplicates,
@@ -180,7 +190,7 @@ def test_query_matches_its_sql_on_empty_tables(spark, empty_folder, query, sql):
 
 def test_every_query_is_tested():
     without_sql = set(catalog.queries()) - {query.__name__ for query, _ in DEFINED_IN_SQL}
-    assert all(f"test_{name}" in globals() for name in without_sql)
+    assert all(f"test_{name}" in globals() | vars(test_reports) for name in without_sql)
 
 
 @pytest.mark.parametrize(

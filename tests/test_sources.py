@@ -1,5 +1,7 @@
 """Literal tables, delimited files, databases and stored tables."""
 
+import random
+import re
 import uuid
 from datetime import date, datetime
 from decimal import Decimal
@@ -69,9 +71,9 @@ def test_every_record_is_accepted_rejected_or_skipped(spark, tmp_path):
     ]
     rejected += [f"{2**63},2,a", "-- end --", "N,X,TEXT"]
     skipped = ["n,x,text", "", '"n","x","text"']
-    (tmp_path / "a.csv").write_text("\x1e".join([*skipped, *rejected, *accepted]), newline="")
+    (tmp_path / "a.csv").write_text("\n".join([*skipped, *rejected, *accepted]), newline="")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
-        records = rm.read_delimited(spark, str(tmp_path), SCHEMA, terminator="\x1e")
+        records = rm.read_delimited(spark, str(tmp_path), SCHEMA, crlf=False)
         assert_rows(records.accepted, accepted.values())
         assert_rows(records.rejected.select("record"), zip(rejected))
         assert_rows(records.skipped.select("record"), zip(skipped))
@@ -99,11 +101,50 @@ def test_without_a_schema_each_column_gets_the_type_that_fits_it_throughout(spar
 
 def test_line_breaks_may_both_end_records_and_stand_in_quotes(spark, tmp_path):
     (tmp_path / "a.csv").write_text('n,x,text\n1,2,"two\nlines ""q"" \\"\n1,2\nbad,2, a\n3,,\n')
-    records = rm.read_delimited(spark, str(tmp_path), SCHEMA, multiline=True)
+    records = rm.read_delimited(spark, str(tmp_path), SCHEMA)
     assert_rows(records.accepted, [(1, 2.0, 'two\nlines "q" \\'), (3, None, None)])
     assert_rows(records.rejected.select("record"), [("1,2",), ("bad,2, a",)])
 
 
+def test_an_unclosed_quote_costs_one_record_and_a_quoted_line_is_no_record(spark, tmp_path):
+    lines = ['1,,"a\r', "9,9,inside\r", 'b"\r', '2,,"open', "3,,x", "4,,y"]
+    (tmp_path / "a.csv").write_text("\n".join(lines), newline="")
+    records = rm.read_delimited(spark, str(tmp_path), SCHEMA)
+    assert_rows(records.accepted.drop("x"), [(1, "a\r\n9,9,inside\r\nb"), (3, "x"), (4, "y")])
+    assert_rows(records.rejected.select("record"), [('2,,"open',)])
+
+
+def test_files_read_in_many_pieces_give_the_records_of_one_reading(spark, tmp_path, tiny_blocks):
+    def records_of(lines: list[str]) -> list[str]:
+        field, found = '(?:"(?:[^"]|"")*+"|[^",]*)', []
+        while lines:
+            odd = [i for i, line in enumerate(lines) if line.count('"') % 2]
+            longer = "\n".join(lines[: odd[1] + 1]) if odd[1:] and odd[0] == 0 else ""
+            found.append(longer if re.fullmatch(",".join([field] * 3), longer) else lines[0])
+            lines = lines[found[-1].count("\n") + 1 :]
+        return found
+
+    # Deliberately garbled lines, of which many can either open a field or close one.
+    rng, kinds = random.Random(1), ['a,b,"c', 'a,b,"', 'd"', '",e,"', '"', 'f,g,"h""i"', "j,k,l", 'm""', ""]
+    files = {name: rng.choices(kinds, k=600) for name in ("a.csv", "b.csv")}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 400}):
+        assert spark.read.text(str(tmp_path / "a.csv")).rdd.getNumPartitions() > 5
+        parsed = rm.read_delimited(spark, str(tmp_path), "a string, b string, c string").parsed
+        expected = [(record,) for lines in files.values() for record in records_of(lines)]
+        assert_rows(parsed.select("__record"), expected)
+
+
+def test_files_without_a_schema_are_matched_by_column_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('no,"a.b",note\n1,TRUE,"x\ny"\nno,a.b,note\n')
+    (tmp_path / "b.tsv").write_text("\nnote\tno\na,b\t+02\ntoo\tmany\tfields\n")
+    records = rm.read_delimited(spark, str(tmp_path), sep_by_suffix={".tsv": "\t"})
+    assert records.accepted.dtypes == [("no", "bigint"), ("a.b", "boolean"), ("note", "string")]
+    assert_rows(records.labelled("first"), [("1", 1, True, "x\ny"), ("a,b", 2, None, "a,b")])
+    assert (records.rejected.count(), records.skipped.count()) == (1, 4)
+
+
 @pytest.fixture
 def database(spark):
     """The URL of a Derby database in the session's own memory. It opens no port."""
@@ -141,6 +182,28 @@ def test_a_partitioned_table_comes_back_unchanged(spark, series, tmp_path):
     assert_rows(rm.load(spark, path, where=F.col("part") == "007"), [(3, "007")])
 
 
+def test_the_number_of_files_follows_the_data_and_not_the_tasks(spark, tmp_path):
+    rm.save(spark.range(20_000, numPartitions=16), str(tmp_path), {"month": F.col("id") % 12})
+    assert len(list(tmp_path.glob("*/month=*/*.parquet"))) == 12
+
+
+def test_plain_parquet_is_loaded_too(spark, tmp_path):
+    spark.range(3).coalesce(1).write.parquet(str(tmp_path / "t"))
+    for path in (tmp_path / "t", *(tmp_path / "t").glob("*.parquet")):
+        assert_rows(rm.load(spark, str(path), where=F.col("id") > 0), [(1,), (2,)])
+
+
+def test_compaction_rewrites_only_the_buckets_that_changed(spark, table, tmp_path):
+    stored = rm.KeyedTable(spark, str(tmp_path), "idx", max_changes=1, bucket="idx DIV 10")
+    batches, expected = [{0: "a", 10: "b", 11: "c", None: "d"}, {10: "e"}, {20: "f"}, {}, {None: "g"}], {}
+    for batch in batches:
+        stored.upsert(table("idx int, value string", *batch.items()))
+        expected |= batch
+        assert_rows(rm.load(spark, str(tmp_path)), expected.items())
+        n_buckets = len({idx and idx // 10 for idx in batch})
+        assert len(list(max(tmp_path.iterdir()).glob("*=*"))) == n_buckets
+
+
 def test_a_path_in_use_is_refused_and_overwriting_deletes_nothing(spark, series, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
