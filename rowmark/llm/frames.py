@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowmark.plans.sampling import shuffle_partitions
 from rowmark.schema import col
 
 # The most copies of one row that a single task unfolds in one go.
@@ -66,10 +67,6 @@ def replicate(df: DataFrame, expected_most: float) -> DataFrame:
     firsts = f"IF(times > 0, sequence(0L, times - 1, {_COPIES_PER_RUN}L), NULL)"
     runs = df.selectExpr("*", f"explode({firsts}) AS first_copy")
     if expected_most > _COPIES_PER_RUN:
-        runs = runs.repartition(shuffle_partitions(df), "draw", "first_copy")
+        runs = runs.repartition(shuffle_partitions(df.sparkSession), "draw", "first_copy")
     copies = f"sequence(first_copy, least(first_copy + {_COPIES_PER_RUN}, times) - 1)"
     return runs.selectExpr(*kept, f"explode({copies}) AS copy")
-
-
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

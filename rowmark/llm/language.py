@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rowmark.llm.frames import with_fields
 from rowmark.llm.segmentation import PieceTrie, lattices
-from rowmark.llm.text import split_words, text_or_empty
+from rowmark.llm.text import slices_by_size, split_words, text_or_empty
 from rowmark.llm.vocabulary import default_path, read_ranks
 from rowmark.plans.lineage import checkpoint
 from rowmark.schema import col
@@ -28,6 +28,7 @@ UNDETERMINED = "und"
 # ISO 639-3 has fewer codes than this. A column with more distinct labels is not one of languages,
 # and this is what bounds the size of a model.
 _MOST_LANGUAGES = 8_000
+_SLICE_BYTES = 8_000_000
 
 
 class LanguageModels(NamedTuple):
@@ -90,7 +91,8 @@ def identify_languages(
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        return _predict(texts, models)
+        parts = slices_by_size(texts, _SLICE_BYTES)
+        return pa.concat_arrays([_predict(texts[part], models) for part in parts])
 
     text = text_or_empty(text_column)
     return with_fields(docs, predict(F.when(_has_letter(text), _letters_only(text)).otherwise("")))
@@ -105,7 +107,8 @@ def _letters_only(text: Column) -> Column:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for language, rows in _by_language(batches):
+    parts = (batch[part] for batch in batches for part in slices_by_size(batch["text"], _SLICE_BYTES))
+    for language, rows in _by_language(parts):
         words = split_words(pc.utf8_lower(rows["text"]))
         counts = np.bincount(words.codes)
         columns = [np.full(len(counts), language), words.distinct, counts]

@@ -7,18 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmark.errors import require_choice
-from rowmark.llm.frames import (
-    collapse_repeats,
-    let,
-    replicate,
-    restored,
-    set_aside,
-    shuffle_partitions,
-    uniform,
-)
+from rowmark.llm.frames import collapse_repeats, let, replicate, restored, set_aside, uniform
 from rowmark.llm.text import text_or_empty
 from rowmark.plans.joins import balanced_lookup
 from rowmark.plans.lineage import checkpoint
+from rowmark.plans.sampling import shuffle_partitions
 from rowmark.schema import col, quoted
 
 
@@ -117,7 +110,7 @@ def poisson_quantile(mean: Column, probability: Column) -> Column:
 
 def _in_hash_order(df: DataFrame, hashed: Column) -> DataFrame:
     """A total sort. A hash is uniform, so its ranges are known without a pass to sample them."""
-    n_partitions = shuffle_partitions(df)
+    n_partitions = shuffle_partitions(df.sparkSession)
     placed = df.withColumn("place", uniform(hashed))
     partition = (F.col("place") * n_partitions).cast("int")
     return placed.repartitionById(n_partitions, partition).sortWithinPartitions("place")

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from rowmark.llm.text import utf8_bytes
+from rowmark.llm.text import run_bounds, joined_bytes
 
 # Words are put into lattices of about this many bytes, which bounds a task's memory.
 _LATTICE_BYTES = 100_000
@@ -96,8 +96,7 @@ class Lattice:
 
 def lattices(words: pa.Array, trie: PieceTrie) -> Iterator[tuple[slice, Lattice]]:
     """Lattices for successive slices of the words."""
-    data, bounds = utf8_bytes(words)
-    firsts = np.flatnonzero(np.diff(bounds[:-1] // _LATTICE_BYTES, prepend=-1))
-    for start, stop in pairwise([*firsts, len(words)]):
+    data, bounds = joined_bytes(words)
+    for start, stop in pairwise(run_bounds(bounds[:-1] // _LATTICE_BYTES)):
         own = bounds[start : stop + 1]
         yield slice(start, stop), Lattice(data[own[0] : own[-1]], own - own[0], trie)

@@ -1,5 +1,7 @@
 """What a word is, for Spark expressions and for Arrow batches alike."""
 
+import math
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +15,9 @@ from rowmark.schema import col
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# What a text weighs in a slice besides its bytes.
+_ROW_BYTES = 16
+
 
 class Words(NamedTuple):
     """The words of some texts, in reading order: ``distinct[codes[i]]`` is in text ``owners[i]``."""
@@ -35,6 +40,23 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def slices_by_size(texts: pa.Array, n_bytes: int) -> list[slice]:
+    """Even slices of non-null texts, of about ``n_bytes`` at most.
+
+    Working arrays are many times as large as their text, so a batch is taken a slice at a time.
+    """
+    if not len(texts):
+        return []
+    ends = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES)
+    even_bytes = ends[-1] // math.ceil(ends[-1] / n_bytes) + 1
+    return [slice(start, stop) for start, stop in pairwise(run_bounds(ends // even_bytes))]
+
+
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal, non-negative values begins, and where the last ends."""
+    return np.append(np.flatnonzero(np.diff(values, prepend=-1)), len(values))
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split a batch of texts at ASCII white space. A null text has no words."""
     split = pc.ascii_split_whitespace(texts)
@@ -44,7 +66,7 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), owners.filter(filled).to_numpy())
 
 
-def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts end to end, and the bounds of the texts among them."""
     wide = texts.cast(pa.large_binary())
     _, offsets, data = wide.buffers()

@@ -12,10 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowmark.llm.frames import let
-from rowmark.llm.text import Words, split_words
+from rowmark.llm.text import Words, slices_by_size, split_words
 
 _WORD_BUCKETS = 64
 _FIELD_BUCKETS = 16
+_SLICE_BYTES = 4_000_000
 
 # Kinds of words, as RE2 patterns: plain, capitalised, shouted, with a digit, with a symbol, without
 # a letter, ending a sentence, and ending a clause.
@@ -33,7 +34,13 @@ _WORD_SHAPES = (
 
 def content_features(text: Column) -> Column:
     """The shares of hashed words and of kinds of words in a non-null text, and its repetitiveness."""
-    return F.arrow_udf(_content_features, "array<float>")(text)
+
+    @F.arrow_udf("array<float>")
+    def features(texts: pa.Array) -> pa.Array:
+        parts = slices_by_size(texts, _SLICE_BYTES)
+        return pa.concat_arrays([_content_features(texts[part]) for part in parts])
+
+    return features(text)
 
 
 def metadata_features(text: Column, fields: Sequence[Column]) -> Column:

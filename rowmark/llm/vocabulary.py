@@ -10,7 +10,7 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowmark.llm.text import utf8_bytes
+from rowmark.llm.text import joined_bytes
 
 # The pattern by which these vocabularies split text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -57,7 +57,7 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     ``SPLIT_PATTERN`` always begins a match at a space before a visible ASCII character. Cutting
     there lets a batch encode each of its distinct words just once.
     """
-    data, bounds = utf8_bytes(texts)
+    data, bounds = joined_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = (data[:-1] == _SPACE) & (data[1:] > _SPACE) & (data[1:] < _DELETE)
     is_cut[bounds] = True
