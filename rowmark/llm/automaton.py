@@ -1,9 +1,9 @@
 """A smoothed n-gram model as a weighted automaton with failure arcs, for one block of text.
 
 A state is a history that the training text has. An arc reads a word that has followed that history,
-with its smoothed probability. If there is no such arc, the failure arc leads, at the backoff weight,
-to the history without its oldest word. See Allauzen, Mohri and Roark, "Generalized algorithms for
-constructing statistical language models" (2003).
+with its smoothed probability. If there is no such arc, the failure arc leads, at the backoff
+weight, to the history without its oldest word. See Allauzen, Mohri and Roark, "Generalized
+algorithms for constructing statistical language models" (2003).
 """
 
 from collections.abc import Sequence

@@ -94,19 +94,20 @@ def classify_quality(
 ) -> DataFrame:
     """Score every document, given ``labels`` of 1 (good) or 0 for some of the ids.
 
-    One classifier sees the words of a text, the other the ``metadata_columns`` and the page's layout.
-    Both are fitted, right away, on a hashed sample of at most ``max_labelled`` labelled documents. In
-    each of the ``exchanges``, both judge all unlabelled documents. Of those that one is sure of, by a
-    calibrated probability of ``confidence``, about ``pseudo_labels`` join the other's training rows, in
-    the proportion of the true labels. Those two numbers bound all that is collected.
-
-    There is one row per input row: the id, ``labelled``, ``content_score``, ``metadata_score``, their
-    combination ``score``, and ``kept``, which is true from ``threshold`` on.
-
-    A null text counts as empty, and a null field is a value of its own. An id whose labels are null,
-    or neither 0 nor 1, or contradict each other, is unlabelled, as is a null id. Repeated rows are
-    learned from once and scored alike. Without any labels all scores are one half. Other columns are
-    ignored, and no documents give no rows.
+    One classifier sees the words of a text, the other the ``metadata_columns`` and the page's
+    layout. Both are fitted, right away, on a hashed sample of at most ``max_labelled`` labelled
+    documents. In each of the ``exchanges``, both judge all unlabelled documents. Of those that one
+    is sure of, by a calibrated probability of ``confidence``, about ``pseudo_labels`` join the
+    other's training rows, in the proportion of the true labels. Those two numbers bound all that is
+    collected.
+
+    There is one row per input row: the id, ``labelled``, ``content_score``, ``metadata_score``,
+    their combination ``score``, and ``kept``, which is true from ``threshold`` on.
+
+    A null text counts as empty, and a null field is a value of its own. An id whose labels are
+    null, or neither 0 nor 1, or contradict each other, is unlabelled, as is a null id. Repeated
+    rows are learned from once and scored alike. Without any labels all scores are one half. Other
+    columns are ignored, and no documents give no rows.
     """
     text = text_or_empty(text_column)
     features = docs.select(
@@ -119,7 +120,9 @@ def classify_quality(
     rows = balanced_lookup(store(features, "views"), known, "id", measure=False)
     rows = store(rows, "labelled-views")
 
-    examples = _sample(rows.where("label IS NOT NULL").withColumn("stratum", F.lit(0)), {0: max_labelled})
+    examples = _sample(
+        rows.where("label IS NOT NULL").withColumn("stratum", F.lit(0)), {0: max_labelled}
+    )
     if len(examples):
         unlabelled = rows.where("label IS NULL")
         classifier = co_train(examples, unlabelled, exchanges, confidence, pseudo_labels)
@@ -157,7 +160,9 @@ def co_train(
 
 
 def _agreed_labels(labels: DataFrame, id_column: str, label_column: str) -> DataFrame:
-    given = labels.select(col(id_column).alias("id"), col(label_column).cast("double").alias("given"))
+    given = labels.select(
+        col(id_column).alias("id"), col(label_column).cast("double").alias("given")
+    )
     valid = given.where("id IS NOT NULL AND given IN (0, 1)")
     return valid.groupBy("id").agg(F.avg("given").alias("label")).where("label IN (0, 1)")
 

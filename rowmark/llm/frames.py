@@ -29,7 +29,7 @@ def with_fields(df: DataFrame, result: Column) -> DataFrame:
 
 
 def set_aside(df: DataFrame, *working: Column | str) -> DataFrame:
-    """The ``working`` columns, and all those of ``df`` under numbers, with which no name clashes."""
+    """The ``working`` columns, and all those of ``df`` under numbers, where no name clashes."""
     numbered = (col(name).alias(f"column_{i}") for i, name in enumerate(df.columns))
     return df.select(*working, *numbered)
 

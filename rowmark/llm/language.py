@@ -52,8 +52,8 @@ def fit_languages(
     """Learn, right away, from all rows that have a language and a text with a letter.
 
     The words of each language are counted once. Each iteration then goes over that table, and only
-    the expected counts of the pieces are collected. ``smoothing`` is the share of probability that is
-    spread evenly over the vocabulary. Repeated rows count each time.
+    the expected counts of the pieces are collected. ``smoothing`` is the share of probability that
+    is spread evenly over the vocabulary. Repeated rows count each time.
     """
     trie = PieceTrie(read_ranks(vocabulary or default_path("byte_bpe_multi_50k.tiktoken")))
     labelled = docs.select(
@@ -82,7 +82,7 @@ def fit_languages(
 def identify_languages(
     docs: DataFrame, models: LanguageModels, *, text_column: str = "text"
 ) -> DataFrame:
-    """Add the most probable language of each whole text as ``lang_pred``, its posterior as ``score``.
+    """Add each whole text's likeliest language as ``lang_pred``, its posterior as ``score``.
 
     Only the text's letters are looked at, in lower case. A text that is null or has no letter gets
     'und' and the score 0, as does every text if no language was learned. A tie goes to the language
@@ -107,7 +107,9 @@ def _letters_only(text: Column) -> Column:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (batch[part] for batch in batches for part in slices_by_size(batch["text"], _SLICE_BYTES))
+    parts = (
+        batch[part] for batch in batches for part in slices_by_size(batch["text"], _SLICE_BYTES)
+    )
     for language, rows in _by_language(parts):
         words = split_words(pc.utf8_lower(rows["text"]))
         counts = np.bincount(words.codes)

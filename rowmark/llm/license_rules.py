@@ -1,14 +1,15 @@
 """The sentences of common licence notices, and the rules that make licences of them.
 
 Patterns are matched against normalised sentences: lower case, 'licence' spelt 'license', and every
-run of other characters than letters and digits a single space. So 'Version 2.0' reads 'version 2 0'.
+run of other characters than letters and digits a single space. So 'Version 2.0' reads 'version 2
+0'.
 """
 
 from typing import NamedTuple
 
 
 class Rule(NamedTuple):
-    """A licence, the terms it sets, and the identifiers of the sentences that state it, in order."""
+    """A licence, its terms, and the identifiers of the sentences that state it, in order."""
 
     license: str
     terms: str
@@ -18,20 +19,23 @@ class Rule(NamedTuple):
 # The kinds of terms, from the least to the most restrictive.
 TERMS = ("public_domain", "permissive", "copyleft", "no_derivatives", "noncommercial", "reserved")
 
-# A sentence speaks of licensing if it holds one of these. Every rule has such a sentence.
+# Every known sentence holds one of these, so no other needs to be compared with the patterns.
 KEYWORDS = (
-    "licens",
-    "licenc",
+    "advertising",
+    "basis",
     "copyright",
-    "reserved",
-    "redistribut",
-    "hereby",
     "domain",
-    "commons",
-    "released",
-    "distributed",
-    "published",
-    "available",
+    "endorse",
+    "later",
+    "licen",
+    "permission",
+    "provided",
+    "redistribution",
+    "reserved",
+    "terms",
+    "under",
+    "unencumbered",
+    "warranty",
 )
 
 _DENIAL = r"(?<!\b(?:not|never|no longer|isn t|aren t|cannot)(?: be| been| yet)? )"

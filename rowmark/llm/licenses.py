@@ -32,13 +32,14 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the licences that each whole text states.
 
-    A text that holds one of the ``keywords`` is split into sentences. Each is normalised and becomes
-    the identifiers of the known ``sentences`` in it. The ``rules`` are then tried in order: one matches
-    if its sentences follow each other with nothing between, and it uses them up. The new columns:
+    A text is split into sentences. Each is normalised and becomes the identifiers of the known
+    ``sentences`` in it, all of which must hold one of the ``keywords``. The ``rules`` are then
+    tried in order: one matches if its sentences follow each other with nothing between, and it uses
+    them up. The new columns:
 
     - ``licenses``: the distinct licences, in the order of the text.
-    - ``license_terms``: the most restrictive of their terms. Without a licence it is 'unknown' if some
-      sentence speaks of licensing, and otherwise 'none'.
+    - ``license_terms``: the most restrictive of their terms. Without a licence it is 'unknown' if
+      some sentence speaks of licensing, and otherwise 'none'.
     - ``license_sentences``: the identifiers found, in order, as evidence; 'unknown' stands for a
       sentence on licensing or copyright that is not in the catalogue.
 
@@ -48,7 +49,9 @@ def scan_licenses(
     text = text_or_empty(text_column)
     # Letters outside ASCII are in no keyword, and would only slow the lower-casing down.
     relevant = let(F.lower(F.regexp_replace(text, r"[^\x00-\x7F]", "")), _holding(keywords))
-    found = F.flatten(F.transform(_normalised_sentences(text), lambda s: _identify(s, sentences)))
+    found = F.flatten(
+        F.transform(_normalised_sentences(text), lambda own: _identify(own, sentences, keywords))
+    )
     identifiers = F.when(relevant, found).otherwise(F.array().cast("array<string>"))
     return with_fields(docs, let(identifiers, lambda sequence: _findings(sequence, rules)))
 
@@ -68,7 +71,7 @@ def _normalised_sentences(text: Column) -> Column:
     return F.filter(F.transform(split, normalised), lambda sentence: sentence.rlike(r"\p{L}{2}"))
 
 
-def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
+def _identify(sentence: Column, sentences: Mapping[str, str], keywords: Sequence[str]) -> Column:
     """The identifiers of a sentence. It has several if a missing stop has run some together."""
     places = [
         F.struct(
@@ -79,7 +82,10 @@ def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
     ]
     known = F.sort_array(F.filter(F.array(*places), lambda match: match["place"] > 0))["name"]
     other = F.when(sentence.rlike("licens|copyright"), UNKNOWN).otherwise(PROSE)
-    return let(known, lambda names: F.when(F.size(names) > 0, names).otherwise(F.array(other)))
+    identified = let(
+        known, lambda names: F.when(F.size(names) > 0, names).otherwise(F.array(other))
+    )
+    return F.when(_holding(keywords)(sentence), identified).otherwise(F.lit([PROSE]))
 
 
 def _findings(identifiers: Column, rules: Sequence[Rule]) -> Column:
@@ -88,7 +94,9 @@ def _findings(identifiers: Column, rules: Sequence[Rule]) -> Column:
 
     def apply_rule(sequence: Column, number: Column) -> Column:
         run, mark = F.get(F.lit(runs), number), F.format_string("[%d]", number)
-        return F.replace(F.replace(sequence, F.concat(F.lit(f"<{PREAMBLE}>"), run), mark), run, mark)
+        return F.replace(
+            F.replace(sequence, F.concat(F.lit(f"<{PREAMBLE}>"), run), mark), run, mark
+        )
 
     def summary(numbers: Column) -> Column:
         def of_matches(values: list) -> Column:

@@ -12,7 +12,7 @@ from rowmark.llm.text import text_or_empty
 from rowmark.plans.joins import balanced_lookup
 from rowmark.plans.lineage import checkpoint
 from rowmark.plans.sampling import shuffle_partitions
-from rowmark.schema import col, quoted
+from rowmark.schema import col
 
 
 def source_rates(
@@ -28,9 +28,9 @@ def source_rates(
     """Each ``source`` with its ``size``, its ``target_share`` and the ``rate`` that reaches it.
 
     Sizes are in 'characters' or 'documents', and are added up right away. The mixture is ``epochs``
-    times as large as the input. A source that ``weights`` does not name has ``default_weight``; null
-    is a source like any other. Weights are relative to those of the sources that have any size, so
-    a source without text, or one that is absent, takes no share.
+    times as large as the input. A source that ``weights`` does not name has ``default_weight``;
+    null is a source like any other. Weights are relative to those of the sources that have any
+    size, so a source without text, or one that is absent, takes no share.
     """
     require_choice("unit", unit, ["characters", "documents"])
     if not all(0 <= number < math.inf for number in [*weights.values(), default_weight, epochs]):
@@ -63,10 +63,10 @@ def mix_sources(
     """Repeat or leave out documents so that the sources meet their weights, and shuffle them all.
 
     Each document occurs a Poisson number of times, whose mean is the rate of its source; see
-    ``source_rates``. The number is the distribution's inverse at a hash of the seed and the document,
-    so a task that is run again draws the same. The result has the input's columns and, unless
-    ``copy_column`` is None, the number of the copy, from 0. Its partitions, read in order, are in the
-    order of a hash of document and copy.
+    ``source_rates``. The number is the distribution's inverse at a hash of the seed and the
+    document, so a task that is run again draws the same. The result has the input's columns and,
+    unless ``copy_column`` is None, the number of the copy, from 0. Its partitions, read in order,
+    are in the order of a hash of document and copy.
 
     Repeated rows draw once, with their rates added up, and their copies are numbered through. Null
     ids and null or empty texts are drawn like any others. An empty table stays empty.

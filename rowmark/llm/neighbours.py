@@ -56,17 +56,17 @@ def nearest_neighbours(
     """For each query, the ``k`` vectors with the largest inner products that the search finds.
 
     Each true neighbour is found with at least the probability ``confidence``. The columns are
-    ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the original vectors
-    in double precision. Ties go to the smaller id. With ``exclude_own``, a query does not find the
-    vector that has its id.
+    ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the original
+    vectors in double precision. Ties go to the smaller id. With ``exclude_own``, a query does not
+    find the vector that has its id.
 
     Both tables are counted right away. The vectors are hashed to shards of about ``shard_rows`` and
     the queries to blocks of about ``block_queries``. A task indexes one shard and searches it for
     one block, so its memory is bounded however many vectors are equal.
 
-    A row takes no part if its id is null, or if its vector is null, zero or has a null or non-finite
-    component. Of rows with one id, that with the least vector counts. Shorter vectors are padded
-    with zeros. Other columns are ignored, and if either table is empty so is the result.
+    A row takes no part if its id is null, or if its vector is null, zero or has a null or
+    non-finite component. Of rows with one id, that with the least vector counts. Shorter vectors
+    are padded with zeros. Other columns are ignored, and if either table is empty so is the result.
     """
     if k < 1 or n_projections < 1 or not 0 < confidence < 1:
         raise ValueError("k and n_projections must be positive, and confidence between 0 and 1")
@@ -164,7 +164,9 @@ def _every_part(n_parts: int) -> Column:
 def _to_cells(rows: DataFrame, shard: Column, block: Column):
     """One row per id, grouped by the pairs of shard and block that it takes part in."""
     distinct = rows.groupBy("id").agg(F.min("vector").alias("vector"))
-    return distinct.select("*", shard.alias("shard"), block.alias("block")).groupBy("shard", "block")
+    return distinct.select(
+        "*", shard.alias("shard"), block.alias("block")
+    ).groupBy("shard", "block")
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, search: Search) -> pa.Table:

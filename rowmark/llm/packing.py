@@ -43,8 +43,8 @@ def pack_documents(
 
     A document is cut only if it exceeds the largest capacity, into pieces of that length and a
     remainder. The pieces are hashed to shards of about ``shard_bytes`` of text, and each shard is
-    packed by ``best_fit``. So no source or document can crowd a task, and the result does not depend
-    on how the input is partitioned. The corpus is measured right away.
+    packed by ``best_fit``. So no source or document can crowd a task, and the result does not
+    depend on how the input is partitioned. The corpus is measured right away.
 
     There is one row per sequence: ``sequence_id``, ``capacity``, ``n_tokens``, the unpadded
     ``token_ids``, and four lists that describe its pieces in order: ``doc_ids``, ``copies``,

@@ -57,8 +57,8 @@ class QualityRules:
       has over ``max_noise_per_word`` runs of symbols, or of '!' and '?', per word.
 
     A document is rejected if the removed lines hold over ``max_lost_share`` of its words. Whatever
-    its lines, it is rejected if it has under ``min_words`` words, or if over ``max_repeat_percent`` of
-    them lie in repeated windows.
+    its lines, it is rejected if it has under ``min_words`` words, or if over ``max_repeat_percent``
+    of them lie in repeated windows.
     """
 
     max_menu_item_words: float = 3
@@ -77,11 +77,11 @@ def apply_quality_rules(
     """Add each document's measures, its cleaned text and the verdict.
 
     Of the original text: ``n_words``; ``word_chars``, the code points in words; ``n_symbols``;
-    ``n_dup_lines``, the lines with a word that equal an earlier one; ``n_repeat_words``, the words in
-    three-word windows that occur more than once; and ``base_failed``, for too few or too repetitive
-    words. Of the cleaning: ``n_navigation_lines``, ``n_boilerplate_lines``, ``n_punctuation_lines``,
-    ``lost_share`` and ``clean_text``, which is the other lines, blank ones included, unchanged. Last
-    comes ``kept``.
+    ``n_dup_lines``, the lines with a word that equal an earlier one; ``n_repeat_words``, the words
+    in three-word windows that occur more than once; and ``base_failed``, for too few or too
+    repetitive words. Of the cleaning: ``n_navigation_lines``, ``n_boilerplate_lines``,
+    ``n_punctuation_lines``, ``lost_share`` and ``clean_text``, which is the other lines, blank ones
+    included, unchanged. Last comes ``kept``.
 
     A null text counts as empty: all measures are zero, and it has too few words. A value exactly at
     a threshold passes. Each row is judged alone, so repeated rows agree and no rows give no rows.

@@ -32,9 +32,9 @@ _PENDING_LINKS = 1 << 20
 def simhash(text: Column, shingle_words: int = 3) -> Column:
     """The 64-bit fingerprint of a non-null text, as a signed integer.
 
-    A-Z are lower-cased, and each run of ``shingle_words`` words, joined by spaces, is hashed by XXH64.
-    A text of fewer words is one shingle. A bit is set if it is set in over half of the hashes,
-    repeats included, so a text without words has the fingerprint zero.
+    A-Z are lower-cased, and each run of ``shingle_words`` words, joined by spaces, is hashed by
+    XXH64. A text of fewer words is one shingle. A bit is set if it is set in over half of the
+    hashes, repeats included, so a text without words has the fingerprint zero.
     """
 
     @F.arrow_udf("bigint")
@@ -54,8 +54,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Each row's id, its ``fingerprint`` in 16 hexadecimal digits, and its ``component_id``.
 
-    Documents are linked if their fingerprints differ in at most ``max_distance`` bits. The component
-    id is the smallest id that can be reached over links. The work is done right away.
+    Documents are linked if their fingerprints differ in at most ``max_distance`` bits. The
+    component id is the smallest id that can be reached over links. The work is done right away.
 
     Null and empty texts have the fingerprint zero, and link like any other. Repeated rows each get
     their row. A null id names a component only if it has no other. Other columns are ignored, and
@@ -99,9 +99,9 @@ def close_links(
     """Edges from a ``node`` to a smaller ``root`` that connect all close values of ``fingerprint``.
 
     The distinct fingerprints are split into ``max_distance + key_blocks`` blocks, and meet in one
-    bucket for each choice of ``key_blocks`` of them. A bucket of over ``bucket_size`` is split by the
-    same argument on the bits in which its members still differ, until none is left. No close pair is
-    lost that way, and distances are only ever verified within small buckets.
+    bucket for each choice of ``key_blocks`` of them. A bucket of over ``bucket_size`` is split by
+    the same argument on the bits in which its members still differ, until none is left. No close
+    pair is lost that way, and distances are only ever verified within small buckets.
     """
     if max_distance < 0 or key_blocks < 1 or bucket_size < 2**max_distance:
         raise ValueError("max_distance must lie from 0 to log2(bucket_size), key_blocks above 0")
@@ -123,7 +123,7 @@ def close_links(
 def _members(
     docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str
 ) -> DataFrame:
-    """Each row's ``id``, ``identity``, ``fingerprint`` and the least one of its group as ``root``."""
+    """Each row's ``id``, ``identity``, ``fingerprint`` and its group's least as ``root``."""
     if shingle_words < 1:
         raise ValueError(f"shingle_words must be positive, not {shingle_words}")
     fingerprint = simhash(text_or_empty(text_column), shingle_words).alias("fingerprint")
@@ -180,7 +180,9 @@ def _crowded_buckets(members: DataFrame, max_distance: int, bucket_size: int) ->
     return store(crowded.selectExpr(*_BUCKET, f"{finer_masks} AS finer_masks"), "crowded")
 
 
-def _verified_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+def _verified_links(
+    batches: Iterator[pa.RecordBatch], max_distance: int
+) -> Iterator[pa.RecordBatch]:
     """The close pairs of each bucket, reduced to fewer links than there are fingerprints."""
     for batch in batches:
         bounds, values = batch[0].offsets.to_pylist(), batch[0].values.to_numpy()

@@ -20,7 +20,7 @@ _ROW_BYTES = 16
 
 
 class Words(NamedTuple):
-    """The words of some texts, in reading order: ``distinct[codes[i]]`` is in text ``owners[i]``."""
+    """The words of some texts, in order: ``distinct[codes[i]]`` is in text ``owners[i]``."""
 
     distinct: pa.Array
     codes: np.ndarray

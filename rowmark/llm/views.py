@@ -33,7 +33,7 @@ _WORD_SHAPES = (
 
 
 def content_features(text: Column) -> Column:
-    """The shares of hashed words and of kinds of words in a non-null text, and its repetitiveness."""
+    """A non-null text's shares of hashed words and of kinds of words, and its repetitiveness."""
 
     @F.arrow_udf("array<float>")
     def features(texts: pa.Array) -> pa.Array:

@@ -27,7 +27,9 @@ def test_held_out_accuracy_and_calibration(sample):
     scored = classify_quality(sample("documents"), labels.where("doc_id % 2 = 0"), max_labelled=150)
     rows = scored.where("NOT labelled").join(labels, "doc_id").collect()
     for quality, least in ((0, 0.85), (1, 0.98)):
-        assert np.mean([row.kept == bool(quality) for row in rows if row.quality == quality]) >= least
+        assert np.mean(
+            [row.kept == bool(quality) for row in rows if row.quality == quality]
+        ) >= least
     assert np.mean([(row.score - row.quality) ** 2 for row in rows]) < 0.02
 
 
@@ -38,7 +40,9 @@ def test_one_view_teaches_the_other_a_kind_of_junk_that_no_label_shows(spark):
 
     def rows(kinds: list[tuple]) -> pa.Table:
         def noisy(view: int) -> pa.Array:
-            return pa.array([rng.normal(kind[view], 0.05) for kind in kinds]).cast(pa.list_(pa.float32()))
+            return pa.array(
+                [rng.normal(kind[view], 0.05) for kind in kinds]
+            ).cast(pa.list_(pa.float32()))
 
         columns = {
             "text_hash": rng.integers(2**62, size=len(kinds)),
@@ -47,7 +51,9 @@ def test_one_view_teaches_the_other_a_kind_of_junk_that_no_label_shows(spark):
         }
         return pa.table({**columns, "content": noisy(0), "metadata": noisy(1)})
 
-    examples, unlabelled = rows([good, known] * 60), spark.createDataFrame(rows([good, novel] * 300))
+    examples, unlabelled = (
+        rows([good, known] * 60), spark.createDataFrame(rows([good, novel] * 300))
+    )
     alone, taught = (co_train(examples, unlabelled, exchanges, 0.9, 400) for exchanges in (0, 2))
     margins = [model.views["content"].margins(np.array([novel[0]]))[0] for model in (alone, taught)]
     assert margins[0] > 0 and margins[1] < -2
@@ -59,7 +65,9 @@ def test_odd_rows_and_labels(table):
     docs = table(SCHEMA, *rows, rows[39], *odd, (None, rows[0][1], "en", None)).coalesce(2)
     unusable = [(30, 1), (30, 0), (31, None), (32, 7), (None, 1), (99, 1)]
     labels = table(LABELS, *((n, 1 - n % 2) for n in range(30)), (0, 1), *unusable).coalesce(1)
-    scored = classify_quality(with_clashing_columns(docs, "score"), with_clashing_columns(labels), exchanges=1)
+    scored = classify_quality(
+        with_clashing_columns(docs, "score"), with_clashing_columns(labels), exchanges=1
+    )
     result = by_id(scored)
     assert [row["labelled"] for row in result] == [True] * 30 + [False] * 15
     assert [row["kept"] for row in result[:40]] == [True, False] * 20
@@ -70,8 +78,12 @@ def test_odd_rows_and_labels(table):
 
 def test_too_few_labels_or_no_documents(table):
     docs = table(SCHEMA, (1, "a b", "en", "s"), (2, "c", "de", "s")).coalesce(1)
-    assert rows_of(classify_quality(docs, table(LABELS)).select("score", "kept")) == [(0.5, True)] * 2
-    assert all(row.kept for row in classify_quality(docs, table(LABELS, (1, 1)), exchanges=1).collect())
+    assert rows_of(
+        classify_quality(docs, table(LABELS)).select("score", "kept")
+    ) == [(0.5, True)] * 2
+    assert all(
+        row.kept for row in classify_quality(docs, table(LABELS, (1, 1)), exchanges=1).collect()
+    )
     assert classify_quality(docs.limit(0), table(LABELS, (1, 1))).count() == 0
 
 

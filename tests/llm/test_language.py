@@ -1,10 +1,9 @@
-"""Language identification: the forward algorithm against listing every segmentation, and accuracy."""
+"""Language identification: the forward algorithm against every segmentation, and accuracy."""
 
 import math
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from rowmark.llm import fit_languages, identify_languages
 from rowmark.llm.queries import document_languages
@@ -48,7 +47,9 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample):
 
 
 def test_odd_texts_get_defined_answers(table, texts):
-    known = [(n, prose(n, 50, OPEN), "aa") for n in range(5)] + [(9, prose(9, 300, CLOSED), "bb")] * 2
+    known = [
+        (n, prose(n, 50, OPEN), "aa") for n in range(5)
+    ] + [(9, prose(9, 300, CLOSED), "bb")] * 2
     useless = [(None, prose(1, 50), None), (10, None, "cc"), (11, "123", "dd")]
     models = fit_languages(with_clashing_columns(table(SCHEMA, *known, *useless).coalesce(2)))
     assert models.languages == ["aa", "bb"]

@@ -17,13 +17,17 @@ BSD_OPENING = """/*
 """
 BSD_SOURCE = " * 1. Redistributions of source code must retain the above copyright\n *    notice.\n"
 BSD_BINARY = " * 2. Redistributions in binary form must reproduce the above copyright notice.\n"
-BSD_ADVERTISING = " * 3. All advertising materials mentioning features or use of this software say so.\n"
+BSD_ADVERTISING = (
+    " * 3. All advertising materials mentioning features or use of this software say so.\n"
+)
 BSD_NAME = " * 4. No name may be used to endorse or promote products derived from this software.\n"
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a\ncopy of it. "
 
 NOTICES = {
     "Released under the MIT Licence.": (["MIT"], "permissive"),
-    "LICENSED UNDER THE APACHE LICENSE, VERSION 2.0 (the 'License');": (["Apache-2.0"], "permissive"),
+    "LICENSED UNDER THE APACHE LICENSE, VERSION 2.0 (the 'License');": (
+        ["Apache-2.0"], "permissive"
+    ),
     "Licensed under CC BY 4.0.": (["CC-BY-4.0"], "permissive"),
     "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 licence": (
         ["CC-BY-NC-SA-3.0"],
@@ -56,7 +60,8 @@ NOTICES = {
         "permissive",
     ),
     MIT_GRANT + 'THE SOFTWARE IS PROVIDED "AS IS".': (["MIT-0"], "permissive"),
-    "Licensed under CC BY-NC 4.0. Well. Released under the MIT License. Licensed under CC BY-NC 4.0.": (
+    "Licensed under CC BY-NC 4.0. Well. Released under the MIT License."
+    " Licensed under CC BY-NC 4.0.": (
         ["CC-BY-NC-4.0", "MIT"],
         "noncommercial",
     ),
@@ -80,14 +85,16 @@ def test_notices_are_recognised_by_their_sentences_in_order(texts):
     rows = by_id(scanned)
     assert [(row["licenses"], row["license_terms"]) for row in rows] == [*NOTICES.values()] * 2
     evidence = next(row["license_sentences"] for row in rows if row["licenses"] == ["BSD-2-Clause"])
-    assert evidence == ["copyright", "all_rights_reserved", "bsd_permission", "bsd_source", "bsd_binary"]
+    assert evidence == [
+        "copyright", "all_rights_reserved", "bsd_permission", "bsd_source", "bsd_binary"
+    ]
 
 
 def test_a_catalogue_of_ones_own(texts):
     own = {
         "sentences": {"keep": "keep this notice", "beer": "buy me a beer"},
         "rules": [Rule("Beerware", "permissive", ("keep", "beer"))],
-        "keywords": ["beer"],
+        "keywords": ["beer", "notice"],
     }
     docs = texts("Keep this notice! Buy me a BEER.", "Buy me a beer. Keep this notice.")
     assert [row["licenses"] for row in by_id(scan_licenses(docs, **own))] == [["Beerware"], []]

@@ -22,7 +22,9 @@ SCHEMA = "doc_id bigint, source string, text string"
 def corpus(spark):
     """One source has 9,000 documents and another 1,000 that are three times as long."""
     return spark.range(10_000, numPartitions=3).selectExpr(
-        "id AS doc_id", "IF(id < 9000, 'web', 'books') AS source", "IF(id < 9000, 'a', 'abc') AS text"
+        "id AS doc_id",
+        "IF(id < 9000, 'web', 'books') AS source",
+        "IF(id < 9000, 'a', 'abc') AS text",
     )
 
 
@@ -38,7 +40,9 @@ def test_quantiles_match_the_sum_of_the_probabilities(table):
 
 
 def test_rates_go_by_weight_and_size(table):
-    docs = table(SCHEMA, (1, "a", "123456"), (2, None, "12"), (3, "empty", None), (4, "unnamed", "12"))
+    docs = table(
+        SCHEMA, (1, "a", "123456"), (2, None, "12"), (3, "empty", None), (4, "unnamed", "12")
+    )
     rates = source_rates(docs, {"a": 1, None: 3, "empty": 5, "absent": 9}, epochs=2)
     expected = [("a", 6, 0.25, 5 / 6), (None, 2, 0.75, 7.5), ("empty", 0, 0.0, 0.0)]
     assert_rows(rates, [*expected, ("unnamed", 2, 0.0, 0.0)])
@@ -51,7 +55,9 @@ def test_sources_meet_their_weights_with_poisson_counts(corpus, any_blocks):
     sizes = {name: sum(len(row[2]) for row in rows if row[1] == name) for name in ("web", "books")}
     assert sizes == pytest.approx({"web": 3000, "books": 9000}, rel=0.06)
     copies = Counter(doc for doc, *_ in rows)
-    assert statistics.variance(copies[doc] for doc in range(9000, 10_000)) == pytest.approx(3, rel=0.15)
+    assert statistics.variance(
+        copies[doc] for doc in range(9000, 10_000)
+    ) == pytest.approx(3, rel=0.15)
     assert {(row[0], row[3]) for row in rows} == {(d, n) for d in copies for n in range(copies[d])}
     # Any stretch of the result is a mixture, and copies do not stand together.
     assert sum(row[1] == "web" for row in rows[:500]) == pytest.approx(250, abs=40)
@@ -68,7 +74,9 @@ def test_rows_and_order_follow_the_seed_alone(corpus):
 
 def test_odd_rows_are_drawn_like_any_others(table):
     rows = [(None, None, "a"), (1, "s", None), (2, "s", "é" * 100_000), *[(3, "s", "same")] * 4]
-    docs = with_clashing_columns(table(SCHEMA, *rows).coalesce(2), "copy").withColumn("m", F.expr("map(1, 2)"))
+    docs = with_clashing_columns(
+        table(SCHEMA, *rows).coalesce(2), "copy"
+    ).withColumn("m", F.expr("map(1, 2)"))
     mixed = mix_sources(docs, {"s": 6, None: 1}, epochs=60, unit="documents")
     assert mixed.columns == docs.columns
     drawn = Counter(rows_of(mixed.select("doc_id", "source", "text")))

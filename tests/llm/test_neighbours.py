@@ -26,7 +26,9 @@ def brute_force(vectors: dict[int, list[float]], query_ids, k: int) -> list[tupl
 def recall(found: list[tuple], expected: list[tuple]) -> float:
     """A neighbour counts only with its exact score."""
     assert len(found) == len(expected)
-    pairs = [{(query, vector, score) for query, _, vector, score in rows} for rows in (found, expected)]
+    pairs = [
+        {(query, vector, score) for query, _, vector, score in rows} for rows in (found, expected)
+    ]
     return len(pairs[0] & pairs[1]) / len(expected)
 
 
@@ -37,7 +39,9 @@ def test_chi_square_quantiles_match_the_tables():
 
 @pytest.mark.parametrize("n_points", [1, 8, 9, 500])
 def test_rings_deliver_each_point_once_and_in_order(n_points):
-    points, centre = np.random.default_rng(1).integers(0, 6, (n_points, 3)).astype(float), np.ones(3)
+    points, centre = (
+        np.random.default_rng(1).integers(0, 6, (n_points, 3)).astype(float), np.ones(3)
+    )
     distances = np.square(points - centre).sum(axis=1)
     rings, seen = Rings(KdTree(points, leaf_points=8), centre), []
     while (reach := rings.frontier()) < INF:
@@ -67,7 +71,9 @@ def test_recall_over_many_shards_with_unequal_lengths_and_a_hot_vector(table):
     matrix[::3] = 3 * matrix[0]
     vectors = dict(enumerate(matrix.tolist()))
     df = table(SCHEMA, *vectors.items()).coalesce(2)
-    found = nearest_neighbours(df, df.where("vec_id % 20 = 0"), 10, shard_rows=400, block_queries=30)
+    found = nearest_neighbours(
+        df, df.where("vec_id % 20 = 0"), 10, shard_rows=400, block_queries=30
+    )
     assert recall(rows_of(found), brute_force(vectors, range(0, 1500, 20), 10)) >= 0.95
 
 
@@ -83,4 +89,6 @@ def test_odd_vectors_and_ties(table):
 
 def test_nothing_to_find(table):
     one, none = table(SCHEMA, (0, [1.0])).coalesce(1), table(SCHEMA).coalesce(1)
-    assert [nearest_neighbours(*pair).count() for pair in [(one, one), (none, one), (none, none)]] == [0] * 3
+    assert [
+        nearest_neighbours(*pair).count() for pair in [(one, one), (none, one), (none, none)]
+    ] == [0] * 3

@@ -28,7 +28,9 @@ def unpacked(sequences: list[dict]) -> Counter:
     for row in sequences:
         assert row["n_tokens"] == len(row["token_ids"]) == sum(row["lengths"]) <= row["capacity"]
         at = 0
-        for doc, copy, start, n in zip(row["doc_ids"], row["copies"], row["starts"], row["lengths"]):
+        for doc, copy, start, n in zip(
+            row["doc_ids"], row["copies"], row["starts"], row["lengths"]
+        ):
             pieces[doc, copy][start], at = row["token_ids"][at : at + n], at + n
     return Counter(
         (doc, tuple(token for start in sorted(own) for token in own[start]))
@@ -62,18 +64,24 @@ def test_best_fit_agrees_with_a_search_over_all_bins(lengths, smaller):
 
 def test_odd_rows_come_back_token_for_token(table, tokens_of):
     odd = [None, "", " ", "a  b \n c's   é 🎁 <|endoftext|> ", " 'll x", prose(1, 20_000)]
-    rows = [*enumerate(odd), *[(9, "the same again")] * 2500, (None, "no id"), (10, "the same again")]
+    rows = [
+        *enumerate(odd), *[(9, "the same again")] * 2500, (None, "no id"), (10, "the same again")
+    ]
     docs = with_clashing_columns(table("doc_id bigint, text string", *rows), "tokens", "capacity")
     sequences = pack_documents(docs, [16, 64], shard_bytes=20_000).toArrow().to_pylist()
     assert unpacked(sequences) == Counter((doc, tokens_of(text)) for doc, text in rows)
     assert len({row["sequence_id"] for row in sequences}) == len(sequences)
-    shards = Counter(row["sequence_id"] >> 32 for row in sequences for d in row["doc_ids"] if d == 9)
+    shards = Counter(
+        row["sequence_id"] >> 32 for row in sequences for d in row["doc_ids"] if d == 9
+    )
     assert max(shards.values()) < 400
 
 
 def test_the_result_does_not_depend_on_the_partitioning(texts):
     docs = texts(*(prose(n, n % 17) for n in range(80)))
-    first, second = (pack_documents(df, [32, 64], shard_bytes=2000) for df in (docs, docs.repartition(5)))
+    first, second = (
+        pack_documents(df, [32, 64], shard_bytes=2000) for df in (docs, docs.repartition(5))
+    )
     assert sorted(rows_of(first)) == sorted(rows_of(second))
 
 

@@ -21,7 +21,9 @@ def stage_outputs(spark, docs) -> list:
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, table):
-    clean = [(n, prose(n, 80 if n else 30_000), "aa", ["src0", "src5", None][n % 3]) for n in range(30)]
+    clean = [
+        (n, prose(n, 80 if n else 30_000), "aa", ["src0", "src5", None][n % 3]) for n in range(30)
+    ]
     special = [
         (30, prose(30, 80), None, "src0"),
         (31, f"Home | News | Shop\n{prose(31, 80)}", "aa", "src0"),
@@ -34,7 +36,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, table):
     ]
     docs = table(SCHEMA, *clean, *special, clean[2]).coalesce(2)
     docs = docs.withColumn("n_chars", F.length("text").cast("bigint"))
-    *filtered, mixed, packed = stage_outputs(spark, with_clashing_columns(docs, "score", "kept", "copy"))
+    *filtered, mixed, packed = stage_outputs(
+        spark, with_clashing_columns(docs, "score", "kept", "copy")
+    )
 
     identified, cleaned, distinct = map(by_id, filtered)
     assert [row["doc_id"] for row in identified] == [*sorted([*range(35), 2]), None]

@@ -17,7 +17,9 @@ def measures(text: str | None) -> list:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+    repeated = {
+        i + step for i, window in enumerate(windows) if counts[window] > 1 for step in range(3)
+    }
     return [
         len(words),
         sum(map(len, words)),
@@ -58,7 +60,9 @@ def test_each_line_is_removed_under_its_own_rule(texts):
         " ": None,
     }
     for row, (line, rule) in zip(by_id(apply_quality_rules(texts(*lines))), lines.items()):
-        broken = [name for name in ("navigation", "boilerplate", "punctuation") if row[f"n_{name}_lines"]]
+        broken = [
+            name for name in ("navigation", "boilerplate", "punctuation") if row[f"n_{name}_lines"]
+        ]
         assert (broken, row["clean_text"]) == (([rule], "") if rule else ([], line)), line
 
 

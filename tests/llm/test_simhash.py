@@ -54,7 +54,9 @@ def test_odd_texts_near_copies_and_a_hot_group(table, tiny_blocks):
     odd = [None, "", " \x0b\n", "One", "one", "É", "é", "a b", "a b", "a b c d", "x y " * 40_000]
     near = [original.replace(word, "changed", 2) for word in original.split()[:25]]
     rows = [*enumerate([*odd, *near, *["the same text"] * 30], -3), (0, "One")]
-    docs = with_clashing_columns(table("doc_id bigint, text string", *rows).coalesce(2), "fingerprint")
+    docs = with_clashing_columns(
+        table("doc_id bigint, text string", *rows).coalesce(2), "fingerprint"
+    )
     assert_rows(near_duplicate_groups(docs), expected_groups(rows))
 
 
@@ -85,7 +87,9 @@ def test_exactly_one_row_of_each_group_stays(table):
     rows = [(5, "a b c", "x"), (4, "A  b c", "z"), (4, "A  b c", "y"), (4, "A  b c", "y")]
     rows += [(None, "a b c", "x"), (None, "all alone", None), (5, "shares an id", "x")]
     rows += [(7, None, "x"), (8, "", "x")]
-    docs = with_clashing_columns(table("doc_id bigint, text string, note string", *rows).coalesce(2))
+    docs = with_clashing_columns(
+        table("doc_id bigint, text string, note string", *rows).coalesce(2)
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text", "note"), [rows[2], rows[5], rows[6], rows[7]])

@@ -32,7 +32,9 @@ def sha1(payload: bytes) -> str:
 
 
 def foreign_record(fields: str, block: bytes) -> bytes:
-    return f"WARC/1.0\r\n{fields}content-length:  {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    return (
+        f"WARC/1.0\r\n{fields}content-length:  {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    )
 
 
 def archived(spark, records, path):
@@ -56,7 +58,9 @@ def test_payloads_are_stored_once_and_records_survive_export_and_import(spark, t
     first = archived(spark, llm.page_records(table(SCHEMA, *PAGES).coalesce(2)), tmp_path / "first")
     assert pq.read_table(tmp_path / "first" / "payloads").num_rows == 5
     llm.write_warc_files(first, str(tmp_path / "files"))
-    second = archived(spark, llm.read_warc_files(spark, str(tmp_path / "files")), tmp_path / "second")
+    second = archived(
+        spark, llm.read_warc_files(spark, str(tmp_path / "files")), tmp_path / "second"
+    )
     records = Counter(rows_of(first.select("record")))
     assert len(records) == len(PAGES) and Counter(rows_of(second.select("record"))) == records
 
@@ -78,7 +82,9 @@ def test_records_of_another_writer_come_back_byte_for_byte(spark, tmp_path):
     records = [
         foreign_record("warc-type:warcinfo\r\nX-Folded: a\r\n  b\r\n", b"software: none"),
         foreign_record(http, b"HTTP/1.0 200 OK\nServer: \xff\n\n" + body),
-        foreign_record(f"{http}WARC-Payload-Digest: sha1:{sha1(body)}\r\n", b"HTTP/1.1 200\r\n\r\n" + body),
+        foreign_record(
+            f"{http}WARC-Payload-Digest: sha1:{sha1(body)}\r\n", b"HTTP/1.1 200\r\n\r\n" + body
+        ),
         foreign_record("WARC-Type: resource\r\n", b""),
     ]
     (tmp_path / "in").mkdir()
@@ -95,7 +101,9 @@ def test_records_of_another_writer_come_back_byte_for_byte(spark, tmp_path):
         (foreign_record("", b"cut short")[:-7], "does not end"),
         (b"no record\r\n\r\n", "no WARC header"),
         (
-            foreign_record(f"WARC-Type: response\r\nWARC-Payload-Digest: sha1:{sha1(b'a')}\r\n", b"b"),
+            foreign_record(
+                f"WARC-Type: response\r\nWARC-Payload-Digest: sha1:{sha1(b'a')}\r\n", b"b"
+            ),
             "does not have its digest",
         ),
     ],
@@ -113,10 +121,14 @@ def test_a_payload_that_does_not_match_its_address_fails_the_read(spark, tmp_pat
     # The archive is put together by hand, with deliberate damage.
     address = hashlib.sha256(b"original").digest()
     headers = {"header": [b"h"], "address": [address], "holds_payload": [True]}
-    payloads = {"address": [address] * len(stored), "compressed": [*map(zstandard.compress, stored)]}
+    payloads = {
+        "address": [address] * len(stored), "compressed": [*map(zstandard.compress, stored)]
+    }
     pq.write_table(pa.table(headers), tmp_path / "headers")
     pq.write_table(
-        pa.table(payloads, pa.schema({name: pa.binary() for name in payloads})), tmp_path / "payloads"
+        pa.table(
+            payloads, pa.schema({name: pa.binary() for name in payloads})
+        ), tmp_path / "payloads"
     )
     with pytest.raises(SparkRuntimeException, match="absent or damaged"):
         llm.read_archive(spark, str(tmp_path)).collect()
