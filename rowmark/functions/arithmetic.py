@@ -3,8 +3,8 @@
 A missing operand or an undefined result, such as ``0 / 0``, gives null. No result is NaN.
 
 Results are doubles, unless an integer or decimal ``dtype`` is asked for. Whole and decimal operands
-then give the exact result, or null if that type cannot hold it. (Only where the operands' types call for
-over 38 digits does Spark round, to six decimals at the least.)
+then give the exact result, or null if that type cannot hold it. (Only where the operands' types
+call for over 38 digits does Spark round, to six decimals at the least.)
 """
 
 import math

@@ -24,7 +24,7 @@ _REFUSED = ("Star", "Subquery", "Exists", "UnresolvedIdentifier", "UnresolvedReg
 
 
 def formula(spark: SparkSession, text: str, names: Collection[str], table: str) -> Column:
-    """The expression ``text``, which may use only ``names``, with or without ``table`` before them."""
+    """The expression ``text``, which may use only ``names``, alone or after ``table``."""
     parse = spark._jsparkSession.sessionState().sqlParser().parseExpression
 
     def with_children(node, children: list):

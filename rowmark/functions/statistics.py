@@ -52,8 +52,9 @@ def moving_result(
 ) -> Column:
     """One of ``MOVING_STATS``, which except for 'count' is null below ``min_periods`` values.
 
-    ``part`` is the window's sum for a mean, its variance for 'std', and otherwise the statistic. A sum
-    of whole or decimal numbers is exact, or null if even the widest type of their kind is too small.
+    ``part`` is the window's sum for a mean, its variance for 'std', and otherwise the statistic. A
+    sum of whole or decimal numbers is exact, or null if even the widest type of their kind is too
+    small.
     """
     if stat == "count":
         return count

@@ -70,11 +70,12 @@ def parse_iso_instant(text: Column) -> Column:
 
 
 def parse_mixed_iso(text: Column) -> Column:
-    """The instant that any everyday ISO form gives: a date, with or without time, fraction and zone.
+    """The instant in any everyday ISO form: a date, with or without time, fraction and zone.
 
-    The date is ``YYYYMMDD`` alone, or ``YYYY-MM-DD``, perhaps followed by 'T' or a space and ``hh:mm`` or
-    ``hh:mm:ss`` with up to nine decimals, which are cut to six. A time may end in 'Z' or an offset
-    ``hh``, ``hhmm`` or ``hh:mm`` of at most 18 hours. A date alone is midnight, and no zone is UTC.
+    The date is ``YYYYMMDD`` alone, or ``YYYY-MM-DD``, perhaps followed by 'T' or a space and
+    ``hh:mm`` or ``hh:mm:ss`` with up to nine decimals, which are cut to six. A time may end in 'Z'
+    or an offset ``hh``, ``hhmm`` or ``hh:mm`` of at most 18 hours. A date alone is midnight, and no
+    zone is UTC.
     """
     text = F.regexp_replace(F.trim(text), rf"\A({_YEAR})({_TWO})({_TWO})\z", "$1-$2-$3")
     seconds = r"(:[0-5][0-9])(?:(\.[0-9]{1,6}+)[0-9]{0,3})?"

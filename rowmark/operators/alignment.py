@@ -87,9 +87,9 @@ def align(
 ) -> Aligned:
     """Put two tables on the same labels, with null where one lacks a label.
 
-    A label with m rows on one side and n on the other gives m times n rows, as in a ``merge``. If the
-    labels are declared ``unique``, no keys are counted beforehand, and a repeat fails the job. The
-    ``suffixes`` tell shared column names apart in the combined table only.
+    A label with m rows on one side and n on the other gives m times n rows, as in a ``merge``. If
+    the labels are declared ``unique``, no keys are counted beforehand, and a repeat fails the job.
+    The ``suffixes`` tell shared column names apart in the combined table only.
     """
     shared = [name for name in other_columns(left, index) if name in right.columns]
     renamed = [

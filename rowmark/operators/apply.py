@@ -53,8 +53,8 @@ def group_apply(
     A group that may not fit in memory can be taken in two other ways. With ``in_batches``, the
     calculation is a generator that gets an iterator of the group's consecutive tables, and yields
     results as it goes. With ``resume``, large groups are moreover found by a sample right away, and
-    are cut into stretches that run in parallel. The call is then ``calculate(stretch, before)``, where
-    ``before`` is the state of all the group's earlier rows, or None at its start.
+    are cut into stretches that run in parallel. The call is then ``calculate(stretch, before)``,
+    where ``before`` is the state of all the group's earlier rows, or None at its start.
     """
     df, schema = nulls_for_missing(df, by), as_type(schema)
     rows = df.distinct() if drop_copies else df

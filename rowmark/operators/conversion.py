@@ -38,7 +38,8 @@ def to_numeric(
 ) -> DataFrame:
     """Read text columns as numbers. Columns that hold numbers already stay as they are.
 
-    An integer or decimal ``dtype`` keeps every digit, and a number that it cannot hold exactly fails.
+    An integer or decimal ``dtype`` keeps every digit, and a number that it cannot hold exactly
+    fails.
     """
     names = [name for name in as_list(columns) if _family(df, name) not in _NUMBERS]
     conversions = {name: numeric_conversion(df, name, dtype) for name in names}
@@ -50,8 +51,8 @@ def astype(
 ) -> DataFrame:
     """Cast columns to the given types. Fractions are cut toward zero, and nothing wraps around.
 
-    A missing value has no integer. Text must be written as ``to_numeric`` reads it, and for an integer
-    in digits alone.
+    A missing value has no integer. Text must be written as ``to_numeric`` reads it, and for an
+    integer in digits alone.
     """
     conversions = {name: cast_conversion(df, name, dtype) for name, dtype in types.items()}
     return _apply(df, conversions, errors, "the requested type")
@@ -71,8 +72,9 @@ def to_datetime(
 ) -> DataFrame:
     """Read columns as timestamps: zoneless ones, or instants with ``utc``.
 
-    Text is read by a strftime ``format``, by 'ISO8601' with its zone offsets, by 'mixed' for all the forms of ``parse_mixed_iso``, or else by the
-    everyday forms of ``parse_timestamp``. Numbers count ``unit`` from ``origin``.
+    Text is read by a strftime ``format``, by 'ISO8601' with its zone offsets, by 'mixed' for all
+    the forms of ``parse_mixed_iso``, or else by the everyday forms of ``parse_timestamp``. Numbers
+    count ``unit`` from ``origin``.
     """
     dtype = T.TimestampType() if utc else T.TimestampNTZType()
 
@@ -141,7 +143,9 @@ def cast_conversion(df: DataFrame, name: str, dtype: T.DataType | str) -> Conver
     elif _family(df, name) == "string" and family in _NUMBERS:
         shape = INTEGER if family == "integer" else DECIMAL
         value = F.when(matches(F.trim(col(name)), shape), value)
-    return Conversion(value, value.isNull()) if family == "integer" else _conversion(df, name, value)
+    return (
+        Conversion(value, value.isNull()) if family == "integer" else _conversion(df, name, value)
+    )
 
 
 def _conversion(df: DataFrame, name: str, value: Column) -> Conversion:

@@ -74,7 +74,9 @@ def group_aggregate(
     keys = as_list(by)
     require_distinct_names([*keys, *aggs])
     rows = missing.dropna(df, subset=keys) if dropna else missing.nulls_for_missing(df, keys)
-    aggs = {name: (c, Quantile(0.5) if stat == "median" else stat) for name, (c, stat) in aggs.items()}
+    aggs = {
+        name: (c, Quantile(0.5) if stat == "median" else stat) for name, (c, stat) in aggs.items()
+    }
     ranked = {column for column, stat in aggs.values() if _is_exact_quantile(stat)}
     ranked &= set(columns_of(rows, ["integer", "float"]))
     direct, by_value = [], {}

@@ -85,8 +85,8 @@ def get_labels(
 ) -> DataFrame:
     """Each request with the values under its label, or with ``default`` if it was not ``found``.
 
-    The labels of ``df`` are checked for repeats right away. A missing label is never found, and a missing value under
-    a label that exists stays missing.
+    The labels of ``df`` are checked for repeats right away. A missing label is never found, and a
+    missing value under a label that exists stays missing.
     """
     labelled = dropna(df, subset=index)
     require_unique(labelled, index, "the labels of a table that is looked up")
@@ -114,7 +114,8 @@ def reindex(
 ) -> DataFrame:
     """Conform a table to the labels of another, with ``fill_value`` under those that it lacks.
 
-    The labels of ``df`` are checked for repeats right away, and a missing one is a label like any other. ``added`` names a flag for new rows.
+    The labels of ``df`` are checked for repeats right away, and a missing one is a label like any
+    other. ``added`` names a flag for new rows.
     """
     require_unique(df, index, "the labels of a table that is reindexed")
     wanted = nulls_for_missing(labels.select(all_quoted(index)), index)

@@ -82,9 +82,10 @@ def merge(
     the key columns they are matched with. Keys of the same name also appear once, and other shared
     names get the ``suffixes``.
 
-    Missing keys match each other unless ``match_missing`` is off. ``sort`` joins right away, and orders the result by key, missing last. ``indicator`` adds ``_merge``, or a column of the given name, that says
-    'both', 'left_only' or 'right_only'. ``validate`` is one of ``RELATIONS``, and is checked right
-    away. Hot keys are divided among tasks, as ``rowmark.plans.joins`` describes.
+    Missing keys match each other unless ``match_missing`` is off. ``sort`` joins right away, and
+    orders the result by key, missing last. ``indicator`` adds ``_merge``, or a column of the given
+    name, that says 'both', 'left_only' or 'right_only'. ``validate`` is one of ``RELATIONS``, and
+    is checked right away. Hot keys are divided among tasks, as ``rowmark.plans.joins`` describes.
     """
     require_choice("how", how, ["inner", "left", "right", "outer"])
     if (left_on and left_index) or (right_on and right_index):

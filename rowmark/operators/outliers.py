@@ -45,9 +45,9 @@ def trim_outliers(
     ``kept_max`` describe the rest. With ``drop_copies``, rows equal in every column count once.
 
     The work is done right away. Each group, in as many tasks as it needs, is reduced to its exact
-    moments and the ``tail_values`` at either end, from which the passes are worked out. Only a group
-    whose trimming reaches further in is read again. The arithmetic is exact, so neither the size of
-    a group nor ``tail_values`` can change an answer.
+    moments and the ``tail_values`` at either end, from which the passes are worked out. Only a
+    group whose trimming reaches further in is read again. The arithmetic is exact, so neither the
+    size of a group nor ``tail_values`` can change an answer.
     """
     if z < 1 or tail_values < 1:
         raise ValueError("z and tail_values must be at least 1, or a pass could drop a whole group")
@@ -62,7 +62,9 @@ def trim_outliers(
     while not (unsettled := outcomes[-1].where("NOT __is_settled")).isEmpty():
         _log.info("some groups need reading %d", len(outcomes) + 1)
         bounds = unsettled.select(*all_quoted(keys), "kept_min", "kept_max")
-        within = balanced_lookup(counts, bounds, keys).where("__value BETWEEN kept_min AND kept_max")
+        within = (
+            balanced_lookup(counts, bounds, keys).where("__value BETWEEN kept_min AND kept_max")
+        )
         counts = checkpoint(within.drop("kept_min", "kept_max"))
         earlier = unsettled.selectExpr(*all_quoted(keys), "n_values AS __all", "n_passes AS __done")
         carried = {"n_values": col("__all"), "n_passes": F.expr("n_passes + __done")}
@@ -79,7 +81,9 @@ def _trim_tails(counts: DataFrame, blocks: Blocks, z: float, tail_values: int) -
         if "__digest" not in piece.column_names:
             return [Digest.of(piece["__value"].to_numpy(), piece["__n"].to_numpy())]
         rows = (row.as_py().values() for row in piece["__digest"])
-        return (Digest(n, int(total, 16), int(squares, 16), *ends) for n, total, squares, *ends in rows)
+        return (
+            Digest(n, int(total, 16), int(squares, 16), *ends) for n, total, squares, *ends in rows
+        )
 
     def digested(pieces: Iterator[pa.Table], labels: list[str]) -> tuple[dict, Digest]:
         first, whole = next(pieces), Digest(0, 0, 0, np.empty(0), np.empty(0, np.int64))

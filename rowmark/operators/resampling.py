@@ -105,15 +105,21 @@ def asfreq(
 
 
 def integrate(
-    df: DataFrame, freq: str, column: str, time: str, hold: str, by: Names = (), tie_break: Names = ()
+    df: DataFrame,
+    freq: str,
+    column: str,
+    time: str,
+    hold: str,
+    by: Names = (),
+    tie_break: Names = (),
 ) -> DataFrame:
     """Weight each value by how long it held, in every period from a series' first to its last.
 
     A value holds until the next one, but for the fixed length ``hold`` at most, and the last for no
-    time. Missing values are passed over, and of several at one time the last by ``tie_break`` counts.
-    Each period, labelled by its start as ``time``, gets the ``covered_micros`` during which a value
-    held, the ``integral`` in value-hours, and their ``mean``, which is null if nothing is covered. The
-    key columns are sampled right away.
+    time. Missing values are passed over, and of several at one time the last by ``tie_break``
+    counts. Each period, labelled by its start as ``time``, gets the ``covered_micros`` during which
+    a value held, the ``integral`` in value-hours, and their ``mean``, which is null if nothing is
+    covered. The key columns are sampled right away.
     """
     step, longest, keys = frequency(freq), frequency(hold), as_list(by)
     if not isinstance(longest, Fixed):
@@ -124,16 +130,22 @@ def integrate(
     latest = drop_duplicates(rows, [*keys, time], tie_break or column, keep="last")
     now, period = col("__now"), col("__period")
     spells = Blocks.sample(rows, keys, time).evaluate(
-        latest.withColumn("__now", to_micros(df, time)), {"__next": Framed(F.lead(now).over, after=1)}
+        latest.withColumn("__now", to_micros(df, time)), {
+            "__next": Framed(F.lead(now).over, after=1)
+        }
     )
     until = F.least(F.coalesce("__next", now), now + longest.micros)
     touched = F.sequence(step.period(now), step.period(F.greatest(now, until - 1)))
-    held = F.least(until, step.period_start(period + 1)) - F.greatest(now, step.period_start(period))
+    held = (
+        F.least(until, step.period_start(period + 1)) - F.greatest(now, step.period_start(period))
+    )
     pieces = spells.withColumn("__period", F.explode(touched)).withColumns(
         {"__held": held, "__amount": F.when(held > 0, col(column) * (held / HOUR))}
     )
     periods = group_aggregate(pieces, [*keys, "__period"], aggs, dropna=False)
-    blocks = _period_blocks(rows.withColumn("__period", step.period(to_micros(df, time))), keys, step)
+    blocks = _period_blocks(
+        rows.withColumn("__period", step.period(to_micros(df, time))), keys, step
+    )
     return _with_empty_periods(periods, blocks, aggs).select(
         *all_quoted(keys),
         from_micros(step.period_start(period), type_of(df, time)).alias(time),
@@ -143,7 +155,7 @@ def integrate(
 
 
 def _period_blocks(rows: DataFrame, keys: list[str], step: Frequency) -> Blocks:
-    """Once aggregated, a series has a row per period at most, which is few unless they are short."""
+    """Once aggregated, a series has a row per period, which is few unless periods are short."""
     is_short = step.shortest < MINUTE
     return Blocks.sample(rows, keys, "__period") if is_short else Blocks(keys, ["__period"])
 

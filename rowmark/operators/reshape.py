@@ -55,8 +55,9 @@ def stack(
 ) -> DataFrame:
     """Move the 'outer' or 'inner' level of the column labels into a new row label ``name``.
 
-    ``levels`` gives the outer and inner label of any column. Other names are split at the ``sep`` next
-    to the level that moves: the first for 'outer', the last for 'inner'. With ``dropna``, a new row in which every value is missing is left out.
+    ``levels`` gives the outer and inner label of any column. Other names are split at the ``sep``
+    next to the level that moves: the first for 'outer', the last for 'inner'. With ``dropna``, a
+    new row in which every value is missing is left out.
     """
     require_choice("level", level, ["outer", "inner"])
     cells = {}
@@ -138,16 +139,18 @@ def pivot(
 
 
 def pivot_map(df: DataFrame, index: Names, columns: str, values: Names) -> DataFrame:
-    """``pivot`` for more values than make a usable table: each of ``values`` becomes one map column.
+    """``pivot`` for very many values of ``columns``: each of ``values`` becomes one map column.
 
     Its keys are the values of ``columns`` that the row has cells for. No job runs right away.
     """
     labels, key = all_quoted(index), quoted(columns)
     cells = missing.nulls_for_missing(df, [*as_list(index), columns]).groupBy(*labels, key)
-    cells = cells.agg(F.count("*").alias("__n"), *(F.first(col(v)).alias(v) for v in as_list(values)))
+    cells = cells.agg(
+        F.count("*").alias("__n"), *(F.first(col(v)).alias(v) for v in as_list(values))
+    )
     single = cells.where(_one_row_per_cell(f"IF({key} IS NULL, 0, __n)", index))
     maps = (
-        f"map_from_entries(collect_list(struct({key}, {v})) FILTER (WHERE {key} IS NOT NULL)) AS {v}"
+        f"map_from_entries(collect_list(IF({key} IS NULL, NULL, struct({key}, {v})))) AS {v}"
         for v in all_quoted(values)
     )
     return single.groupBy(labels).agg(*map(F.expr, maps))
@@ -170,7 +173,9 @@ def pivot_table(
     keys = [*as_list(index), columns]
     if column_values is None:
         # Rows without a label give no row, but a value that only they have still gives a column.
-        cells = group_aggregate(missing.dropna(df, subset=columns), keys, aggs, order_by, dropna=False)
+        cells = group_aggregate(
+            missing.dropna(df, subset=columns), keys, aggs, order_by, dropna=False
+        )
         return missing.dropna(pivot(cells, index, columns, list(aggs), name=name), subset=index)
     texts = _column_texts(index, column_values)
     cells = group_aggregate(df.where(col(columns).isin(*map(literal, texts))), keys, aggs, order_by)
@@ -191,7 +196,11 @@ def _spread(maps: DataFrame, index: Names, name: str) -> DataFrame:
     values = other_columns(maps, index)
     found = maps.select(F.explode(F.map_keys(col(values[0])))).distinct().toArrow()
     texts = _distinct_texts(sorted(found[0].to_pylist()), index)
-    cells = [(value, key, name.format(value=value, column=texts[key])) for value in values for key in texts]
+    cells = [
+        (value, key, name.format(value=value, column=texts[key]))
+        for value in values
+        for key in texts
+    ]
     require_distinct_names([*as_list(index), *(cell for *_, cell in cells)])
     picks = (F.try_element_at(col(value), literal(key)).alias(cell) for value, key, cell in cells)
     return maps.select(*all_quoted(index), *picks)

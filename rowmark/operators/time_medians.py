@@ -17,7 +17,7 @@ _WINDOWS_PER_STRETCH = 8
 def medians_by_instant(
     rows: DataFrame, by: list[str], values: Column, length: int, name: str
 ) -> DataFrame:
-    """For each series and ``__micros``, the median of the ``values`` of the last ``length`` of them.
+    """For each series and ``__micros``, the median of the ``values`` in the last ``length``.
 
     A median cannot be put together from parts. So a task takes a stretch of a few windows' length
     and the window before it, reduced to a count per instant and value.
@@ -28,13 +28,13 @@ def medians_by_instant(
     spread = counts.agg(F.count(values).alias("__n")).withColumn("__stretch", F.explode(stretches))
 
     def calculate(stretch: pa.Table) -> dict:
-        """Descend a wavelet matrix, a bit of the values' ranks at a time, for all windows at once."""
+        """Descend a wavelet matrix, one bit of the ranks at a time, for all windows at once."""
         times, weights = stretch["__micros"].to_numpy(), stretch["__n"].to_numpy()
         instants = np.unique(times[times // span == stretch["__stretch"][0].as_py()])
         starts, stops = np.searchsorted(times, [instants - length, instants], side="right")
         before = np.append(0, np.cumsum(weights))
         n_values = before[stops] - before[starts]
-        ranks = np.stack([(n_values - 1) // 2, n_values // 2]).clip(0)
+        ranks = np.stack([(n_values - 1) // 2, n_values // 2])
         distinct, codes = np.unique(stretch["__value"].to_numpy(), return_inverse=True)
         for bit in reversed(range(len(distinct).bit_length())):
             is_low = codes >> bit & 1 == 0
@@ -45,7 +45,7 @@ def medians_by_instant(
             starts = np.where(is_high, lows[-1] + starts - lows[starts], lows[starts])
             stops = np.where(is_high, lows[-1] + stops - lows[stops], lows[stops])
             codes, weights = (np.append(x[is_low], x[~is_low]) for x in (codes, weights))
-        low, high = distinct[codes[starts]]
+        low, high = np.where(n_values > 0, distinct[codes.take(starts, mode="clip")], np.nan)
         labels = {key: pa.repeat(stretch[key][0], len(instants)) for key in by}
         return {**labels, "__micros": instants, "__low": low, "__high": high}
 

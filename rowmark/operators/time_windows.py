@@ -54,8 +54,8 @@ def rolling_time(
     Except for 'count', a statistic is null below ``min_periods`` values. With ``drop_copies``, rows
     that are equal in every column count once. The times are counted and sampled right away.
 
-    'median' is worked out as ``rowmark.operators.time_medians`` describes. All other statistics take
-    constant time per row, and no window has to fit anywhere.
+    'median' is worked out as ``rowmark.operators.time_medians`` describes. All other statistics
+    take constant time per row, and no window has to fit anywhere.
     """
     bucket = frequency(length)
     if not isinstance(bucket, Fixed):
@@ -106,7 +106,7 @@ def _part(rows: DataFrame, column: str, part: str) -> Running:
 
 
 def _anchors(rows: DataFrame, bucket_keys: list[str], column: str) -> DataFrame:
-    """Each bucket's first and last value, one of which is in every part of a window that has any."""
+    """Each bucket's first and last value, one of which is in any filled part of a window."""
     value = valid(rows, column).cast("double")
     place = F.when(value.isNotNull(), col("__place"))
     return rows.groupBy(all_quoted(bucket_keys)).agg(
@@ -159,7 +159,8 @@ def _totals(rows: DataFrame, blocks: Blocks, parts: Mapping[str, Running]) -> Da
 def _window_totals(rows: DataFrame, blocks: Blocks, parts: Mapping[str, Running]) -> DataFrame:
     """Replace the contribution to each of the ``parts`` by the total over the row's window.
 
-    The totals of the window's two parts are added too, with the endings ``__own`` and ``__previous``.
+    The totals of the window's two parts are added too, with the endings ``__own`` and
+    ``__previous``.
     """
     is_echo = col("__is_echo")
     pieces, totals = {}, {}

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from rowmark.plans.joins import broadcast_if_bounded, lookup
 from rowmark.plans.sampling import sample_keys
-from rowmark.schema import Names, all_quoted, as_list, col, quoted
+from rowmark.schema import Names, all_quoted, as_list, col, columns_of, quoted
 
 _log = logging.getLogger(__name__)
 
@@ -35,6 +35,9 @@ BLOCK = "__block"
 _CARRY = "__carry_"
 _IS_MARGIN = "__is_margin"
 
+# Any value can be a cut, so the start of a long text will do. That bounds the bytes of a sample.
+_CUT_LENGTH = 128
+
 # Cuts travel as JSON, which by default keeps only milliseconds.
 _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -112,8 +115,12 @@ class Blocks:
         uncut = cls(as_list(by), as_list(order_by))
         if not uncut.order_by:
             raise ValueError("order_by must name at least one column")
-        row_hash = ["xxhash64(*) AS row_hash"] if drop_copies else []
-        keys = df.selectExpr(f"{uncut._key_sql()} AS key", *row_hash)
+        texts = set(uncut.order_by) & set(columns_of(df, ["string", "binary"])) - set(uncut.by)
+        shortened = {name: F.substring(col(name), 1, _CUT_LENGTH) for name in texts}
+        row_hash = F.expr("xxhash64(*)" if drop_copies else "0")
+        keys = df.withColumns({**shortened, "__row_hash": row_hash}).selectExpr(
+            f"{uncut._key_sql()} AS key", "__row_hash AS row_hash"
+        )
         sample = sample_keys(keys, blocks_per_partition, min_blocks=1 if uncut.by else 4)
         if sample is None:
             return uncut

@@ -42,8 +42,8 @@ _FIELD_BYTES = 8
 class HotKeys(NamedTuple):
     """A table of key stand-ins ``__hot_0`` and so on, with the number of ``__ways`` to divide each.
 
-    It is safe to broadcast: there are no more hot keys than blocks, and stand-ins have a fixed size.
-    ``has_labels`` says that the rows of each key are known to differ in their ``label_hash``.
+    It is safe to broadcast: there are no more hot keys than blocks, and stand-ins have a fixed
+    size. ``has_labels`` says that the rows of each key are known to differ in their ``label_hash``.
     """
 
     table: DataFrame
@@ -160,7 +160,7 @@ def label_hash(df: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def scatter(df: DataFrame, keys: Sequence[str]) -> Column:
-    """``label_hash`` with the row's partition, which separates even copies, but hinders pushdown."""
+    """``label_hash`` with the row's partition, which separates copies but hinders pushdown."""
     return F.xxhash64(F.spark_partition_id(), label_hash(df, keys))
 
 
@@ -183,9 +183,11 @@ def _sampled_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
 
 def _counted_hot_keys(
-    tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]], how: str, match_missing: bool
+    tables: Mapping[str, DataFrame], keys: Mapping[
+        str, Sequence[str]
+    ], how: str, match_missing: bool
 ) -> dict[str, HotKeys]:
-    """For each side that has any, the keys to divide there. A grid's cells are made about square."""
+    """For each side that has any, the keys to divide there. A grid's cells are about square."""
     spark = tables["left"].sparkSession
     names = [f"__hot_{i}" for i in range(len(keys["left"]))]
     left, right = (

@@ -36,7 +36,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_release(df: DataFrame) -> DataFrame:
-    """``checkpoint``, and hand back the shuffle space behind it without waiting for a collection."""
+    """``checkpoint``, and free the shuffle space behind it now, not at a garbage collection."""
     saved = checkpoint(df)
     df._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     return saved

@@ -43,9 +43,9 @@ def number_and_count(df: DataFrame, order_by: Names, name: str) -> tuple[DataFra
 def sort_and_number(df: DataFrame, order: list[Column | str], name: str) -> DataFrame:
     """Sort by any sort expressions, and put the position, from 0, in front of the other columns.
 
-    The sorted rows are checkpointed right away, so a lost executor cannot change a number. The result
-    keeps the order. The last stage of ``df`` runs twice, once for a sample; if that stage is costly,
-    use ``number_rows`` on a checkpoint.
+    The sorted rows are checkpointed right away, so a lost executor cannot change a number. The
+    result keeps the order. The last stage of ``df`` runs twice, once for a sample; if that stage is
+    costly, use ``number_rows`` on a checkpoint.
     """
     require_distinct_names([name, *df.columns])
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -58,9 +58,9 @@ def sort_and_number(df: DataFrame, order: list[Column | str], name: str) -> Data
 def explode_range(df: DataFrame, start: Column, stop: Column, name: str, by: Names) -> DataFrame:
     """Repeat each row for every integer ``name`` with ``start <= name < stop``.
 
-    The ranges are cut into pieces, which are dealt out by series ``by`` and place before they unfold.
-    So a long range is neither held as one array nor made by one task. The number of tasks is fixed,
-    as adaptive execution would judge the pieces by their few bytes.
+    The ranges are cut into pieces, which are dealt out by series ``by`` and place before they
+    unfold. So a long range is neither held as one array nor made by one task. The number of tasks
+    is fixed, as adaptive execution would judge the pieces by their few bytes.
     """
     piece = f"sequence(__piece, least(__piece + {_RANGE_PIECE}, __stop) - 1)"
     pieces = f"IF(__start < __stop, sequence(__start, __stop - 1, {_RANGE_PIECE}L), NULL)"

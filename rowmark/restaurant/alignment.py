@@ -103,7 +103,7 @@ ALIGNED_TABLES_SQL = """
 
 
 def aligned_payments(spark: SparkSession, folder: str) -> Aligned:
-    """The billed amounts of both till systems and the paid ones, each on the common bill numbers."""
+    """The billed amounts of both till systems and the paid ones, each on all bill numbers."""
     systems = _bills_by_origin(spark, folder).items()
     amounts = {origin: bills.select("bill_no", "idx", "total_bill") for origin, bills in systems}
     paid = F.aggregate(
@@ -116,7 +116,7 @@ def aligned_payments(spark: SparkSession, folder: str) -> Aligned:
 
 
 def align_repeated_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Set every version of each bill beside every payment for it, keeping those that lack either."""
+    """Set every version of each bill beside every payment for it, keeping the unmatched."""
     return aligned_payments(spark, folder).both
 
 

@@ -1,4 +1,4 @@
-"""What the holders of loyalty cards do: a summary of each guest, and how cohorts of cards return."""
+"""What the holders of loyalty cards do: a summary of each guest, and how cohorts return."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,9 @@ def summarize_cards(bills: DataFrame, ratings: DataFrame) -> DataFrame:
     reduced to a row per card, venue and day, so even a card on a third of them stays small.
     """
     scores = ratings.select("idx", rm.finite(F.col("value")).alias("score"))
-    last = (F.max_by(name, "idx").alias(name) for name in ("card_no", "venue_id", "paid_at", "amount"))
+    last = (
+        F.max_by(name, "idx").alias(name) for name in ("card_no", "venue_id", "paid_at", "amount")
+    )
     rated = (
         bills.withColumn("amount", rm.finite(F.col("total_bill")))
         .join(scores, "idx", "left")
@@ -87,7 +89,8 @@ GUEST_SUMMARY_TABLE_SQL = f"""
         FROM bills b JOIN tips t USING (bill_no) JOIN ratings r ON r.idx = t.idx
         WHERE isfinite(value) GROUP BY b.card_no)
     SELECT guest_id, tier, coalesce(n, 0) AS n_bills, coalesce(total, 0) AS spend, first_at,
-           last_at, longest::INT AS longest_gap, venue_id AS top_venue, area AS top_area, mean_rating
+           last_at, longest::INT AS longest_gap, venue_id AS top_venue, area AS top_area,
+           mean_rating
     FROM guests LEFT JOIN cards USING (card_no) LEFT JOIN favourites USING (card_no)
     LEFT JOIN scores USING (card_no) LEFT JOIN venues USING (venue_id)
 """
@@ -115,7 +118,9 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     (last_month,) = active.agg(F.max("month")).first()
     sizes = active.where("month = cohort").selectExpr("cohort", "n_active AS n_cards")
     grid = explode_range(sizes, F.col("cohort"), F.lit(last_month) + 1, "month", by="cohort")
-    months = rm.fillna(grid.join(active, ["cohort", "month"], "left"), {"n_active": 0, "takings": 0})
+    months = rm.fillna(
+        grid.join(active, ["cohort", "month"], "left"), {"n_active": 0, "takings": 0}
+    )
     return months.selectExpr(
         "make_date(int(floor(cohort / 12)), int(pmod(cohort, 12)) + 1, 1) AS cohort_start",
         "int(month - cohort) AS months_since",
@@ -134,7 +139,8 @@ COHORT_RETENTION_SQL = f"""
             cohort, (SELECT max(paid_month) FROM bills), INTERVAL 1 MONTH)) AS paid_month
         FROM bills GROUP BY cohort),
     months AS (
-        SELECT cohort::DATE AS cohort_start, datediff('month', cohort, paid_month)::INT AS months_since,
+        SELECT cohort::DATE AS cohort_start,
+               datediff('month', cohort, paid_month)::INT AS months_since,
                n_cards, count(DISTINCT card_no) AS n_active, n_active / n_cards AS retention,
                coalesce(sum(total_bill) FILTER (isfinite(total_bill)), 0) AS takings
         FROM grid LEFT JOIN bills USING (cohort, paid_month) GROUP BY cohort, paid_month, n_cards)

@@ -25,7 +25,7 @@ def _first_five(bills: DataFrame) -> DataFrame:
 def tips_select_head(spark: SparkSession, folder: str) -> DataFrame:
     """Preview the amount, tip, smoker and meal of the first five bills."""
     columns = ["idx", "total_bill", "tip", "smoker", "time"]
-    return _first_five(rm.select_columns(read(spark, folder, "tips"), columns))
+    return rm.head(rm.select_columns(read(spark, folder, "tips"), columns), "idx", 5)
 
 
 TIPS_SELECT_HEAD_SQL = "SELECT idx, total_bill, tip, smoker, time FROM tips ORDER BY idx LIMIT 5"
@@ -74,7 +74,7 @@ def tips_dinner_mask_head(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_review_masks(bills: DataFrame, guests: DataFrame) -> DataFrame:
-    """Add masks on tip, meal and card, and ``selected``: main meals with an odd tip or unknown card."""
+    """Add masks on tip, meal and card, and ``selected`` for main meals with an odd tip or card."""
     tests = {"tip_above": ">", "tip_at_most": "<=", "tip_equal": "==", "tip_differs": "!="}
     masks = {name: rm.compare_columns(bills, "tip", op, "total_bill") for name, op in tests.items()}
     masked = rm.assign(bills, **masks, main_meal=rm.isin(bills, "time", ["Lunch", "Dinner"]))

@@ -212,7 +212,11 @@ def meter_daily_energy(spark: SparkSession, folder: str) -> DataFrame:
     readings = read(spark, folder, "readings").drop("venue_id").where(rm.is_finite(F.col("value")))
     days = rm.integrate(readings, "D", "value", "read_at", "2h", "meter_id", tie_break="reading_id")
     return days.selectExpr(
-        "meter_id", "date(read_at) AS on_day", "covered_micros", "integral AS kwh", "mean AS mean_kw"
+        "meter_id",
+        "date(read_at) AS on_day",
+        "covered_micros",
+        "integral AS kwh",
+        "mean AS mean_kw",
     )
 
 

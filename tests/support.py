@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -62,6 +63,17 @@ def assert_rows(result: DataFrame | pa.Table, expected) -> None:
     assert_same(sorted(rows_of(result), key=_order), sorted(map(tuple, expected), key=_order))
 
 
+def records_of(lines: list[str], n_fields: int) -> list[str]:
+    """The records that one reader makes of comma-separated lines, going from the top."""
+    shape, found = ",".join(['(?:"(?:[^"]|"")*+"|[^",]*)'] * n_fields), []
+    while lines:
+        odd = (i for i, line in enumerate(lines) if line.count('"') % 2)
+        longer = "\n".join(lines[: next(odd, 0) + 1]) if next(odd, None) == 0 else ""
+        found.append(longer if re.fullmatch(shape, longer) else lines[0])
+        lines = lines[found[-1].count("\n") + 1 :]
+    return found
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

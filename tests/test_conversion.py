@@ -89,7 +89,9 @@ def test_exact_numbers_are_those_that_fractions_give(series, dtype, scale, limit
         fits = number is not None and (number * 10**scale).denominator == 1 and number < limit
         return number if fits else None
 
-    odd = {" -1e1 ": -10, "0e99999999999": 0, "1e99999999999": None, "1e-2147483648": None, "8d": None}
+    odd = {
+        " -1e1 ": -10, "0e99999999999": 0, "1e99999999999": None, "1e-2147483648": None, "8d": None
+    }
     result = rm.to_numeric(series("string", *texts, *odd), "value", "coerce", dtype)
     assert values(result) == [*map(exact, texts), *odd.values()]
 

@@ -109,7 +109,11 @@ def test_a_large_group_is_taken_whole_in_batches_or_in_stretches(spark, any_bloc
     resume = rm.Resumable(
         lambda stretch: [sum(stretch["id"].to_pylist())] * 100, lambda a, b: [a[0] + b[0]] * 100
     )
-    ways = [(running_total, {}), (batch_by_batch, {"in_batches": True}), (running_total, {"resume": resume})]
+    ways = [
+        (running_total, {}),
+        (batch_by_batch, {"in_batches": True}),
+        (running_total, {"resume": resume}),
+    ]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
         for calculate, way in ways:
             result = rm.group_apply(df, "key", calculate, "id bigint, total double", "id", **way)
@@ -128,8 +132,12 @@ def test_values_on_the_very_edge_are_trimmed_as_exact_fractions_say(table, any_b
             kept, n_passes = inside, n_passes + 1
 
     # But for rounding, the two outer values of each group lie three standard deviations out.
-    groups = [[c - d, *[c] * 17, c + d] for c in (0.0, 0.1, 7.3, 1e6) for d in (0.1, 0.7, 3.0, 1e300)]
-    df = table("key int, value double", *((key, v) for key, group in enumerate(groups) for v in group))
+    groups = [
+        [c - d, *[c] * 17, c + d] for c in (0.0, 0.1, 7.3, 1e6) for d in (0.1, 0.7, 3.0, 1e300)
+    ]
+    df = table(
+        "key int, value double", *((key, v) for key, group in enumerate(groups) for v in group)
+    )
     result = rm.trim_outliers(df, "key", "value", tail_values=tail_values)
     expected = [(key, *trimmed(group)) for key, group in enumerate(groups)]
     assert_rows(result.select("key", "n_passes", "n_kept"), expected)

@@ -97,14 +97,22 @@ def test_exports_are_loaded_by_extension_and_only_once(spark, tmp_path):
 
 
 def test_each_feed_becomes_a_typed_table_and_a_quarantine(spark, tmp_path):
-    files = {"crates/a.csv": "no,day,n\n1,2024-02-29,2.5\nfooter\n", "shifts/a.tsv": "no\tn\n7\tNA\n"}
+    files = {
+        "crates/a.csv": "no,day,n\n1,2024-02-29,2.5\nfooter\n", "shifts/a.tsv": "no\tn\n7\tNA\n"
+    }
     for name, text in files.items():
         (tmp_path / "in" / name).parent.mkdir(parents=True)
         (tmp_path / "in" / name).write_text(text)
     cells = feeds.write_feeds(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    expected = [("crates", "1", "day", "string"), ("crates", "1", "n", "float"), ("shifts", "7", "n", "string")]
+    expected = [
+        ("crates", "1", "day", "string"),
+        ("crates", "1", "n", "float"),
+        ("shifts", "7", "n", "string"),
+    ]
     assert_rows(cells.where("column_name != 'no'").select(cells.columns[:4]), expected)
-    crates, rejected = (rm.load(spark, str(tmp_path / "out/crates" / n)) for n in ("accepted", "quarantine"))
+    crates, rejected = (
+        rm.load(spark, str(tmp_path / "out/crates" / n)) for n in ("accepted", "quarantine")
+    )
     assert_rows(crates, [(1, "2024-02-29", 2.5)])
     assert_rows(rejected.select("record"), [("footer",)])
 

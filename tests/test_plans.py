@@ -107,7 +107,9 @@ def test_only_a_median_gathers_its_window(planned):
 @pytest.mark.parametrize(
     "operator",
     [
-        lambda df: rm.group_aggregate(df, "key", {s: ("value", s) for s in ("median", "std", "last")}, "id"),
+        lambda df: rm.group_aggregate(
+            df, "key", {s: ("value", s) for s in ("median", "std", "last")}, "id"
+        ),
         lambda df: rm.pivot_table(df, "id", "part", {"sum": ("value", "sum")}),
         lambda df: rm.trim_outliers(df, "part", "value"),
     ],

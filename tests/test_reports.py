@@ -74,7 +74,9 @@ def test_a_form_entry_gets_the_first_status_that_applies(spark, folder_of):
         (7, 1, "50e-1", "20240301"): "repeat",
         (8, 2, "5", "20240301"): "kept",
     }
-    folder = folder_of(venues=VENUES, form_entries=("entry_id venue_id amount_text visit_text", *entries))
+    folder = folder_of(
+        venues=VENUES, form_entries=("entry_id venue_id amount_text visit_text", *entries)
+    )
     result = jobs.clean_form_entries(spark, folder).select("entry_id", "status")
     assert_rows(result, enumerate(entries.values(), start=1))
 
@@ -90,7 +92,9 @@ def test_tip_rates_by_band(spark, folder_of):
         (7, 5, 1, 30.0, NAN, "No", "Lunch"),
         (8, 6, 1, 0.0, 1.0, "No", "Lunch"),
     ]
-    folder = folder_of(venues=VENUES, tips=("idx bill_no venue_id total_bill tip smoker time", *bills))
+    folder = folder_of(
+        venues=VENUES, tips=("idx bill_no venue_id total_bill tip smoker time", *bills)
+    )
     expected = [("North", "Lunch", 0, 2, 0.2, 0.1, None), (None, "Lunch", 4, 2, 0.025, None, 0.025)]
     assert_rows(reports.tip_rate_by_bill_band(spark, folder), expected)
 
@@ -101,7 +105,9 @@ SALES = "idx bill_no venue_id paid_at total_bill"
 def test_the_daily_trend_counts_closed_days(spark, folder_of):
     bills = [(1, 1, 1, at(3, 2), 99.0), (2, 1, 1, at(3, 1), 14.0), (3, 2, 1, at(3, 8), 7.0)]
     folder = folder_of(tips=(SALES, *bills, (4, 3, 1, at(3, 8), INF), (5, 4, None, at(3, 9), 1.0)))
-    days = [(1, 14.0, None, None), *[(0, 0.0, None, None)] * 5, (0, 0.0, 2.0, None), (2, 7.0, 1.0, 14.0)]
+    days = [
+        (1, 14.0, None, None), *[(0, 0.0, None, None)] * 5, (0, 0.0, 2.0, None), (2, 7.0, 1.0, 14.0)
+    ]
     expected = [(1, date(2024, 3, n), *day) for n, day in enumerate(days, start=1)]
     assert_rows(reports.venue_daily_trend(spark, folder), expected)
 
@@ -128,7 +134,9 @@ def test_tills_are_reconciled_cell_by_cell(spark, folder_of):
         till_days=("till_id business_day lunch_cash dinner_cash lunch_card dinner_card", *counts),
         bank_credits=("till_id business_day channel amount", *credits, (1, second, "Card", 4.0)),
     )
-    expected = [(1, first, "cash", 1, 0, 0, 1, 10.0, 11.004), (1, first, "card", 0, 1, 1, 0, 7.0, 3.5)]
+    expected = [
+        (1, first, "cash", 1, 0, 0, 1, 10.0, 11.004), (1, first, "card", 0, 1, 1, 0, 7.0, 3.5)
+    ]
     assert_rows(reports.reconcile_tills(spark, folder), expected)
 
 
@@ -138,7 +146,9 @@ READINGS = "reading_id meter_id venue_id read_at value"
 def test_takings_are_set_against_power(spark, folder_of):
     readings = [*[(1, 1, 1, at(5, 1), 1.0)] * 3, (2, 2, 1, at(5, 1), 3.0), (3, 1, 1, at(5, 2), 0.0)]
     bills = [(1, 1, 1, at(5, 1), 10.0), (2, 2, 1, at(5, 2), -5.0), (3, 3, 1, at(5, 4), 8.0)]
-    folder = folder_of(tips=(SALES, *bills), readings=(READINGS, *readings, (4, 1, 1, at(5, 3), 7.0)))
+    folder = folder_of(
+        tips=(SALES, *bills), readings=(READINGS, *readings, (4, 1, 1, at(5, 3), 7.0))
+    )
     days = [(10.0, 2.0, 5.0), (-5.0, 0.0, -INF), (None, 7.0, None), (8.0, None, None)]
     expected = [(1, date(2024, 5, n), *day) for n, day in enumerate(days, start=1)]
     assert_rows(reports.takings_against_power(spark, folder), expected)
@@ -176,11 +186,15 @@ def test_guest_summaries_and_cohorts(spark, folder_of, tmp_path):
 
 
 def test_bills_for_review_and_payments_on_repeated_labels(spark, folder_of, tmp_path):
-    bills = [(1, 1, 7, 1.0, 2.0, "Lunch"), (2, 1, 7, 1.0, NAN, "Lunch"), (3, 2, None, 5.0, 1.0, "Dinner")]
+    bills = [
+        (1, 1, 7, 1.0, 2.0, "Lunch"), (2, 1, 7, 1.0, NAN, "Lunch"), (3, 2, None, 5.0, 1.0, "Dinner")
+    ]
     folder = folder_of(
         tips=("idx bill_no card_no total_bill tip time", *bills),
         guests=("guest_id card_no", (1, 7), (2, 7)),
-        tickets=("ticket_id bill_no shares", (1, 1, [0.5, None, 2.0]), (2, 1, [NAN]), (3, 3, [1.0])),
+        tickets=(
+            "ticket_id bill_no shares", (1, 1, [0.5, None, 2.0]), (2, 1, [NAN]), (3, 3, [1.0])
+        ),
     )
     selected = selections.write_bills_for_review(spark, folder, str(tmp_path / "out"))
     assert selected.columns == as_type(SCHEMAS["tips"]).names
@@ -192,10 +206,16 @@ def test_bills_for_review_and_payments_on_repeated_labels(spark, folder_of, tmp_
 
 def test_exact_numbers(spark, folder_of):
     big, top, last = 2**53 + 1, 2**63 - 1, 9_223_372_036_855
-    entries = [(1, 5, str(big), "0.10"), (2, 5, "2.0", "9999999999999999.99"), (3, 5, str(top), "0.005")]
+    entries = [
+        (1, 5, str(big), "0.10"), (2, 5, "2.0", "9999999999999999.99"), (3, 5, str(top), "0.005")
+    ]
     entries += [(4, 5, str(-top), "1e16"), (5, None, "1", "1"), (last, -(10**6), "2.5", "25e-1")]
-    folder = folder_of(form_entries=("entry_id venue_id diners_text amount_text", *entries, (top, 0)))
-    dime, most, total = Decimal("0.10"), Decimal("9999999999999999.99"), Decimal("10000000000000000.09")
+    folder = folder_of(
+        form_entries=("entry_id venue_id diners_text amount_text", *entries, (top, 0))
+    )
+    dime, most, total = (
+        Decimal("0.10"), Decimal("9999999999999999.99"), Decimal("10000000000000000.09")
+    )
     expected = [
         (1, big, dime, 1_000_005, 2 * dime, big, dime),
         (2, 2, most, 2_000_005, 2 * most, big + 2, total),
@@ -220,11 +240,15 @@ def test_to_datetime_iso(spark, folder_of):
         "2024-03-10T02:30+18": datetime(2024, 3, 9, 8, 30),
         "0001-01-01T01:00+01:00": datetime.min,
     }
-    bad = ["nan", "2024-03-10Z", "20240310T02:30", "2024-03-10T02", "2024-03-10T02:30.5", "2023-02-29"]
+    bad = [
+        "nan", "2024-03-10Z", "20240310T02:30", "2024-03-10T02", "2024-03-10T02:30.5", "2023-02-29"
+    ]
     bad += ["2024-03-10T02:30+18:01", "0001-01-01T00:00+01", "9999-12-31T23:59-01", "20240310\n"]
     bad += ["2024-03-10 02:30:01.1234567890", "2024-03-10t02:30", "2024-03-10T24:00"]
     texts = [*readable, *bad, None, "", "  "]
-    folder = folder_of(form_entries=("entry_id visit_text sent_text", *zip(range(99), texts, texts)))
+    folder = folder_of(
+        form_entries=("entry_id visit_text sent_text", *zip(range(99), texts, texts))
+    )
     expected = [
         (n, name, readable.get(text), text in bad)
         for n, text in enumerate(texts)

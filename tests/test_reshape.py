@@ -70,7 +70,9 @@ def test_a_level_may_hold_the_separator(table):
 
 
 def test_a_date_beside_a_zoned_timestamp_becomes_midnight_in_utc(spark):
-    df = spark.sql("SELECT 1 AS idx, DATE '2024-03-10' AS a_at, TIMESTAMP '2024-03-10 00:00:00Z' AS b_at")
+    df = spark.sql(
+        "SELECT 1 AS idx, DATE '2024-03-10' AS a_at, TIMESTAMP '2024-03-10 00:00:00Z' AS b_at"
+    )
     stacked = rm.concat([df.selectExpr(f"{name} AS at") for name in ("a_at", "b_at")])
     for long in (rm.stack(df, "idx", "side"), rm.melt(df, "idx", value_name="at"), stacked):
         assert_rows(long.selectExpr("unix_seconds(at)"), [(1710028800,)] * 2)

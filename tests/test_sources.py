@@ -1,7 +1,6 @@
 """Literal tables, delimited files, databases and stored tables."""
 
 import random
-import re
 import uuid
 from datetime import date, datetime
 from decimal import Decimal
@@ -11,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 import rowmark as rm
-from tests.support import NAN, assert_rows, column_of, settings
+from tests.support import NAN, assert_rows, column_of, records_of, settings
 
 
 def test_literal_columns_have_gaps_in_every_type(spark):
@@ -115,24 +114,17 @@ def test_an_unclosed_quote_costs_one_record_and_a_quoted_line_is_no_record(spark
 
 
 def test_files_read_in_many_pieces_give_the_records_of_one_reading(spark, tmp_path, tiny_blocks):
-    def records_of(lines: list[str]) -> list[str]:
-        field, found = '(?:"(?:[^"]|"")*+"|[^",]*)', []
-        while lines:
-            odd = [i for i, line in enumerate(lines) if line.count('"') % 2]
-            longer = "\n".join(lines[: odd[1] + 1]) if odd[1:] and odd[0] == 0 else ""
-            found.append(longer if re.fullmatch(",".join([field] * 3), longer) else lines[0])
-            lines = lines[found[-1].count("\n") + 1 :]
-        return found
-
     # Deliberately garbled lines, of which many can either open a field or close one.
-    rng, kinds = random.Random(1), ['a,b,"c', 'a,b,"', 'd"', '",e,"', '"', 'f,g,"h""i"', "j,k,l", 'm""', ""]
+    rng, kinds = random.Random(1), [
+        'a,b,"c', 'a,b,"', 'd"', '",e,"', '"', 'f,g,"h""i"', "j,k,l", 'm""', ""
+    ]
     files = {name: rng.choices(kinds, k=600) for name in ("a.csv", "b.csv")}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 400}):
         assert spark.read.text(str(tmp_path / "a.csv")).rdd.getNumPartitions() > 5
         parsed = rm.read_delimited(spark, str(tmp_path), "a string, b string, c string").parsed
-        expected = [(record,) for lines in files.values() for record in records_of(lines)]
+        expected = [(record,) for lines in files.values() for record in records_of(lines, 3)]
         assert_rows(parsed.select("__record"), expected)
 
 
@@ -195,7 +187,9 @@ def test_plain_parquet_is_loaded_too(spark, tmp_path):
 
 def test_compaction_rewrites_only_the_buckets_that_changed(spark, table, tmp_path):
     stored = rm.KeyedTable(spark, str(tmp_path), "idx", max_changes=1, bucket="idx DIV 10")
-    batches, expected = [{0: "a", 10: "b", 11: "c", None: "d"}, {10: "e"}, {20: "f"}, {}, {None: "g"}], {}
+    batches, expected = [
+        {0: "a", 10: "b", 11: "c", None: "d"}, {10: "e"}, {20: "f"}, {}, {None: "g"}
+    ], {}
     for batch in batches:
         stored.upsert(table("idx int, value string", *batch.items()))
         expected |= batch
@@ -244,7 +238,8 @@ def test_upserts_survive_stops_repeats_and_compaction(spark, table, tmp_path):
         stored.upsert(table("idx int, value string", *batch.items()))
         expected |= batch
         assert_rows(stored.read(), expected.items())
-    assert len({file.split("/")[-2] for file in stored.read().inputFiles()}) == 2
+    # The first write still holds the bucket of key 0; then come the compaction and the last change.
+    assert len({file.split("/")[-3] for file in stored.read().inputFiles()}) == 3
     with pytest.raises(rm.SchemaError):
         stored.upsert(table("idx int, value int"))
     with pytest.raises(ValueError, match="KeyedTable"):

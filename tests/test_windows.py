@@ -149,10 +149,14 @@ def test_many_copies_of_one_reading(spark, drop_copies, std):
 
 
 def test_a_series_is_summed_in_time_order_whatever_else_the_table_holds(table):
-    own = [(0, i, START + timedelta(minutes=i), value) for i, value in enumerate([1e17, -1e17, 5.0])]
+    own = [
+        (0, i, START + timedelta(minutes=i), value) for i, value in enumerate([1e17, -1e17, 5.0])
+    ]
     dense = [(1, i, START + timedelta(seconds=i), 1.0) for i in range(2000)]
     for rows in (own, own + dense):
-        df, total = table("key int, idx int, at timestamp_ntz, value double", *rows), ("value", "sum")
+        df, total = table(
+            "key int, idx int, at timestamp_ntz, value double", *rows
+        ), ("value", "sum")
         results = [rm.rolling_time(df, "1h", {"sum": total}, "at", "key")]
         results += [rm.rolling(df, n, {"sum": total}, "idx", "key", 1) for n in (12, 40)]
         assert [column_of(result.where("key = 0"), "sum")[-1] for result in results] == [5.0] * 3
@@ -161,7 +165,9 @@ def test_a_series_is_summed_in_time_order_whatever_else_the_table_holds(table):
 def test_moving_sums_of_whole_numbers_keep_every_digit(table):
     df = table("idx int, at timestamp_ntz, value bigint", (0, START, 2**53), (1, START, 1))
     total = {"sum": ("value", "sum")}
-    for result in (rm.rolling(df, 40, total, "idx", min_periods=1), rm.rolling_time(df, "h", total, "at")):
+    for result in (
+        rm.rolling(df, 40, total, "idx", min_periods=1), rm.rolling_time(df, "h", total, "at")
+    ):
         assert column_of(result, "sum")[-1] == 2**53 + 1
 
 
