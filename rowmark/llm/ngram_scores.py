@@ -12,7 +12,6 @@ The model keeps every n-gram, so it grows with the corpus and is never held in o
 import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmark.llm.automaton import END, FIRST_WORD, START, BackoffAutomaton, Smoothing, TokenStream
-from rowmark.llm.text import split_words, text_or_empty
+from rowmark.llm.text import run_bounds, slices_by_size, split_words, text_or_empty, joined_bytes
 from rowmark.plans.lineage import checkpoint, checkpoint_and_release
 from rowmark.schema import col, type_of
 
 # The marks are hashed as texts with a space, which no word can be.
 _MARK_HASHES = np.array([xxhash.xxh64_intdigest(mark) for mark in (b" start", b" end")], np.uint64)
-# What a text weighs in a block besides its bytes.
-_ROW_BYTES = 16
 
 
 def score_texts(
@@ -46,13 +43,13 @@ def score_texts(
 ) -> DataFrame:
     """Score every text under a model of the texts for which ``training`` is true.
 
-    A-Z are lower-cased. The tokens of a text are its words and one end mark. ``added`` and ``prior``
-    are explained at ``Smoothing``. N-grams are told apart by 64-bit hashes, and are counted right
-    away. ``block_bytes`` bounds a task's memory and has no effect on the result.
+    A-Z are lower-cased. The tokens of a text are its words and one end mark. ``added`` and
+    ``prior`` are explained at ``Smoothing``. N-grams are told apart by 64-bit hashes, and are
+    counted right away. ``block_bytes`` bounds a task's memory and has no effect on the result.
 
-    There is one row per input row: the id, ``held_out``, ``n_tokens``, ``n_known`` (those that training
-    has seen), ``train_tokens``, ``base_score`` (the log10 probability under the word counts alone),
-    ``score`` (that under the whole model) and ``perplexity``.
+    There is one row per input row: the id, ``held_out``, ``n_tokens``, ``n_known`` (those that
+    training has seen), ``train_tokens``, ``base_score`` (the log10 probability under the word
+    counts alone), ``score`` (that under the whole model) and ``perplexity``.
 
     A null or empty text is just an end mark. A row for which ``training`` is null is held out.
     Repeated rows count, and are scored, each time; a null id is carried as it is. Without training
@@ -105,20 +102,18 @@ def _corpus_counts(blocks: DataFrame, order: int, n_ranges: int) -> DataFrame:
                 yield _block_counts(batch.slice(row, 1), order, n_ranges)
 
     sent = blocks.select("block", "training", "codes", "hashes").mapInArrow(
-        requests, "block bigint, key_range bigint, keys array<bigint>, counts array<int>"
+        requests, "block bigint, key_range bigint, keys array<bigint>, counts binary"
     )
     totals = sent.groupBy("key_range").applyInArrow(
-        _range_totals, "block bigint, key_range bigint, counts array<bigint>, n_distinct bigint"
+        _range_totals, "block bigint, key_range bigint, counts binary, n_distinct bigint"
     )
     return checkpoint_and_release(totals.withColumn("order", F.lit(order)))
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
-        even_bytes = ends[-1] // math.ceil(ends[-1] / block_bytes) + 1
-        for start, stop in pairwise(_run_bounds(ends // even_bytes)):
-            yield _encode_block(batch[start:stop])
+    for batch in batches:
+        for part in slices_by_size(batch["text"], block_bytes):
+            yield _encode_block(batch[part])
 
 
 def _encode_block(texts: pa.RecordBatch) -> pa.RecordBatch:
@@ -157,27 +152,26 @@ def _block_counts(block: pa.RecordBatch, order: int, n_ranges: int) -> pa.Record
     keys, counts = np.unique(keys, return_counts=True)
     counts -= np.bincount(np.searchsorted(keys, np.sort(held_out)), minlength=len(keys))
     ranges = ((keys >> 32) * n_ranges >> 32).astype(np.int64)
-    bounds = _run_bounds(ranges)
+    bounds = run_bounds(ranges)
     return pa.record_batch(
         {
             "block": pa.repeat(block["block"][0], len(bounds) - 1),
             "key_range": ranges[bounds[:-1]],
             "keys": pa.ListArray.from_arrays(bounds, keys.view(np.int64)),
-            "counts": pa.ListArray.from_arrays(bounds, counts.astype(np.int32)),
+            "counts": _packed(counts, bounds),
         }
     )
 
 
 def _range_totals(sent: pa.Table) -> pa.Table:
-    keys, counts = (pc.list_flatten(sent[name]).to_numpy() for name in ("keys", "counts"))
-    ngrams = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(ngrams, counts).astype(np.int64)
+    ngrams = np.unique(pc.list_flatten(sent["keys"]).to_numpy(), return_inverse=True)[1]
+    totals = np.bincount(ngrams, _unpacked(sent["counts"])).astype(np.int64)
     bounds = np.append(0, np.cumsum(pc.list_value_length(sent["keys"]).to_numpy()))
     return pa.table(
         {
             "block": sent["block"],
             "key_range": sent["key_range"],
-            "counts": pa.ListArray.from_arrays(bounds, totals[ngrams]),
+            "counts": _packed(totals[ngrams], bounds),
             "n_distinct": np.pad([np.count_nonzero(totals)], (0, len(sent) - 1)),
         }
     )
@@ -186,7 +180,7 @@ def _range_totals(sent: pa.Table) -> pa.Table:
 def _score_block(block: pa.Table, totals: pa.Table, order: int, smoothing: Smoothing) -> pa.Table:
     stream, training = _decode_block(block)
     by_order = (totals.filter(pc.field("order") == n) for n in range(1, order + 1))
-    counts = [pc.list_flatten(own.sort_by("key_range")["counts"]).to_numpy() for own in by_order]
+    counts = [_unpacked(own.sort_by("key_range")["counts"]) for own in by_order]
     automaton = BackoffAutomaton(stream, counts, smoothing)
 
     def by_text(values: np.ndarray) -> np.ndarray:
@@ -205,6 +199,25 @@ def _score_block(block: pa.Table, totals: pa.Table, order: int, smoothing: Smoot
     )
 
 
-def _run_bounds(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal, non-negative values begins, and where the last ends."""
-    return np.append(np.flatnonzero(np.diff(values, prepend=-1)), len(values))
+def _packed(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The counts between each two bounds, seven bits to a byte. Nearly all take just one."""
+    widths = 1 + np.searchsorted(1 << 7 * np.arange(1, 9), counts, side="right")
+    starts = np.append(0, np.cumsum(widths))
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(counts):
+        goes_on = counts > 0x7F
+        data[places] = counts & 0x7F | goes_on * 0x80
+        counts, places = counts[goes_on] >> 7, places[goes_on] + 1
+    buffers = [None, pa.py_buffer(starts[bounds].astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _unpacked(packed: pa.ChunkedArray) -> np.ndarray:
+    data, _ = joined_bytes(packed.combine_chunks())
+    places = np.flatnonzero(data <= 0x7F)
+    counts, unfinished = data[places].astype(np.int64), np.arange(len(places))
+    while len(places):
+        goes_back = data[places - 1] > 0x7F
+        unfinished, places = unfinished[goes_back], places[goes_back] - 1
+        counts[unfinished] = counts[unfinished] << 7 | data[places] & 0x7F
+    return counts
