@@ -41,12 +41,10 @@ class Digest(NamedTuple):
         return cls(int(counts.sum()), total, squares, values, counts)
 
     def followed_by(self, higher: "Digest", tail_values: int) -> "Digest":
-        values, counts = (
-            np.append(self.values, higher.values), np.append(self.counts, higher.counts)
-        )
         middle = slice(tail_values, -tail_values)
-        moments = (own + other for own, other in zip(self[:3], higher[:3]))
-        return Digest(*moments, np.delete(values, middle), np.delete(counts, middle))
+        values = np.delete(np.append(self.values, higher.values), middle)
+        counts = np.delete(np.append(self.counts, higher.counts), middle)
+        return Digest(*(own + other for own, other in zip(self[:3], higher[:3])), values, counts)
 
     def without(self, dropped: np.ndarray) -> "Digest":
         gone = Digest.of(self.values[dropped], self.counts[dropped])

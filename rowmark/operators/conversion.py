@@ -143,9 +143,9 @@ def cast_conversion(df: DataFrame, name: str, dtype: T.DataType | str) -> Conver
     elif _family(df, name) == "string" and family in _NUMBERS:
         shape = INTEGER if family == "integer" else DECIMAL
         value = F.when(matches(F.trim(col(name)), shape), value)
-    return (
-        Conversion(value, value.isNull()) if family == "integer" else _conversion(df, name, value)
-    )
+    if family == "integer":
+        return Conversion(value, value.isNull())
+    return _conversion(df, name, value)
 
 
 def _conversion(df: DataFrame, name: str, value: Column) -> Conversion:

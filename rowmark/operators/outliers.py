@@ -62,9 +62,8 @@ def trim_outliers(
     while not (unsettled := outcomes[-1].where("NOT __is_settled")).isEmpty():
         _log.info("some groups need reading %d", len(outcomes) + 1)
         bounds = unsettled.select(*all_quoted(keys), "kept_min", "kept_max")
-        within = (
-            balanced_lookup(counts, bounds, keys).where("__value BETWEEN kept_min AND kept_max")
-        )
+        bounded = balanced_lookup(counts, bounds, keys)
+        within = bounded.where("__value BETWEEN kept_min AND kept_max")
         counts = checkpoint(within.drop("kept_min", "kept_max"))
         earlier = unsettled.selectExpr(*all_quoted(keys), "n_values AS __all", "n_passes AS __done")
         carried = {"n_values": col("__all"), "n_passes": F.expr("n_passes + __done")}

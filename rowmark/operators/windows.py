@@ -87,9 +87,8 @@ class Moving(NamedTuple):
         elif kind:
             part = self._from_pieces(kind, F.call_function(kind, values))
         elif self.stat == "median":
-            name, gathered = (
-                self._name("sorted", self.rows), _last(self.rows, F.collect_list(values))
-            )
+            name = self._name("sorted", self.rows)
+            gathered = _last(self.rows, F.collect_list(values))
             in_order = Framed(lambda window: F.sort_array(gathered.build(window)), gathered.before)
             part = _Plan(median_of_sorted(col(name)), {name: in_order})
         else:

@@ -6,11 +6,14 @@ their rows are dealt out to several tasks, and each task gets a copy of their pa
 """
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from rowmark.errors import require_choice
 from rowmark.plans.lineage import checkpoint
@@ -137,7 +140,7 @@ def balanced_join(
     condition = _equal(left_keys, right_keys, match_missing)
     if any(_is_planned_as_small(tables[side]) for side in _BROADCAST_SIDES[how]):
         return left.join(right, condition, how)
-    hot = _counted_hot_keys(tables, keys, how, match_missing)
+    hot = _counted_hot_keys(_key_sizes(tables, keys, how, match_missing))
     for side in hot:
         other = "right" if side == "left" else "left"
         tables[side] = _deal_out(tables[side], keys[side], hot[side], side)
@@ -182,13 +185,10 @@ def _sampled_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(df.sparkSession.createDataFrame(found, hot.schema)) if found.num_rows else None
 
 
-def _counted_hot_keys(
-    tables: Mapping[str, DataFrame], keys: Mapping[
-        str, Sequence[str]
-    ], how: str, match_missing: bool
-) -> dict[str, HotKeys]:
-    """For each side that has any, the keys to divide there. A grid's cells are about square."""
-    spark = tables["left"].sparkSession
+def _key_sizes(
+    tables: Mapping[str, DataFrame], keys: Mapping[str, Names], how: str, match_missing: bool
+) -> DataFrame:
+    """Each key's rows and label bits on either side, whether it ``matches``, and its ``work``."""
     names = [f"__hot_{i}" for i in range(len(keys["left"]))]
     left, right = (
         df.select(*_stand_ins(df, keys[side]), F.lit(side == "left"), label_hash(df, keys[side]))
@@ -198,43 +198,57 @@ def _counted_hot_keys(
     for side, is_own in (("left", "is_left"), ("right", "NOT is_left")):
         # Each label sets one of 64 bits, which is enough to tell whether labels vary.
         bit = f"IF({is_own}, shiftleft(1L, int(label & 63)), 0L)"
-        tallies.append(f"double(count_if({is_own})) AS n_{side}")
+        tallies.append(f"count_if({is_own}) AS n_{side}")
         tallies.append(f"bit_count(bit_or({bit})) AS {side}_bits")
-    rows = left.union(right).toDF(*names, "is_left", "label")
     matches = "true" if match_missing else " AND ".join(f"{name} IS NOT NULL" for name in names)
     # A null key that matches nothing still takes up a task, unless its rows are dropped anyway.
     kept = " + ".join(["0", *(f"n_{side}" for side in tables if how in (side, "outer"))])
-    work = F.expr(f"IF({matches}, n_left * n_right + n_left + n_right, {kept})")
-    sizes = rows.groupBy(names).agg(*map(F.expr, tallies)).withColumn("work", work)
+    work = f"IF({matches}, double(n_left) * n_right + n_left + n_right, {kept})"
+    return (
+        left.union(right)
+        .toDF(*names, "is_left", "label")
+        .groupBy(names)
+        .agg(*map(F.expr, tallies))
+        .selectExpr("*", f"{matches} AS matches", f"{work} AS work")
+    )
 
+
+def _counted_hot_keys(sizes: DataFrame) -> dict[str, HotKeys]:
+    """For each side that has any, the keys to divide there. One row per block is collected."""
+    spark = sizes.sparkSession
     n_blocks = min(shuffle_partitions(spark) * _BLOCKS_PER_PARTITION, MAX_BLOCKS)
-    # The keys that cannot fill even the smallest block only count toward the total.
+    # The keys that cannot fill even the smallest block share one row, and the total is another.
     heavy = F.when(col("work") > min_block_rows(spark), F.struct(*sizes.columns)).alias("heavy")
-    sizes = checkpoint(sizes.groupBy(heavy).agg(F.sum("work").alias("total")))
-    total, n_heavy = sizes.agg(F.sum("total"), F.count("heavy")).first()
-    if not n_heavy:
-        return {}
-    block = max(total / n_blocks, min_block_rows(spark))
-    even = f"IF({matches} AND n_right > 0, ceil(sqrt(cells * n_left / n_right)), cells)"
-    rest = f"IF({matches}, ceil(cells / left_ways), cells)"
-    grids = (
-        sizes.selectExpr("heavy.*", f"ceil(heavy.work / {block}D) AS cells")
-        .where("cells > 1")
-        .selectExpr("*", f"int(greatest(1, least({even}, cells, n_left))) AS left_ways")
-        .selectExpr("*", f"int(greatest(1, least({rest}, n_right))) AS right_ways")
-    )
-    # Both sides of the join must see the same list, so it is fixed here.
-    found, hot = grids.toArrow(), {}
+    totals = sizes.select(heavy, "work").rollup("heavy").agg(F.sum("work").alias("total"))
+    largest = totals.select("total", "heavy.*").orderBy(F.desc("total")).limit(n_blocks + 2)
+    found = largest.toArrow()
+    block = max(max(found["total"].to_pylist(), default=0) / n_blocks, min_block_rows(spark))
+    found = found.filter(pc.field("work") > block)
     _log.info("%d hot join keys will be salted", found.num_rows)
-    for side in tables:
-        own = [key for key in found.drop_columns(names).to_pylist() if key[f"{side}_ways"] > 1]
-        if own:
-            table = spark.createDataFrame(found, grids.schema).where(f"{side}_ways > 1")
-            varied = (2 * key[f"{side}_bits"] >= min(key[f"n_{side}"], 64) for key in own)
-            hot[side] = HotKeys(table.selectExpr(*names, f"{side}_ways AS __ways"), all(varied))
+
+    stand_ins = StructType([field for field in largest.schema if field.name.startswith("__hot_")])
+    schema = StructType([*stand_ins, StructField("__ways", IntegerType())])
+    counts, hot = found.drop_columns(stand_ins.names).to_pylist(), {}
+    for side in ("left", "right"):
+        ways = [_grid(key, block)[side] for key in counts]
+        if divided := [key for key, n in zip(counts, ways) if n > 1]:
+            rows = found.select(stand_ins.names).append_column("__ways", [ways])
+            table = spark.createDataFrame(rows.filter(pc.field("__ways") > 1), schema)
+            varied = (2 * key[f"{side}_bits"] >= min(key[f"n_{side}"], 64) for key in divided)
+            hot[side] = HotKeys(table, all(varied))
     return hot
 
 
+def _grid(key: Mapping, block: float) -> dict[str, int]:
+    """The ways to divide a key on each side. Cells that are about square need the fewest copies."""
+    n_left, n_right, n_cells = key["n_left"], key["n_right"], math.ceil(key["work"] / block)
+    left = right = n_cells
+    if key["matches"] and n_left and n_right:
+        left = min(math.ceil(math.sqrt(n_cells * n_left / n_right)), n_cells, n_left)
+        right = math.ceil(n_cells / left)
+    return {"left": min(left, n_left), "right": min(right, n_right)}
+
+
 def _stand_ins(df: DataFrame, keys: Sequence[str]) -> list[Column]:
     """The keys as ``__hot_0`` and so on, with a SHA-256 in place of any that may be long."""
 

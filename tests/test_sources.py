@@ -113,6 +113,12 @@ def test_an_unclosed_quote_costs_one_record_and_a_quoted_line_is_no_record(spark
     assert_rows(records.rejected.select("record"), [('2,,"open',)])
 
 
+def test_no_half_of_a_record_with_too_many_fields_is_accepted(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('1,"keep\ncold",x,extra\n2,12" pizza,y\n')
+    records = rm.read_delimited(spark, str(tmp_path), "a string, b string, c string")
+    assert_rows(records.accepted, [("2", '12" pizza', "y")])
+
+
 def test_files_read_in_many_pieces_give_the_records_of_one_reading(spark, tmp_path, tiny_blocks):
     # Deliberately garbled lines, of which many can either open a field or close one.
     rng, kinds = random.Random(1), [
