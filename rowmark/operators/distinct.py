@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rowmark.errors import LabelError, require_choice
 from rowmark.functions.missing import isna, notna
 from rowmark.operators.missing import nulls_for_missing
-from rowmark.plans.joins import broadcast_if_small, lookup
+from rowmark.plans.joins import balanced_lookup
 from rowmark.plans.lineage import checkpoint
 from rowmark.plans.numbering import sort_and_number
 from rowmark.schema import (
@@ -86,7 +86,7 @@ def factorize(
     dictionary = sort_and_number(values, [order], name).drop("__first")
     # Missing is often the commonest value, and its rows need not go through the join.
     gaps = df.where(isna(df, column)).withColumn(name, F.lit(na_sentinel).cast("bigint"))
-    codes = lookup(present, broadcast_if_small(dictionary), column)
+    codes = balanced_lookup(present, dictionary, column)
     return Factorized(codes.unionByName(gaps), dictionary)
 
 
@@ -105,7 +105,7 @@ def with_occurrences(df: DataFrame, columns: Names, order_by: Names) -> DataFram
         .agg(F.min("__place").alias("__first"), F.max("__place").alias("__last"))
         .where("__first < __last")
     )
-    return lookup(keyed, broadcast_if_small(checkpoint(repeats)), keys).selectExpr(
+    return balanced_lookup(keyed, checkpoint(repeats), keys).selectExpr(
         *all_quoted(df.columns),
         "coalesce(__place > __first, false) AS after_first",
         "coalesce(__place < __last, false) AS before_last",

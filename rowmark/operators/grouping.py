@@ -13,7 +13,7 @@ from rowmark.functions.statistics import SUMMARIES, approx_distinct, interpolate
 from rowmark.operators import missing
 from rowmark.operators.distinct import place
 from rowmark.plans.blocks import Blocks, Running
-from rowmark.plans.joins import broadcast_if_small, lookup
+from rowmark.plans.joins import balanced_lookup, lookup
 from rowmark.plans.lineage import checkpoint
 from rowmark.schema import (
     Names,
@@ -106,8 +106,8 @@ def group_transform(
     never buffered in one task, and with few groups the rows are not shuffled at all.
     """
     require_distinct_names([*df.columns, *aggs])
-    stats = broadcast_if_small(checkpoint(group_aggregate(df, by, aggs, order_by, dropna)))
-    return lookup(df if dropna else missing.nulls_for_missing(df, by), stats, by)
+    stats = checkpoint(group_aggregate(df, by, aggs, order_by, dropna))
+    return balanced_lookup(df if dropna else missing.nulls_for_missing(df, by), stats, by)
 
 
 def _is_estimate(stat: Stat) -> bool:

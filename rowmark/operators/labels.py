@@ -1,7 +1,8 @@
 """Row labels: replacing them, and selecting rows by label or position.
 
 Lists of labels and positions are tables themselves, and may be as long as the table they select
-from. They are joined, never collected.
+from. They are joined, never collected, and are sampled right away for labels that are asked for
+very often.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from rowmark.functions.missing import valid
 from rowmark.operators.distinct import require_unique
 from rowmark.operators.missing import dropna, nulls_for_missing, with_filler
 from rowmark.operators.selection import drop, filter_rows
-from rowmark.plans.joins import lookup
+from rowmark.plans.joins import balanced_lookup, lookup
 from rowmark.plans.numbering import number_and_count, number_rows, sort_and_number
 from rowmark.schema import (
     Names,
@@ -98,7 +99,8 @@ def _answers(
 ) -> DataFrame:
     values = {name: with_filler(df, name, default) for name in other_columns(df, index)}
     require_distinct_names([*requests.columns, found, *values])
-    answers, is_found = lookup(requests, df.withColumn(found, F.lit(True)), index), col(found)
+    answers = balanced_lookup(requests, df.withColumn(found, F.lit(True)), index, measure=False)
+    is_found = col(found)
     filled = (F.when(is_found, own).otherwise(filler) for own, filler in values.values())
     return answers.select(*all_quoted(requests.columns), is_found.isNotNull(), *filled).toDF(
         *requests.columns, found, *values
@@ -132,7 +134,7 @@ def take_labels(
     """
     require_distinct_names([*requests.columns, *other_columns(df, index)])
     labelled = dropna(df, subset=index)
-    rows = lookup(dropna(requests, subset=index), labelled, index, "inner")
+    rows = balanced_lookup(dropna(requests, subset=index), labelled, index, "inner", measure=False)
     if order_by:
         rows = sort_and_number(rows, list(map(F.asc_nulls_last, all_quoted(order_by))), position)
     return Taken(rows, lookup(requests, labelled, index, "anti"))
@@ -146,8 +148,8 @@ def take_positions(df: DataFrame, order_by: Names, requests: DataFrame, position
     in_range = wanted.isNotNull() & wanted.between(-n_rows, n_rows - 1)
     from_start = F.when(wanted < 0, wanted + n_rows).otherwise(wanted)
     answerable = requests.where(in_range).withColumn("__position", from_start)
-    rows = lookup(answerable, numbered, "__position", "inner").drop("__position")
-    return Taken(rows, requests.where(~in_range))
+    rows = balanced_lookup(answerable, numbered, "__position", "inner", measure=False)
+    return Taken(rows.drop("__position"), requests.where(~in_range))
 
 
 def slice_labels(

@@ -103,23 +103,23 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def balanced_lookup(
-    df: DataFrame, table: DataFrame, keys: Names, measure: bool = True
+    df: DataFrame, table: DataFrame, keys: Names, how: str = "left", measure: bool = True
 ) -> DataFrame:
-    """A left ``lookup`` that stays even without the help of adaptive execution.
+    """A ``lookup`` that stays even without the help of adaptive execution.
 
-    ``table`` is measured right away, unless it is known to be large, and broadcast if it is small.
-    Otherwise the keys of ``df`` are sampled, and the hot ones are salted.
+    ``table`` is measured right away, unless it is known to be large or costly, and broadcast if it
+    is small. Otherwise the keys of ``df`` are sampled, and the hot ones are salted.
     """
     keys = as_list(keys)
-    if measure and fits_broadcast(table):
-        return lookup(df, F.broadcast(table), keys)
-    hot = _sampled_hot_keys(df, keys)
+    if keys and measure and fits_broadcast(table):
+        return lookup(df, F.broadcast(table), keys, how)
+    hot = _sampled_hot_keys(df, keys) if keys else None
     if hot is None:
-        return lookup(df, table, keys)
+        return lookup(df, table, keys, how)
     copies = _copy_out(table, keys, hot, "left", match_missing=True).drop("__left_ways")
     copies = copies.withColumnRenamed("__left_copy", "__left_salt")
     dealt = _deal_out(df, keys, hot, "left")
-    return lookup(dealt, copies, [*keys, "__left_salt"]).drop("__left_salt")
+    return lookup(dealt, copies, [*keys, "__left_salt"], how).drop("__left_salt")
 
 
 def balanced_join(
@@ -169,20 +169,31 @@ def scatter(df: DataFrame, keys: Sequence[str]) -> Column:
 
 def _sampled_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys whose rows fill more than a block, if there are any."""
-    sample = sample_keys(df.select(_stand_ins(df, keys)))
+    sample = sample_keys(df.select(*_stand_ins(df, keys), label_hash(df, keys).alias("label")))
     if sample is None:
         return None
-    names = sample.rows.columns
-    hot = (
-        sample.rows.groupBy(names)
-        .count()
-        .where(f"count > {sample.per_block}")
-        .selectExpr(*names, f"int(ceil(count / {sample.per_block})) AS __ways")
+    names = other_columns(sample.rows, "label")
+    sizes = sample.rows.groupBy(names).agg(
+        F.count("*").alias("n"), _label_bits("true").alias("bits")
     )
+    ways = f"int(ceil(n / {sample.per_block})) AS __ways"
+    hot = sizes.where(f"n > {sample.per_block}").selectExpr("*", ways)
     # Both sides of the join must see the same list, so it is fixed here.
     found = hot.toArrow()
     _log.info("%d hot keys will be salted", found.num_rows)
-    return HotKeys(df.sparkSession.createDataFrame(found, hot.schema)) if found.num_rows else None
+    if not found.num_rows:
+        return None
+    table = df.sparkSession.createDataFrame(found, hot.schema).drop("n", "bits")
+    return HotKeys(table, all(map(_are_varied, found["bits"].to_pylist(), found["n"].to_pylist())))
+
+
+def _label_bits(condition: str) -> Column:
+    """An aggregate: how many of 64 bits are set, if the ``label`` of each chosen row sets one."""
+    return F.expr(f"bit_count(bit_or(IF({condition}, shiftleft(1L, int(label & 63)), 0L)))")
+
+
+def _are_varied(n_label_bits: int, n_rows: int) -> bool:
+    return 2 * n_label_bits >= min(n_rows, 64)
 
 
 def _key_sizes(
@@ -196,10 +207,8 @@ def _key_sizes(
     )
     tallies = []
     for side, is_own in (("left", "is_left"), ("right", "NOT is_left")):
-        # Each label sets one of 64 bits, which is enough to tell whether labels vary.
-        bit = f"IF({is_own}, shiftleft(1L, int(label & 63)), 0L)"
-        tallies.append(f"count_if({is_own}) AS n_{side}")
-        tallies.append(f"bit_count(bit_or({bit})) AS {side}_bits")
+        tallies.append(F.expr(f"count_if({is_own}) AS n_{side}"))
+        tallies.append(_label_bits(is_own).alias(f"{side}_bits"))
     matches = "true" if match_missing else " AND ".join(f"{name} IS NOT NULL" for name in names)
     # A null key that matches nothing still takes up a task, unless its rows are dropped anyway.
     kept = " + ".join(["0", *(f"n_{side}" for side in tables if how in (side, "outer"))])
@@ -208,7 +217,7 @@ def _key_sizes(
         left.union(right)
         .toDF(*names, "is_left", "label")
         .groupBy(names)
-        .agg(*map(F.expr, tallies))
+        .agg(*tallies)
         .selectExpr("*", f"{matches} AS matches", f"{work} AS work")
     )
 
@@ -234,7 +243,7 @@ def _counted_hot_keys(sizes: DataFrame) -> dict[str, HotKeys]:
         if divided := [key for key, n in zip(counts, ways) if n > 1]:
             rows = found.select(stand_ins.names).append_column("__ways", [ways])
             table = spark.createDataFrame(rows.filter(pc.field("__ways") > 1), schema)
-            varied = (2 * key[f"{side}_bits"] >= min(key[f"n_{side}"], 64) for key in divided)
+            varied = (_are_varied(key[f"{side}_bits"], key[f"n_{side}"]) for key in divided)
             hot[side] = HotKeys(table, all(varied))
     return hot
 

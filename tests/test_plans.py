@@ -169,6 +169,12 @@ EVEN_UNDER_SKEW = {
     "inner merge": lambda df: rm.merge(df, partners(df)),
     "kept side of a merge": lambda df: rm.merge(partners(df), df, "right"),
     "few rows with many pairs": lambda df: rm.merge(*[few_on_both_sides(df)] * 2, on="key"),
+    "requests for one label": lambda df: rm.get_labels(keys(df), "key", df),
+    "requests for one position": lambda df: rm.take_positions(
+        keys(df).toDF("label"), "label", df, "key"
+    ).rows,
+    "codes": lambda df: rm.factorize(df, "key", "id").codes,
+    "repeats": lambda df: rm.duplicated(df, "key", "id"),
     "lag beyond a block": lambda df: rm.shift(df, "value", N_ROWS // 2, "id"),
     "grid over a gap": lambda df: rm.asfreq(
         two_rows_decades_apart(df), "h", {"value": ("value", "ffill")}, "at", "key"
