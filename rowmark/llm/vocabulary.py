@@ -2,6 +2,9 @@
 
 import base64
 import os
+from array import array
+from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -10,12 +13,13 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowmark.llm.text import joined_bytes
+from rowmark.llm.text import slices_by_size, joined_bytes
 
 # The pattern by which these vocabularies split text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SPACE, _DELETE = 0x20, 0x7F
+_SLICE_BYTES = 3_000_000
 
 
 def default_path(file_name: str) -> Path:
@@ -30,7 +34,9 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 def encoding_of(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def token_ids(text: Column, ranks: dict[bytes, int]) -> Column:
@@ -39,18 +45,25 @@ def token_ids(text: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf("array<int>")
     def tokenize(texts: pa.Array) -> pa.Array:
-        chunks, first_chunks = _chunks(texts)
-        coded = chunks.dictionary_encode()
-        encode = encoding_of(ranks).encode_ordinary
-        distinct = pa.array(map(encode, coded.dictionary.to_pylist()), pa.list_(pa.int32()))
-        encoded = distinct.take(coded.indices)
-        bounds = encoded.offsets.to_numpy()[first_chunks]
-        ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_of_text)
-        return pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), ids)
+        encoding = encoding_of(ranks)
+        encode = cache(lambda chunk: array("i", encoding.encode_ordinary(chunk)).tobytes())
+        parts = slices_by_size(texts, _SLICE_BYTES)
+        return pa.concat_arrays([_tokenized(texts[part], encode, end_of_text) for part in parts])
 
     return tokenize(text)
 
 
+def _tokenized(texts: pa.Array, encode: Callable[[str], bytes], end_of_text: int) -> pa.Array:
+    chunks, first_chunks = _chunks(texts)
+    coded = chunks.dictionary_encode()
+    distinct = pa.array(map(encode, coded.dictionary.to_pylist()), pa.large_binary())
+    encoded, chunk_bounds = joined_bytes(distinct.take(coded.indices))
+    ids = encoded.view(np.int32)
+    bounds = chunk_bounds[first_chunks] // ids.itemsize
+    ended = np.insert(ids, bounds[1:], end_of_text)
+    return pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), ended)
+
+
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Texts cut into chunks that tokenize on their own, and the bounds of the texts among them.
 
