@@ -34,9 +34,9 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 def encoding_of(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding(
-        "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
+    # A run of a million blanks would overflow the matcher's stack, so it is taken in several parts.
+    pattern = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"\s{1,65536}(?!\S)")
+    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_ids(text: Column, ranks: dict[bytes, int]) -> Column:

@@ -3,13 +3,14 @@
 from collections import Counter, defaultdict
 
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowmark.llm import pack_documents
 from rowmark.llm.packing import best_fit, transformer_cost
 from rowmark.llm.queries import packed_sequences
-from rowmark.llm.vocabulary import default_path, encoding_of, read_ranks
+from rowmark.llm.vocabulary import SPLIT_PATTERN, default_path, read_ranks
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import rows_of, sample_folder
 
@@ -17,8 +18,13 @@ END_OF_TEXT = 50256
 
 
 @pytest.fixture(scope="module")
-def tokens_of():
-    encoding = encoding_of(read_ranks(default_path("byte_bpe_50k.tiktoken")))
+def encoding():
+    ranks = read_ranks(default_path("byte_bpe_50k.tiktoken"))
+    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+@pytest.fixture
+def tokens_of(encoding):
     return lambda text: (*encoding.encode_ordinary(text or ""), END_OF_TEXT)
 
 
@@ -77,6 +83,12 @@ def test_odd_rows_come_back_token_for_token(table, tokens_of):
     assert max(shards.values()) < 400
 
 
+def test_a_million_blanks_come_back_as_they_were(texts, encoding):
+    text = " " * 1_200_000 + "é"
+    [(_, tokens)] = unpacked(pack_documents(texts(text)).toArrow().to_pylist())
+    assert encoding.decode(tokens[:-1]) == text
+
+
 def test_the_result_does_not_depend_on_the_partitioning(texts):
     docs = texts(*(prose(n, n % 17) for n in range(80)))
     first, second = (
