@@ -2,13 +2,11 @@
 
 import base64
 import os
-from array import array
-from collections.abc import Callable
-from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +18,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _SPACE, _DELETE = 0x20, 0x7F
 _SLICE_BYTES = 3_000_000
+# Texts are cut into chunks at such a space as this has, so no chunk can hold it.
+_CHUNK_END = "< >"
 
 
 def default_path(file_name: str) -> Path:
@@ -33,38 +33,38 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in lines}
 
 
-def encoding_of(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    # A run of a million blanks would overflow the matcher's stack, so it is taken in several parts.
-    pattern = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"\s{1,65536}(?!\S)")
-    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-
-
 def token_ids(text: Column, ranks: dict[bytes, int]) -> Column:
     """The token ids of a non-null text, then an end-of-text id, the first after the vocabulary."""
     end_of_text = max(ranks.values()) + 1
 
     @F.arrow_udf("array<int>")
     def tokenize(texts: pa.Array) -> pa.Array:
-        encoding = encoding_of(ranks)
-        encode = cache(lambda chunk: array("i", encoding.encode_ordinary(chunk)).tobytes())
-        parts = slices_by_size(texts, _SLICE_BYTES)
-        return pa.concat_arrays([_tokenized(texts[part], encode, end_of_text) for part in parts])
+        chunks, first_chunks = _chunks(texts)
+        distinct, parts = _encoded(chunks.dictionary, ranks), []
+        for part in slices_by_size(texts, _SLICE_BYTES):
+            firsts = first_chunks[part.start : part.stop + 1]
+            encoded = distinct.take(chunks.indices[firsts[0] : firsts[-1]])
+            bounds = encoded.offsets.to_numpy()[firsts - firsts[0]]
+            ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_of_text)
+            parts.append(pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), ids))
+        return pa.concat_arrays(parts)
 
     return tokenize(text)
 
 
-def _tokenized(texts: pa.Array, encode: Callable[[str], bytes], end_of_text: int) -> pa.Array:
-    chunks, first_chunks = _chunks(texts)
-    coded = chunks.dictionary_encode()
-    distinct = pa.array(map(encode, coded.dictionary.to_pylist()), pa.large_binary())
-    encoded, chunk_bounds = joined_bytes(distinct.take(coded.indices))
-    ids = encoded.view(np.int32)
-    bounds = chunk_bounds[first_chunks] // ids.itemsize
-    ended = np.insert(ids, bounds[1:], end_of_text)
-    return pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), ended)
+def _encoded(chunks: pa.Array, ranks: dict[bytes, int]) -> pa.Array:
+    """The token ids of each chunk, from a single call of the tokenizer."""
+    # A run of a million blanks would overflow the matcher's stack, so it is taken in several parts.
+    pattern = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"\s{1,65536}(?!\S)")
+    mark = {_CHUNK_END: max(ranks.values()) + 1}
+    encoding = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens=mark)
+    ended, _ = joined_bytes(pc.binary_join_element_wise(chunks.cast(pa.string()), "", _CHUNK_END))
+    ids = encoding.encode_to_numpy(str(ended, "utf-8"), allowed_special="all").view(np.int32)
+    ends = np.flatnonzero(ids == mark[_CHUNK_END])
+    return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Texts cut into chunks that tokenize on their own, and the bounds of the texts among them.
 
     ``SPLIT_PATTERN`` always begins a match at a space before a visible ASCII character. Cutting
@@ -76,4 +76,4 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return chunks, np.searchsorted(cuts, bounds)
+    return chunks.dictionary_encode(), np.searchsorted(cuts, bounds)

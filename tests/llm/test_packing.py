@@ -1,18 +1,20 @@
 """Best-fit packing, against a plain search over all bins and by an exact round trip."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rowmark.llm import pack_documents
 from rowmark.llm.packing import best_fit, transformer_cost
 from rowmark.llm.queries import packed_sequences
-from rowmark.llm.vocabulary import SPLIT_PATTERN, default_path, read_ranks
+from rowmark.llm.vocabulary import SPLIT_PATTERN, default_path, read_ranks, token_ids
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import rows_of, sample_folder
+from tests.support import column_of, rows_of, sample_folder
 
 END_OF_TEXT = 50256
 
@@ -83,6 +85,16 @@ def test_odd_rows_come_back_token_for_token(table, tokens_of):
     assert max(shards.values()) < 400
 
 
+def test_tokenizing_distinct_words_gives_the_tokens_of_the_whole_text(texts, tokens_of):
+    # The texts are deliberately garbled.
+    rng, pieces = random.Random(1), [*"  <>\n\tab1'sé!", "< >", "\u00a0", "🎁", " the"]
+    garbled = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(3000)]
+    tokens = token_ids(F.col("text"), read_ranks(default_path("byte_bpe_50k.tiktoken")))
+    for chosen in (garbled, ["", ""]):
+        found = column_of(texts(*chosen).withColumn("tokens", tokens), "tokens", "doc_id")
+        assert list(map(tuple, found)) == list(map(tokens_of, chosen))
+
+
 def test_a_million_blanks_come_back_as_they_were(texts, encoding):
     text = " " * 1_200_000 + "é"
     [(_, tokens)] = unpacked(pack_documents(texts(text)).toArrow().to_pylist())
