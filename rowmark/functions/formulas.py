@@ -15,6 +15,7 @@ _COMPARISONS = ["EqualTo", "LessThan", "LessThanOrEqual", "GreaterThan", "Greate
 _TESTS = ["In", "Like", "ILike", "RLike", "between"]
 _TEMPLATES = {
     **dict.fromkeys(_COMPARISONS + _TESTS, "coalesce(self, false)"),
+    "!=": "coalesce(a != b, false)",
     "Divide": "nanvl(IF(double(b) = 0, double(a) * double('inf'), double(a) / double(b)), NULL)",
 }
 
@@ -43,6 +44,8 @@ def formula(spark: SparkSession, text: str, names: Collection[str], table: str)
             _require_known(_items(node.nameParts()), known, table)
         if kind == "LambdaFunction":
             known = known | {argument.name().lower() for argument in _items(node.arguments())}
+        if kind == "!=":
+            node = node.child()
         operands = [settled(child, known) for child in _items(node.children())]
         node = with_children(node, operands)
         if kind not in _TEMPLATES:
@@ -62,6 +65,10 @@ def _require_known(parts: Sequence[str], known: set[str], table: str) -> None:
 def _kind(node) -> str:
     """A node's class, or for a call the function's name."""
     kind = node.nodeName()
+    # The parser writes ``a != b`` as ``NOT a = b``, but then both nodes begin at the same place.
+    if kind == "Not" and node.child().nodeName() == "EqualTo":
+        if node.origin().startIndex() == node.child().origin().startIndex():
+            return "!="
     return node.nameParts().last().lower() if kind == "UnresolvedFunction" else kind
 
 

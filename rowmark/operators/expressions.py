@@ -34,7 +34,7 @@ def eval_assign(
     never spliced into the text, so they may come from anywhere. Any other name is refused.
 
     Within an expression integers have 64 bits and NaN is null. A comparison with a missing value is
-    false wherever it stands, so its negation, ``!=`` included, is true. ``/`` is ``divide``. A NaN
+    false wherever it stands, ``!=`` included, and NOT makes that true. ``/`` is ``divide``. A NaN
     result becomes null, and a boolean result that is null becomes false. Columns that are not
     assigned come back untouched.
     """
