@@ -1,12 +1,27 @@
 """A kd-tree over the projected points of one shard, read outwards from a query in rings."""
 
 import heapq
+from typing import NamedTuple
 
 import numpy as np
 
 _LEAF_POINTS = 512
 
 
+class Cuts(NamedTuple):
+    """The axis and the value at which each inner node of a tree divides, in heap order."""
+
+    axes: np.ndarray
+    values: np.ndarray
+
+    def leaves_of(self, points: np.ndarray) -> np.ndarray:
+        """The leaf that each point falls in. A point on a cut goes to its upper side."""
+        rows, nodes = np.arange(len(points)), np.ones(len(points), np.intp)
+        for _ in range(len(self.axes).bit_length() - 1):
+            nodes = 2 * nodes + (points[rows, self.axes[nodes]] >= self.values[nodes])
+        return nodes
+
+
 class KdTree:
     """A complete tree in heap order: node ``i`` has the children ``2i`` and ``2i + 1``.
 
@@ -16,6 +31,7 @@ class KdTree:
     def __init__(self, points: np.ndarray, leaf_points: int = _LEAF_POINTS):
         self.first_leaf = 1 << ((len(points) - 1) // leaf_points).bit_length()
         self.low, self.high = np.zeros((2, 2 * self.first_leaf, points.shape[1]))
+        self.cuts = Cuts(np.zeros(self.first_leaf, np.intp), np.zeros(self.first_leaf))
         members = {1: np.arange(len(points))}
         for node in range(1, 2 * self.first_leaf):
             own = points[members[node]]
@@ -24,6 +40,7 @@ class KdTree:
                 widest, half = np.argmax(self.high[node] - self.low[node]), len(own) // 2
                 rows = members.pop(node)[np.argpartition(own[:, widest], half)]
                 members[2 * node], members[2 * node + 1] = rows[:half], rows[half:]
+                self.cuts.axes[node], self.cuts.values[node] = widest, points[rows[half], widest]
         squares = np.square(points).sum(axis=1)
         self.leaves = {node: (rows, points[rows], squares[rows]) for node, rows in members.items()}
 

@@ -9,21 +9,32 @@ distance, anything nearer would most probably have been seen.
 Inner products become distances by giving all vectors one length with an extra coordinate, as in
 Bachrach and others, "Speeding up the Xbox recommender system using a Euclidean transformation for
 inner-product spaces" (2014).
+
+The tree has two levels. Its top divides the projected space into regions, and a task builds the
+subtree of one shard of a region. A query is first searched for in its nearest region. The k-th
+score found there is its *floor*, and it goes on only to regions that the stopping test leaves open.
 """
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowmark.llm.kdtree import KdTree, Rings
+from rowmark.llm.regions import Regions, as_matrix, lengths_of, padding, place_in_regions
+from rowmark.plans.lineage import store
+from rowmark.plans.sampling import shuffle_partitions
 from rowmark.schema import col
 
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+_CELL = ["region", "shard", "block"]
+
+# Fewer queries than this do not pay for sending a shard to one more task and indexing it there.
+_WORTHWHILE_QUERIES = 500
 
 _RING_GROWTH = 1.6
 # Added to a squared distance, so that rounding cannot hide a copy of the k-th neighbour.
@@ -38,6 +49,25 @@ class Search(NamedTuple):
     stop_ratio: float
     exclude_own: bool
 
+    def centre(self, query: np.ndarray) -> np.ndarray:
+        return query / lengths_of(query) @ self.projection[:-1]
+
+    def stop(self, unit_score: float, longest: np.ndarray | float) -> np.ndarray | float:
+        """The squared projected distance from which on the test holds.
+
+        ``unit_score`` is the k-th score so far, divided by the length of the query.
+        """
+        return self.stop_ratio * (2 - 2 * unit_score / longest + _ROUNDING)
+
+    def nearest_region(self, regions: Regions, query: np.ndarray) -> np.ndarray:
+        """The region to begin in, if there is one. A tie goes to that with the longest vector."""
+        return regions.numbers[np.lexsort((-regions.longest, regions.gaps(self.centre(query))))[:1]]
+
+    def open_regions(self, regions: Regions, query: np.ndarray, floor: float) -> np.ndarray:
+        """The regions that the test does not rule out, once k scores have reached ``floor``."""
+        stops = self.stop(floor / lengths_of(query), regions.longest)
+        return regions.numbers[~(regions.gaps(self.centre(query)) >= stops)]
+
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -49,7 +79,8 @@ def nearest_neighbours(
     exclude_own: bool = True,
     seed: int = 0,
     shard_rows: int = 16_000,
-    block_queries: int = 500,
+    block_queries: int = 8_000,
+    max_sample: int = 250_000,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -60,9 +91,11 @@ def nearest_neighbours(
     vectors in double precision. Ties go to the smaller id. With ``exclude_own``, a query does not
     find the vector that has its id.
 
-    Both tables are counted right away. The vectors are hashed to shards of about ``shard_rows`` and
-    the queries to blocks of about ``block_queries``. A task indexes one shard and searches it for
-    one block, so its memory is bounded however many vectors are equal.
+    The index is built, and the nearest regions are searched, right away. The cuts between regions
+    are fitted on at most ``max_sample`` projected vectors; all vectors are indexed. A region of
+    well over ``shard_rows`` is hashed to several shards, and the queries that visit a shard to
+    blocks of up to about ``block_queries``. A task searches one shard for one block, so its memory
+    is bounded however many vectors or queries are equal.
 
     A row takes no part if its id is null, or if its vector is null, zero or has a null or
     non-finite component. Of rows with one id, that with the least vector counts. Shorter vectors
@@ -71,23 +104,30 @@ def nearest_neighbours(
     if k < 1 or n_projections < 1 or not 0 < confidence < 1:
         raise ValueError("k and n_projections must be positive, and confidence between 0 and 1")
     vectors, queries = (_usable(df, id_column, vector_column) for df in (vectors, queries))
-    (n_vectors, vector_width), (n_queries, query_width) = (
-        df.agg(F.count("*"), F.max(F.size("vector"))).first() for df in (vectors, queries)
+    width = max(df.agg(F.max(F.size("vector"))).first()[0] or 0 for df in (vectors, queries))
+    vectors, queries = (
+        df.groupBy("id").agg(F.min("vector").alias("vector")) for df in (vectors, queries)
     )
-    n_shards = max(math.ceil(n_vectors / shard_rows), 1)
-    n_blocks = max(math.ceil(n_queries / block_queries), 1)
-    width = max(vector_width or 0, query_width or 0)
     projection = np.random.default_rng(seed).standard_normal((width + 1, n_projections))
     search = Search(k, projection, chi_square_quantile(confidence, n_projections), exclude_own)
+    placed, regions = place_in_regions(vectors, projection, shard_rows, max_sample)
+    shards = _Shards(placed, regions, search, shard_rows, block_queries)
 
-    def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, search)
+    home = _routing(lambda query: search.nearest_region(regions, query), width)
+    queries = store(queries.withColumn("home", home("vector")), "queries")
+    first = shards.visits(queries.withColumn("floor", F.lit(-math.inf)), "home", _own_shard())
+    at_home = store(shards.search(first), "first-neighbours")
 
-    shards = _to_cells(vectors, _own_part(n_shards), _every_part(n_blocks))
-    blocks = _to_cells(queries, _every_part(n_shards), _own_part(n_blocks))
-    found = shards.cogroup(blocks).applyInArrow(
-        search_cell, "query_id bigint, vec_id bigint, score double"
+    floors = at_home.groupBy(F.col("query_id").alias("id")).agg(
+        F.when(F.count("*") == k, F.min("score")).alias("floor")
     )
+    onward = _routing(lambda query, floor: search.open_regions(regions, query, floor), width)
+    routes = queries.join(floors, "id", "left").fillna(-math.inf, "floor")
+    routes = store(routes.withColumn("onward", onward("vector", "floor")), "routes")
+    further = shards.visits(routes, "onward", F.expr("explode(sequence(0, n_shards - 1))"))
+    been_there = F.array_contains("home", F.col("region")) & (F.col("shard") == _own_shard())
+    found = at_home.union(shards.search(further.where(~been_there)))
+
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(nearest_first).alias("rank")
     return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
@@ -108,34 +148,37 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
 
 class ProjectedIndex:
-    """The vectors of one shard, with a kd-tree of their projections."""
+    """The vectors of one shard, with a kd-tree of their projections.
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: Search):
-        self.ids, self.vectors, self.search = ids, vectors, search
-        lengths = np.hypot.reduce(vectors, axis=1, initial=0)
-        self.longest = lengths.max()
-        padding = np.sqrt(1 - np.square(lengths / self.longest))
-        self.tree = KdTree(np.column_stack([vectors / self.longest, padding]) @ search.projection)
+    ``longest`` is the greatest length in the shard's region, if that has other shards too.
+    """
 
-    def nearest(self, query_id: int, query: np.ndarray) -> tuple[np.ndarray, int]:
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: Search, longest: float = 0.0):
+        self.ids, self.vectors, self.search = ids, vectors, search
+        lengths = lengths_of(vectors)
+        self.longest = lengths.max(initial=longest)
+        padded = np.column_stack([vectors / self.longest, padding(lengths, self.longest)])
+        self.tree = KdTree(padded @ search.projection)
+
+    def nearest(
+        self, query_id: int, query: np.ndarray, floor: float = -math.inf
+    ) -> tuple[np.ndarray, int]:
         """The rows of the best vectors found, and the number of vectors that were verified."""
-        k, projection, stop_ratio, exclude_own = self.search
-        length = np.hypot.reduce(query, initial=0)
-        rings = Rings(self.tree, query / length @ projection[:-1])
+        search, length = self.search, lengths_of(query)
+        rings = Rings(self.tree, search.centre(query))
         best, scores = np.empty(0, np.intp), np.empty(0)
-        reach, stop, n_verified = 0.0, np.inf, 0
+        reach, stop, n_verified = 0.0, search.stop(floor / length, self.longest), 0
         while (frontier := rings.frontier()) < stop:
             reach = min(max(reach * _RING_GROWTH, frontier), stop)
             rows = rings.advance(reach)
-            if exclude_own:
+            if search.exclude_own:
                 rows = rows[self.ids[rows] != query_id]
             n_verified += len(rows)
             # Unlike a matrix product, this rounds equal rows alike wherever they stand.
             verified = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
             best, scores = self._best_of(np.append(best, rows), np.append(scores, verified))
-            if len(best) == k:
-                kth_distance = 2 - 2 * scores[-1] / length / self.longest
-                stop = stop_ratio * (kth_distance + _ROUNDING)
+            if len(best) == search.k:
+                stop = min(stop, search.stop(scores[-1] / length, self.longest))
         return best, n_verified
 
     def _best_of(self, rows: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,45 +190,93 @@ class ProjectedIndex:
         return rows[order], scores[order]
 
 
+class _Shards:
+    """The indexed vectors, and the way in which queries are brought to them.
+
+    Whatever is collected or broadcast here has one short row per region.
+    """
+
+    def __init__(
+        self,
+        placed: DataFrame,
+        regions: Regions,
+        search: Search,
+        shard_rows: int,
+        block_queries: int,
+    ):
+        self._spark, self._block_queries = placed.sparkSession, block_queries
+        self._search, self._longest = search, dict(zip(regions.numbers.tolist(), regions.longest))
+        n_shards = np.rint(regions.sizes / shard_rows).clip(min=1)
+        self._n_shards = self._by_region(regions.numbers, "n_shards", n_shards)
+        self._rows = placed.join(self._n_shards, "region").withColumn("shard", _own_shard())
+
+    def visits(self, queries: DataFrame, regions_column: str, shard: Column) -> DataFrame:
+        """Each query once for each ``region`` that it lists and each chosen ``shard`` of that."""
+        regional = queries.withColumn("region", F.explode(regions_column))
+        return regional.join(self._n_shards, "region").withColumn("shard", shard)
+
+    def search(self, visits: DataFrame) -> DataFrame:
+        """The best vectors of each visit that reach its ``floor``. The visits are counted now."""
+        counted = visits.groupBy("region", "n_shards").count().toArrow()
+        visited, n_shards, n_visits = (column.to_numpy() for column in counted.columns)
+        even_share = n_visits.sum() / shuffle_partitions(self._spark)
+        block_size = min(max(even_share / 2, _WORTHWHILE_QUERIES), self._block_queries)
+        n_blocks = self._by_region(visited, "n_blocks", np.ceil(n_visits / n_shards / block_size))
+        shards = self._rows.join(n_blocks, "region").selectExpr(
+            "id", "vector", "region", "shard", "explode(sequence(0, n_blocks - 1)) AS block"
+        )
+        own_block = "int(pmod(xxhash64(id, region), n_blocks)) AS block"
+        blocks = visits.join(n_blocks, "region").selectExpr(
+            "id", "vector", "floor", "region", "shard", own_block
+        )
+        search, longest = self._search, self._longest
+
+        def search_cell(cell: tuple, shard: pa.Table, block: pa.Table) -> pa.Table:
+            return _search_shard(shard, block, search, longest[cell[0].as_py()])
+
+        cells = shards.groupBy(_CELL).cogroup(blocks.groupBy(_CELL))
+        return cells.applyInArrow(search_cell, "query_id bigint, vec_id bigint, score double")
+
+    def _by_region(self, regions: np.ndarray, name: str, counts: np.ndarray) -> DataFrame:
+        table = pa.table({"region": regions, name: counts.astype(np.int32)})
+        return F.broadcast(self._spark.createDataFrame(table))
+
+
 def _usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = df.select(col(id_column).cast("bigint").alias("id"), col(vector_column).alias("vector"))
     finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
     return rows.where(F.isnotnull("id") & finite & F.exists("vector", lambda x: x != 0))
 
 
-def _own_part(n_parts: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(n_parts)).cast("int")
+def _own_shard() -> Column:
+    return F.expr("int(pmod(xxhash64(id), n_shards))")
 
 
-def _every_part(n_parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+def _routing(choose: Callable[..., np.ndarray], width: int) -> Callable[..., Column]:
+    """A function of columns, a query's vector first, that lists the regions ``choose`` picks."""
 
+    @F.arrow_udf("array<int>")
+    def route(*columns: pa.Array) -> pa.Array:
+        queries, others = as_matrix(columns[0], width), (own.to_numpy() for own in columns[1:])
+        return pa.array(list(map(choose, queries, *others)), pa.list_(pa.int32()))
 
-def _to_cells(rows: DataFrame, shard: Column, block: Column):
-    """One row per id, grouped by the pairs of shard and block that it takes part in."""
-    distinct = rows.groupBy("id").agg(F.min("vector").alias("vector"))
-    return distinct.select(
-        "*", shard.alias("shard"), block.alias("block")
-    ).groupBy("shard", "block")
+    return route
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, search: Search) -> pa.Table:
+def _search_shard(shard: pa.Table, block: pa.Table, search: Search, longest: float) -> pa.Table:
     if not len(shard) or not len(block):
         return _FOUND.empty_table()
     width = len(search.projection) - 1
     # Rows arrive in any order; sorting them makes a task that is run again build the same tree.
     shard = shard.sort_by("id")
-    index = ProjectedIndex(shard["id"].to_numpy(), _matrix(shard["vector"], width), search)
-    query_ids, queries = block["id"].to_numpy(), _matrix(block["vector"], width)
-    found = [index.nearest(query_id, query)[0] for query_id, query in zip(query_ids, queries)]
+    vectors, queries = as_matrix(shard["vector"], width), as_matrix(block["vector"], width)
+    index = ProjectedIndex(shard["id"].to_numpy(), vectors, search, longest)
+    query_ids, floors = block["id"].to_numpy(), block["floor"].to_numpy()
+    found = [rows for rows, _ in map(index.nearest, query_ids, queries, floors)]
     askers, rows = np.repeat(np.arange(len(block)), list(map(len, found))), np.concatenate(found)
     # Added from left to right, the products give the score as it is defined, to the last bit.
-    scores = np.cumsum(index.vectors[rows] * queries[askers], axis=1)[:, -1]
-    return pa.table([query_ids[askers], index.ids[rows], scores], schema=_FOUND)
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), width))
-    matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+    scores = np.zeros(len(rows))
+    for axis in range(width):
+        scores += vectors[rows, axis] * queries[askers, axis]
+    table = pa.table([query_ids[askers], index.ids[rows], scores], schema=_FOUND)
+    return table.filter(~(scores < floors[askers]))

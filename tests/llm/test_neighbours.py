@@ -7,6 +7,7 @@ from rowmark.llm import nearest_neighbours
 from rowmark.llm.kdtree import KdTree, Rings
 from rowmark.llm.neighbours import ProjectedIndex, Search, chi_square_quantile
 from rowmark.llm.queries import embedding_neighbours
+from rowmark.llm.regions import lengths_of, padding, place_in_regions
 from tests.llm.support import with_clashing_columns
 from tests.support import INF, NAN, rows_of, sample_folder
 
@@ -77,6 +78,51 @@ def test_recall_over_many_shards_with_unequal_lengths_and_a_hot_vector(table):
     assert recall(rows_of(found), brute_force(vectors, range(0, 1500, 20), 10)) >= 0.95
 
 
+def clusters(n_clusters: int, size: int) -> np.ndarray:
+    rng = np.random.default_rng(4)
+    vectors = np.tile(rng.normal(size=(n_clusters, 24)), (size, 1))
+    vectors += rng.normal(0, 0.05, vectors.shape)
+    return vectors / lengths_of(vectors)[:, None]
+
+
+@pytest.mark.parametrize("max_sample", [1, 200, 250_000])
+def test_every_vector_lies_in_its_regions_box_whatever_the_sample(table, max_sample):
+    rng = np.random.default_rng(5)
+    matrix = rng.normal(size=(900, 8)) * rng.lognormal(0, 1, (900, 1))
+    matrix[::3], projection = matrix[0], rng.normal(size=(9, 4))
+    df = table("id bigint, vector array<double>", *enumerate(matrix.tolist())).coalesce(2)
+    placed, regions = place_in_regions(df, projection, 100, max_sample)
+    own = np.searchsorted(regions.numbers, placed.toArrow().sort_by("id")["region"])
+    assert np.bincount(own).tolist() == regions.sizes.tolist() and len(own) == 900
+    longest = regions.longest[own]
+    padded = np.column_stack([matrix / longest[:, None], padding(lengths_of(matrix), longest)])
+    points = padded @ projection
+    np.testing.assert_allclose(points.clip(regions.low[own], regions.high[own]), points)
+
+
+def test_a_query_among_clusters_visits_few_regions_and_keeps_its_recall(table):
+    matrix, projection = clusters(101, 40), np.random.default_rng(6).normal(size=(25, 12))
+    vectors = dict(enumerate(matrix.tolist()))
+    df = table(SCHEMA, *vectors.items()).coalesce(2)
+    expected = brute_force(vectors, range(0, len(matrix), 20), 10)
+    found = nearest_neighbours(df, df.where("vec_id % 20 = 0"), 10, shard_rows=128)
+    assert recall(rows_of(found), expected) >= 0.95
+
+    _, regions = place_in_regions(df.toDF("id", "vector"), projection, 128, 250_000)
+    search = Search(10, projection, chi_square_quantile(0.97, 12), True)
+    floors = {query: score for query, rank, _, score in expected if rank == 10}
+    visits = [len(search.open_regions(regions, matrix[n], floor)) for n, floor in floors.items()]
+    assert len(regions.numbers) == 32 and np.mean(visits) < 4
+
+
+def test_ties_and_short_results_are_settled_across_shards(table):
+    vectors = {n: [2.0, 1.0] if n % 2 else [1.0, n / 100] for n in range(60)}
+    df = table(SCHEMA, *vectors.items()).coalesce(2)
+    for k in (3, 100):
+        found = nearest_neighbours(df, df.where("vec_id IN (1, 40)"), k, shard_rows=8)
+        assert sorted(rows_of(found)) == brute_force(vectors, [1, 40], k)
+
+
 def test_odd_vectors_and_ties(table):
     usable = [(-1, [1.0, 0.0]), (7, [2.0, 5.0]), (3, [2.0]), (3, [2.0]), (5, [-1e150, 1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [-INF, 1.0]]
