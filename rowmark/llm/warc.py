@@ -5,14 +5,8 @@ its SHA-256 *address*. ``headers`` holds, for each record, the exact bytes that
 and that payload's address. Joining the two gives every record back byte for byte.
 """
 
-import base64
-import gzip
-import hashlib
-import io
 import posixpath
-import re
-from collections.abc import Iterator
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -21,12 +15,12 @@ from pyspark.sql import functions as F
 
 from rowmark.llm.frames import let
 from rowmark.llm.text import text_or_empty
+from rowmark.llm.warc_files import RECORD_END, parse_files
 from rowmark.plans.joins import balanced_lookup
 from rowmark.plans.lineage import store
 from rowmark.schema import col
 
-# Fixed by the WARC 1.1 standard: what ends a record, and the profile of a revisit by digest.
-_RECORD_END = b"\r\n\r\n"
+# Fixed by the WARC 1.1 standard: the profile of a revisit by digest.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 # The digits of base 32 as Spark's ``conv`` writes them, and as RFC 4648 does.
@@ -35,7 +29,6 @@ _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 _HEADERS_SCHEMA = "header binary, address binary, holds_payload boolean"
 _PAYLOADS_SCHEMA = "address binary, compressed binary"
-_BATCH_BYTES = 16_000_000
 
 
 class Records(NamedTuple):
@@ -89,19 +82,13 @@ def page_records(
 
 
 def read_warc_files(spark: SparkSession, path: str) -> Records:
-    """The records of plain or gzipped WARC files, which are parsed right away, a file per task.
+    """The records of WARC files, which are parsed right away.
 
-    A malformed record, or a response whose payload lacks the SHA-1 digest that it declares, fails
-    the job and names its file.
+    No task holds a whole file. A plain file is divided among tasks, and one whose name ends in
+    '.gz' is streamed through one. A malformed record, or a response whose payload lacks the SHA-1
+    digest that it declares, fails the job and names its file. An empty file has no records.
     """
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"], batch["content"]):
-                yield from _parse_file(name.as_py(), content.as_py())
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    parsed = store(files.mapInArrow(parse, "header binary, payload binary"), "warc-records")
+    parsed = parse_files(spark, path)
     address = _address(F.col("payload")).alias("address")
     headers = parsed.select("header", address, F.lit(True).alias("holds_payload"))
     return Records(headers, parsed.select("payload"))
@@ -135,18 +122,18 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         "payload", F.when(intact, F.col("payload")).otherwise(F.raise_error(problem))
     )
     held = F.when(F.col("holds_payload"), F.col("payload")).otherwise(F.lit(b""))
-    return verified.select(F.concat("header", held, F.lit(_RECORD_END)).alias("record"), "payload")
+    return verified.select(F.concat("header", held, F.lit(RECORD_END)).alias("record"), "payload")
 
 
 def write_warc_files(archived: DataFrame, path: str, compression: str = "gzip") -> None:
     """Export the result of ``read_archive`` as ordinary WARC files, one per task."""
-    unended = F.expr(f"substring(record, 1, length(record) - {len(_RECORD_END)})").cast("string")
-    archived.select(unended).write.text(path, compression, lineSep=_RECORD_END.decode())
+    unended = F.expr(f"substring(record, 1, length(record) - {len(RECORD_END)})").cast("string")
+    archived.select(unended).write.text(path, compression, lineSep=RECORD_END.decode())
 
 
 def describe_records(archived: DataFrame) -> DataFrame:
     """The main header fields of each row of ``read_archive``, and its payload's size and SHA-1."""
-    header = F.substring_index(F.col("record").cast("string"), _RECORD_END.decode(), 1)
+    header = F.substring_index(F.col("record").cast("string"), RECORD_END.decode(), 1)
 
     def field(name: str) -> Column:
         return F.get(F.regexp_extract_all("header", F.lit(rf"(?i)\n{name}:[ \t]*([^\r\n]*)")), 0)
@@ -224,44 +211,3 @@ def _compress(payloads: pa.Array) -> pa.Array:
 def _decompress(frames: pa.Array) -> pa.Array:
     decompress = zstandard.ZstdDecompressor().decompress
     return pa.array([frame and decompress(frame) for frame in frames.to_pylist()], pa.binary())
-
-
-def _parse_file(name: str, content: bytes) -> Iterator[pa.RecordBatch]:
-    raw = io.BytesIO(content)
-    stream = gzip.GzipFile(fileobj=raw) if content.startswith(b"\x1f\x8b") else raw
-    rows, n_bytes = [], 0
-    while version := stream.readline():
-        try:
-            header, payload = _parse_record(version, stream)
-        except ValueError as error:
-            raise ValueError(f"{name}: {error}") from error
-        rows.append({"header": header, "payload": payload})
-        n_bytes += len(header) + len(payload)
-        if n_bytes >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(rows)
-            rows, n_bytes = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)
-
-
-def _parse_record(version: bytes, stream: BinaryIO) -> tuple[bytes, bytes]:
-    """The bytes before a record's payload, an HTTP header included, and the payload."""
-    lines = [version]
-    while lines[-1].strip():
-        lines.append(stream.readline())
-    pairs = (line.partition(b":") for line in lines[1:])
-    fields = {name.lower(): value.strip() for name, _, value in pairs}
-    if not version.startswith(b"WARC/") or not fields.get(b"content-length", b"").isdigit():
-        raise ValueError("a record has no WARC header with a length")
-    block = stream.read(int(fields[b"content-length"]))
-    if stream.read(len(_RECORD_END)) != _RECORD_END:
-        raise ValueError("a record does not end where its length says")
-
-    is_http = fields.get(b"content-type", b"").lower().startswith(b"application/http")
-    blank_line = re.search(rb"\r?\n\r?\n", block) if is_http else None
-    start = blank_line.end() if blank_line else 0
-    declared = re.fullmatch(rb"sha1:([A-Z2-7]{32})", fields.get(b"warc-payload-digest", b""))
-    if declared and fields.get(b"warc-type") == b"response" and b"warc-truncated" not in fields:
-        if declared[1] != base64.b32encode(hashlib.sha1(block[start:]).digest()):
-            raise ValueError(f"a payload does not have its digest {declared[0].decode()}")
-    return b"".join(lines) + block[:start], block[start:]

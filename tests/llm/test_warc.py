@@ -13,8 +13,9 @@ from pyspark.errors import PythonException, SparkRuntimeException
 
 from rowmark import llm
 from rowmark.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
+from rowmark.llm.warc_files import parse_files
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_matches_sql, assert_rows, rows_of, sample_folder
+from tests.support import assert_matches_sql, assert_rows, rows_of, sample_folder, settings
 
 SCHEMA = "page_id bigint, url string, html string"
 PAGES = [
@@ -132,3 +133,31 @@ def test_a_payload_that_does_not_match_its_address_fails_the_read(spark, tmp_pat
     )
     with pytest.raises(SparkRuntimeException, match="absent or damaged"):
         llm.read_archive(spark, str(tmp_path)).collect()
+
+
+def resource(block: bytes) -> bytes:
+    header = f"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: {len(block)}\r\n\r\n"
+    return header.encode() + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("split_bytes", [173, 600, 1 << 20])
+def test_records_are_the_same_wherever_files_are_split(spark, tmp_path, split_bytes):
+    # Made-up payloads: empty ones, bytes that are no UTF-8, and WARC files inside a record.
+    plain = [resource(bytes(range(120, 120 + n % 4 * n))) for n in range(20)]
+    nested = [plain[1], resource(b"".join(plain[:9])), resource(b"\nWARC/\nWARC/\r"), plain[0]]
+    (tmp_path / "plain.warc").write_bytes(b"".join(plain))
+    (tmp_path / "nested.warc").write_bytes(b"".join(nested))
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, nested)))
+    (tmp_path / "empty.warc").write_bytes(b"")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        parsed = parse_files(spark, str(tmp_path)).collect()
+    found = [bytes(header + payload) + b"\r\n\r\n" for header, payload in parsed]
+    assert sorted(found) == sorted(plain + 2 * nested)
+
+
+def test_a_plain_file_is_parsed_by_many_tasks(spark, tmp_path):
+    (tmp_path / "large.warc").write_bytes(b"".join(resource(b"%d" % n) for n in range(1000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        parsed = parse_files(spark, str(tmp_path))
+    assert parsed.distinct().count() == parsed.count() == 1000
+    assert len(parsed.inputFiles()) == 6
