@@ -12,7 +12,7 @@ from rowmark.functions.missing import notna
 from rowmark.operators.distinct import drop_duplicates
 from rowmark.operators.grouping import ZERO_WHEN_EMPTY, Aggregations, group_aggregate
 from rowmark.operators.missing import dropna, nulls_for_missing
-from rowmark.plans.blocks import Blocks, Framed, Running
+from rowmark.plans.blocks import Blocks, Following, Framed, Running
 from rowmark.plans.numbering import explode_range
 from rowmark.schema import Names, all_quoted, as_list, col, require_distinct_names, type_of
 
@@ -81,10 +81,10 @@ def asfreq(
     rows = drop_duplicates(rows, [*keys, time], tie_break or columns, keep="last")
 
     now = col("__now")
-    neighbours = {"__origin": Running("min", now), "__next": Framed(F.lead(now).over, after=1)}
+    neighbours = {"__origin": Running("min", now), "__next": Following(now)}
     for column, method in outputs.values():
         if method == "bfill":
-            neighbours[f"__next_{column}"] = Framed(F.lead(col(column)).over, after=1)
+            neighbours[f"__next_{column}"] = Following(col(column))
     rows = blocks.evaluate(rows.withColumn("__now", to_micros(df, time)), neighbours)
 
     origin, until = col("__origin"), F.coalesce("__next", now + 1)
@@ -130,9 +130,8 @@ def integrate(
     latest = drop_duplicates(rows, [*keys, time], tie_break or column, keep="last")
     now, period = col("__now"), col("__period")
     spells = Blocks.sample(rows, keys, time).evaluate(
-        latest.withColumn("__now", to_micros(df, time)), {
-            "__next": Framed(F.lead(now).over, after=1)
-        }
+        latest.withColumn("__now", to_micros(df, time)),
+        {"__next": Framed(F.lead(now).over, after=1)},
     )
     until = F.least(F.coalesce("__next", now), now + longest.micros)
     touched = F.sequence(step.period(now), step.period(F.greatest(now, until - 1)))

@@ -5,7 +5,8 @@ single one. ``Blocks`` cuts the long series into consecutive blocks instead, run
 each block, and restores what the cuts took away:
 
 * a frame of so many rows gets copies of the rows just outside its block (the *margins*);
-* a running aggregate gets the total of all blocks before it (the *carry*).
+* a running aggregate gets the total of all blocks before it (the *carry*), and the same pass can
+  carry back the first value of the next block.
 
 The rows themselves are shuffled once. Margins and carries are read from the long series only and
 are reduced before their shuffle, to one frame's length and one row per block. Short series are
@@ -83,6 +84,22 @@ class Running(NamedTuple):
         return {"last": F.coalesce, "min": F.least, "max": F.greatest}[self.kind](own, carry)
 
 
+class Following(NamedTuple):
+    """The value in the next row, null or not, in an order without ties. It needs no margin."""
+
+    values: Column
+    backward = True
+
+    def aggregate(self, values: Column) -> Column:
+        return F.last(values)
+
+    def unordered_total(self, place: Column) -> Column:
+        return F.min_by(self.values, place)
+
+
+Carried = Running | Following
+
+
 @dataclass(frozen=True)
 class Blocks:
     """The series ``by``, each ascending in ``order_by`` with nulls last, and where they are cut.
@@ -188,7 +205,7 @@ class Blocks:
     def evaluate(
         self,
         df: DataFrame,
-        outputs: Mapping[str, Framed | Running],
+        outputs: Mapping[str, Framed | Carried],
         then: Mapping[str, Framed] | None = None,
     ) -> DataFrame:
         """``df`` with new columns, as if each series had been a single window partition.
@@ -196,13 +213,16 @@ class Blocks:
         The expressions in ``then`` may use the ``outputs``, and state their reach including theirs.
         """
         then = then or {}
-        running = {name: out for name, out in outputs.items() if isinstance(out, Running)}
+        running = {name: out for name, out in outputs.items() if isinstance(out, Carried)}
         framed = [out for out in (*outputs.values(), *then.values()) if isinstance(out, Framed)]
         window = cache(self.window)
 
-        def column(name: str, out: Framed | Running) -> Column:
+        def column(name: str, out: Framed | Carried) -> Column:
             if isinstance(out, Framed):
                 return out.build(window(False))
+            if isinstance(out, Following):
+                at_edge = col(_CARRY + name) if self.cuts else F.lit(None)
+                return F.call_function("lead", out.values, F.lit(1), at_edge).over(window(False))
             if not self.cuts:
                 return out.aggregate(out.values).over(window(out.backward))
             # Margin rows are part of the carry already.
@@ -217,7 +237,7 @@ class Blocks:
         return rows.where(f"NOT {_IS_MARGIN}").select(all_quoted([*df.columns, *outputs, *then]))
 
     def _with_surroundings(
-        self, df: DataFrame, framed: Sequence[Framed], running: Mapping[str, Running]
+        self, df: DataFrame, framed: Sequence[Framed], running: Mapping[str, Carried]
     ) -> DataFrame:
         """The labelled rows, with margins for ``framed`` and a carry for each of ``running``."""
         labelled = self.label(df)
@@ -248,7 +268,7 @@ class Blocks:
             *copied, needed_by, f"true AS {_IS_MARGIN}"
         )
 
-    def _carries(self, rows: DataFrame, running: Mapping[str, Running]) -> DataFrame:
+    def _carries(self, rows: DataFrame, running: Mapping[str, Carried]) -> DataFrame:
         """One row per block of a long series, with the aggregates of the blocks on either side.
 
         That is at most two rows per cut.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import rowmark as rm
-from rowmark.plans.blocks import Blocks
+from rowmark.plans.blocks import Blocks, Following
 from rowmark.plans.joins import broadcast_if_small
 from rowmark.plans.lineage import checkpoint, scratch_path, shared_folder
 from rowmark.plans.sampling import MIN_BLOCK_ROWS_SETTING
@@ -261,3 +261,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_grid_reads_a_cut_series_only_once_more(skewed):
+    grid = rm.asfreq(skewed, "ms", {"value": ("value", "bfill")}, "at", "key")
+    assert plan_of(grid).count("Range (") == 2
+
+
+def test_the_following_value_crosses_cuts_even_if_it_is_null(skewed):
+    series = skewed.where("key = 0").withColumn("value", F.expr("IF(id % 6 = 0, value, NULL)"))
+    blocks = Blocks.sample(series, "key", "id")
+    # The hole leaves some blocks without any row.
+    rows = series.where("id NOT BETWEEN 10000 AND 20000")
+    found = blocks.evaluate(rows, {"next": Following(F.col("value"))}).toArrow().sort_by("id")
+    assert len(blocks.cuts) > 20
+    assert found["next"].to_pylist() == [*found["value"].to_pylist()[1:], None]
