@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep sketches in a hash table for this many groups per task, before sorting the rows instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
+    # A job of many short passes soon overflows the default 100, and compiles the same code again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
