@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rowmark.llm.frames import with_fields
 from rowmark.llm.segmentation import PieceTrie, lattices
-from rowmark.llm.text import slices_by_size, split_words, text_or_empty
+from rowmark.llm.text import Words, slices_by_size, split_words, text_or_empty
 from rowmark.llm.vocabulary import default_path, read_ranks
 from rowmark.plans.lineage import checkpoint
 from rowmark.schema import col
@@ -28,7 +28,10 @@ UNDETERMINED = "und"
 # ISO 639-3 has fewer codes than this. A column with more distinct labels is not one of languages,
 # and this is what bounds the size of a model.
 _MOST_LANGUAGES = 8_000
-_SLICE_BYTES = 8_000_000
+
+# A task works on so much text, in so many languages, at a time. Neither affects a result.
+_SLICE_BYTES = 4_000_000
+_LANGUAGES_AT_ONCE = 16
 
 
 class LanguageModels(NamedTuple):
@@ -53,7 +56,8 @@ def fit_languages(
 
     The words of each language are counted once. Each iteration then goes over that table, and only
     the expected counts of the pieces are collected. ``smoothing`` is the share of probability that
-    is spread evenly over the vocabulary. Repeated rows count each time.
+    is spread evenly over the vocabulary. Repeated rows count each time. A column with more labels
+    than there are languages, such as one of ids, raises ``ValueError``.
     """
     trie = PieceTrie(read_ranks(vocabulary or default_path("byte_bpe_multi_50k.tiktoken")))
     labelled = docs.select(
@@ -147,13 +151,20 @@ def _predict(texts: pa.Array, models: LanguageModels) -> pa.Array:
     best, scores = np.full(len(texts), len(models.languages)), np.zeros(len(texts))
     if models.languages:
         evidence = np.tile(models.log_priors, (len(texts), 1))
-        by_word = np.empty((len(models.languages), len(words.distinct)))
-        for part, lattice in lattices(words.distinct, models.trie):
-            by_word[:, part] = lattice.log_likelihoods(models.log_probabilities).T
-        for language, own in enumerate(by_word):
+        for language, own in enumerate(_word_likelihoods(words, models)):
             evidence[:, language] += np.bincount(words.owners, own[words.codes], len(texts))
         worded = np.bincount(words.owners, minlength=len(texts)) > 0
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))[worded]
         best[worded], scores[worded] = odds.argmax(axis=1), 1 / odds.sum(axis=1)
     names = pa.array([*models.languages, UNDETERMINED]).take(best)
     return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
+
+
+def _word_likelihoods(words: Words, models: LanguageModels) -> Iterator[np.ndarray]:
+    """For each language in turn, the log probability of each distinct word."""
+    for first in range(0, len(models.languages), _LANGUAGES_AT_ONCE):
+        some = np.ascontiguousarray(models.log_probabilities[:, first : first + _LANGUAGES_AT_ONCE])
+        by_word = np.empty((some.shape[1], len(words.distinct)))
+        for part, lattice in lattices(words.distinct, models.trie):
+            by_word[:, part] = lattice.log_likelihoods(some).T
+        yield from by_word

@@ -13,25 +13,32 @@ _LATTICE_BYTES = 100_000
 
 
 class PieceTrie:
-    """The pieces of a byte-level vocabulary, read backwards, to find all that end at a place."""
+    """The pieces of a byte-level vocabulary, read backwards, to find all that end at a place.
+
+    A node has 256 bits that say which bytes extend it. Children are numbered in the order of those
+    bits, so a child is found by counting the bits before its own, without a search.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         if sum(len(piece) == 1 for piece in ranks) < 256:
             raise ValueError("the vocabulary must have a piece for every single byte")
         self.n_pieces = max(ranks.values()) + 1
-        endings = sorted({piece[start:] for piece in ranks for start in range(len(piece))})
+        endings = {piece[start:] for piece in ranks for start in range(len(piece))}
+        endings = sorted(endings, key=lambda ending: (len(ending), ending[::-1]))
         nodes = {ending: node for node, ending in enumerate([b"", *endings])}
-        keys = np.array([nodes[ending[1:]] * 256 + ending[0] for ending in endings], np.int32)
-        self._children = 1 + np.argsort(keys).astype(np.int32)
-        self._keys = np.sort(keys)
+        places = np.array([nodes[ending[1:]] * 256 + ending[0] for ending in endings], np.uint64)
+        self._bits = np.zeros(len(nodes) * 256 // 64, np.uint64)
+        np.bitwise_or.at(self._bits, places // 64, 1 << places % 64)
+        counts = np.bitwise_count(self._bits)
+        self._n_before = np.cumsum(counts, dtype=np.int32) - counts
         self.pieces = np.array([-1, *(ranks.get(ending, -1) for ending in endings)], np.int32)
 
     def extend(self, nodes: np.ndarray, earlier_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the nodes can be extended by their bytes, and the nodes that those reach."""
-        wanted = nodes * 256 + earlier_bytes
-        found = np.searchsorted(self._keys, wanted, side="right") - 1
-        exists = self._keys[found] == wanted
-        return exists, self._children[found[exists]]
+        cells = nodes * 4 + (earlier_bytes >> 6)
+        through_own = self._bits.take(cells) << (63 - (earlier_bytes & 63))
+        exists = through_own >= 1 << 63
+        return exists, (self._n_before.take(cells) + np.bitwise_count(through_own))[exists]
 
 
 class Lattice:

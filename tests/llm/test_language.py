@@ -39,6 +39,29 @@ def test_the_lattice_sums_over_all_segmentations():
     np.testing.assert_allclose(lattice.expected_counts(np.log(models[:, 0]), word_counts), uses)
 
 
+def test_the_trie_extends_every_ending_by_exactly_the_bytes_of_its_pieces():
+    pieces = [*PIECES, *(bytes([edge, ord("a")]) for edge in (0, 63, 64, 127, 128, 255))]
+    ranks = {piece: rank for rank, piece in enumerate(pieces)}
+    trie, every_byte, waiting = PieceTrie(ranks), np.arange(256, dtype=np.uint8), [(b"", 0)]
+    while waiting:
+        ending, node = waiting.pop()
+        exists, children = trie.extend(np.full(256, node, np.int32), every_byte)
+        longer = [bytes([byte]) + ending for byte in every_byte[exists]]
+        fitting = (piece for piece in pieces if piece.endswith(ending) and piece != ending)
+        assert longer == sorted({piece[-len(ending) - 1 :] for piece in fitting})
+        assert trie.pieces[children].tolist() == [ranks.get(own, -1) for own in longer]
+        waiting += zip(longer, children)
+
+
+def test_each_of_many_languages_is_told_from_the_others(table, texts):
+    # Each invented language is written in five ideographs of its own.
+    scripts = {f"l{n:02}": " ".join(chr(0x4E00 + 5 * n + i) for i in range(5)) for n in range(40)}
+    known = [(1, prose(1, 200, script), language) for language, script in scripts.items()]
+    models = fit_languages(table(SCHEMA, *known).coalesce(2), iterations=1)
+    unseen = texts(*(prose(2, 40, script) for script in scripts.values()))
+    assert [row["lang_pred"] for row in by_id(identify_languages(unseen, models))] == list(scripts)
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample):
     predicted = document_languages(spark, sample_folder("sf0.01"))
     held_out = predicted.where("held_out").join(sample("documents"), "doc_id").collect()
