@@ -22,10 +22,11 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely in one learned language than not, and set ``lang``.
 
-    The languages are learned from the documents that have one. Texts that are null or have no
-    letter go; a document with a null or wrong ``lang`` stays, under the predicted one.
+    The languages are learned from all documents that have one; if none has, no language is known
+    and all go. Texts that are null or have no letter go. A document with a null or wrong ``lang``
+    stays, under the predicted one.
     """
-    predicted = queries.with_languages(set_aside(docs, "doc_id", "text", "lang"))
+    predicted = llm.identify_languages(set_aside(docs, "text"), llm.fit_languages(docs))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return restored(predicted.where(known), docs.columns, {"lang": F.col("lang_pred")})
 

@@ -30,11 +30,6 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def with_languages(docs: DataFrame) -> DataFrame:
-    """Predict every document's language with models of three quarters of them."""
-    return llm.identify_languages(docs, llm.fit_languages(docs.where(~in_fold(2, 4))))
-
-
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as training sequences of 512 to 8,192 tokens."""
     return llm.pack_documents(read(spark, folder, "documents"))
@@ -135,8 +130,9 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language, and whether it was held out of the learning."""
-    predicted = with_languages(read(spark, folder, "documents"))
-    return predicted.select("doc_id", in_fold(2, 4).alias("held_out"), "lang_pred", "score")
+    docs, held_out = read(spark, folder, "documents"), in_fold(2, 4)
+    predicted = llm.identify_languages(docs, llm.fit_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,6 +53,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, table):
     assert first_pieces == Counter(row["doc_id"] for row in by_id(mixed))
 
 
+def test_a_language_with_one_document_is_learned_whatever_its_id(spark, table):
+    scripts = [" ".join(chr(0x4E00 + 5 * n + i) for i in range(5)) for n in range(12)]
+    rows = [(n, prose(n, 60, script), f"l{n}", "src0") for n, script in enumerate(scripts)]
+    kept = corpus_pipeline.keep_known_languages(spark, table(SCHEMA, *rows).coalesce(1), "unused")
+    assert [tuple(row.values()) for row in by_id(kept)] == rows
+
+
+def test_without_any_label_no_language_is_known(spark, table):
+    docs = table(SCHEMA, (1, prose(1, 60), None, "src0")).coalesce(1)
+    assert corpus_pipeline.keep_known_languages(spark, docs, "unused").isEmpty()
+
+
 def test_an_empty_table_passes_through(spark, table):
     outputs = stage_outputs(spark, table(SCHEMA + ", n_chars bigint").coalesce(1))
     assert [output.count() for output in outputs] == [0] * 5
